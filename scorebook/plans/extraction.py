@@ -98,10 +98,10 @@ def response_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_census(LeagueStore(spark, data_dir).responses)
 
 
-def compact_response_files(spark: SparkSession, tree_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_response_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pack a tree of small response files into the table `archive`, and list what it holds."""
     archive = ResponseArchive(output_folder(spark, out_dir, "response-archive") / "archive")
-    return archive.replace(read_response_files(Location(spark, tree_dir))).read().drop("body")
+    return archive.replace(read_response_files(Location(spark, data_dir))).read().drop("body")
 
 
 def response_file_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
