@@ -8,13 +8,13 @@ ROOT = "fantasy_content"
 SECTIONS = ("league", "team", "game")
 
 # In a schema, this field gathers the child elements that no other field names.
-OTHER_ELEMENTS = "_other_elements"
+_OTHER_ELEMENTS = "_other_elements"
 
 _WHITE_SPACE = " \t\r\n\f\v"
 _PARSER_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",
-    "wildcardColName": OTHER_ELEMENTS,
+    "wildcardColName": _OTHER_ELEMENTS,
     "valueTag": "_text",
     "nullValue": "",
     "ignoreNamespace": "true",
@@ -26,6 +26,7 @@ _PROLOG = r"(?s)\A\x{FEFF}?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*+(?:\[.*
 # The root, then a section whose name is captured, then the start of an element inside it.
 _USUAL_START = rf"\A(?:<\?xml[^<>]*+>)?\s*+<{ROOT}(?:\s[^<>]*+)?(?<!/)>\s*+<(\w++)>\s*+<\w"
 _TEXT_AFTER_ROOT = rf"</{ROOT}\s*+>\s*+\S"
+_ROOT_WITH_SECTION = rf"(?s)\A<_top><(?:[^\s>:]++:)?{ROOT}[\s>].*?[<:]%s[\s>]"
 
 
 def document_text(body: Column) -> Column:
@@ -41,18 +42,18 @@ def parse_document(text: Column, fields: str = "_unread string") -> Column:
     return F.from_xml(text, f"{fields}, _corrupt string", _PARSER_OPTIONS)
 
 
-def failed_to_parse(parsed: Column) -> Column:
-    """Whether `parse_document` met a syntax error."""
-    return parsed["_corrupt"].isNotNull()
+def parsed_cleanly(parsed: Column) -> Column:
+    """Whether `parse_document` reached the end of the root without an error."""
+    return parsed.isNotNull() & parsed["_corrupt"].isNull()
 
 
-def element_name(element: Column) -> Column:
-    """The name, without its prefix, of an element gathered under `OTHER_ELEMENTS`."""
-    return F.regexp_extract(element, r"\A<(?:[^\s/>:]+:)?([^\s/>]+)", 1)
+def child_names(element: Column) -> Column:
+    """The sorted names of the child elements of an element that was read as a map."""
+    return F.sort_array(F.array_remove(F.map_keys(element), "_text"))
 
 
-def document_verdict(text: Column, syntax_error: Column, section: Column) -> Column:
-    """`empty`, `malformed`, `error_document` or `ok`, for a text that has been parsed.
+def document_verdict(text: Column, section: Column, already_parsed: Column) -> Column:
+    """`empty`, `malformed`, `error_document` or `ok`. Skips the syntax check if `already_parsed`.
 
     A document is ok if its root is the service's and holds a `section` element with elements in
     it. The parser reports neither the root's name nor anything that follows the root. Two
@@ -61,7 +62,7 @@ def document_verdict(text: Column, syntax_error: Column, section: Column) -> Col
     usual = (F.regexp_extract(text, _USUAL_START, 1) == section) & ~text.rlike(_TEXT_AFTER_ROOT)
     return (
         F.when(text.isNull() | (text == ""), "empty")
-        .when(syntax_error, "malformed")
+        .when(~already_parsed & ~parsed_cleanly(parse_document(text)), "malformed")
         .when(usual, "ok")
         .otherwise(_verdict_from_outline(text, section))
     )
@@ -70,7 +71,9 @@ def document_verdict(text: Column, syntax_error: Column, section: Column) -> Col
 def _verdict_from_outline(text: Column, section: Column) -> Column:
     """Judge a document by parsing it inside a wrapper, where its root shows up as a child."""
     wrapped = F.concat(F.lit("<_top>"), F.regexp_replace(text, _PROLOG, ""), F.lit("</_top>"))
-    others = f"{OTHER_ELEMENTS} array<string>"
+    # The parser matches names in any case; XML does not.
+    exact_names = F.rlike(wrapped, F.format_string(_ROOT_WITH_SECTION, section))
+    others = f"{_OTHER_ELEMENTS} array<string>"
     sections = ", ".join(f"{name} array<struct<{others}>>" for name in SECTIONS)
     outline = parse_document(wrapped, f"{ROOT} array<struct<{sections}>>, {others}, _text string")
 
@@ -78,12 +81,13 @@ def _verdict_from_outline(text: Column, section: Column) -> Column:
         return F.coalesce(F.array_size(elements), F.lit(0))
 
     def judge(top: Column) -> Column:
-        one_root = count(top[ROOT]) + count(top[OTHER_ELEMENTS]) == 1
+        one_root = count(top[ROOT]) + count(top[_OTHER_ELEMENTS]) == 1
         root = F.get(top[ROOT], 0)
         expected = F.coalesce(*(F.when(section == name, root[name]) for name in SECTIONS))
+        filled = F.exists(expected, lambda child: count(child[_OTHER_ELEMENTS]) > 0)
         return (
-            F.when(failed_to_parse(top) | top["_text"].isNotNull() | ~one_root, "malformed")
-            .when(F.exists(expected, lambda child: count(child[OTHER_ELEMENTS]) > 0), "ok")
+            F.when(~parsed_cleanly(top) | top["_text"].isNotNull() | ~one_root, "malformed")
+            .when(filled & exact_names, "ok")
             .otherwise("error_document")
         )
 

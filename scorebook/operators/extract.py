@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scorebook.defaults import MAX_WEEK
 from scorebook.functions.lineups import is_bye_week, listed_positions
 from scorebook.functions.numbers import whole_number
-from scorebook.functions.xml import OTHER_ELEMENTS, element_name
+from scorebook.functions.xml import child_names
 from scorebook.operators.responses import is_ok
 from scorebook.operators.rows import explode_last_by_key, latest_rows, within_weeks
 from scorebook.sources.casts import cast_measures
@@ -212,12 +212,10 @@ def player_weeks(
 
 def games(decoded: DataFrame) -> DataFrame:
     """One row per season descriptor that gives a game id and a season, with its field names."""
-    other_fields = F.transform(F.coalesce(f"game.{OTHER_ELEMENTS}", F.array()), element_name)
-    fields = F.array_sort(F.array_union(F.lit(["game_id", "season"]), other_fields))
     descriptors = _answers(decoded, "game", []).select(
         "response_id",
         whole_number("game.season").alias("season"),
         "game.game_id",
-        fields.alias("fields"),
+        child_names(F.col("game")).alias("fields"),
     )
     return descriptors.dropna(subset=["season", "game_id"]).distinct()

@@ -1,17 +1,14 @@
 """Judging and decoding saved responses. Each body is parsed once, in the task that reads it."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.defaults import STATUS_OK, STATUS_RATE_LIMITED, STATUS_SERVER_ERROR
-from scorebook.functions.xml import (
-    document_text,
-    document_verdict,
-    failed_to_parse,
-    parse_document,
-)
+from scorebook.functions.xml import document_text, document_verdict, parse_document, parsed_cleanly
 from scorebook.operators.rows import fits_broadcast
 from scorebook.sources.schemas import REQUEST, RESOURCES, WEEKLY_RESOURCES
 
@@ -65,11 +62,10 @@ def judge_bodies(rows: DataFrame, decode: Sequence[str] = ()) -> DataFrame:
         f"_{name}": F.when(resource == name, parse_document(text, RESOURCES[name].fields))
         for name in decode
     }
-    parses["_checked"] = F.when(~resource.isin(*decode), parse_document(text))
-    syntax_error = F.array_contains(F.array(*(failed_to_parse(F.col(p)) for p in parses)), True)
+    decoded = reduce(or_, (parsed_cleanly(F.col(name)) for name in parses), F.lit(False))
     section = F.coalesce(*(F.when(resource == name, r.section) for name, r in RESOURCES.items()))
     outcome = F.struct(
-        F.coalesce("_earlier", document_verdict(text, syntax_error, section)).alias("verdict"),
+        F.coalesce("_earlier", document_verdict(text, section, decoded)).alias("verdict"),
         *(F.col(f"_{name}.{RESOURCES[name].path}").alias(name) for name in decode),
     )
     # Conditions are not pushed below a generator. Without this one, Spark would copy the parse

@@ -2,8 +2,6 @@
 
 from dataclasses import dataclass
 
-from scorebook.functions.xml import OTHER_ELEMENTS
-
 
 def _pulled(columns: str) -> str:
     return f"league_key string, {columns}, pull_id bigint, pulled_at timestamp"
@@ -91,9 +89,7 @@ class Resource:
 
 
 RESOURCES = {
-    "game": Resource(
-        "game", f"struct<game_id string, season string, {OTHER_ELEMENTS} array<string>>"
-    ),
+    "game": Resource("game", "map<string, string>"),
     "teams": Resource("league.teams.team", "array<struct<team_key string, name string>>"),
     "standings": Resource(
         "league.standings.teams.team",

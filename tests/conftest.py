@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from scorebook.session import build_session
+from tests.brute_force import BruteForce
 from tests.odd_data import write_odd_tables
+from tests.support import append_tables, defined
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,37 @@ def odd_dir(tmp_path_factory):
 def data_dir(request):
     """Runs a test on both the usual and the odd tables."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def plain(data_dir):
+    """Brute-force extraction of the responses in `data_dir`."""
+    return BruteForce(data_dir)
+
+
+@pytest.fixture
+def registered_master(plain, data_dir, tmp_path):
+    """The master table of the registered leagues, by brute-force extraction and plain SQL."""
+    leagues = set(defined("resolve_league_keys", data_dir)["league_key"].to_pylist())
+    extracted = append_tables(tmp_path / "extracted", **plain.as_stored_tables(leagues))
+    return defined("master_table", extracted)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the end of the test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def small_batches(configure):
+    """Makes groups straddle the batches that reach Python, as they do on large data."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")

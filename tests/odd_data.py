@@ -171,8 +171,9 @@ class _Maker(random.Random):
         body = document(resource, items[:1] if resource == "game" else items, self.choice(NAMES))
         if self.random() < 0.15:
             body = self.choice([*BROKEN_BODIES, body[:-9], body + "x", body * 2, f"\n {body}\n"])
+        delay = timedelta(days=self.choice([10, 30, 300]), minutes=15 * self.randrange(60))
         attempt = {
-            "fetched_at": NOON + timedelta(days=self.choice([0, 10]), minutes=15 * self.randrange(99)),
+            "fetched_at": NOON + delay,
             "resource": resource,
             "league_key": None if resource == "game" else league,
             "week": week,
