@@ -2,13 +2,14 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.lineups import is_starter
+from scorebook.functions.lookups import league_lookups, look_up
 from scorebook.functions.numbers import exact, exact_sum, or_zero
 from scorebook.operators.matchups import finished_matchups, results_by_team, team_games
-from scorebook.operators.players import rostered_players, stat_values
+from scorebook.operators.players import rostered_players
 from scorebook.operators.rosters import keyed_by_team, scored_rosters
 from scorebook.operators.rows import append_by_name
 from scorebook.sources.schemas import PLAYER, PLAYER_WEEK, TEAM, TEAM_WEEK
@@ -28,31 +29,51 @@ def findings(
 
     Each row names its `problem` and carries the key columns that locate it; the others are null.
     """
-    held = keyed_by_team(rosters).select(*PLAYER_WEEK, "team_key")
-    players, fielding = rostered_players(rosters), held.select(TEAM).distinct()
+    players, fielding = rostered_players(rosters), keyed_by_team(rosters).select(TEAM).distinct()
     teams, picks = standings.select(TEAM), draft.select(*TEAM, "player_key", "pick", "round")
-    stat_ids = categories.groupBy("league_key").agg(F.collect_list("stat_id").alias("stat_ids"))
-    entries = stat_values(player_weeks.join(stat_ids, "league_key", "left"), keep=["stat_ids"])
-    scored = player_weeks.select(PLAYER_WEEK)
+    scored, drafted = player_weeks.select(PLAYER).distinct(), picks.dropna(subset="player_key")
     problems = {
-        "roster_without_stats": held.join(scored.hint("merge"), PLAYER_WEEK, "left_anti"),
-        "stats_never_rostered": scored.select(PLAYER).distinct().join(players, PLAYER, "left_anti"),
+        "stats_never_rostered": scored.join(players, PLAYER, "left_anti"),
         "team_without_roster": teams.join(fielding, TEAM, "left_anti"),
         "roster_without_standings": fielding.join(teams, TEAM, "left_anti"),
-        "player_on_several_teams": held.groupBy(PLAYER_WEEK).count().where("count > 1"),
         "incomplete_pick": picks.where("team_key IS NULL OR player_key IS NULL OR round IS NULL"),
-        "drafted_never_rostered": picks.dropna(subset="player_key").join(
-            players, PLAYER, "left_anti"
-        ),
-        "bad_points": player_weeks.where("points IS NULL").select(PLAYER_WEEK),
-        "unknown_stat": entries.where("array_contains(stat_ids, stat_id) IS NOT TRUE"),
+        "drafted_never_rostered": drafted.join(players, PLAYER, "left_anti"),
     }
-    found = append_by_name(rows.withColumn("problem", F.lit(name)) for name, rows in problems.items())
-    return found.select(
+    found = [rows.withColumn("problem", F.lit(name)) for name, rows in problems.items()]
+    return append_by_name([_weekly_findings(rosters, categories, player_weeks), *found]).select(
         "league_key", "problem", "week", "team_key", "player_key", "pick", "stat_pos", "stat_id"
     )
 
 
+def _weekly_findings(
+    rosters: DataFrame, categories: DataFrame, player_weeks: DataFrame
+) -> DataFrame:
+    """The problems of single player-weeks, all from one join of the two large tables."""
+
+    def finding(problem: str, team_key=None, stat_pos=None, stat_id=None) -> Column:
+        fields = {"problem": problem, "team_key": team_key, "stat_pos": stat_pos, "stat_id": stat_id}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    def if_unknown(stat_id: Column, position: Column) -> Column:
+        unknown = look_up("stat_ids", stat_id).isNull()
+        return F.when(unknown, finding("unknown_stat", stat_pos=position, stat_id=stat_id))
+
+    holders = rosters.groupBy(PLAYER_WEEK).agg(F.collect_set("manager_key").alias("teams"))
+    weeks = (
+        player_weeks.withColumn("has_stats", F.lit(True))
+        .join(holders, PLAYER_WEEK, "full")
+        .join(league_lookups(categories, "stat_id", "stat_id", "stat_ids"), "league_key", "left")
+    )
+    when_to_report = {
+        "has_stats IS NULL": F.transform("teams", lambda team: finding("roster_without_stats", team)),
+        "size(teams) > 1": F.array(finding("player_on_several_teams")),
+        "has_stats AND points IS NULL": F.array(finding("bad_points")),
+        "stats IS NOT NULL": F.array_compact(F.transform("stats.stat_id", if_unknown)),
+    }
+    lists = (F.when(F.expr(case), found).otherwise(F.array()) for case, found in when_to_report.items())
+    return weeks.select(*PLAYER_WEEK, F.inline(F.concat(*lists)))
+
+
 def reconcile_scores(scores: DataFrame, rosters: DataFrame, player_weeks: DataFrame) -> DataFrame:
     """Compare every reported team score with the sum of that team's starters."""
     lineups = (

@@ -12,6 +12,7 @@ from scorebook.analytics.windows import with_run_number
 from scorebook.functions.keys import player_id
 from scorebook.functions.numbers import number, or_zero
 from scorebook.functions.stat_lists import effective_stats, numeric_stats
+from scorebook.operators.rows import with_costly_columns
 from scorebook.sources.schemas import PLAYER_WEEK
 
 _SECONDS_PER_DAY = 86_400
@@ -56,18 +57,28 @@ def stat_corrections(pulls: DataFrame, rows_per_block: int = 1_000_000) -> DataF
     reworded = _successive_versions(pulls, rows_per_block).where(
         "NOT (old.points <=> new.points AND old.stats <=> new.stats)"
     )
-    typed = reworded.select(
-        *PLAYER_WEEK,
-        "new.pull_id",
-        F.col("old.pull_id").alias("previous_pull_id"),
-        *(or_zero(number(f"{age}.points")).alias(f"{age}_points") for age in ("old", "new")),
-        *(numeric_stats(F.coalesce(f"{age}.stats", F.array())).alias(age) for age in ("old", "new")),
-    ).withColumns({age: effective_stats(age) for age in ("old", "new")})
-    differing = F.concat(F.array_except("old", "new"), F.array_except("new", "old"))
+    ages = ("old", "new")
+    typed = with_costly_columns(
+        reworded,
+        {
+            **{f"{age}_points": or_zero(number(f"{age}.points")) for age in ages},
+            **{f"{age}_stats": numeric_stats(F.coalesce(f"{age}.stats", F.array())) for age in ages},
+        },
+    )
+    old, new = (effective_stats(f"{age}_stats") for age in ages)
+    differing = F.array_except(F.array_union(old, new), F.array_intersect(old, new))
+    changed_stats = F.sort_array(F.array_distinct(differing.stat_id))
     return (
-        typed.withColumn("changed_stats", F.sort_array(F.array_distinct(differing.stat_id)))
+        with_costly_columns(typed, {"changed_stats": changed_stats})
         .where("old_points != new_points OR size(changed_stats) > 0")
-        .drop("old", "new")
+        .selectExpr(
+            *PLAYER_WEEK,
+            "new.pull_id",
+            "old.pull_id AS previous_pull_id",
+            "old_points",
+            "new_points",
+            "changed_stats",
+        )
     )
 
 

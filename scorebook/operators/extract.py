@@ -15,7 +15,7 @@ from scorebook.functions.numbers import whole_number
 from scorebook.functions.xml import child_names
 from scorebook.operators.responses import is_ok
 from scorebook.operators.rows import explode_last_by_key, latest_rows, within_weeks
-from scorebook.sources.casts import cast_measures
+from scorebook.sources.casts import cast_measures, cast_stats
 from scorebook.sources.schemas import PLAYER_WEEK, TEAM, TEAM_WEEK
 
 TeamChoice = DataFrame | Sequence[str] | str | None
@@ -183,14 +183,14 @@ def rosters(decoded: DataFrame, max_week: int = MAX_WEEK, chosen: TeamChoice = N
 
 
 def latest_players(decoded: DataFrame, max_week: int = MAX_WEEK) -> DataFrame:
-    """The newest `player` element of every league, week and player, still nested.
+    """The newest element of every league, week and player, with one column per child.
 
     Batches differ between pulls, so all answers compete player by player.
     """
     batches = _answers(within_weeks(decoded, max_week), "players", ["league_key", "week"])
     elements = explode_last_by_key(batches, F.col("players"), F.col("players.player_key"), "player")
-    elements = elements.drop("players").withColumn("player_key", F.col("player.player_key"))
-    return latest_rows(elements, PLAYER_WEEK, "response_id")
+    children = elements.select("*", "player.*").drop("players", "player")
+    return latest_rows(children, PLAYER_WEEK, "response_id")
 
 
 def player_weeks(
@@ -202,12 +202,12 @@ def player_weeks(
     """
     rows = latest_players(decoded, max_week).selectExpr(
         *PLAYER_WEEK,
-        "player.name.full AS player_name",
-        "player.player_points.total AS points",
-        "player.player_stats.stats.stat AS stats",
+        "name.full AS player_name",
+        "player_points.total AS points",
+        "player_stats.stats.stat AS stats",
         *keep,
     )
-    return cast_measures(rows, "player_weeks")
+    return cast_stats(cast_measures(rows, "player_weeks"))
 
 
 def games(decoded: DataFrame) -> DataFrame:

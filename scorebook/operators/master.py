@@ -112,10 +112,9 @@ def with_weeks_owned(players: DataFrame, rosters: DataFrame, standings: DataFram
     return players.join(counts, ["league_key", "player_name"], "left")
 
 
-def with_standings(rosters: DataFrame, standings: DataFrame) -> DataFrame:
-    """Key roster rows by team and add that team's owner and record."""
-    held = keyed_by_team(rosters).withColumnRenamed("team_name", "player_team_name")
-    return held.join(standings.drop("name"), TEAM, "left")
+def with_standings(team_weeks: DataFrame, standings: DataFrame) -> DataFrame:
+    """Add the owner and the record of each row's team."""
+    return team_weeks.join(standings.drop("name"), TEAM, "left")
 
 
 def teams_without_rosters(standings: DataFrame, rosters: DataFrame) -> DataFrame:
@@ -123,9 +122,9 @@ def teams_without_rosters(standings: DataFrame, rosters: DataFrame) -> DataFrame
     return standings.drop("name").join(fielded_team_weeks(rosters), TEAM, "left_anti")
 
 
-def with_games(held: DataFrame, games: DataFrame) -> DataFrame:
-    """Add each of a team's `fielded_games` to its roster rows of that week."""
-    return held.join(games.drop("side", "team_name", "owner"), TEAM_WEEK, "left")
+def with_games(team_weeks: DataFrame, games: DataFrame) -> DataFrame:
+    """Add each of the `fielded_games` that a row's team played in its week."""
+    return team_weeks.join(games.drop("side", "team_name", "owner"), TEAM_WEEK, "left")
 
 
 def align_with_players(held: DataFrame, players: DataFrame) -> DataFrame:
@@ -143,7 +142,9 @@ def build_master(tables: LeagueTables, season_years: Mapping[str, str] = SEASON_
     players = with_draft_slots(tables.players, tables.draft_results, standings)
     players = with_weeks_owned(players, rosters, standings)
     games = fielded_games(tables.scores, standings, rosters)
-    held = with_games(with_standings(rosters, standings), games)
+    team_weeks = with_games(with_standings(fielded_team_weeks(rosters), standings), games)
+    held = keyed_by_team(rosters).withColumnRenamed("team_name", "player_team_name")
+    held = held.join(team_weeks, TEAM_WEEK, "left")
     rows = align_with_players(held, players).unionByName(
         teams_without_rosters(standings, rosters), allowMissingColumns=True
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scorebook.defaults import MASTER_STATS
 from scorebook.functions.columns import quoted
+from scorebook.functions.lookups import league_lookups, look_up
 from scorebook.functions.numbers import exact_sum, or_zero
 from scorebook.functions.stat_lists import stat_column_names
 from scorebook.sources.schemas import PLAYER, PLAYER_WEEK
@@ -37,19 +38,12 @@ def stat_values(player_weeks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return entries.select(*PLAYER_WEEK, "stat_pos", "stat.stat_id", "stat.value", *keep)
 
 
-def _per_league_lookup(categories: DataFrame, value: str, name: str) -> DataFrame:
-    """A map from stat id to `value` per league, so stat lists can be joined without unnesting."""
-    entries = F.collect_list(F.struct("stat_id", value))
-    return categories.groupBy("league_key").agg(F.map_from_entries(entries).alias(name))
-
-
 def named_stat_values(player_weeks: DataFrame, categories: DataFrame) -> DataFrame:
     """Every stat value with its league's name for it. Unknown ids stay, without a name."""
-    names = _per_league_lookup(categories, "name", "names")
+    names = league_lookups(categories, "stat_id", "name", "names")
     values = stat_values(player_weeks.join(names, "league_key", "left"), keep=["names"])
-    return values.selectExpr(
-        *PLAYER_WEEK, "stat_pos", "stat_id", "try_element_at(names, stat_id) AS name", "value"
-    )
+    name = look_up("names", "stat_id").alias("name")
+    return values.select(*PLAYER_WEEK, "stat_pos", "stat_id", name, "value")
 
 
 def stat_names(categories: DataFrame) -> list[str]:
@@ -73,17 +67,22 @@ def pivot_stats(
     """
     if len(set(names)) < len(names):
         raise ValueError("stat names must be distinct")
-    slot = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("name")).cast("int")
-    slots = _per_league_lookup(categories.withColumn("slot", slot).where("slot > 0"), "slot", "slots")
-    entry_slots = F.transform("stats", lambda stat: F.try_element_at("slots", stat.stat_id))
-    # Searching the reversed lists finds the last entry of a slot first.
+    slot = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("name"))
+    wanted = categories.where(slot > 0).withColumn("slot", slot.cast("string"))
+    slots = league_lookups(wanted, "stat_id", "slot", "slots")
+    entry_slots = F.transform("stats.stat_id", lambda stat_id: look_up("slots", stat_id))
+    # Searching the reversed lists finds the last entry of a slot first. The slots are searched as
+    # text: a loop per column would make the generated method too long for the JVM to compile.
     backwards = player_weeks.join(slots, "league_key", "left").withColumns(
-        {"_slots": F.reverse(entry_slots), "_values": F.reverse("stats.value")}
+        {
+            "_slots": F.array_join(F.reverse(entry_slots), ",", null_replacement=""),
+            "_values": F.reverse("stats.value"),
+        }
     )
     default = f"double({'NULL' if missing is None else missing})"
     values = ", ".join(
-        f"coalesce(get(_values, int(array_position(_slots, {slot})) - 1), {default})"
-        for slot in range(1, len(names) + 1)
+        f"coalesce(get(_values, find_in_set('{number}', _slots) - 1), {default})"
+        for number in range(1, len(names) + 1)
     )
     pivoted = backwards.withColumn("stats", F.expr(f"array({values})").cast("array<double>"))
     return pivoted.select(*PLAYER, "week", "player_name", "points", "stats")
@@ -106,9 +105,9 @@ def spread_stats(rows: DataFrame, columns: Sequence[str] = MASTER_STAT_COLUMNS)
 
 
 def gather_stats(rows: DataFrame, columns: Sequence[str] = MASTER_STAT_COLUMNS) -> DataFrame:
-    """Undo `spread_stats`. The array is null where all the columns are."""
+    """Undo `spread_stats` on zero-filled rows, which have either all their stats or none."""
     values = ", ".join(map(quoted, columns))
-    stats = f"CASE WHEN coalesce({values}) IS NOT NULL THEN array({values}) END AS stats"
+    stats = f"if({quoted(columns[0])} IS NULL, NULL, array({values})) AS stats"
     kept = [quoted(name) for name in rows.columns if name not in columns]
     at = rows.columns.index(columns[0])
     return rows.selectExpr(*kept[:at], stats, *kept[at:])

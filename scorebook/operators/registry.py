@@ -42,7 +42,7 @@ def game_ids(games: DataFrame, season_years: Mapping[str, str] = SEASON_YEARS) -
     )
 
 
-def audit_registry(registry: DataFrame, games: DataFrame, pulled_leagues: DataFrame) -> DataFrame:
+def audit_registry(registry: DataFrame, games: DataFrame, never_pulled: DataFrame) -> DataFrame:
     """Judge every entry: `incomplete`, `shadowed`, `wrong_game`, `never_pulled` or `ok`."""
 
     def marked(rows: DataFrame, marker: str, *columns: str) -> DataFrame:
@@ -55,7 +55,7 @@ def audit_registry(registry: DataFrame, games: DataFrame, pulled_leagues: DataFr
         F.when(F.col("year").isNull() | F.col("league_key").isNull(), "incomplete")
         .when(F.col("chosen").isNull(), "shadowed")
         .when(F.col("year_known") & F.col("game_known").isNull(), "wrong_game")
-        .when(F.col("pulled").isNull(), "never_pulled")
+        .when(F.col("unpulled"), "never_pulled")
         .otherwise("ok")
     )
     return (
@@ -63,6 +63,6 @@ def audit_registry(registry: DataFrame, games: DataFrame, pulled_leagues: DataFr
         .join(chosen, "entry_id", "left")
         .join(known_years, "year", "left")
         .join(known_games, ["year", "gameid"], "left")
-        .join(marked(pulled_leagues, "pulled", "league_key"), "league_key", "left")
+        .join(marked(never_pulled, "unpulled", "league_key"), "league_key", "left")
         .select("entry_id", "account_id", "year", "league_key", verdict.alias("verdict"))
     )

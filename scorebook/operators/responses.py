@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scorebook.defaults import STATUS_OK, STATUS_RATE_LIMITED, STATUS_SERVER_ERROR
 from scorebook.functions.xml import document_text, document_verdict, parse_document, parsed_cleanly
-from scorebook.operators.rows import fits_broadcast
+from scorebook.operators.rows import fits_broadcast, with_costly_columns
+from scorebook.sources.folders import materialize
 from scorebook.sources.schemas import REQUEST, RESOURCES, WEEKLY_RESOURCES
 
 
@@ -64,18 +65,13 @@ def judge_bodies(rows: DataFrame, decode: Sequence[str] = ()) -> DataFrame:
     }
     decoded = reduce(or_, (parsed_cleanly(F.col(name)) for name in parses), F.lit(False))
     section = F.coalesce(*(F.when(resource == name, r.section) for name, r in RESOURCES.items()))
-    outcome = F.struct(
-        F.coalesce("_earlier", document_verdict(text, section, decoded)).alias("verdict"),
-        *(F.col(f"_{name}.{RESOURCES[name].path}").alias(name) for name in decode),
-    )
-    # Conditions are not pushed below a generator. Without this one, Spark would copy the parse
-    # into every later filter on the verdict or the content.
-    return (
-        rows.withColumn("_text", pending)
-        .withColumns(parses)
-        .withColumnRenamed("verdict", "_earlier")
-        .select(*(c for c in rows.columns if c != "verdict"), F.inline(F.array(outcome)))
-    )
+    outcome = {
+        "verdict": F.coalesce("_earlier", document_verdict(text, section, decoded)),
+        **{name: F.col(f"_{name}.{RESOURCES[name].path}") for name in decode},
+    }
+    parsed = rows.withColumn("_text", pending).withColumns(parses)
+    judged = with_costly_columns(parsed.withColumnRenamed("verdict", "_earlier"), outcome)
+    return judged.drop("_text", "_earlier", *parses)
 
 
 def judge_responses(responses: DataFrame, decode: Sequence[str] = ()) -> DataFrame:
@@ -93,21 +89,36 @@ def decode_responses(responses: DataFrame, *resources: str) -> DataFrame:
     return judge_responses(responses.where(F.col("resource").isin(*resources)), resources)
 
 
-def decode_for_leagues(responses: DataFrame, leagues: DataFrame, *resources: str) -> DataFrame:
-    """`decode_responses` for a table of distinct league keys, without ever shuffling raw XML.
+def judge_for_leagues(
+    responses: DataFrame, leagues: DataFrame, decode: Sequence[str] = ()
+) -> DataFrame:
+    """`judge_responses` for a table of distinct league keys, without ever shuffling raw XML.
 
     A short list is broadcast, so that other leagues' bodies are not even parsed. A long one is
     joined to the decoded content, which is far smaller than the bodies.
     """
     if fits_broadcast(leagues):
         wanted = responses.join(F.broadcast(leagues), "league_key", "left_semi")
-        return decode_responses(wanted, *resources)
-    return decode_responses(responses, *resources).join(leagues, "league_key")
+        return judge_responses(wanted, decode)
+    return judge_responses(responses, decode).join(leagues, "league_key")
 
 
-def answered_leagues(responses: DataFrame) -> DataFrame:
-    """The key of every league that has at least one ok response."""
-    return judge_responses(responses).where(is_ok()).select("league_key").distinct()
+def decode_for_leagues(responses: DataFrame, leagues: DataFrame, *resources: str) -> DataFrame:
+    """`decode_responses` for a table of distinct league keys."""
+    return judge_for_leagues(responses.where(F.col("resource").isin(*resources)), leagues, resources)
+
+
+def unanswered_leagues(leagues: DataFrame, responses: DataFrame) -> DataFrame:
+    """Those of a table of distinct league keys that have no ok response at all.
+
+    Nearly every league is settled by its team list, which is tiny. Only the leagues that are not
+    have their other bodies parsed.
+    """
+    team_list = F.col("resource") == "teams"
+    for attempts in (responses.where(team_list), responses.where(~team_list)):
+        answered = judge_for_leagues(attempts, leagues).where(is_ok()).select("league_key")
+        leagues = materialize(leagues.subtract(answered.distinct()), "unanswered")
+    return leagues
 
 
 def unusable_responses(judged: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ways of picking, numbering and combining rows that many jobs share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +38,16 @@ def explode_last_by_key(rows: DataFrame, elements: Column, keys: Column, name: s
     return backwards.where(first_of_its_key).drop("_keys", "_index")
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns whose expressions must run only once per row.
+
+    After `withColumns`, Spark copies an expression into every later filter on its column. It
+    cannot do so through a generator, so the columns come out of one that yields a single row.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def top_rows(
     rows: DataFrame,
     group: Sequence[str],

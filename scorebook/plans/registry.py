@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.defaults import MAX_WEEK, PLAYERS_PER_REQUEST
 from scorebook.models import networks
 from scorebook.operators import extract, registry, requests
-from scorebook.operators.responses import answered_leagues, decode_for_leagues, decode_responses
+from scorebook.operators.responses import decode_for_leagues, decode_responses, unanswered_leagues
 from scorebook.sources.folders import materialize, output_folder
 from scorebook.sources.schemas import LEAGUE_RESOURCES, PLAYER_RESOURCES
 from scorebook.sources.store import LeagueStore
@@ -31,8 +31,10 @@ def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry entry with the reason, if any, why it leads to no data."""
     store = LeagueStore(spark, data_dir)
     games = extract.games(decode_responses(store.responses, "game"))
-    pulled = answered_leagues(store.responses).union(store.table("teams").select("league_key"))
-    return registry.audit_registry(store.registry, games, pulled)
+    stored = store.table("teams").select("league_key").distinct()
+    unstored = registry.registered_leagues(store.registry).join(stored, "league_key", "left_anti")
+    never_pulled = unanswered_leagues(unstored, store.responses)
+    return registry.audit_registry(store.registry, games, never_pulled)
 
 
 def league_networks(spark: SparkSession, data_dir: str) -> DataFrame:

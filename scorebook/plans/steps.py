@@ -141,7 +141,7 @@ def rosters_with_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = LeagueStore(spark, data_dir)
     rows = append_by_name(
         [
-            master.with_standings(store.rosters, store.standings),
+            master.with_standings(keyed_by_team(store.rosters), store.standings),
             master.teams_without_rosters(store.standings, store.rosters),
         ]
     )

@@ -13,7 +13,6 @@ from scorebook.operators.responses import decode_responses
 from scorebook.operators.rows import append_by_name
 from scorebook.operators.upkeep import compaction_account, merge_newer, require_unique
 from scorebook.session import run_together
-from scorebook.sources.casts import cast_measures
 from scorebook.sources.folders import output_folder
 from scorebook.sources.schemas import PLAYER_WEEK, STORED_KEYS
 from scorebook.sources.store import LeagueStore
@@ -24,7 +23,7 @@ def _refresh(store: LeagueStore, name: str, fetched: DataFrame, out_dir: str | N
     """Merge freshly fetched rows into the table `name`, which starts as the current stored rows."""
     table = ShardedTable(output_folder(store.spark, out_dir, "refresh") / name, store.size(name))
     if not table.exists:
-        snapshot = cast_measures(store.current(name), name).withColumnRenamed("pulled_at", "as_of")
+        snapshot = store.snapshot(name).withColumnRenamed("pulled_at", "as_of")
         table.replace(snapshot.drop("pull_id").withColumn("action", F.lit("kept")))
     merge_newer(table, fetched.withColumnRenamed("fetched_at", "as_of"), STORED_KEYS[name], "as_of")
     return table.read()
@@ -58,12 +57,15 @@ def refresh_player_weeks(
 def compact_stored_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write a copy of each stored table with only its current rows, and account for the rest."""
+    """Write a copy of each stored table with only its current rows, and account for the rest.
+
+    `out_dir` can then serve as the `data_dir` of batch jobs that read only stored tables.
+    """
     store = LeagueStore(spark, data_dir)
     out = output_folder(spark, out_dir, "compacted")
 
     def compact(name: str, key: list[str]) -> DataFrame:
-        compacted = WrittenTable(out / name).replace(store.current(name)).read()
+        compacted = WrittenTable(out / f"{name}.parquet").replace(store.current(name)).read()
         require_unique(compacted, key)
         account = compaction_account(store.table(name), compacted, key)
         return account.select(F.lit(name).alias("table_name"), "*")

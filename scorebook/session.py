@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # League tables compress about fifty to one, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # The JVM never compiles a longer method, so such a stage is better left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

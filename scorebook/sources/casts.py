@@ -25,7 +25,7 @@ _READERS = {
         "team_2_act": number,
     },
     "draft_results": {"round": whole_number},
-    "player_weeks": {"points": number, "stats": numeric_stats},
+    "player_weeks": {"points": number},
 }
 
 
@@ -33,3 +33,8 @@ def cast_measures(rows: DataFrame, table: str) -> DataFrame:
     """Read the numbers and flags of `table` from text. Text that is neither becomes null."""
     readers = _READERS.get(table, {})
     return rows.withColumns({column: read(column) for column, read in readers.items()})
+
+
+def cast_stats(rows: DataFrame) -> DataFrame:
+    """Read the values in the `stats` list, if there is one. This is costly, so it is done last."""
+    return rows.withColumn("stats", numeric_stats("stats")) if "stats" in rows.columns else rows

@@ -7,16 +7,19 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from scorebook.operators.rows import latest_rows
-from scorebook.sources.casts import cast_measures
+from scorebook.sources.casts import cast_measures, cast_stats
 from scorebook.sources.folders import Location
 from scorebook.sources.schemas import STORED_KEYS, TABLE_SCHEMAS
+from scorebook.sources.written import WrittenTable
 
 # Below this many stored bytes per core, a scan has too few row groups to keep every core busy.
 _BYTES_TO_FILL_A_CORE = 4 << 20
 
 
 class LeagueStore:
-    """Lazy access to the Parquet tables `<data_dir>/<name>.parquet`, files or folders.
+    """Lazy access to the Parquet tables `<data_dir>/<name>.parquet`.
+
+    Each is a file, a folder of files, or a table written by the compaction job.
 
     Stored tables are append-only: every pull of a league adds its rows again. `table` gives rows
     as they are stored. The named properties give what analyses start from: each key's newest row,
@@ -43,8 +46,9 @@ class LeagueStore:
 
     def table(self, name: str) -> DataFrame:
         """Every stored row of a table, repeats and superseded pulls included."""
-        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._location(name).path)
-        return self._restrict(rows)
+        location = self._location(name)
+        paths = WrittenTable(location).parts.values() or [location.path]
+        return self._restrict(self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths))
 
     def stream(self, name: str, **source_options: str) -> DataFrame:
         """A table as a stream of its files, including those that arrive later."""
@@ -57,6 +61,15 @@ class LeagueStore:
         """Each key's row from the newest pull that has it, once, with its values unchanged."""
         return latest_rows(self.table(name), STORED_KEYS[name], "pull_id")
 
+    def snapshot(self, name: str) -> DataFrame:
+        """The `current` rows with their numbers and flags typed."""
+        key = STORED_KEYS[name]
+        # Keys are never null. Saying so keeps joins from adding their own, differing null checks
+        # to each use of the table, which would stop Spark from sharing one shuffle between them.
+        rows = self.table(name).where(" AND ".join(f"{column} IS NOT NULL" for column in key))
+        # Typed first, figures are reduced by hashing; as text they would have to be sorted.
+        return cast_stats(latest_rows(cast_measures(rows, name), key, "pull_id"))
+
     def size(self, *names: str) -> int:
         """The stored bytes of these tables."""
         return sum(self._location(name).size() for name in names)
@@ -131,4 +144,4 @@ class LeagueStore:
         )
 
     def _typed(self, name: str) -> DataFrame:
-        return cast_measures(self.current(name), name).drop("pull_id", "pulled_at")
+        return self.snapshot(name).drop("pull_id", "pulled_at")

@@ -19,7 +19,7 @@ from scorebook.functions.keys import game_id
 from scorebook.sources.folders import Location, OwnFolder
 
 _WHOLE_TABLE = "all"
-_INPUT_BYTES_PER_BUCKET = 1 << 30
+_INPUT_BYTES_PER_BUCKET = 128 << 20
 _MAX_BUCKETS = 4096
 _SEASON_SLOTS = 64
 
@@ -31,14 +31,14 @@ class WrittenTable:
         self.folder = folder
         self._versions = folder / "_versions"
         self._lock = threading.Lock()
-        self._made: list[OwnFolder] = []
+        self._made: dict[str, OwnFolder] = {}
+        self._superseded: set[str] = set()
         notes = [name for name in self._versions.names() if name.endswith(".json")]
         self._note = (
             json.loads((self._versions / notes[-1]).read_text())
             if notes
             else {"version": 0, "schema": None, "parts": {}, "progress": {}}
         )
-        self._previous_parts: dict[str, str] = {}
 
     @property
     def exists(self) -> bool:
@@ -73,14 +73,6 @@ class WrittenTable:
         label = "".join(char for char in part if char.isascii() and char.isalnum())[:32]
         self._commit(rows, {part: self._write(rows, f"rows-{label}")}, [], progress)
 
-    def discard_superseded(self) -> None:
-        """Remove the folders this object wrote that its last two versions no longer use."""
-        paths = [*self._note["parts"].values(), *self._previous_parts.values()]
-        in_use = {path.split("/")[0] for path in paths}
-        for folder in [made for made in self._made if made.name not in in_use]:
-            folder.remove()
-            self._made.remove(folder)
-
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
@@ -89,7 +81,7 @@ class WrittenTable:
 
     def _write(self, rows: DataFrame, prefix: str = "rows") -> str:
         target = self.folder.new_folder(prefix)
-        self._made.append(target)
+        self._made[target.name] = target
         self._save(rows, target.path)
         return target.name
 
@@ -106,7 +98,11 @@ class WrittenTable:
                 "progress": self.progress | progress,
             }
             self._versions.publish_text(f"{note['version']:012d}.json", json.dumps(note))
-            self._previous_parts, self._note = self._note["parts"], note
+            # Readers get one version's grace. After that, a folder is removed if this run made it.
+            for name in self._superseded & self._made.keys():
+                self._made.pop(name).remove()
+            self._superseded = _folders_in(self._note) - _folders_in(note)
+            self._note = note
 
 
 class ShardedTable(WrittenTable):
@@ -177,6 +173,10 @@ class ShardedTable(WrittenTable):
         self._commit(rows.drop("_shard"), written, shards, progress | {"buckets": self._buckets})
 
 
+def _folders_in(note: dict) -> set[str]:
+    return {path.split("/")[0] for path in note["parts"].values()}
+
+
 def _matching(stored: DataFrame, groups: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on all columns of `groups`, where null matches null."""
     same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"groups.{key}")) for key in groups.columns]

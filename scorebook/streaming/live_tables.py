@@ -23,6 +23,7 @@ from scorebook.sources.folders import output_folder
 from scorebook.sources.schemas import (
     LEAGUE_RESOURCES,
     PLAYER_RESOURCES,
+    PLAYER_WEEK,
     TEAM_WEEK,
     WEEKLY_RESOURCES,
 )
@@ -125,10 +126,12 @@ def standing_answers(decoded: DataFrame, max_week: int = MAX_WEEK) -> DataFrame:
         "fetched_at",
         *(name for name in _PULL_RESOURCES if name != "players"),
     )
-    single_players = (
-        extract.latest_players(decoded, max_week)
-        .withColumns({"resource": F.lit("players"), "players": F.array("player")})
-        .drop("player")
+    single_players = extract.latest_players(decoded, max_week).selectExpr(
+        *PLAYER_WEEK,
+        "'players' AS resource",
+        "response_id",
+        "fetched_at",
+        "array(struct(player_key, name, player_points, player_stats)) AS players",
     )
     return (
         latest_rows(whole_documents, _ANSWER_KEY[:-1], "response_id")
