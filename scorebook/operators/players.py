@@ -6,7 +6,7 @@ display names. They become separate columns only where a table is written or ret
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.defaults import MASTER_STATS
@@ -14,6 +14,7 @@ from scorebook.functions.columns import quoted
 from scorebook.functions.lookups import league_lookups, look_up
 from scorebook.functions.numbers import exact_sum, or_zero
 from scorebook.functions.stat_lists import stat_column_names
+from scorebook.operators.rows import with_costly_columns
 from scorebook.sources.schemas import PLAYER, PLAYER_WEEK
 
 MASTER_STAT_COLUMNS = tuple(stat_column_names(MASTER_STATS))
@@ -71,20 +72,20 @@ def pivot_stats(
     wanted = categories.where(slot > 0).withColumn("slot", slot.cast("string"))
     slots = league_lookups(wanted, "stat_id", "slot", "slots")
     entry_slots = F.transform("stats.stat_id", lambda stat_id: look_up("slots", stat_id))
-    # Searching the reversed lists finds the last entry of a slot first. The slots are searched as
-    # text: a loop per column would make the generated method too long for the JVM to compile.
-    backwards = player_weeks.join(slots, "league_key", "left").withColumns(
+    # Searching the reversed lists finds the last entry of a slot first.
+    backwards = with_costly_columns(
+        player_weeks.join(slots, "league_key", "left"),
         {
             "_slots": F.array_join(F.reverse(entry_slots), ",", null_replacement=""),
             "_values": F.reverse("stats.value"),
-        }
+        },
     )
-    default = f"double({'NULL' if missing is None else missing})"
-    values = ", ".join(
-        f"coalesce(get(_values, find_in_set('{number}', _slots) - 1), {default})"
-        for number in range(1, len(names) + 1)
-    )
-    pivoted = backwards.withColumn("stats", F.expr(f"array({values})").cast("array<double>"))
+
+    def value_in(slot: Column) -> Column:
+        return F.coalesce(F.get("_values", F.find_in_set(slot, "_slots") - 1), F.lit(missing))
+
+    every_slot = F.slice(F.sequence(F.lit(0), F.lit(len(names))), 2, len(names))
+    pivoted = backwards.withColumn("stats", F.transform(every_slot.cast("array<string>"), value_in))
     return pivoted.select(*PLAYER, "week", "player_name", "points", "stats")
 
 

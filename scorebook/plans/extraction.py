@@ -98,10 +98,19 @@ def response_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_census(LeagueStore(spark, data_dir).responses)
 
 
-def compact_response_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pack a tree of small response files into the table `archive`, and list what it holds."""
-    archive = ResponseArchive(output_folder(spark, out_dir, "response-archive") / "archive")
-    return archive.replace(read_response_files(Location(spark, data_dir))).read().drop("body")
+def compact_response_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Pack the tree of small response files in `data_dir` into one table, and list what it holds.
+
+    `out_dir` can then serve as the `data_dir` of batch jobs that read responses.
+    """
+    out = output_folder(spark, out_dir, "response-archive")
+    archive = ResponseArchive(out / "api_responses.parquet")
+    archive.replace(read_response_files(Location(spark, data_dir)))
+    return archive.read().select(
+        "response_id", "resource", "league_key", "week", "body_bytes", "body_sha256", "verdict"
+    )
 
 
 def response_file_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,9 +12,9 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scorebook.defaults import STATUS_OK
+from scorebook.functions.xml import document_text, parse_document
 from scorebook.operators.responses import is_bad_request, judge_bodies
 from scorebook.sources.folders import Location
 from scorebook.sources.schemas import RESOURCES
@@ -58,10 +58,11 @@ def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def read_response_files(root: Location) -> DataFrame:
-    """One judged row per response file, with the request values that its path gives.
+    """One row per response file in the layout of saved responses, with size, digest and verdict.
 
-    Files are read whole, so line breaks never split a document. Files that do not follow the
-    layout are not responses and are passed over.
+    Request values come from the path, except a roster's team, which only its body names. A file's
+    modification time stands in for the time of the fetch. Files are read whole, so line breaks
+    never split a document. Files outside the layout are not responses and are passed over.
     """
 
     def from_path(group: int) -> Column:
@@ -70,14 +71,20 @@ def read_response_files(root: Location) -> DataFrame:
     reader = root.spark.read.format("binaryFile")
     files = reader.options(recursiveFileLookup="true", pathGlobFilter="*.xml").load(root.path)
     escaped_league = F.substr(from_path(2), F.lit(len("/league_key=") + 1))
+    body = F.col("content").cast("string")
+    roster_text = F.when(from_path(1) == "roster", document_text(body))
     responses = files.where(F.col("path").rlike(_LAYOUT)).select(
         from_path(4).try_cast("bigint").alias("response_id"),
+        F.col("modificationTime").alias("fetched_at"),
         from_path(1).alias("resource"),
         F.try_url_decode(F.replace(escaped_league, F.lit("+"), F.lit("%2B"))).alias("league_key"),
         from_path(3).try_cast("int").alias("week"),
+        parse_document(roster_text, "team struct<team_key string>").team.team_key.alias("team_key"),
+        F.lit(None).cast("string").alias("player_keys"),
+        F.lit(STATUS_OK).alias("status"),
+        body.alias("body"),
         F.col("length").alias("body_bytes"),
         F.sha2("content", 256).alias("body_sha256"),
-        F.col("content").cast("string").alias("body"),
         F.lit(None).cast("string").alias("verdict"),
     )
     return judge_bodies(responses)
@@ -88,6 +95,3 @@ class ResponseArchive(WrittenTable):
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.hint("rebalance", "resource").write.partitionBy("resource").parquet(path)
-
-    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
-        return super()._load(paths, schema).select(schema.names)

@@ -68,6 +68,10 @@ class WrittenTable:
         self._commit(rows, {_WHOLE_TABLE: self._write(rows)}, self._note["parts"], progress)
         return self
 
+    def create_like(self, rows: DataFrame) -> None:
+        """Start an empty table with the columns of `rows`, which are not computed."""
+        self._commit(rows, {}, [], {})
+
     def replace_part(self, part: str, rows: DataFrame, **progress: Any) -> None:
         """Make `rows` one part of the table and leave the other parts' files alone."""
         label = "".join(char for char in part if char.isascii() and char.isalnum())[:32]

@@ -9,6 +9,9 @@ import pytest
 
 from scorebook.defaults import SEASON_YEARS
 from scorebook.plans import extraction, registry, season, steps, upkeep
+from scorebook.sources.folders import Location
+from scorebook.sources.master_csv import MasterCsv
+from scorebook.sources.store import LeagueStore
 from tests.brute_force import REQUEST, WEEKS, number, text, typed, whole
 from tests.support import (
     append_tables,
@@ -234,6 +237,16 @@ def test_response_files_read_back_unchanged(spark, data_dir, plain, tmp_path):
     assert list(out.glob("archive/*/resource=roster/*.parquet"))
 
 
+@pytest.mark.parametrize("data_dir", ["usual"], indirect=True)
+def test_from_response_files_to_the_export(spark, data_dir, registered_master, tmp_path):
+    folder = tmp_path / "from-files"
+    extraction.response_file_scan(spark, data_dir, str(folder))
+    LeagueStore(spark, data_dir).registry.write.parquet(str(folder / "league_registry.parquet"))
+    season.season_end_to_end(spark, str(folder), str(tmp_path / "out"))
+    export = MasterCsv(Location(spark, tmp_path / "out" / "master_csv"))
+    assert_same_rows(export.read_master(), registered_master)
+
+
 def test_league_tables(spark, data_dir, plain, tmp_path):
     tables = {
         "teams": plain.teams(),

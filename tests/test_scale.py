@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.analytics.history import stat_corrections
 from scorebook.jobs import all_jobs
+from scorebook.operators.master import LeagueTables, build_master
 from scorebook.sources.store import LeagueStore
 from tests.support import assert_same_rows, defined
 
@@ -57,8 +59,9 @@ def test_unused_stat_lists_are_not_read(spark, small_dir, large_inputs):
         assert "stats:array" not in plan_of(JOBS[name](spark, small_dir))
 
 
-def test_a_league_filter_on_the_master_reaches_every_scan(spark, small_dir, large_inputs):
-    plan = plan_of(JOBS["master_rows"](spark, small_dir).where("league_key = 'x'"))
+def test_a_league_filter_on_the_store_reaches_every_scan(spark, small_dir, large_inputs):
+    store = LeagueStore(spark, small_dir).where(F.col("league_key") == "x")
+    plan = plan_of(build_master(LeagueTables.from_store(store)))
     filters = re.findall(r"PushedFilters: \[(.*?)\]", plan)
     assert filters and all("EqualTo(league_key,x)" in pushed for pushed in filters)
 
