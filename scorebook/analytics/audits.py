@@ -51,7 +51,7 @@ def _weekly_findings(
     """The problems of single player-weeks, all from one join of the two large tables."""
 
     def finding(problem: str, team_key=None, stat_pos=None, stat_id=None) -> Column:
-        fields = {"problem": problem, "team_key": team_key, "stat_pos": stat_pos, "stat_id": stat_id}
+        fields = dict(problem=problem, team_key=team_key, stat_pos=stat_pos, stat_id=stat_id)
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
     def if_unknown(stat_id: Column, position: Column) -> Column:
@@ -65,12 +65,14 @@ def _weekly_findings(
         .join(league_lookups(categories, "stat_id", "stat_id", "stat_ids"), "league_key", "left")
     )
     when_to_report = {
-        "has_stats IS NULL": F.transform("teams", lambda team: finding("roster_without_stats", team)),
+        "has_stats IS NULL": F.transform("teams", lambda key: finding("roster_without_stats", key)),
         "size(teams) > 1": F.array(finding("player_on_several_teams")),
         "has_stats AND points IS NULL": F.array(finding("bad_points")),
         "stats IS NOT NULL": F.array_compact(F.transform("stats.stat_id", if_unknown)),
     }
-    lists = (F.when(F.expr(case), found).otherwise(F.array()) for case, found in when_to_report.items())
+    lists = [
+        F.when(F.expr(case), found).otherwise(F.array()) for case, found in when_to_report.items()
+    ]
     return weeks.select(*PLAYER_WEEK, F.inline(F.concat(*lists)))
 
 

@@ -42,7 +42,7 @@ def slot_value(draft: DataFrame, player_weeks: DataFrame) -> DataFrame:
 
 
 def average_position(draft: DataFrame) -> DataFrame:
-    """Where each player is drafted over a season's leagues. A second pick in a league is ignored."""
+    """Where each player is drafted over a season's leagues, by their earliest pick in each."""
     drafted = (
         draft.where(F.col("player_key").isNotNull())
         .groupBy(PLAYER)
@@ -78,7 +78,8 @@ def steals_and_busts(draft: DataFrame, player_weeks: DataFrame, count: int = 3)
         .where("gain != 0")
         .withColumn("kind", F.when(F.col("gain") > 0, "steal").otherwise("bust"))
     )
-    return top_rows(surprises, ["league_key", "kind"], [F.abs("gain").desc(), "pick"], count).select(
+    extremes = top_rows(surprises, ["league_key", "kind"], [F.abs("gain").desc(), "pick"], count)
+    return extremes.select(
         "league_key",
         "kind",
         "place",

@@ -62,7 +62,7 @@ def stat_corrections(pulls: DataFrame, rows_per_block: int = 1_000_000) -> DataF
         reworded,
         {
             **{f"{age}_points": or_zero(number(f"{age}.points")) for age in ages},
-            **{f"{age}_stats": numeric_stats(F.coalesce(f"{age}.stats", F.array())) for age in ages},
+            **{f"{age}_stats": numeric_stats(F.nvl(f"{age}.stats", F.array())) for age in ages},
         },
     )
     old, new = (effective_stats(f"{age}_stats") for age in ages)

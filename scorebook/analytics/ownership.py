@@ -43,33 +43,37 @@ def moves(rosters: DataFrame) -> DataFrame:
     """Arrivals (`in`) and departures (`out`), with the team on the other end if there is one.
 
     A week is compared with the one before only if the team has a roster in both, so first weeks
-    and holes in the data are not mistaken for moves.
+    and holes in the data are not mistaken for moves. Rows cross the network as one set of weeks
+    per team and player, which is about a tenth as many as there are roster rows.
     """
-    week = F.col("week").cast("bigint")
-
-    def move(direction: str, step: int) -> Column:
-        """The move that a holding implies if its team lacks the player `step` weeks away."""
-        same_team = Window.partitionBy(_HOLDING).orderBy(week).rangeBetween(step, step)
-        any_team = Window.partitionBy(PLAYER).orderBy(week).rangeBetween(step, step)
-        return F.struct(
-            F.min("team_key").over(any_team).alias("other_team_key"),
-            (F.count("*").over(same_team) == 0).alias("happened"),
-            F.try_add("week", F.lit(max(step, 0))).alias("week"),
-            F.lit(direction).alias("direction"),
-        )
+    holdings = keyed_by_team(rosters).groupBy(_HOLDING).agg(F.collect_set("week").alias("held"))
+    weeks_after = F.transform("held", lambda week: F.try_add(week, F.lit(1)))
+    now, before = F.col("now"), F.col("before")
+
+    def first_team(holds: Column) -> Column:
+        return F.min(F.when(holds, F.col("team_key"))).over(Window.partitionBy(PLAYER_WEEK))
 
     changes = (
-        keyed_by_team(rosters)
-        .select(*_HOLDING, F.array(move("in", -1), move("out", 1)).alias("moves"))
-        .select(*_HOLDING, F.inline("moves"))
-        .where("happened")
+        holdings.repartition(*PLAYER)
+        .withColumn("after", weeks_after)
+        .withColumn("week", F.explode(F.array_union("held", "after")))
+        .select(
+            *_HOLDING,
+            "week",
+            F.expr("array_contains(held, week) AS now"),
+            F.expr("array_contains(after, week) AS before"),
+        )
+        .withColumn("other_team_key", F.when(now, first_team(before)).otherwise(first_team(now)))
+        .where(now != before)
+        .withColumn("direction", F.when(now, "in").otherwise("out"))
     )
+    previous_week = F.lag("week").over(Window.partitionBy(TEAM).orderBy("week"))
     comparable = (
         fielded_team_weeks(rosters)
-        .withColumn("gap", week - F.lag("week").over(Window.partitionBy(TEAM).orderBy("week")))
-        .where("gap = 1")
+        .withColumn("follows", previous_week + 1 == F.col("week"))
+        .where("follows")
     )
-    return changes.join(comparable, TEAM_WEEK, "left_semi").select(
+    return changes.join(comparable, TEAM_WEEK).select(
         "league_key", "week", "team_key", "player_key", "direction", "other_team_key"
     )
 

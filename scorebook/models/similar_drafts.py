@@ -44,7 +44,8 @@ def similar_drafts(
         .select(*TEAM, F.sort_array(F.array_distinct(hashes)).alias("hashes"))
         .orderBy(F.get("hashes", 0), "hashes", F.xxhash64(*TEAM, "hashes"))
     )
-    matches = sorted_drafts.mapInArrow(partial(_best_neighbours, neighbours, min_similarity), _MATCH)
+    compare = partial(_best_neighbours, neighbours, min_similarity)
+    matches = sorted_drafts.mapInArrow(compare, _MATCH)
     best = (
         matches.groupBy(TEAM)
         .agg(F.max(F.struct("similarity", *_OTHER_TEAM)).alias("match"))
@@ -56,7 +57,8 @@ def similar_drafts(
     return (
         best.join(drafts, TEAM)
         .join(drafts.toDF(*_OTHER_TEAM, "other_players"), _OTHER_TEAM)
-        .select(*TEAM, *_OTHER_TEAM, shared.alias("shared_players"), (shared / either).alias("similarity"))
+        .withColumns({"shared_players": shared, "similarity": shared / either})
+        .select(*TEAM, *_OTHER_TEAM, "shared_players", "similarity")
         .where(F.col("similarity") >= min_similarity)
     )
 

@@ -73,7 +73,8 @@ def _solve_in_tasks(pairings: DataFrame) -> DataFrame:
 def _solve_league(batches: Iterator[pa.RecordBatch]) -> Columns:
     pairings = pa.Table.from_batches(batches)
     teams = pc.unique(pairings["team_key"])
-    team, opponent = (pc.index_in(pairings[key], teams).to_numpy() for key in ("team_key", "opponent_key"))
+    team = pc.index_in(pairings["team_key"], teams).to_numpy()
+    opponent = pc.index_in(pairings["opponent_key"], teams).to_numpy()
     meetings = pairings["meetings"].to_numpy()
     games = np.bincount(team, meetings).astype(np.int64)
     margin = np.bincount(team, pairings["margin"].to_numpy())

@@ -108,7 +108,9 @@ def _expected_points(free_agents: DataFrame, pickups: DataFrame, needs: DataFram
 
     Evidence is totalled over all leagues once; a league's own share is then taken back out.
     """
-    seen = pickups.selectExpr(*PLAYER, "position", "need AS their_need", "week AS seen_in", "points")
+    seen = pickups.selectExpr(
+        *PLAYER, "position", "need AS their_need", "week AS seen_in", "points"
+    )
     everywhere = seen.groupBy("player_key", "position", "their_need", "seen_in").agg(
         F.sum("points").alias("points"), F.count("*").alias("weeks")
     )

@@ -27,7 +27,8 @@ def field_census(responses: DataFrame) -> DataFrame:
     summaries = (
         judge_bodies(with_attempt_verdict(responses))
         .where(is_ok())
-        .select("response_id", "resource", count_leaves(document_text(F.col("body"))).alias("leaves"))
+        .withColumn("leaves", count_leaves(document_text(F.col("body"))))
+        .select("response_id", "resource", "leaves")
         .dropDuplicates(["response_id"])
     )
     return (

@@ -37,7 +37,10 @@ def game_ids(games: DataFrame, season_years: Mapping[str, str] = SEASON_YEARS) -
     return (
         per_field.count()
         .groupBy(season)
-        .agg(F.max("count").alias("responses"), F.array_sort(F.collect_list("field")).alias("fields"))
+        .agg(
+            F.max("count").alias("responses"),
+            F.sort_array(F.collect_list("field")).alias("fields"),
+        )
         .withColumn("recoded", recoded)
     )
 

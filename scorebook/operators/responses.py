@@ -105,7 +105,8 @@ def judge_for_leagues(
 
 def decode_for_leagues(responses: DataFrame, leagues: DataFrame, *resources: str) -> DataFrame:
     """`decode_responses` for a table of distinct league keys."""
-    return judge_for_leagues(responses.where(F.col("resource").isin(*resources)), leagues, resources)
+    wanted = responses.where(F.col("resource").isin(*resources))
+    return judge_for_leagues(wanted, leagues, resources)
 
 
 def unanswered_leagues(leagues: DataFrame, responses: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def decoded(spark: SparkSession, data_dir: str, *resources: str) -> DataFrame:
 
 
 def validate_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every response, write the unusable ones to `quarantine`, and tell which were retried."""
+    """Judge every response, write the unusable ones to `quarantine`, and tell which recovered."""
     judged = materialize(judge_responses(LeagueStore(spark, data_dir).responses), "verdicts")
     out = output_folder(spark, out_dir, "validation")
     WrittenTable(out / "quarantine").replace(unusable_responses(judged))

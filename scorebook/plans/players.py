@@ -41,10 +41,11 @@ def all_stats_wide(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     folder = output_folder(spark, out_dir, "all-stats") / "all_stats"
     table = ShardedTable(folder, store.size("player_weeks"))
     known = table.progress.get("stat_names", [])
-    names = known + [name for name in players.stat_names(store.stat_categories) if name not in known]
+    names = list(dict.fromkeys(known + players.stat_names(store.stat_categories)))
+    has_older_rows = table.exists
     leagues = store.table("player_weeks").select("league_key")
     table.replace_groups(leagues, player_week_stats(spark, data_dir, names), stat_names=names)
-    return table.read().fillna(0.0, stat_column_names(names))
+    return table.read().fillna(0.0, stat_column_names(names)) if has_older_rows else table.read()
 
 
 def position_leaders(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

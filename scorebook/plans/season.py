@@ -120,7 +120,8 @@ class SeasonPull:
 
         decoded = self._stage(name, decode)
         if self._quarantine.progress.get(name) != self._made_from:
-            self._quarantine.replace_part(name, unusable_responses(decoded), **{name: self._made_from})
+            progress = {name: self._made_from}
+            self._quarantine.replace_part(name, unusable_responses(decoded), **progress)
         return decoded
 
 

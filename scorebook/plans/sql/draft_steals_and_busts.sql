@@ -2,7 +2,8 @@
 -- uses: pick_totals
 WITH ranked AS (
     SELECT
-        *, row_number() OVER (PARTITION BY league_key ORDER BY season_points DESC, pick) AS points_rank
+        *,
+        row_number() OVER (PARTITION BY league_key ORDER BY season_points DESC, pick) AS points_rank
     FROM pick_totals
 ), gains AS (
     SELECT *, pick - points_rank AS gain, if(pick > points_rank, 'steal', 'bust') AS kind
@@ -11,7 +12,9 @@ WITH ranked AS (
 )
 SELECT
     league_key, kind,
-    row_number() OVER (PARTITION BY league_key, kind ORDER BY abs(gain) DESC, pick)::INTEGER AS place,
-    pick, player_key, season_points::DOUBLE AS season_points, points_rank::INTEGER AS points_rank, gain
+    row_number() OVER (PARTITION BY league_key, kind ORDER BY abs(gain) DESC, pick)::INTEGER
+        AS place,
+    pick, player_key, season_points::DOUBLE AS season_points,
+    points_rank::INTEGER AS points_rank, gain
 FROM gains
 QUALIFY place <= 3

@@ -5,7 +5,9 @@ WITH starters AS (
     FROM current_rosters
     WHERE pos NOT IN ('BN', 'IR')
 ), seasons AS (
-    SELECT game_id, count(DISTINCT (league_key, team_key, week)) AS lineups FROM starters GROUP BY ALL
+    SELECT game_id, count(DISTINCT (league_key, team_key, week)) AS lineups
+    FROM starters
+    GROUP BY ALL
 )
 SELECT game_id, a.player_key AS player_a, b.player_key AS player_b, count(*) AS together, lineups
 FROM starters a

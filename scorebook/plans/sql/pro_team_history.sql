@@ -6,7 +6,8 @@ WITH sightings AS (
     GROUP BY ALL
 ), changes AS (
     SELECT * FROM sightings
-    QUALIFY team_name IS DISTINCT FROM lag(team_name) OVER (PARTITION BY player_id ORDER BY pulled_at)
+    QUALIFY team_name
+        IS DISTINCT FROM lag(team_name) OVER (PARTITION BY player_id ORDER BY pulled_at)
 ), periods AS (
     SELECT
         player_id, team_name,
@@ -15,7 +16,8 @@ WITH sightings AS (
     FROM changes
 )
 SELECT
-    player_id, valid_from, valid_to, max(pulled_at) AS last_seen, team_name, count(*) AS observations
+    player_id, valid_from, valid_to, max(pulled_at) AS last_seen, team_name,
+    count(*) AS observations
 FROM periods JOIN sightings USING (player_id, team_name)
 WHERE pulled_at >= valid_from AND (valid_to IS NULL OR pulled_at < valid_to)
 GROUP BY ALL

@@ -7,6 +7,7 @@ WITH earliest AS (
     QUALIFY row_number() OVER (PARTITION BY player_key, week ORDER BY pulled_at, team_name) = 1
 )
 SELECT
-    league_key, week, manager_key, player_key, team_name AS reported_team, repaired_team, evidence_at
+    league_key, week, manager_key, player_key,
+    team_name AS reported_team, repaired_team, evidence_at
 FROM current_rosters JOIN earliest USING (player_key, week)
 WHERE team_name IS DISTINCT FROM repaired_team

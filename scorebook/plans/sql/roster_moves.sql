@@ -4,7 +4,8 @@ WITH now AS (
 ), earlier AS (
     SELECT * REPLACE (week + 1 AS week) FROM now
 ), arrivals AS (
-    SELECT * FROM (FROM now EXCEPT FROM earlier) SEMI JOIN earlier USING (league_key, week, team_key)
+    SELECT * FROM (FROM now EXCEPT FROM earlier)
+    SEMI JOIN earlier USING (league_key, week, team_key)
 ), departures AS (
     SELECT * FROM (FROM earlier EXCEPT FROM now) SEMI JOIN now USING (league_key, week, team_key)
 )

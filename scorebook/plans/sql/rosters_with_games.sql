@@ -6,5 +6,6 @@ WITH games AS (
     LEFT JOIN game_opponents USING (league_key, game_reference, week, owner)
 )
 SELECT
-    league_key, week, player_key, team_key, game_reference, actual_points, proj_points, owner_opponent
+    league_key, week, player_key, team_key,
+    game_reference, actual_points, proj_points, owner_opponent
 FROM current_rosters LEFT JOIN games USING (league_key, team_key, week)

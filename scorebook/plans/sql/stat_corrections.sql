@@ -13,7 +13,8 @@ WITH steps AS (
     SELECT * REPLACE (coalesce(value, 0) AS value)
     FROM pulled_stat_entries
     WHERE stat_id IS NOT NULL
-    QUALIFY stat_pos = max(stat_pos) OVER (PARTITION BY league_key, week, player_key, pull_id, stat_id)
+    QUALIFY stat_pos
+        = max(stat_pos) OVER (PARTITION BY league_key, week, player_key, pull_id, stat_id)
 ), changes AS (
     SELECT league_key, week, player_key, s.pull_id, stat_id
     FROM steps s JOIN last_values v USING (league_key, week, player_key)

@@ -18,7 +18,9 @@ FROM current_rosters ANTI JOIN current_standings USING (league_key, team_key)
 GROUP BY ALL
 UNION ALL
 SELECT league_key, 'player_on_several_teams', count(*)
-FROM (SELECT league_key FROM current_rosters GROUP BY league_key, week, player_key HAVING count(*) > 1)
+FROM (
+    SELECT league_key FROM current_rosters GROUP BY league_key, week, player_key HAVING count(*) > 1
+)
 GROUP BY ALL
 UNION ALL
 SELECT league_key, 'incomplete_pick', count(*)

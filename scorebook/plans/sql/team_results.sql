@@ -8,6 +8,7 @@ FROM (
     FROM finished_matchups
     UNION ALL
     SELECT
-        league_key, week, matchup_pos, regular, winner, team_2_key, team_1_key, team_2_act, team_1_act
+        league_key, week, matchup_pos, regular, winner,
+        team_2_key, team_1_key, team_2_act, team_1_act
     FROM finished_matchups
 )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from scorebook.defaults import STATUS_OK
 from scorebook.operators.responses import is_rate_limited, is_server_error
+from scorebook.session import cached
 from scorebook.sources.folders import output_folder
 from scorebook.sources.store import LeagueStore
 from scorebook.sources.written import ShardedTable, WrittenTable
-from scorebook.session import cached
 from scorebook.streaming.runner import Pace, each_response_once, run_stream
 
 _MICROS_PER_MINUTE = 60_000_000
@@ -35,7 +35,9 @@ def stream_rate_limit_windows(
     """Keep `rate_limits` current: how often each resource was refused or failed, hour by hour."""
     table = WrittenTable(output_folder(spark, out_dir, "rate-limits") / "rate_limits")
     responses = pace.read(LeagueStore(spark, data_dir), "api_responses")
-    attempts = each_response_once(responses.select("response_id", "fetched_at", "resource", "status"))
+    attempts = each_response_once(
+        responses.select("response_id", "fetched_at", "resource", "status")
+    )
 
     def apply_batch(changed: DataFrame, _batch: int) -> None:
         # The table grows with the calendar, not with the traffic, so it is rewritten whole.

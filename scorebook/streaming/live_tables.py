@@ -169,7 +169,8 @@ def stream_master_refresh(
         leagues = registered_leagues(store.registry)
         with cached(decode_for_leagues(responses, leagues, *_PULL_RESOURCES)) as decoded:
             decoded.count()
-            run_together(spark, [partial(_quarantine, quarantine, decoded), partial(refresh, decoded)])
+            set_aside = partial(_quarantine, quarantine, decoded)
+            run_together(spark, [set_aside, partial(refresh, decoded)])
 
     responses = store.spread_for_parsing(pace.read(store, "api_responses"))
     run_stream(responses, apply_batch, master, pace)

@@ -1,17 +1,16 @@
 """Running a stream into written tables, so that it can stop at any point and carry on."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.sources.folders import Location
 from scorebook.sources.store import LeagueStore
 from scorebook.sources.written import WrittenTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -46,18 +45,11 @@ def run_stream(
     kept inside the target's folder, so the two cannot be mixed up with another stream's.
     """
     spark = stream.sparkSession
-    progress: Location = target.folder / "_progress"
+    progress = target.folder / "_progress"
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress.path)
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    # No row is ever too late, so state never expires. Unless the session has chosen a store, it
-    # goes to RocksDB rather than the executors' heap. The query copies the setting as it starts.
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
+    with _state_defaults(spark):
         query = writer.trigger(**trigger).foreachBatch(apply_batch).start()
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE)
     try:
         query.awaitTermination()
     finally:
@@ -66,6 +58,27 @@ def run_stream(
         apply_batch(spark.createDataFrame([], stream.schema), -1)
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a query copies them.
+
+    No row is ever too late, so state never expires and belongs on disk rather than on the heap.
+    Its partitions are not coalesced adaptively, so there is one for each core.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
+
 def each_response_once(responses: DataFrame) -> DataFrame:
     """Let only the first arrival of each `response_id` through, however late the copies come."""
     # Stateful deduplication has no map-side step. This one keeps a flood of copies of a single

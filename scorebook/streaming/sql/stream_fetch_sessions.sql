@@ -1,12 +1,14 @@
 -- Each league's runs of attempts with no pause of more than 30 minutes.
 WITH attempts AS (
-    SELECT *, fetched_at - lag(fetched_at) OVER (PARTITION BY league_key ORDER BY fetched_at) AS pause
+    SELECT
+        *, fetched_at - lag(fetched_at) OVER (PARTITION BY league_key ORDER BY fetched_at) AS pause
     FROM (SELECT DISTINCT response_id, fetched_at, league_key, status FROM api_responses)
     WHERE league_key IS NOT NULL
 ), numbered AS (
     SELECT
         *,
-        count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY league_key ORDER BY fetched_at)
+        count(*) FILTER (pause > INTERVAL 30 MINUTES)
+            OVER (PARTITION BY league_key ORDER BY fetched_at)
             AS session
     FROM attempts
 )

@@ -50,7 +50,7 @@ def text(element, path):
 def judge(response):
     """A response's verdict and, if that is ok, its root element."""
     resource, status, body = response["resource"], response["status"], response["body"]
-    needs = {"game": [], "scoreboard": ["week"], "players": ["week"], "roster": ["week", "team_key"]}
+    needs = {"scoreboard": ["week"], "players": ["week"], "roster": ["week", "team_key"]}
     needed = needs.get(resource, []) + ["league_key"] * (resource != "game")
     if resource not in LIST_PATHS or any(response[name] is None for name in needed):
         return "bad_request", None

@@ -18,6 +18,7 @@ WEEKS = [0, 1, 2, 3, 5, 9, 10, 11, 12, 17]
 NUMBERS = ["7", "7.00", " 7. ", "+.5", "-3.25", "0", "-0", "0.1", "0.2", "0.3", "12.01", "250"]
 NOT_NUMBERS = [None, "", "-", "NaN", "n/a", "1e3", "Infinity", "7d", "1.2.3", ".", "7\n", "٧"]
 WHOLE_NUMBERS = ["1", "1", "2", " 9 ", "+10", "01", "-1", "1.0", "1234567890", "", "-", None]
+FLAG_NAMES = ["is_playoffs", "is_consolation", "is_tied"]
 FLAGS = ["0", "0", "0", "1", "1", "true", " 1", "", None]
 OWNERS = ["ann", "Ann", "bob", "bob ", "cy", "dee", "(hidden)", "(Hidden)", "", None]
 NAMES = [
@@ -77,7 +78,7 @@ class _Maker(random.Random):
             **{column: self.choice(NAMES) for column in texts},
             **{column: self.number() for column in figures},
             **{column: self.whole() for column in counts},
-            **{flag: self.choice(FLAGS) for flag in ("is_playoffs", "is_consolation", "is_tied")},
+            **{flag: self.choice(FLAGS) for flag in FLAG_NAMES},
             "owner": self.choice(OWNERS),
             "draft_grade": self.or_null(["A", "a", "B+"]),
             "team_key": self.or_null(TEAMS),
@@ -136,7 +137,7 @@ class _Maker(random.Random):
             }
         if resource == "scoreboard":
             return {
-                **{flag: self.choice(FLAGS) for flag in ("is_playoffs", "is_consolation", "is_tied")},
+                **{flag: self.choice(FLAGS) for flag in FLAG_NAMES},
                 "winner_team_key": self.or_null(TEAMS),
                 "teams": {"team": [side() for _ in range(self.choice([2] * 20 + [1, 3]))]},
             }
@@ -156,7 +157,8 @@ class _Maker(random.Random):
             "player_key": self.or_null(players_of(league)),
             "stat_id": self.or_null(STAT_IDS),
             "name": self.choice(STAT_NAMES if resource == "settings" else NAMES),
-            **{name: self.whole() for name in ("pick", "round", "number_of_trades", "number_of_moves")},
+            **{name: self.whole() for name in ("pick", "round")},
+            **{name: self.whole() for name in ("number_of_trades", "number_of_moves")},
             "draft_grade": self.or_null(["A", ""]),
             "managers": {"manager": self.some(lambda: {"nickname": self.choice(OWNERS)}, 3)},
             "team_standings": {
@@ -192,7 +194,8 @@ class _Maker(random.Random):
             *product(["scoreboard", "players"], LEAGUES, WEEKS, [None]),
             *product(["roster"], LEAGUES, [0, 1, 2, 3, 17], TEAMS),
         ]
-        attempts = [self.attempt(*request) for request in requests for _ in range(self.randint(1, 3))]
+        tries = [request for request in requests for _ in range(self.randint(1, 3))]
+        attempts = [self.attempt(*request) for request in tries]
         self.shuffle(attempts)
         return self.with_repeats([row | {"response_id": at} for at, row in enumerate(attempts)])
 

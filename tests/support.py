@@ -98,6 +98,7 @@ def _close(got, wanted, tolerance) -> bool:
     if got == wanted:
         return True
     if isinstance(got, (tuple, list)) and isinstance(wanted, (tuple, list)):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        pairs = zip(got, wanted)
+        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in pairs)
     both_floats = isinstance(got, float) and isinstance(wanted, float)
     return both_floats and math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

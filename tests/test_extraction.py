@@ -40,7 +40,8 @@ def test_verdicts_recovery_and_quarantine(spark, data_dir, plain, tmp_path):
             return last_ok.get(values(row, *REQUEST), -1) > row["response_id"]
 
     expected = [
-        pick(row, "response_id", "resource", "league_key", "verdict") | {"recovered": recovered(row)}
+        pick(row, "response_id", "resource", "league_key", "verdict")
+        | {"recovered": recovered(row)}
         for row in plain.responses
     ]
     assert_same_rows(extraction.validate_responses(spark, data_dir, str(tmp_path)), expected)
@@ -99,7 +100,7 @@ def test_kept_and_lost_score_weeks(spark, data_dir, plain):
     assert found == sorted((*week, count) for week, count in kept.items())
 
     boards = plain.latest("scoreboard", "week")
-    asked = {values(r, "league_key", "week") for r in plain.responses if r["resource"] == "scoreboard"}
+    asked = {(r["league_key"], r["week"]) for r in plain.responses if r["resource"] == "scoreboard"}
     expected = []
     for league in {league for league, _ in asked} - {None}:
         faults = {week: plain.fault(boards.get((league, week))) for week in WEEKS}
@@ -140,7 +141,8 @@ def test_game_ids(spark, data_dir, plain):
     ]
     assert expected
     assert_same_rows(registry.find_game_ids(spark, data_dir), expected)
-    assert steps.season_descriptors(spark, data_dir).count() == sum(r["responses"] for r in expected)
+    responses = sum(row["responses"] for row in expected)
+    assert steps.season_descriptors(spark, data_dir).count() == responses
 
 
 def test_registry_audit(spark, data_dir, plain):
@@ -173,9 +175,10 @@ def test_resume_requests(spark, data_dir, plain):
         weekly += [("roster", row["team_key"]) for row in teams if row["league_key"] == league]
         wanted |= {(league, resource, None, None) for resource in once}
         wanted |= {(league, resource, week, item) for resource, item in weekly for week in WEEKS}
-    done = {(league, resource, None, None) for resource in once for (league,) in plain.latest(resource)}
-    done |= {(league, "scoreboard", week, None) for league, week in plain.latest("scoreboard", "week")}
-    done |= {(league, "roster", *item) for league, *item in plain.latest("roster", "week", "team_key")}
+    done = {(league, name, None, None) for name in once for (league,) in plain.latest(name)}
+    boards, rosters = plain.latest("scoreboard", "week"), plain.latest("roster", "week", "team_key")
+    done |= {(league, "scoreboard", week, None) for league, week in boards}
+    done |= {(league, "roster", week, team) for league, week, team in rosters}
     done |= {(r["league_key"], "players", r["week"], r["player_key"]) for r in plain.player_weeks()}
     columns = ("league_key", "resource", "week", "item_key")
     expected = [dict(zip(columns, item)) for item in wanted - done]
@@ -234,7 +237,7 @@ def test_response_files_read_back_unchanged(spark, data_dir, plain, tmp_path):
     assert_same_rows(extraction.response_file_scan(spark, data_dir, str(out)), expected)
     assert len(list(out.glob("files-*/**/*.xml"))) == len(expected)
     assert list(out.glob("files-*/roster/league_key=390.l.*/week=1/*.xml"))
-    assert list(out.glob("archive/*/resource=roster/*.parquet"))
+    assert list(out.glob("api_responses.parquet/*/resource=roster/*.parquet"))
 
 
 @pytest.mark.parametrize("data_dir", ["usual"], indirect=True)
@@ -263,7 +266,8 @@ def test_league_tables(spark, data_dir, plain, tmp_path):
             own = [row for row in rows if row["league_key"] == league]
             last_week = max((row["week"] for row in own if "week" in row), default=None)
             expected.append(
-                {"league_key": league, "table_name": name, "row_count": len(own), "last_week": last_week}
+                {"league_key": league, "table_name": name}
+                | {"row_count": len(own), "last_week": last_week}
             )
     assert_same_rows(summary, expected)
 
@@ -281,7 +285,7 @@ def test_season_end_to_end(spark, data_dir, registered_master):
 def merged(data_dir, table, key, incoming):
     """The stored table after upserting `incoming` row by row."""
     stored = sorted(stored_rows(data_dir, table), key=lambda row: row["pull_id"])
-    rows = {values(row, *key): row | {"as_of": row["pulled_at"], "action": "kept"} for row in stored}
+    rows = {values(r, *key): r | {"as_of": r["pulled_at"], "action": "kept"} for r in stored}
     for row in incoming:
         old = rows.get(values(row, *key))
         if old is None or row["fetched_at"] > old["as_of"]:
@@ -313,5 +317,6 @@ def test_appending_stored_and_fetched_stats(spark, data_dir, plain):
     rows = as_dicts(steps.stored_and_fetched_stats(spark, data_dir))
     columns = ("league_key", "week", "player_key", "points", "stat_passing_yards")
     stored = [row for row in rows if row["source"] == "stored"]
-    assert as_tuples(stored, *columns) == as_tuples(defined("player_week_stats", data_dir), *columns)
+    expected = defined("player_week_stats", data_dir)
+    assert as_tuples(stored, *columns) == as_tuples(expected, *columns)
     assert len(rows) - len(stored) == len(plain.player_weeks())

@@ -16,7 +16,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, name):
 
 def test_options_reach_the_job(spark, odd_dir, tmp_path):
     cli.main(["resolve_league_keys", odd_dir, "--years", "2019", "--save", str(tmp_path / "keys")])
-    expected = [row for row in as_dicts(defined("resolve_league_keys", odd_dir)) if row["year"] == 2019]
+    all_years = as_dicts(defined("resolve_league_keys", odd_dir))
+    expected = [row for row in all_years if row["year"] == 2019]
     assert_same_rows(spark.read.parquet(str(tmp_path / "keys")), expected)
 
 
@@ -26,5 +27,6 @@ def test_results_are_printed_unless_saved(spark, odd_dir, capsys):
 
 
 def test_streams_can_be_told_to_keep_running():
-    arguments = cli.build_parser().parse_args(["stream_live_scoreboard", "in", "--poll-every", "1 hour"])
+    command = ["stream_live_scoreboard", "in", "--poll-every", "1 hour"]
+    arguments = cli.build_parser().parse_args(command)
     assert arguments.pace.poll_every == "1 hour"

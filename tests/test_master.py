@@ -36,7 +36,12 @@ def league_dir(tmp_path_factory):
     return append_tables(
         tmp_path_factory.mktemp("league"),
         standings=table(
-            "team_key owner", ("t1", "ann"), ("t2", "bob"), ("t3", "sam"), ("t4", "sam"), ("t5", "ida")
+            "team_key owner",
+            ("t1", "ann"),
+            ("t2", "bob"),
+            ("t3", "sam"),
+            ("t4", "sam"),
+            ("t5", "ida"),
         ),
         scores=table(
             "week matchup_pos team_1_key team_1_act team_2_key team_2_act winner_key",
@@ -67,7 +72,9 @@ def league_dir(tmp_path_factory):
             (9, "9", "t3", key(3)),
             (10, "10", "t4", key(4)),
         ),
-        stat_categories=table("stat_id name", ("16", "Passing Yards"), ("33", "Sack"), ("34", "Sack")),
+        stat_categories=table(
+            "stat_id name", ("16", "Passing Yards"), ("33", "Sack"), ("34", "Sack")
+        ),
     )
 
 

@@ -61,7 +61,7 @@ def test_optimal_lineups(spark, data_dir):
     expected = []
     for team_week, roster in grouped(defined("scored_rosters", data_dir), *key).items():
         if starters := [row for row in roster if row["starter"]]:
-            options = [(row["points"], [row["pos"], *(row["eligible_pos"] or [])]) for row in roster]
+            options = [(r["points"], [r["pos"], *(r["eligible_pos"] or [])]) for r in roster]
             best = best_total([row["pos"] for row in starters], options)
             actual = sum(row["points"] for row in starters)
             expected.append(
@@ -203,14 +203,16 @@ def test_similar_drafts_are_nearly_the_best(spark, data_dir):
         return len(drafts[team] & drafts[other]) / len(drafts[team] | drafts[other])
 
     found = {}
-    for team, (row,) in grouped(draft.similar_drafts(spark, data_dir), "league_key", "team_key").items():
+    matches = draft.similar_drafts(spark, data_dir)
+    for team, (row,) in grouped(matches, "league_key", "team_key").items():
         other = row["other_league_key"], row["other_team_key"]
         assert other[0] != team[0]
         assert row["shared_players"] == len(drafts[team] & drafts[other])
         assert row["similarity"] == similarity(team, other) >= 0.2
         found[team] = row["similarity"]
     best = {t: max(similarity(t, other) for other in drafts if other[0] != t[0]) for t in drafts}
-    assert np.mean([found.get(team, 0) >= 0.8 * top for team, top in best.items() if top >= 0.2]) > 0.95
+    nearly_best = [found.get(team, 0) >= 0.8 * top for team, top in best.items() if top >= 0.2]
+    assert np.mean(nearly_best) > 0.95
 
 
 def test_a_flood_of_identical_drafts_all_find_a_twin(spark):
@@ -224,7 +226,8 @@ def test_archetypes_are_a_settled_clustering(spark, data_dir):
     lines = defined("player_week_stats", data_dir).to_pandas().groupby("player_key")
     means = lines[stat_column_names(ARCHETYPE_STATS)].mean()
     profiles = ((means - means.mean()) / means.std(ddof=0)).fillna(0)
-    found = players.player_archetypes(spark, data_dir).toPandas().set_index("player_key").sort_index()
+    found = players.player_archetypes(spark, data_dir).toPandas()
+    found = found.set_index("player_key").sort_index()
     assert found["lines"].to_dict() == lines.size().to_dict()
     assert set(found["cluster"]) <= set(range(6))
 
@@ -301,12 +304,14 @@ def test_predictions_do_not_look_ahead(spark, odd_dir, prediction):
 
     def predict(shift):
         def altered(rows, column, first_week):
-            return rows.withColumn(column, F.expr(f"{column} + if(week >= {first_week}, {shift}, 0)"))
+            change = F.when(F.col("week") >= first_week, shift).otherwise(0)
+            return rows.withColumn(column, F.col(column) + change)
 
         if prediction == "probability":
             rows = predictions.win_probability(altered(store.scores, "team_1_act", 11))
         elif prediction == "forecast":
-            rows = predictions.points_forecast(altered(store.player_weeks, "points", 11), store.rosters)
+            weeks = altered(store.player_weeks, "points", 11)
+            rows = predictions.points_forecast(weeks, store.rosters)
         else:
             rows = predictions.drop_risk(store.rosters, altered(store.player_weeks, "points", 12))
         return as_dicts(rows.where("week = 11").drop("points"))

@@ -176,7 +176,7 @@ def test_choosing_teams_for_rosters(saved, chosen, teams):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_decoding_some_leagues_with_and_without_broadcast(spark, saved, monkeypatch, broadcast_limit):
+def test_decoding_some_leagues_broadcast_or_not(spark, saved, monkeypatch, broadcast_limit):
     monkeypatch.setattr(rows, "_MAX_BROADCAST_KEYS", broadcast_limit)
     responses = saved(response(1, "teams"), response(2, "teams", league_key="390.l.2"))
     leagues = spark.createDataFrame([("390.l.2",), ("390.l.3",)], "league_key string")

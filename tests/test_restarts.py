@@ -82,7 +82,8 @@ def test_a_stopped_backfill_skips_finished_seasons(spark, odd_dir, stop_at, tmp_
 
     loading.multi_season_backfill(spark, odd_dir, str(tmp_path))
     table = written(spark, tmp_path / "master")
-    assert {name for name, path in table.parts.items() if before.get(name) != path} == {"390", "417"}
+    rewritten = {name for name, path in table.parts.items() if before.get(name) != path}
+    assert rewritten == {"390", "417"}
     assert_same_rows(gather_stats(table.read()), defined("master_table", odd_dir))
 
 
@@ -174,7 +175,8 @@ def test_findings_point_at_the_offending_rows(spark, odd_dir, tmp_path):
 
 def test_repair_writes_every_current_roster_row(spark, odd_dir, tmp_path):
     key = STORED_KEYS["rosters"]
-    changes = as_tuples(rosters.repair_pro_teams(spark, odd_dir, str(tmp_path)), *key, "repaired_team")
+    report = rosters.repair_pro_teams(spark, odd_dir, str(tmp_path))
+    changes = as_tuples(report, *key, "repaired_team")
     current = as_tuples(defined("current_rosters", odd_dir), *key, "team_name")
     repaired = as_tuples(written(spark, tmp_path / "repaired_rosters").read(), *key, "team_name")
     assert repaired == list({row[:-1]: row for row in current + changes}.values())
