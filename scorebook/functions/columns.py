@@ -1,4 +1,6 @@
-"""Small helpers for naming columns."""
+"""Small helpers for building column expressions."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` worked out once however often `body` refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def quoted(name: str) -> str:
     """A column name made safe for SQL text, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

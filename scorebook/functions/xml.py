@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scorebook.functions.columns import let
+
 # The root of every proper answer, and the children under which the service puts its content.
 ROOT = "fantasy_content"
 SECTIONS = ("league", "team", "game")
@@ -91,5 +93,4 @@ def _verdict_from_outline(text: Column, section: Column) -> Column:
             .otherwise("error_document")
         )
 
-    # Mapping over a one-element array parses once, however often `judge` looks at the result.
-    return F.transform(F.array(outline), judge)[0]
+    return let(outline, judge)

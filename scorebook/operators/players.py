@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.defaults import MASTER_STATS
-from scorebook.functions.columns import quoted
+from scorebook.functions.columns import let, quoted
 from scorebook.functions.lookups import league_lookups, look_up
 from scorebook.functions.numbers import exact_sum, or_zero
 from scorebook.functions.stat_lists import stat_column_names
-from scorebook.operators.rows import with_costly_columns
 from scorebook.sources.schemas import PLAYER, PLAYER_WEEK
 
 MASTER_STAT_COLUMNS = tuple(stat_column_names(MASTER_STATS))
@@ -73,19 +72,22 @@ def pivot_stats(
     slots = league_lookups(wanted, "stat_id", "slot", "slots")
     entry_slots = F.transform("stats.stat_id", lambda stat_id: look_up("slots", stat_id))
     # Searching the reversed lists finds the last entry of a slot first.
-    backwards = with_costly_columns(
-        player_weeks.join(slots, "league_key", "left"),
-        {
-            "_slots": F.array_join(F.reverse(entry_slots), ",", null_replacement=""),
-            "_values": F.reverse("stats.value"),
-        },
+    backwards = F.struct(
+        F.array_join(F.reverse(entry_slots), ",", null_replacement="").alias("slots"),
+        F.reverse("stats.value").alias("values"),
     )
+    every_slot = F.expr(f"array({', '.join(repr(str(at + 1)) for at in range(len(names)))})")
 
-    def value_in(slot: Column) -> Column:
-        return F.coalesce(F.get("_values", F.find_in_set(slot, "_slots") - 1), F.lit(missing))
+    def one_value_per_slot(entries: Column) -> Column:
+        def value_in(slot: Column) -> Column:
+            value = F.get(entries["values"], F.find_in_set(slot, entries["slots"]) - 1)
+            return F.coalesce(value, F.lit(missing))
 
-    every_slot = F.slice(F.sequence(F.lit(0), F.lit(len(names))), 2, len(names))
-    pivoted = backwards.withColumn("stats", F.transform(every_slot.cast("array<string>"), value_in))
+        return F.transform(every_slot, value_in)
+
+    pivoted = player_weeks.join(slots, "league_key", "left").withColumn(
+        "stats", let(backwards, one_value_per_slot)
+    )
     return pivoted.select(*PLAYER, "week", "player_name", "points", "stats")
 
 

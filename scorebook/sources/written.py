@@ -11,7 +11,7 @@ import threading
 from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -177,6 +177,11 @@ class ShardedTable(WrittenTable):
         self._commit(rows.drop("_shard"), written, shards, progress | {"buckets": self._buckets})
 
 
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the Parquet table that a job has written to `folder`."""
+    return WrittenTable(Location(spark, folder)).read()
+
+
 def _folders_in(note: dict) -> set[str]:
     return {path.split("/")[0] for path in note["parts"].values()}
 

@@ -153,7 +153,7 @@ class _Maker(random.Random):
                 bye_weeks=self.or_null([{"week": self.whole()}]),
             )
         return {
-            "team_key": self.or_null(TEAMS),
+            "team_key": self.or_null([*TEAMS, "never stored"]),
             "player_key": self.or_null(players_of(league)),
             "stat_id": self.or_null(STAT_IDS),
             "name": self.choice(STAT_NAMES if resource == "settings" else NAMES),
@@ -188,7 +188,7 @@ class _Maker(random.Random):
         return attempt | (self.choice(mistakes) if self.random() < 0.08 else {})
 
     def responses(self) -> list[dict]:
-        once = ["game", "teams", "standings", "draftresults", "settings"]
+        once = [*["game"] * 4, "teams", "standings", "draftresults", "settings"]
         requests = [
             *product(once, LEAGUES, [None], [None]),
             *product(["scoreboard", "players"], LEAGUES, WEEKS, [None]),

@@ -1,6 +1,7 @@
 """Writing input tables and comparing results."""
 
 import math
+from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -80,12 +81,23 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     if actual and expected:
         assert set(actual[0]) == set(expected[0])
     columns = list(expected[0]) if expected else []
-    for got, wanted in zip(as_tuples(actual, *columns), as_tuples(expected, *columns)):
+    found, needed = (
+        Counter(tuple(_hashable(row[name]) for name in columns) for row in rows)
+        for rows in (actual, expected)
+    )
+    unmatched = (found - needed).elements(), (needed - found).elements()
+    for got, wanted in zip(*(sorted(rows, key=_sort_key) for rows in unmatched)):
         if not _close(got, wanted, tolerance):
             assert dict(zip(columns, got)) == dict(zip(columns, wanted))
     assert len(actual) == len(expected)
 
 
+def _hashable(value):
+    if isinstance(value, dict):
+        value = list(value.values())
+    return tuple(map(_hashable, value)) if isinstance(value, list) else value
+
+
 def _sort_key(value):
     if value is None:
         return ()
