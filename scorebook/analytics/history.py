@@ -12,7 +12,9 @@ from scorebook.analytics.windows import with_run_number
 from scorebook.functions.keys import player_id
 from scorebook.functions.numbers import number, or_zero
 from scorebook.functions.stat_lists import effective_stats, numeric_stats
+from scorebook.operators.league_filter import MAX_BROADCAST_LEAGUES, LeagueFilter
 from scorebook.operators.rows import with_costly_columns
+from scorebook.sources.folders import materialize
 from scorebook.sources.schemas import PLAYER_WEEK
 
 _SECONDS_PER_DAY = 86_400
@@ -20,24 +22,33 @@ _SECONDS_PER_DAY = 86_400
 
 def _successive_versions(pulls: DataFrame, rows_per_block: int) -> DataFrame:
     """Each version of a player-week as `new`, beside the one pulled just before it as `old`."""
-    league_week = ["league_key", "week"]
-    repulled = (
-        pulls.groupBy(league_week)
+    repulled = materialize(
+        pulls.groupBy("league_key")
         .agg(
             F.min("pull_id").alias("first_pull"),
             F.max("pull_id").alias("last_pull"),
             F.ceil(F.count("*") / rows_per_block).alias("blocks"),
         )
-        .where("first_pull < last_pull")
+        .where("first_pull < last_pull"),
+        "repulled-leagues",
     )
-    block = F.least(F.width_bucket("pull_id", "first_pull", "last_pull", "blocks"), "blocks")
+    # Each of these has over `rows_per_block` rows, so even ten trillion rows leave a short list.
+    oversized = repulled.where("blocks > 1")
+    oversized_count = oversized.count()
+    if oversized_count <= MAX_BROADCAST_LEAGUES:
+        oversized = F.broadcast(oversized)
+    block = F.width_bucket("pull_id", "first_pull", "last_pull", "blocks")
     versions = (
-        pulls.join(repulled, league_week)
+        LeagueFilter(repulled.select("league_key"))
+        .early(pulls)
+        .join(oversized, "league_key", "left")
         .groupBy(*PLAYER_WEEK, "pull_id", "blocks", block.alias("block"))
         .agg(F.any_value(F.struct("pull_id", "points", "stats")).alias("new"))
     )
     in_block = Window.partitionBy(*PLAYER_WEEK, "block").orderBy("pull_id")
     within_blocks = versions.select(*PLAYER_WEEK, "new", F.lag("new").over(in_block).alias("old"))
+    if not oversized_count:
+        return within_blocks.where("old IS NOT NULL")
     by_block = Window.partitionBy(PLAYER_WEEK).orderBy("block")
     between_blocks = (
         versions.where("blocks > 1")
@@ -48,7 +59,7 @@ def _successive_versions(pulls: DataFrame, rows_per_block: int) -> DataFrame:
     return within_blocks.unionByName(between_blocks).where("old IS NOT NULL")
 
 
-def stat_corrections(pulls: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
+def stat_corrections(pulls: DataFrame, rows_per_block: int = 10_000_000) -> DataFrame:
     """Every change of a player-week's points or stats between successive pulls.
 
     `pulls` holds `player_weeks` rows as stored. Values compare as numbers and missing ones count

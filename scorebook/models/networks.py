@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.rows import salted_join
 from scorebook.sources.folders import materialize
 
 
@@ -16,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = materialize(edges.where("a != b").select("a", "b").distinct(), "edges")
     while True:
-        merge = _first_neighbours(remaining, seed=len(merges))
+        # Read from files, both sides of the next joins are ones that Spark can split at a hub.
+        merge = materialize(_first_neighbours(remaining, seed=len(merges)), "merges")
         merges.append(merge)
         remaining = materialize(_contract(remaining, merge), "edges")
         if remaining.isEmpty():
@@ -58,13 +60,10 @@ def league_networks(registry: DataFrame) -> DataFrame:
     Accounts of a league are linked to its lowest account only, so a league with a million
     followers costs a million edges.
     """
-    memberships = registry.select("account_id", "leagueid").distinct()
-    hubs = (
-        registry.where(F.col("leagueid").isNotNull())
-        .groupBy("leagueid")
-        .agg(F.min("account_id").alias("hub"))
-    )
-    edges = memberships.join(hubs, "leagueid").selectExpr("hub AS a", "account_id AS b")
+    memberships = registry.select("account_id", "leagueid").dropna()
+    hubs = memberships.groupBy("leagueid").agg(F.min("account_id").alias("hub"))
+    links = salted_join(memberships, hubs, "leagueid", "account_id")
+    edges = links.selectExpr("hub AS a", "account_id AS b")
     components = connected_components(edges).withColumnRenamed("node", "account_id")
     # Counting each league at its hub counts it once in its network.
     hosted = hubs.groupBy(F.col("hub").alias("account_id")).agg(F.count("*").alias("hosted"))
@@ -81,6 +80,6 @@ def league_networks(registry: DataFrame) -> DataFrame:
         F.count("*").alias("accounts"),
         F.coalesce(F.sum("hosted"), F.lit(0)).alias("leagues"),
     )
-    return members.join(networks, "component").select(
+    return salted_join(members, networks, "component", "account_id").select(
         "account_id", "network_id", "accounts", "leagues"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.defaults import SEASON_YEARS
 from scorebook.functions.keys import league_year, make_league_key
+from scorebook.operators.rows import salted_join
 
 
 def resolve_league_keys(registry: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
@@ -61,11 +62,12 @@ def audit_registry(registry: DataFrame, games: DataFrame, never_pulled: DataFram
         .when(F.col("unpulled"), "never_pulled")
         .otherwise("ok")
     )
+    entries = registry.withColumn("league_key", make_league_key("gameid", "leagueid"))
+    unpulled = marked(never_pulled, "unpulled", "league_key")
     return (
-        registry.withColumn("league_key", make_league_key("gameid", "leagueid"))
+        salted_join(entries, unpulled, "league_key", "entry_id")
         .join(chosen, "entry_id", "left")
         .join(known_years, "year", "left")
         .join(known_games, ["year", "gameid"], "left")
-        .join(marked(never_pulled, "unpulled", "league_key"), "league_key", "left")
         .select("entry_id", "account_id", "year", "league_key", verdict.alias("verdict"))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scorebook.defaults import STATUS_OK, STATUS_RATE_LIMITED, STATUS_SERVER_ERROR
 from scorebook.functions.xml import document_text, document_verdict, parse_document, parsed_cleanly
-from scorebook.operators.rows import fits_broadcast, with_costly_columns
+from scorebook.operators.league_filter import LeagueFilter
+from scorebook.operators.rows import salted_join, with_costly_columns
 from scorebook.sources.folders import materialize
 from scorebook.sources.schemas import REQUEST, RESOURCES, WEEKLY_RESOURCES
 
@@ -89,26 +90,6 @@ def decode_responses(responses: DataFrame, *resources: str) -> DataFrame:
     return judge_responses(responses.where(F.col("resource").isin(*resources)), resources)
 
 
-def judge_for_leagues(
-    responses: DataFrame, leagues: DataFrame, decode: Sequence[str] = ()
-) -> DataFrame:
-    """`judge_responses` for a table of distinct league keys, without ever shuffling raw XML.
-
-    A short list is broadcast, so that other leagues' bodies are not even parsed. A long one is
-    joined to the decoded content, which is far smaller than the bodies.
-    """
-    if fits_broadcast(leagues):
-        wanted = responses.join(F.broadcast(leagues), "league_key", "left_semi")
-        return judge_responses(wanted, decode)
-    return judge_responses(responses, decode).join(leagues, "league_key")
-
-
-def decode_for_leagues(responses: DataFrame, leagues: DataFrame, *resources: str) -> DataFrame:
-    """`decode_responses` for a table of distinct league keys."""
-    wanted = responses.where(F.col("resource").isin(*resources))
-    return judge_for_leagues(wanted, leagues, resources)
-
-
 def unanswered_leagues(leagues: DataFrame, responses: DataFrame) -> DataFrame:
     """Those of a table of distinct league keys that have no ok response at all.
 
@@ -117,8 +98,9 @@ def unanswered_leagues(leagues: DataFrame, responses: DataFrame) -> DataFrame:
     """
     team_list = F.col("resource") == "teams"
     for attempts in (responses.where(team_list), responses.where(~team_list)):
-        answered = judge_for_leagues(attempts, leagues).where(is_ok()).select("league_key")
-        leagues = materialize(leagues.subtract(answered.distinct()), "unanswered")
+        leagues = materialize(leagues, "unanswered")
+        answers = judge_responses(LeagueFilter(leagues).early(attempts)).where(is_ok())
+        leagues = leagues.join(answers.select("league_key").distinct(), "league_key", "left_anti")
     return leagues
 
 
@@ -135,11 +117,8 @@ def recovery_report(judged: DataFrame) -> DataFrame:
     attempts = attempts.distinct()
     answered = attempts.where(is_ok())
     last_answers = answered.groupBy("request").agg(F.max("response_id").alias("last_ok_id"))
-    failures = (
-        attempts.where(~is_ok())
-        .join(last_answers, "request", "left")
-        .withColumn("recovered", F.expr("coalesce(last_ok_id > response_id, false)"))
-    )
+    failures = salted_join(attempts.where(~is_ok()), last_answers, "request", "response_id")
+    failures = failures.withColumn("recovered", F.expr("coalesce(last_ok_id > response_id, false)"))
     return failures.unionByName(answered, allowMissingColumns=True).select(
         "response_id", "request.resource", "request.league_key", "verdict", "recovered"
     )

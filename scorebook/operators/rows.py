@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.columns import ColumnOrName, quoted
 
-# A million short keys take a few tens of megabytes as a broadcast table.
-_MAX_BROADCAST_KEYS = 1_000_000
+_SALTS = 1024
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -63,6 +62,17 @@ def top_rows(
     return rows.withColumn(number_as, numbered).where(F.col(number_as) <= count)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join `lookup`, which has one row per `key`, to rows of which many may share a key.
+
+    Rows are spread over salts by the column `spread_by`. A lookup row is copied only for the salts
+    that its key really uses, so rare keys cost nothing extra.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def within_weeks(rows: DataFrame, max_week: int) -> DataFrame:
     """The rows of weeks 1 to `max_week`."""
     return rows.where(F.col("week").between(1, max_week))
@@ -77,8 +87,3 @@ def for_each_week(rows: DataFrame, max_week: int) -> DataFrame:
 def append_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name. A column that some of them lack is null in their rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Whether a table of short keys is small enough to send to every executor. Runs a count."""
-    return keys.count() <= _MAX_BROADCAST_KEYS

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.defaults import MAX_WEEK, PLAYERS_PER_REQUEST
 from scorebook.models import networks
 from scorebook.operators import extract, registry, requests
-from scorebook.operators.responses import decode_for_leagues, decode_responses, unanswered_leagues
+from scorebook.operators.league_filter import LeagueFilter
+from scorebook.operators.responses import decode_responses, unanswered_leagues
 from scorebook.sources.folders import materialize, output_folder
 from scorebook.sources.schemas import LEAGUE_RESOURCES, PLAYER_RESOURCES
 from scorebook.sources.store import LeagueStore
@@ -55,7 +56,8 @@ def resume_requests(
     """Write `outstanding_requests`: what still has to be fetched for every registered league."""
     store = LeagueStore(spark, data_dir)
     leagues = materialize(registry.registered_leagues(store.registry), "leagues")
-    decoded = decode_for_leagues(store.responses, leagues, *LEAGUE_RESOURCES, *PLAYER_RESOURCES)
+    responses = LeagueFilter(leagues).early(store.responses)
+    decoded = decode_responses(responses, *LEAGUE_RESOURCES, *PLAYER_RESOURCES)
     outstanding = requests.outstanding_requests(leagues, materialize(decoded, "decoded"), max_week)
     out = output_folder(spark, out_dir, "resume")
     return WrittenTable(out / "outstanding_requests").replace(outstanding).read()

@@ -10,10 +10,11 @@ from scorebook.defaults import MAX_WEEK
 from scorebook.functions.numbers import or_zero
 from scorebook.operators import extract
 from scorebook.operators.draft import draft_slot_points, in_draft_order
+from scorebook.operators.league_filter import LeagueFilter
 from scorebook.operators.master import LeagueTables, build_master, rostered_player_table
 from scorebook.operators.players import gather_stats, spread_stats
 from scorebook.operators.registry import registered_leagues
-from scorebook.operators.responses import decode_for_leagues, decode_responses, unusable_responses
+from scorebook.operators.responses import decode_responses, unusable_responses
 from scorebook.operators.rows import append_by_name
 from scorebook.session import run_together
 from scorebook.sources.folders import Location, output_folder
@@ -42,7 +43,8 @@ class SeasonPull:
         years: Sequence[int] | None = None,
     ):
         self._store, self._out, self._max_week = store, out, max_week
-        self._leagues = registered_leagues(store.registry, years) if registered_only else None
+        leagues = registered_leagues(store.registry, years) if registered_only else None
+        self._leagues = LeagueFilter(leagues)
         sources = ["api_responses", "league_registry"] if registered_only else ["api_responses"]
         self._made_from = {
             "files": store.fingerprint(*sources),
@@ -53,41 +55,22 @@ class SeasonPull:
 
     def league_tables(self) -> dict[str, DataFrame]:
         """First stage: `teams`, `standings`, `scores`, `rosters` and `draft_results`."""
-        decoded = self._decoded("league_responses", LEAGUE_RESOURCES)
-        builders = {
-            "teams": partial(extract.teams, decoded),
-            "standings": partial(extract.standings, decoded),
-            "scores": partial(extract.scores, decoded, self._max_week),
-            "rosters": partial(extract.rosters, decoded, self._max_week),
-            "draft_results": partial(extract.draft_results, decoded),
-        }
-        stages = (partial(self._stage, name, build) for name, build in builders.items())
-        return dict(zip(builders, run_together(self._store.spark, stages)))
+        return self._first_stage("teams", "standings", "scores", "rosters", "draft_results")
 
     def players(self) -> DataFrame:
         """Second stage: weekly points and one column per stat for everyone ever rostered."""
 
-        def first_stage_rosters() -> DataFrame:
-            decoded = self._decoded("league_responses", LEAGUE_RESOURCES)
-            return extract.rosters(decoded, self._max_week)
-
         def build() -> DataFrame:
-            decoded, rosters = run_together(
-                self._store.spark,
-                [
-                    partial(self._decoded, "player_responses", PLAYER_RESOURCES),
-                    partial(self._stage, "rosters", first_stage_rosters),
-                ],
-            )
-            return spread_stats(rostered_player_table(decoded, rosters, self._max_week))
+            steps = [self._decoded_players, partial(self._first_stage, "rosters")]
+            decoded, first = run_together(self._store.spark, steps)
+            return spread_stats(rostered_player_table(decoded, first["rosters"], self._max_week))
 
         return self._stage("players", build)
 
     def master(self) -> DataFrame:
         """Both stages, then `master`, its export `master_csv` and `points_by_draft_slot`."""
         spark = self._store.spark
-        decode_players = partial(self._decoded, "player_responses", PLAYER_RESOURCES)
-        league, _ = run_together(spark, [self.league_tables, decode_players])
+        league, _ = run_together(spark, [self.league_tables, self._decoded_players])
         del league["teams"]
         tables = LeagueTables(**league, players=gather_stats(self.players()))
 
@@ -110,13 +93,30 @@ class SeasonPull:
             table.replace(build(), made_from=self._made_from)
         return table.read()
 
+    def _first_stage(self, *names: str) -> dict[str, DataFrame]:
+        decoded = self._decoded("league_responses", LEAGUE_RESOURCES)
+        extractors = {
+            "teams": extract.teams,
+            "standings": extract.standings,
+            "scores": partial(extract.scores, max_week=self._max_week),
+            "rosters": partial(extract.rosters, max_week=self._max_week),
+            "draft_results": extract.draft_results,
+        }
+
+        def write(name: str) -> DataFrame:
+            return self._stage(name, lambda: self._leagues.late(extractors[name](decoded)))
+
+        tables = run_together(self._store.spark, (partial(write, name) for name in names))
+        return dict(zip(names, tables))
+
+    def _decoded_players(self) -> DataFrame:
+        return self._decoded("player_responses", PLAYER_RESOURCES)
+
     def _decoded(self, name: str, resources: Sequence[str]) -> DataFrame:
         """Parse some resources once for all their tables, and quarantine what is unusable."""
 
         def decode() -> DataFrame:
-            if self._leagues is None:
-                return decode_responses(self._store.responses, *resources)
-            return decode_for_leagues(self._store.responses, self._leagues, *resources)
+            return decode_responses(self._leagues.early(self._store.responses), *resources)
 
         decoded = self._stage(name, decode)
         if self._quarantine.progress.get(name) != self._made_from:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,7 +111,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, survives lost executors and gives the planner true sizes.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, after which the files are removed."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    try:
+        yield _through(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _through(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -1,11 +1,12 @@
 """The folder of input tables: the registry, saved responses and earlier pulls."""
 
 import hashlib
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scorebook.operators.league_filter import LeagueFilter
 from scorebook.operators.rows import latest_rows
 from scorebook.sources.casts import cast_measures, cast_stats
 from scorebook.sources.folders import Location
@@ -30,32 +31,35 @@ class LeagueStore:
         self,
         spark: SparkSession,
         data_dir: str,
-        restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        condition: Column | None = None,
+        leagues: LeagueFilter | None = None,
     ):
         self.spark = spark
+        self._data_dir = data_dir
         self._folder = Location(spark, data_dir)
-        self._restrict = restrict
+        self._condition = F.lit(True) if condition is None else condition
+        self._leagues = leagues or LeagueFilter()
 
     def where(self, condition: Column) -> "LeagueStore":
         """The same store as if it held only the rows that meet `condition`."""
-        return self._narrowed(lambda rows: rows.where(condition))
+        return LeagueStore(self.spark, self._data_dir, self._condition & condition, self._leagues)
 
     def only_leagues(self, leagues: DataFrame) -> "LeagueStore":
-        """The same store as if it held only these leagues."""
-        return self._narrowed(lambda rows: rows.join(leagues, "league_key", "left_semi"))
+        """The same store with its snapshots limited to a table of distinct league keys."""
+        return LeagueStore(self.spark, self._data_dir, self._condition, LeagueFilter(leagues))
 
     def table(self, name: str) -> DataFrame:
         """Every stored row of a table, repeats and superseded pulls included."""
         location = self._location(name)
         paths = WrittenTable(location).parts.values() or [location.path]
-        return self._restrict(self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths).where(self._condition)
 
     def stream(self, name: str, **source_options: str) -> DataFrame:
         """A table as a stream of its files, including those that arrive later."""
         # The file source takes a single file only through a pattern; braces match just this name.
         pattern = (self._folder / f"{{{name}.parquet}}").path
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**source_options)
-        return self._restrict(reader.parquet(pattern))
+        return reader.parquet(pattern).where(self._condition)
 
     def current(self, name: str) -> DataFrame:
         """Each key's row from the newest pull that has it, once, with its values unchanged."""
@@ -68,7 +72,8 @@ class LeagueStore:
         # to each use of the table, which would stop Spark from sharing one shuffle between them.
         rows = self.table(name).where(" AND ".join(f"{column} IS NOT NULL" for column in key))
         # Typed first, figures are reduced by hashing; as text they would have to be sorted.
-        return cast_stats(latest_rows(cast_measures(rows, name), key, "pull_id"))
+        newest = latest_rows(cast_measures(self._leagues.early(rows), name), key, "pull_id")
+        return cast_stats(self._leagues.late(newest))
 
     def size(self, *names: str) -> int:
         """The stored bytes of these tables."""
@@ -138,10 +143,5 @@ class LeagueStore:
     def _location(self, name: str) -> Location:
         return self._folder / f"{name}.parquet"
 
-    def _narrowed(self, restrict: Callable[[DataFrame], DataFrame]) -> "LeagueStore":
-        return LeagueStore(
-            self.spark, self._folder.path, lambda rows: restrict(self._restrict(rows))
-        )
-
     def _typed(self, name: str) -> DataFrame:
         return self.snapshot(name).drop("pull_id", "pulled_at")

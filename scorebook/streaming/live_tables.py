@@ -1,25 +1,19 @@
 """League tables kept current straight from the stream of responses."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.defaults import MAX_WEEK
 from scorebook.operators import extract
+from scorebook.operators.league_filter import LeagueFilter
 from scorebook.operators.master import LeagueTables, build_master
 from scorebook.operators.players import gather_stats, spread_stats
 from scorebook.operators.registry import registered_leagues
-from scorebook.operators.responses import (
-    decode_for_leagues,
-    decode_responses,
-    is_ok,
-    unusable_responses,
-)
+from scorebook.operators.responses import decode_responses, is_ok, unusable_responses
 from scorebook.operators.rows import latest_rows
 from scorebook.operators.upkeep import merge_newer
-from scorebook.session import cached, run_together
-from scorebook.sources.folders import output_folder
+from scorebook.session import cached
+from scorebook.sources.folders import output_folder, staged
 from scorebook.sources.schemas import (
     LEAGUE_RESOURCES,
     PLAYER_RESOURCES,
@@ -34,10 +28,7 @@ from scorebook.streaming.runner import Pace, each_response_once, run_stream
 _PULL_RESOURCES = (*LEAGUE_RESOURCES, *PLAYER_RESOURCES)
 # What a newer answer replaces: a league's list, a week's scoreboard or roster, or one player-week.
 _ANSWER_KEY = ["league_key", "resource", "week", "team_key", "player_key"]
-
-
-def _quarantine(table: ShardedTable, decoded: DataFrame) -> None:
-    table.upsert(unusable_responses(decoded), ["league_key", "response_id"])
+_QUARANTINE_KEY = ["league_key", "response_id"]
 
 
 def stream_roster_ingest(
@@ -54,12 +45,13 @@ def stream_roster_ingest(
     """
     store = LeagueStore(spark, data_dir)
     out = output_folder(spark, out_dir, "roster-ingest")
-    table = ShardedTable(out / "team_rosters", store.size("api_responses"))
-    quarantine = ShardedTable(out / "roster_quarantine")
+    size = store.size("api_responses")
+    table = ShardedTable(out / "team_rosters", size)
+    quarantine = ShardedTable(out / "roster_quarantine", size)
 
     def apply_batch(responses: DataFrame, _batch: int) -> None:
         with cached(decode_responses(responses, "roster")) as decoded:
-            _quarantine(quarantine, decoded)
+            quarantine.upsert(unusable_responses(decoded), _QUARANTINE_KEY)
             merge_newer(table, extract.latest_rosters(decoded, max_week), TEAM_WEEK, "response_id")
 
     responses = pace.read(store, "api_responses").where("resource = 'roster'")
@@ -156,21 +148,21 @@ def stream_master_refresh(
     out = output_folder(spark, out_dir, "master-refresh")
     size = store.size("api_responses")
     answers, master = ShardedTable(out / "answers", size), ShardedTable(out / "master", size)
-    quarantine = ShardedTable(out / "quarantine")
+    quarantine = ShardedTable(out / "quarantine", size)
+    registered = LeagueFilter(registered_leagues(store.registry))
 
-    def refresh(decoded: DataFrame) -> None:
-        merge_newer(answers, standing_answers(decoded, max_week), _ANSWER_KEY, "response_id")
-        touched = decoded.where(is_ok()).select("league_key").distinct()
+    def refresh(arrived: DataFrame) -> None:
+        merge_newer(answers, arrived, _ANSWER_KEY, "response_id")
+        touched = arrived.select("league_key").distinct()
         tables = LeagueTables.from_responses(answers.read_groups(touched), max_week)
         with cached(tables.rosters), cached(tables.standings):
             master.replace_groups(touched, spread_stats(build_master(tables)))
 
     def apply_batch(responses: DataFrame, _batch: int) -> None:
-        leagues = registered_leagues(store.registry)
-        with cached(decode_for_leagues(responses, leagues, *_PULL_RESOURCES)) as decoded:
-            decoded.count()
-            set_aside = partial(_quarantine, quarantine, decoded)
-            run_together(spark, [set_aside, partial(refresh, decoded)])
+        with staged(decode_responses(registered.early(responses), *_PULL_RESOURCES)) as decoded:
+            quarantine.upsert(registered.late(unusable_responses(decoded)), _QUARANTINE_KEY)
+            with staged(registered.late(standing_answers(decoded, max_week))) as arrived:
+                refresh(arrived)
 
     responses = store.spread_for_parsing(pace.read(store, "api_responses"))
     run_stream(responses, apply_batch, master, pace)

@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from scorebook.operators import extract, rows
+from scorebook.operators import extract
 from scorebook.operators.census import field_census
-from scorebook.operators.responses import decode_for_leagues, decode_responses, judge_responses
+from scorebook.operators.responses import decode_responses, judge_responses
 from scorebook.sources.schemas import RESOURCES
 from scorebook.sources.store import LeagueStore
 from tests.brute_force import judge
@@ -173,11 +173,3 @@ def test_choosing_teams_for_rosters(saved, chosen, teams):
     ]
     found = extract.rosters(decode_responses(saved(listed, *rosters), *RESOURCES), chosen=chosen)
     assert as_tuples(found, "manager_key") == [(key,) for key in teams]
-
-
-@pytest.mark.parametrize("broadcast_limit", [0, 10])
-def test_decoding_some_leagues_broadcast_or_not(spark, saved, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(rows, "_MAX_BROADCAST_KEYS", broadcast_limit)
-    responses = saved(response(1, "teams"), response(2, "teams", league_key="390.l.2"))
-    leagues = spark.createDataFrame([("390.l.2",), ("390.l.3",)], "league_key string")
-    assert as_tuples(decode_for_leagues(responses, leagues, "teams"), "response_id") == [(2,)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.history import stat_corrections
 from scorebook.jobs import all_jobs
+from scorebook.operators import league_filter
 from scorebook.operators.master import LeagueTables, build_master
 from scorebook.sources.store import LeagueStore
 from tests.support import assert_same_rows, defined
@@ -39,7 +40,6 @@ def large_inputs(configure):
         "all_play_luck",
         "trade_outcomes",
         "draft_slot_value",
-        "stat_corrections",
         "pro_team_history",
     ],
 )
@@ -48,6 +48,13 @@ def test_no_step_is_central_quadratic_or_in_python(spark, small_dir, large_input
     assert not re.findall("SinglePartition|Cartesian|Broadcast|Python|Arrow", plan)
 
 
+def test_the_pull_history_is_only_shuffled_by_player_and_block(spark, odd_dir, large_inputs):
+    plan = plan_of(JOBS["stat_corrections"](spark, odd_dir))
+    assert not re.findall("SinglePartition|Cartesian|Python|Arrow", plan)
+    shuffles = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert shuffles and all("player_key" in keys and "block#" in keys for keys in shuffles)
+
+
 def test_repeated_pulls_are_reduced_before_the_shuffle(spark, small_dir):
     plan = plan_of(LeagueStore(spark, small_dir).player_weeks)
     assert plan.count("Exchange") == 1
@@ -83,7 +90,31 @@ def test_the_master_is_the_same_without_broadcasts(spark, odd_dir, large_inputs)
     assert_same_rows(JOBS["master_rows"](spark, odd_dir), defined("master_table", odd_dir))
 
 
-@pytest.mark.parametrize("rows_per_block", [1, 12])
+@pytest.fixture
+def long_league_lists(monkeypatch):
+    """Treats every list of leagues as too long to broadcast."""
+    monkeypatch.setattr(league_filter, "MAX_BROADCAST_LEAGUES", 0)
+
+
+def test_a_long_league_list_is_joined_to_reduced_rows(
+    spark, odd_dir, large_inputs, long_league_lists
+):
+    leagues = spark.createDataFrame([("390.l.2",)], "league_key string")
+    rosters = LeagueStore(spark, odd_dir).only_leagues(leagues).rosters
+    plan = plan_of(rosters)
+    assert "Broadcast" not in plan and plan.index("Join") < plan.index("max_by")
+    assert_same_rows(rosters, LeagueStore(spark, odd_dir).rosters.where("league_key = '390.l.2'"))
+
+
+@pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
+@pytest.mark.parametrize("name", ["season_end_to_end", "stream_master_refresh"])
+def test_a_long_registry_gives_the_same_master(
+    spark, data_dir, registered_master, long_league_lists, name
+):
+    assert_same_rows(JOBS[name](spark, data_dir), registered_master)
+
+
+@pytest.mark.parametrize("rows_per_block", [1, 150, 200])
 def test_corrections_are_the_same_however_pulls_are_split(spark, odd_dir, rows_per_block):
     found = stat_corrections(LeagueStore(spark, odd_dir).table("player_weeks"), rows_per_block)
     assert_same_rows(found, defined("stat_corrections", odd_dir))
