@@ -28,6 +28,7 @@ def slot_value(draft: DataFrame, player_weeks: DataFrame) -> DataFrame:
         .groupBy(*slot, F.col("median").cast("double").alias("median_points"))
         .agg(
             F.sum("leagues").alias("leagues"),
+            F.sum(F.col("season_points") * F.col("leagues")).cast("double").alias("points"),
             F.sum(offset * F.col("leagues")).alias("offsets"),
             F.sum(offset * offset * F.col("leagues")).alias("squares"),
         )
@@ -35,7 +36,7 @@ def slot_value(draft: DataFrame, player_weeks: DataFrame) -> DataFrame:
     return sums.selectExpr(
         *slot,
         "leagues",
-        "median_points + offsets / leagues AS mean_points",
+        "points / leagues AS mean_points",
         "median_points",
         "sqrt(try_divide(squares - offsets * offsets / leagues, leagues - 1)) AS stddev_points",
     )

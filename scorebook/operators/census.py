@@ -74,5 +74,9 @@ def _leaves_of(document: str) -> list[tuple[str, int, int]]:
     parser = expat.ParserCreate()
     parser.StartElementHandler, parser.EndElementHandler = enter, leave
     parser.CharacterDataHandler = text.append
-    parser.Parse(document.rstrip(), True)
+    try:
+        parser.Parse(document.rstrip(), True)
+    except expat.ExpatError:
+        # Spark's parser lets a few faults pass, such as a garbled encoding name.
+        return []
     return [(path.split("/", 2)[2], count, empty[path]) for path, count in found.items()]

@@ -108,7 +108,8 @@ def stream_fetch_sessions(
     good at a watermark; here a late row can still join two stored sessions.
     """
     store = LeagueStore(spark, data_dir)
-    table = ShardedTable(output_folder(spark, out_dir, "sessions") / "fetch_sessions")
+    folder = output_folder(spark, out_dir, "sessions") / "fetch_sessions"
+    table = ShardedTable(folder, store.size("api_responses"))
     responses = pace.read(store, "api_responses").where(F.col("league_key").isNotNull())
     attempts = each_response_once(
         responses.select("response_id", "fetched_at", "league_key", "status")

@@ -64,7 +64,8 @@ def stream_live_scoreboard(
 ) -> DataFrame:
     """Keep `scoreboard` current: the newest score and the leader of every matchup."""
     store = LeagueStore(spark, data_dir)
-    table = ShardedTable(output_folder(spark, out_dir, "scoreboard") / "scoreboard")
+    folder = output_folder(spark, out_dir, "scoreboard") / "scoreboard"
+    table = ShardedTable(folder, store.size("api_responses"))
     league_week = ["league_key", "week"]
     responses = store.spread_for_parsing(pace.read(store, "api_responses"))
     polls = (

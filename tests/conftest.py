@@ -1,10 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from scorebook.jobs import all_jobs
 from scorebook.session import build_session
 from tests.brute_force import BruteForce
 from tests.odd_data import write_odd_tables
@@ -57,6 +60,27 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def job_result(spark, request):
+    """Gives a job's rows on a folder. The module's other jobs on it are started alongside."""
+    names = {
+        item.callspec.params["name"]: None
+        for item in request.session.items
+        if item.module is request.module and "job_result" in item.fixturenames
+    }
+
+    def run(name, data_dir):
+        return all_jobs()[name](spark, data_dir).toArrow()
+
+    @cache
+    def started(data_dir):
+        return {name: pool.submit(run, name, data_dir) for name in names}
+
+    pool = ThreadPoolExecutor(4)
+    yield lambda name, data_dir: started(data_dir).pop(name).result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def plain(data_dir):
     """Brute-force extraction of the responses in `data_dir`."""

@@ -7,7 +7,7 @@ from scorebook.definitions import has_definition
 from scorebook.jobs import all_jobs
 from tests.support import assert_same_rows, defined
 
-JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
+JOBS = [name for name in all_jobs() if has_definition(name)]
 
 
 def column_types(table):
@@ -18,8 +18,8 @@ def column_types(table):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition(spark, data_dir, name):
-    actual, expected = JOBS[name](spark, data_dir).toArrow(), defined(name, data_dir)
+def test_job_matches_its_definition(job_result, data_dir, name):
+    actual, expected = job_result(name, data_dir), defined(name, data_dir)
     assert expected.num_rows > 0
     assert column_types(actual) == column_types(expected)
     assert_same_rows(actual, expected)

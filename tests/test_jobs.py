@@ -6,12 +6,15 @@ from scorebook import cli
 from scorebook.jobs import all_jobs
 from tests.support import append_tables, as_dicts, assert_same_rows, defined
 
-JOBS = all_jobs()
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return append_tables(tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert JOBS[name](spark, append_tables(tmp_path)).collect() == []
+
+@pytest.mark.parametrize("name", all_jobs())
+def test_empty_tables_give_no_rows(job_result, empty_dir, name):
+    assert job_result(name, empty_dir).num_rows == 0
 
 
 def test_options_reach_the_job(spark, odd_dir, tmp_path):

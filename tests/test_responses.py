@@ -98,8 +98,9 @@ def test_damaged_bodies_are_judged_like_a_strict_parser_would(saved, decode):
     assert [(bodies[at], got) for at, got in judged if got != judge(responses[at])[0]] == []
 
 
-def test_census_reads_every_body_that_is_ok(saved):
-    responses = [response(at, "teams", body=body) for at, body in enumerate(VERDICTS["ok"])]
+def test_census_reads_every_well_formed_body(saved):
+    bodies = [*VERDICTS["ok"], f"<?xml version='1.0' encoding='?'?>{PROPER}"]
+    responses = [response(at, "teams", body=body) for at, body in enumerate(bodies)]
     census = as_tuples(field_census(saved(*responses)), "path", "responses", "empty_occurrences")
     assert census == [
         ("banner", 1, 1),

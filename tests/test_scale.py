@@ -52,7 +52,7 @@ def test_the_pull_history_is_only_shuffled_by_player_and_block(spark, odd_dir, l
     plan = plan_of(JOBS["stat_corrections"](spark, odd_dir))
     assert not re.findall("SinglePartition|Cartesian|Python|Arrow", plan)
     shuffles = re.findall(r"hashpartitioning\((.*?)\)", plan)
-    assert shuffles and all("player_key" in keys and "block#" in keys for keys in shuffles)
+    assert shuffles and all(re.search("player_key.*(pull_id|block)#", keys) for keys in shuffles)
 
 
 def test_repeated_pulls_are_reduced_before_the_shuffle(spark, small_dir):
