@@ -57,6 +57,7 @@ def average_position(draft: DataFrame) -> DataFrame:
         F.min("pick").alias("first_pick"),
         F.max("pick").alias("last_pick"),
     )
+    # By now a season is one row per player, however many leagues drafted them.
     return players.join(drafting, "game_id").select(
         "game_id",
         "player_key",
@@ -71,6 +72,7 @@ def average_position(draft: DataFrame) -> DataFrame:
 
 def steals_and_busts(draft: DataFrame, player_weeks: DataFrame, count: int = 3) -> DataFrame:
     """Each league's picks whose rank by season points is furthest above and below their slot."""
+    # The ranking sees one row per pick; weeks and repeated pulls have been summed away.
     by_points = Window.partitionBy("league_key").orderBy(F.desc("season_points"), "pick")
     surprises = (
         draft.join(season_points(player_weeks), PLAYER)

@@ -2,18 +2,26 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
+from scorebook.defaults import SEASON_YEARS
 from scorebook.jobs import all_jobs
 from scorebook.session import build_session
 from scorebook.streaming.runner import Pace
 
+
+def _with_known_years(pairs: str) -> dict[str, str]:
+    return SEASON_YEARS | dict(pair.split("=") for pair in pairs.split(","))
+
+
 # How each optional job parameter is given on the command line.
 _OPTIONS = {
     "out_dir": {"help": "folder for the written tables; give it again to resume or refresh"},
     "max_week": {"type": int, "help": "last week to extract"},
     "years": {"type": int, "nargs": "+", "help": "registry years to cover"},
+    "season_years": {"type": _with_known_years, "help": "further game ids, as ID=YEAR,ID=YEAR"},
     "seasons": {"nargs": "+", "help": "game ids to load"},
     "reload": {"nargs": "*", "help": "game ids to build again; give none to reload nothing"},
     "teams": {"nargs": "+", "help": "team keys to extract"},
@@ -64,6 +72,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save or print its result."""
     arguments = vars(build_parser().parse_args(argv))
     job, master, save, show = (arguments.pop(name) for name in ("job", "master", "save", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("scorebook").setLevel(logging.INFO)
     result = job(build_session(master), **arguments)
     if save:
         result.write.parquet(save)

@@ -1,5 +1,9 @@
 """Circles of accounts that are linked through shared leagues."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into
     the neighbour that comes first in a fresh pseudo-random order. The graph shrinks by a constant
     factor per pass, even along a chain, and a hub's neighbours are never gathered in one place.
+    Following chains within each batch of edges saves the many small passes at the end.
     """
     merges = []
     remaining = materialize(edges.where("a != b").select("a", "b").distinct(), "edges")
@@ -34,16 +39,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a"))
+    """For each node, the first in this pass's order that it reaches within a batch of edges."""
+    ordered = edges.select(*(F.xxhash64(F.lit(seed), end) for end in "ab"), "a", "b")
     return (
-        edges.select(
-            F.explode(F.array("a", "b")).alias("node"), first_end.otherwise(F.col("b")).alias("end")
-        )
+        ordered.mapInArrow(_first_in_batch, "node bigint, order bigint, reached bigint")
         .groupBy("node")
-        .agg(F.min_by("end", F.xxhash64(F.lit(seed), "end")).alias("component"))
+        .agg(F.min_by("reached", "order").alias("component"))
     )
 
 
+def _first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        orders, nodes = np.concatenate(batch.columns[:2]), np.concatenate(batch.columns[2:])
+        orders, seen_at, ends = np.unique(orders, return_index=True, return_inverse=True)
+        nodes, ends = nodes[seen_at], ends.reshape(2, -1)
+        first = np.arange(len(nodes))
+        while (first[ends[0]] != first[ends[1]]).any():
+            np.minimum.at(first, first[ends].max(axis=0), first[ends].min(axis=0))
+            while (first != first[first]).any():
+                first = first[first]
+        yield pa.record_batch({"node": nodes, "order": orders[first], "reached": nodes[first]})
+
+
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return (
         edges.join(merge.selectExpr("node AS a", "component AS new_a"), "a")

@@ -66,14 +66,14 @@ class LeagueTables:
     players: DataFrame
 
     @classmethod
-    def from_store(cls, store: LeagueStore) -> "LeagueTables":
-        """The tables that the newest stored pulls give."""
+    def from_store(cls, store: LeagueStore, names: Sequence[str] = MASTER_STATS) -> "LeagueTables":
+        """The tables that the newest stored pulls give, with the stats in `names`."""
         return cls(
             standings=store.standings,
             scores=store.scores,
             rosters=store.rosters,
             draft_results=store.draft_results,
-            players=player_table(store.player_weeks, store.stat_categories),
+            players=player_table(store.player_weeks, store.stat_categories, names),
         )
 
     @classmethod

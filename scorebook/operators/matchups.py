@@ -9,7 +9,10 @@ from scorebook.sources.schemas import TEAM, TEAM_WEEK
 
 
 def number_games(scores: DataFrame) -> DataFrame:
-    """Add `game_reference`: a league's matchups numbered from 0, by week and then position."""
+    """Add `game_reference`: a league's matchups numbered from 0, by week and then position.
+
+    `scores` has one row per matchup, so even the most fetched league is one season's schedule here.
+    """
     in_play_order = Window.partitionBy("league_key").orderBy("week", "matchup_pos")
     return scores.withColumn("game_reference", F.row_number().over(in_play_order).cast("long") - 1)
 

@@ -67,6 +67,7 @@ def pivot_stats(
     """
     if len(set(names)) < len(names):
         raise ValueError("stat names must be distinct")
+    # A name's slot is its place in `names`, counted from 1.
     slot = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("name"))
     wanted = categories.where(slot > 0).withColumn("slot", slot.cast("string"))
     slots = league_lookups(wanted, "stat_id", "slot", "slots")
@@ -76,7 +77,7 @@ def pivot_stats(
         F.array_join(F.reverse(entry_slots), ",", null_replacement="").alias("slots"),
         F.reverse("stats.value").alias("values"),
     )
-    every_slot = F.expr(f"array({', '.join(repr(str(at + 1)) for at in range(len(names)))})")
+    every_slot = F.lit(list(range(1, len(names) + 1))).cast("array<string>")
 
     def one_value_per_slot(entries: Column) -> Column:
         def value_in(slot: Column) -> Column:

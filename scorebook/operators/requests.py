@@ -14,7 +14,10 @@ _ONCE_PER_LEAGUE = ["teams", "standings", "draftresults", "settings"]
 
 
 def player_batches(rosters: DataFrame, batch_size: int = PLAYERS_PER_REQUEST) -> DataFrame:
-    """Cut each league's ever-rostered players, in key order, into one batch per stats request."""
+    """Cut each league's ever-rostered players, in key order, into one batch per stats request.
+
+    Only distinct players are ordered, and a league has no more of them than its season does.
+    """
     position = F.row_number().over(Window.partitionBy("league_key").orderBy("player_key")) - 1
     return (
         rostered_players(rosters)

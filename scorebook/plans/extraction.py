@@ -114,7 +114,10 @@ def compact_response_files(
 
 
 def response_file_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unpack the saved responses into one file each, then compact that tree again."""
+    """Export the saved responses as one file each, and compact that tree into an archive.
+
+    The listing gives each file's size, digest and verdict as read back, to check the export by.
+    """
     out = output_folder(spark, out_dir, "response-files")
     tree = out.new_folder("files")
     write_response_files(LeagueStore(spark, data_dir).responses, tree)

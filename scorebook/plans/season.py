@@ -1,12 +1,13 @@
 """A whole pull, stage by stage: from saved responses to tables, master, export and report."""
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.defaults import MAX_WEEK
+from scorebook.defaults import MAX_WEEK, SEASON_YEARS
 from scorebook.functions.numbers import or_zero
 from scorebook.operators import extract
 from scorebook.operators.draft import draft_slot_points, in_draft_order
@@ -23,6 +24,8 @@ from scorebook.sources.schemas import LEAGUE_RESOURCES, PLAYER_RESOURCES
 from scorebook.sources.store import LeagueStore
 from scorebook.sources.written import WrittenTable
 
+log = logging.getLogger(__name__)
+
 
 class SeasonPull:
     """The stages of a pull, each written to a table of its own name below `out`.
@@ -41,8 +44,10 @@ class SeasonPull:
         max_week: int = MAX_WEEK,
         registered_only: bool = False,
         years: Sequence[int] | None = None,
+        season_years: Mapping[str, str] = SEASON_YEARS,
     ):
-        self._store, self._out, self._max_week = store, out, max_week
+        self._store, self._out = store, out
+        self._max_week, self._season_years = max_week, season_years
         leagues = registered_leagues(store.registry, years) if registered_only else None
         self._leagues = LeagueFilter(leagues)
         sources = ["api_responses", "league_registry"] if registered_only else ["api_responses"]
@@ -50,6 +55,7 @@ class SeasonPull:
             "files": store.fingerprint(*sources),
             "max_week": max_week,
             "years": None if years is None else sorted(years),
+            "season_years": dict(season_years),
         }
         self._quarantine = WrittenTable(out / "quarantine")
 
@@ -77,8 +83,11 @@ class SeasonPull:
         def report() -> DataFrame:
             return in_draft_order(draft_slot_points(tables.draft_results, tables.players))
 
+        def flat_master() -> DataFrame:
+            return spread_stats(build_master(tables, self._season_years))
+
         def master_and_export() -> DataFrame:
-            master = gather_stats(self._stage("master", lambda: spread_stats(build_master(tables))))
+            master = gather_stats(self._stage("master", flat_master))
             export = MasterCsv(self._out / "master_csv")
             if export.progress.get("made_from") != self._made_from:
                 export.export(master, made_from=self._made_from)
@@ -89,7 +98,9 @@ class SeasonPull:
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = WrittenTable(self._out / name)
-        if table.progress.get("made_from") != self._made_from:
+        if table.progress.get("made_from") == self._made_from:
+            log.info("%s is up to date", table.folder.path)
+        else:
             table.replace(build(), made_from=self._made_from)
         return table.read()
 
@@ -159,8 +170,12 @@ def season_end_to_end(
     out_dir: str | None = None,
     years: Sequence[int] | None = None,
     max_week: int = MAX_WEEK,
+    season_years: Mapping[str, str] = SEASON_YEARS,
 ) -> DataFrame:
     """Take the registered leagues from saved responses to master table, CSV export and report."""
     out = output_folder(spark, out_dir, "season")
     store = LeagueStore(spark, data_dir)
-    return SeasonPull(store, out, max_week, registered_only=True, years=years).master()
+    pull = SeasonPull(
+        store, out, max_week, registered_only=True, years=years, season_years=season_years
+    )
+    return pull.master()

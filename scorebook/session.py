@@ -10,30 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# These only tune speed; every job returns the same rows on a plain session.
+_STARTUP_SETTINGS = {
+    # Recording a Python call site for every column makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Every job returns the same rows without these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # League tables compress about fifty to one, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM never compiles a longer method, so such a stage is better left unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording a Python call site for every column makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by `settings`."""
+    """Start or join a session. Recommended settings yield to `settings` and to the cluster's."""
     builder = SparkSession.builder.appName("scorebook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    fill_in_settings(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of `defaults` that the session leaves open, and return their names."""
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
+    return left_open
 
 
 @contextmanager

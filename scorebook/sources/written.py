@@ -6,6 +6,7 @@ note, so they see the old rows or the new ones, and rows and progress cannot dis
 """
 
 import json
+import logging
 import math
 import threading
 from collections.abc import Iterable
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from scorebook.functions.keys import game_id
 from scorebook.sources.folders import Location, OwnFolder
 
+log = logging.getLogger(__name__)
+
 _WHOLE_TABLE = "all"
 _INPUT_BYTES_PER_BUCKET = 128 << 20
 _MAX_BUCKETS = 4096
@@ -86,6 +89,7 @@ class WrittenTable:
     def _write(self, rows: DataFrame, prefix: str = "rows") -> str:
         target = self.folder.new_folder(prefix)
         self._made[target.name] = target
+        log.info("writing %s", target.path)
         self._save(rows, target.path)
         return target.name
 
@@ -102,6 +106,7 @@ class WrittenTable:
                 "progress": self.progress | progress,
             }
             self._versions.publish_text(f"{note['version']:012d}.json", json.dumps(note))
+            log.info("%s is now at version %d", self.folder.path, note["version"])
             # Readers get one version's grace. After that, a folder is removed if this run made it.
             for name in self._superseded & self._made.keys():
                 self._made.pop(name).remove()
@@ -113,7 +118,7 @@ class ShardedTable(WrittenTable):
     """A table of league rows in which an update rewrites only the shards it touches.
 
     A shard is one hash bucket of one season's leagues. Updates cluster in the running season, so
-    finished seasons are neither read nor rewritten. The number of buckets follows `input_bytes`
+    finished seasons are rarely read or rewritten. The number of buckets follows `input_bytes`
     when the table is first written and is fixed from then on.
     """
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.session import fill_in_settings
 from scorebook.sources.store import LeagueStore
 from scorebook.sources.written import WrittenTable
 
@@ -69,9 +70,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, defaults[name])
+    left_open = fill_in_settings(spark, defaults)
     try:
         yield
     finally:

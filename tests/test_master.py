@@ -106,10 +106,14 @@ def test_the_last_entry_of_a_name_wins_even_without_a_number(spark, league_dir):
     assert set(as_tuples(rows, *rows.columns[5:])) == {(0, 250, 0)}
 
 
-@pytest.mark.parametrize("years, shown", [({"390": "this year"}, "this year"), ({}, "390")])
-def test_the_year_mapping_is_a_parameter(spark, league_dir, years, shown):
-    rows = build_master(LeagueTables.from_store(LeagueStore(spark, league_dir)), years)
-    assert set(as_tuples(rows, "league_year")) == {(shown,), (None,)}
+@pytest.mark.parametrize(
+    "job, years, shown",
+    [(master.master_table, {"390": "now"}, "now"), (master.master_csv_export, {}, "390")],
+)
+def test_stats_and_years_are_parameters(spark, league_dir, job, years, shown):
+    rows = job(spark, league_dir, stat_names=["Passing Yards", "Yds. `x`"], season_years=years)
+    distinct = as_tuples(rows.select("league_year", "stats").distinct(), "league_year", "stats")
+    assert distinct == [(None, None), (shown, None), (shown, [250, 0])]
 
 
 def test_teams_missing_from_the_standings_have_no_games(spark, league_dir):

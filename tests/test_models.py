@@ -136,7 +136,7 @@ def test_leagues_too_large_for_a_task_get_the_same_ratings(spark, tmp_path):
     assert_same_rows(actual, solved_ratings(data_dir))
 
 
-def test_components_of_a_long_chain_and_a_large_star(spark):
+def test_components_of_a_long_chain_and_a_large_star(spark, small_batches):
     chain = random.Random(1).sample(range(3000), 3000)
     edges = [*itertools.pairwise(chain), *((5000, leaf) for leaf in range(3000, 5000))]
     labels = networks.connected_components(spark.createDataFrame(edges, "a long, b long"))
