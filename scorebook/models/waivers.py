@@ -15,8 +15,12 @@ _HOLDING = [*TEAM, "player_key"]
 
 # How much a week of evidence counts when it comes from a team with another need.
 _DISSIMILAR_WEIGHT = 0.25
-# Imagined scoreless weeks added to the evidence, so that one lucky game is not a recommendation.
-_PRIOR_WEEKS = 1.0
+# Many leagues' pickups repeat the same few real games, so they get at most this share of the say.
+_MOST_TRUST = 0.3
+# The weeks of evidence that earn half of that share.
+_HALF_TRUST_WEEKS = 2.0
+# Means are cut to this many decimals, so that the order of summing cannot break a tie.
+_DECIMALS = 6
 
 
 def waiver_recommendations(
@@ -24,12 +28,13 @@ def waiver_recommendations(
 ) -> DataFrame:
     """Up to `count` swaps per team: a free agent to add and the player they would replace.
 
-    Advice is for each league's last roster week, or its last one up to `through_week`, and uses
-    nothing from later weeks or from the league's own pickups. Teams are similar if they have the
-    same `need`: the position where their starters trail their league the most. A free agent's
-    `expected_points` is what they scored per week for teams that picked them up, with similar
-    teams counting most. `expected_gain` compares that with the team's weakest player at the
-    position, and only swaps that gain are recommended.
+    Advice is for each league's last roster week, or its last one up to `through_week`. Candidates
+    are the free agents whom teams in other leagues had picked up by then. Their `expected_points`
+    start from their weekly mean in this league and move towards what they scored for those teams.
+    Similar teams count most: those with the same `need`, the position where their starters trail
+    their league furthest. `expected_gain` compares this with the team's weakest player at the
+    position, and only swaps that gain are recommended. Use it to rank swaps: as a forecast it runs
+    high, since the best and the weakest both tend to drift back to the middle.
     """
     if through_week is not None:
         rosters = rosters.where(F.col("week") <= through_week)
@@ -43,13 +48,12 @@ def waiver_recommendations(
         ),
         "scored-rosters",
     )
-    now = held.groupBy("league_key").agg(F.max("week").alias("week"))
-    free_agents = (
-        player_weeks.select(PLAYER_WEEK)
-        .join(now, ["league_key", "week"])
-        .join(held.join(now, ["league_key", "week"]), PLAYER_WEEK, "left_anti")
-    )
-    needs = _needs(held)
+    last_weeks = held.groupBy("league_key").agg(F.max("week").alias("last_week"))
+    players = materialize(_players_now(player_weeks, held, last_weeks), "players-now")
+    needs = materialize(_needs(held), "needs")
+    # One scoreless week may be a bye; after two, a player was probably dropped for an injury.
+    available = players.where("team_key IS NULL AND last_scored >= week - 1")
+    free_agents = available.select(*PLAYER_WEEK, "form")
     prospects = top_rows(
         _expected_points(free_agents, _pickup_weeks(held).join(needs, TEAM), needs),
         ["league_key", "need", "position"],
@@ -57,10 +61,10 @@ def waiver_recommendations(
         count,
     )
     swaps = (
-        _weakest_players(held, now)
+        _weakest_players(players)
         .join(needs, TEAM)
         .join(prospects.drop("place"), ["league_key", "need", "position"])
-        .withColumn("expected_gain", F.round(F.col("expected_points") - F.col("form"), 6))
+        .withColumn("expected_gain", F.round(F.col("expected_points") - F.col("form"), _DECIMALS))
         .where("expected_gain > 0")
     )
     return top_rows(swaps, TEAM, [F.desc("expected_gain"), "player_key"], count).select(
@@ -77,6 +81,21 @@ def waiver_recommendations(
     )
 
 
+def _players_now(player_weeks: DataFrame, held: DataFrame, last_weeks: DataFrame) -> DataFrame:
+    """Each league's players as of its last week: their weekly mean (`form`) and team, if any.
+
+    Scoreless weeks are mostly byes and injuries, which say little about the weeks to come.
+    """
+    form = (
+        player_weeks.join(last_weeks, "league_key")
+        .where("week <= last_week AND points != 0")
+        .groupBy(*PLAYER, F.col("last_week").alias("week"))
+        .agg(F.round(F.avg("points"), _DECIMALS).alias("form"), F.max("week").alias("last_scored"))
+    )
+    holders = held.join(last_weeks, "league_key").where("week = last_week")
+    return form.join(holders.select(*_HOLDING, "position"), PLAYER, "left")
+
+
 def _needs(held: DataFrame) -> DataFrame:
     """Each team's `need`: the position where its starters fall furthest short of its league's."""
     positions = (
@@ -86,7 +105,7 @@ def _needs(held: DataFrame) -> DataFrame:
     )
     usual = F.avg("level").over(Window.partitionBy("league_key", "position"))
     return (
-        positions.withColumn("lead", F.round(F.col("level") - usual, 6))
+        positions.withColumn("lead", F.round(F.col("level") - usual, _DECIMALS))
         .groupBy(TEAM)
         .agg(F.min(F.struct("lead", "position")).position.alias("need"))
     )
@@ -104,7 +123,7 @@ def _pickup_weeks(held: DataFrame) -> DataFrame:
 
 
 def _expected_points(free_agents: DataFrame, pickups: DataFrame, needs: DataFrame) -> DataFrame:
-    """For each free agent and each need in their league, the weighted mean of pickup weeks.
+    """The points to expect from each free agent, for each need found in their league.
 
     Evidence is totalled over all leagues once; a league's own share is then taken back out.
     """
@@ -119,36 +138,32 @@ def _expected_points(free_agents: DataFrame, pickups: DataFrame, needs: DataFram
         free_agents.join(everywhere, "player_key")
         .unionByName(free_agents.join(own, PLAYER))
         .where("seen_in <= week")
-        .groupBy(*PLAYER_WEEK, "position", "their_need")
+        .groupBy(*PLAYER_WEEK, "form", "position", "their_need")
         .agg(F.sum("points").alias("points"), F.sum("weeks").alias("weeks"))
         .where("weeks > 0")
     )
     weight = F.when(F.col("need") == F.col("their_need"), 1.0).otherwise(_DISSIMILAR_WEIGHT)
-    expected = F.sum(weight * F.col("points")) / (F.sum(weight * F.col("weeks")) + _PRIOR_WEEKS)
+    above_form = F.sum(weight * (F.col("points") - F.col("weeks") * F.col("form")))
+    shift = _MOST_TRUST * above_form / (F.sum(weight * F.col("weeks")) + _HALF_TRUST_WEEKS)
     league_needs = needs.groupBy("league_key").agg(F.collect_set("need").alias("needs"))
     return (
         evidence.join(league_needs, "league_key")
         .withColumn("need", F.explode("needs"))
-        .groupBy(*PLAYER_WEEK, "need")
+        .groupBy(*PLAYER_WEEK, "form", "need")
         .agg(
             F.min("position").alias("position"),
-            F.round(expected, 6).alias("expected_points"),
+            F.round(F.col("form") + shift, _DECIMALS).alias("expected_points"),
             F.sum("weeks").alias("evidence_weeks"),
         )
+        .drop("form")
     )
 
 
-def _weakest_players(held: DataFrame, now: DataFrame) -> DataFrame:
-    """Per team and position, the current player with the lowest weekly mean (`form`) there."""
+def _weakest_players(players: DataFrame) -> DataFrame:
+    """Per team and position, the rostered player with the lowest `form`."""
     weakest = F.min(F.struct("form", F.col("player_key").alias("replaces_key")))
     return (
-        held.groupBy(_HOLDING)
-        .agg(
-            F.max("week").alias("week"),
-            F.min("position").alias("position"),
-            F.round(F.avg("points"), 6).alias("form"),
-        )
-        .join(now, ["league_key", "week"])
+        players.where("team_key IS NOT NULL")
         .groupBy(*TEAM, "position")
         .agg(weakest.alias("weakest"))
         .select(*TEAM, "position", "weakest.*")
