@@ -65,8 +65,3 @@ def total(value: ColumnOrName) -> Column:
 def mean(value: ColumnOrName) -> Column:
     """Aggregate: the exact sum over the count of non-null values, null if there are none."""
     return F.try_divide(exact_sum(value).cast("double"), F.count(value))
-
-
-def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """`left - right`, worked out in decimals and returned as a double."""
-    return (exact(left) - exact(right)).cast("double")

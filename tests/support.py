@@ -40,7 +40,10 @@ def append_tables(folder, **tables) -> str:
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields})
         rows = pa.Table.from_pylist([_UNLESS_GIVEN | row for row in tables.get(name, [])], schema)
         table_dir.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, table_dir / f"part-{len(list(table_dir.iterdir())):04d}.parquet")
+        # A running stream must never see half a file.
+        final = table_dir / f"part-{len(list(table_dir.iterdir())):04d}.parquet"
+        pq.write_table(rows, table_dir / ".unfinished")
+        (table_dir / ".unfinished").rename(final)
     return str(folder)
 
 
