@@ -23,7 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # League tables compress about fifty to one, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # The JVM never compiles a longer method, so such a stage is better left unfused.
+    # Fused steps on rows as wide as the master's give methods the JVM compiles late or never.
+    "spark.sql.codegen.maxFields": "40",
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 

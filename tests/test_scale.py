@@ -82,6 +82,7 @@ def test_extraction_filters_first_and_decodes_once(spark, small_dir, large_input
 @pytest.mark.parametrize("name", ["player_week_stats", "master_rows", "master_table"])
 def test_generated_methods_are_short_enough_to_compile(spark, small_dir, configure, capsys, name):
     configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.codegen.maxFields", "100")
     JOBS[name](spark, small_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
