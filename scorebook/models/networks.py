@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.rows import salted_join
-from scorebook.sources.folders import materialize
+from scorebook.sources.folders import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,22 +19,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     factor per pass, even along a chain, and a hub's neighbours are never gathered in one place.
     Following chains within each batch of edges saves the many small passes at the end.
     """
-    merges = []
-    remaining = materialize(edges.where("a != b").select("a", "b").distinct(), "edges")
-    while True:
-        # Read from files, both sides of the next joins are ones that Spark can split at a hub.
-        merge = materialize(_first_neighbours(remaining, seed=len(merges)), "merges")
-        merges.append(merge)
-        remaining = materialize(_contract(remaining, merge), "edges")
-        if remaining.isEmpty():
-            break
-    # Going backwards, each pass's labels only have to be joined to the next larger graph.
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS final")
-        labels = merge.join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+    with Scratch("components") as scratch:
+        merges = []
+        remaining = scratch.hold(edges.where("a != b").select("a", "b").distinct())
+        while not merges or not remaining.isEmpty():
+            # Read from files, both sides of the next joins are ones that Spark can split at a hub.
+            merges.append(scratch.hold(_first_neighbours(remaining, seed=len(merges))))
+            remaining = scratch.replace(remaining, _contract(remaining, merges[-1]))
+        # Going backwards, each pass's labels only have to be joined to the next larger graph.
+        labels = merges.pop()
+        for merge in reversed(merges):
+            later = labels.selectExpr("node AS component", "component AS final")
+            labels = salted_join(merge, later, "component", "node").selectExpr(
+                "node", "coalesce(final, component) AS component"
+            )
+        return materialize(labels, "components")
+
+
+def merge_labels(labels: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Give both `ends` (two rows of indexes) of each edge one label, the lowest that they reach."""
+    while (labels[ends[0]] != labels[ends[1]]).any():
+        np.minimum.at(labels, labels[ends].max(axis=0), labels[ends].min(axis=0))
+        while (labels != labels[labels]).any():
+            labels = labels[labels]
     return labels
 
 
@@ -53,11 +60,7 @@ def _first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         orders, nodes = np.concatenate(batch.columns[:2]), np.concatenate(batch.columns[2:])
         orders, seen_at, ends = np.unique(orders, return_index=True, return_inverse=True)
         nodes, ends = nodes[seen_at], ends.reshape(2, -1)
-        first = np.arange(len(nodes))
-        while (first[ends[0]] != first[ends[1]]).any():
-            np.minimum.at(first, first[ends].max(axis=0), first[ends].min(axis=0))
-            while (first != first[first]).any():
-                first = first[first]
+        first = merge_labels(np.arange(len(nodes)), ends)
         yield pa.record_batch({"node": nodes, "order": orders[first], "reached": nodes[first]})
 
 

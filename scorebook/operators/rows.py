@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.columns import ColumnOrName, quoted
 
+MAX_BROADCAST_BYTES = 16 << 20
+
 _SALTS = 1024
 
 
@@ -73,6 +75,24 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, and tell whether it is small enough to copy to every executor."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, small: bool | None = None
+) -> DataFrame:
+    """The rows of `salted_join`, without a shuffle if `lookup` is found to fit a broadcast.
+
+    A loop whose lookups keep their size can measure once and pass the answer as `small`.
+    """
+    if fits_broadcast(lookup) if small is None else small:
+        return rows.join(F.broadcast(lookup), key, "left")
+    return salted_join(rows, lookup, key, spread_by)
+
+
 def within_weeks(rows: DataFrame, max_week: int) -> DataFrame:
     """The rows of weeks 1 to `max_week`."""
     return rows.where(F.col("week").between(1, max_week))

@@ -1,11 +1,12 @@
 """Session set-up, and helpers for jobs that run several Spark actions."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -59,6 +60,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class _ByValue:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, value: T) -> "Broadcast[T]":
+    """Broadcast an object of bounded size with its class, so executors need not import that."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

@@ -87,6 +87,11 @@ class OwnFolder(Location):
         system, path = self._resolve()
         system.delete(path, True)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist, deleted when the application ends."""
+        system, path = self._resolve()
+        system.deleteOnExit(path)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder below `spark.checkpoint.dir`, which all executors share.
@@ -109,21 +114,61 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> Locatio
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a shared scratch folder and continue from there.
 
-    This cuts the lineage, survives lost executors and gives the planner true sizes.
+    This cuts the lineage, survives lost executors and gives the planner true sizes. It is for
+    tables that a lazy result still reads, so the folder lasts until the application ends. Tables
+    with a shorter life belong in a `Scratch`.
     """
-    return _through(rows, scratch_folder(rows.sparkSession, purpose))
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        return write_and_read(rows, folder)
+    finally:
+        folder.remove_at_exit()
+
+
+class Scratch:
+    """Intermediate tables on shared storage that are removed when the `with` block ends."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._folders)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and continue from the files, as `materialize` does."""
+        folder = scratch_folder(rows.sparkSession, self._purpose)
+        try:
+            table = write_and_read(rows, folder)
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Hold `rows`, the next pass of a loop, and release `table`, the pass before."""
+        successor = self.hold(rows)
+        self.release(table)
+        return successor
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove the files of held tables that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, after which the files are removed."""
-    folder = scratch_folder(rows.sparkSession, "staged")
-    try:
-        yield _through(rows, folder)
-    finally:
-        folder.remove()
+    with Scratch("staged") as scratch:
+        yield scratch.hold(rows)
 
 
-def _through(rows: DataFrame, folder: Location) -> DataFrame:
+def write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write `rows` as Parquet to a new folder and return them as read from there."""
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
