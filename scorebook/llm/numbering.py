@@ -1,0 +1,33 @@
+"""Running totals over a whole table, with one number per partition passing through the driver."""
+
+import json
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# `monotonically_increasing_id` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
+
+def pick(values: Sequence[int], index: Column) -> Column:
+    """The element of a constant list at `index`, counted from 0."""
+    return F.get(F.from_json(F.lit(json.dumps(list(values))), "array<bigint>"), index.cast("int"))
+
+
+def total_before(table: DataFrame, partition: Column, amount: Column) -> Column:
+    """The sum of `amount` over the rows of a written `table` that came from lower partitions."""
+    totals = dict(table.groupBy(partition).agg(F.sum(amount)).collect())
+    in_order = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    return pick(list(accumulate(in_order, initial=0)), partition)
+
+
+def numbered(ordered: DataFrame, name: str, hold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Number sorted rows from 0 without gaps, in column `name`.
+
+    `hold` writes the rows out, which fixes their numbers even if an executor is lost later.
+    """
+    table = hold(ordered.withColumn(name, F.monotonically_increasing_id()))
+    before = total_before(table, F.shiftright(name, _ROW_BITS), F.lit(1))
+    return table.withColumn(name, before + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
