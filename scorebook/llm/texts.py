@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+# To Spark, `\s` is exactly the ASCII white space `[\x20\x09-\x0D]`.
+SPACE = r"\s"
+WORD = r"\S+"
 
 
 def whole_text() -> Column:
