@@ -7,15 +7,14 @@ draft with its neighbours, under a number of different hash functions, takes lin
 sort spreads any number of identical drafts evenly over tasks.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.numbering import numbered
+from scorebook.sources.folders import Scratch, materialize
 from scorebook.sources.schemas import TEAM
 
 _OTHER_TEAM = ["other_league_key", "other_team_key"]
@@ -26,12 +25,18 @@ _MATCH = (
 
 
 def similar_drafts(
-    draft: DataFrame, min_similarity: float = 0.2, orderings: int = 32, neighbours: int = 32
+    draft: DataFrame,
+    min_similarity: float = 0.2,
+    orderings: int = 32,
+    neighbours: int = 32,
+    block_rows: int = 4096,
 ) -> DataFrame:
     """The most similar draft found for each team, if it reaches `min_similarity`.
 
     Similarity is shared players over all players of the two drafts, and is exact for the pair
-    named. The search is approximate: more `orderings` or `neighbours` find better partners.
+    named. The search is approximate: more `orderings` or `neighbours` find better partners. Sorted
+    drafts are compared in overlapping blocks, so every draft meets all its neighbours, whatever
+    `block_rows` and the partitioning are.
     """
     drafts = (
         draft.dropna(subset=["team_key", "player_key"])
@@ -39,18 +44,32 @@ def similar_drafts(
         .agg(F.collect_set("player_key").alias("players"))
     )
     hashes = F.transform("players", lambda player: F.hash("ordering", player))
-    sorted_drafts = (
-        drafts.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .select(*TEAM, F.sort_array(F.array_distinct(hashes)).alias("hashes"))
-        .orderBy(F.get("hashes", 0), "hashes", F.xxhash64(*TEAM, "hashes"))
-    )
-    compare = partial(_best_neighbours, neighbours, min_similarity)
-    matches = sorted_drafts.mapInArrow(compare, _MATCH)
-    best = (
-        matches.groupBy(TEAM)
-        .agg(F.max(F.struct("similarity", *_OTHER_TEAM)).alias("match"))
-        .select(*TEAM, "match.*")
-    )
+
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        is_own = rows["place"].to_numpy() // block_rows == key[0].as_py()
+        return _best_neighbours(rows, is_own, neighbours, min_similarity)
+
+    with Scratch("drafts") as scratch:
+        # Written first, the hashes are worked out once, and by as many tasks as the copies need.
+        copies = scratch.hold(
+            drafts.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+            .hint("rebalance")
+            .select(*TEAM, "ordering", F.sort_array(F.array_distinct(hashes)).alias("hashes"))
+        )
+        leading = F.expr("shiftleft(bigint(ordering), 32) + hashes[0]")
+        in_order = copies.orderBy(leading, "hashes", F.xxhash64(*TEAM, "ordering"), *TEAM)
+        first, last = (f"greatest(place {sign} {neighbours}, 0) DIV {block_rows}" for sign in "-+")
+        best = materialize(
+            numbered(in_order, "place", scratch.hold)
+            .withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
+            .groupBy("block", "ordering")
+            .applyInArrow(compare, _MATCH)
+            .groupBy(TEAM)
+            .agg(F.max(F.struct("similarity", *_OTHER_TEAM)).alias("match"))
+            .select(*TEAM, "match.*"),
+            "similar-drafts",
+        )
     # Hashes can collide, so the figures reported come from the player keys themselves.
     shared = F.size(F.array_intersect("players", "other_players")).cast("bigint")
     either = F.size(F.array_union("players", "other_players"))
@@ -64,39 +83,35 @@ def similar_drafts(
 
 
 def _best_neighbours(
-    reach: int, min_similarity: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Match each draft with the best one of another league up to `reach` rows away."""
-    for drafts in batches:
-        rows = np.arange(drafts.num_rows)
-        others = np.clip(rows[:, None] + np.arange(-reach, reach + 1), 0, len(rows) - 1)
-        size = pc.list_value_length(drafts["hashes"]).to_numpy()
-        league = drafts["league_key"].dictionary_encode().indices.to_numpy()
-        shared = _shared_with_neighbours(drafts["hashes"], reach)
-        similarity = shared / (size[:, None] + size[others] - shared)
-        similarity[league[:, None] == league[others]] = -1
-        closest = similarity.argmax(axis=1)
-        found = rows[similarity[rows, closest] >= min_similarity]
-        own, other = drafts.take(found), drafts.take(others[found, closest[found]])
-        yield pa.record_batch(
-            {
-                **{key: own[key] for key in TEAM},
-                **{f"other_{key}": other[key] for key in TEAM},
-                "similarity": similarity[found, closest[found]],
-            }
-        )
+    drafts: pa.Table, wanted: np.ndarray, reach: int, min_similarity: float
+) -> pa.Table:
+    """Match each `wanted` draft with the best one of another league up to `reach` rows away."""
+    hashes = drafts["hashes"].combine_chunks()
+    size = pc.list_value_length(hashes).to_numpy()
+    league = drafts["league_key"].combine_chunks().dictionary_encode().indices.to_numpy()
+    players = _as_bit_sets(hashes)
+    best, partner = np.full(len(drafts), -1.0), np.zeros(len(drafts), np.intp)
+    for step in range(1, min(reach, len(drafts) - 1) + 1):
+        shared = np.bitwise_count(players[:, step:] & players[:, :-step]).sum(axis=0, dtype=int)
+        similarity = shared / (size[step:] + size[:-step] - shared)
+        similarity[league[step:] == league[:-step]] = -1
+        for own, other in ((0, step), (step, 0)):
+            better = np.flatnonzero(similarity > best[own:][: len(similarity)])
+            best[own + better], partner[own + better] = similarity[better], other + better
+    found = np.flatnonzero(wanted & (best >= min_similarity))
+    return pa.table(
+        {
+            **{key: drafts[key].take(found) for key in TEAM},
+            **{f"other_{key}": drafts[key].take(partner[found]) for key in TEAM},
+            "similarity": best[found],
+        }
+    )
 
 
-def _shared_with_neighbours(sets: pa.ListArray, reach: int) -> np.ndarray:
-    """Cell `[row, reach + d]` counts the values that a row shares with the row `d` further on."""
-    values = sets.flatten().to_numpy()
-    by_value = np.argsort(values, kind="stable")
-    values, rows = values[by_value], pc.list_parent_indices(sets).to_numpy()[by_value]
-    shared = np.zeros((len(sets), 2 * reach + 1))
-    for step in range(1, reach + 1):
-        distance = rows[step:] - rows[:-step]
-        near = (values[step:] == values[:-step]) & (distance <= reach)
-        np.add.at(shared, (rows[:-step][near], reach + distance[near]), 1)
-    for distance in range(1, reach + 1):
-        shared[distance:, reach - distance] = shared[:-distance, reach + distance]
-    return shared
+def _as_bit_sets(sets: pa.ListArray) -> np.ndarray:
+    """One column of 64-bit words per set, with a bit for each value that any of the sets has."""
+    values = sets.flatten().dictionary_encode()
+    word, bit = np.divmod(values.indices.to_numpy().astype(np.uint64), np.uint64(64))
+    words = np.zeros((len(values.dictionary) // 64 + 1, len(sets)), np.uint64)
+    np.bitwise_or.at(words, (word, pc.list_parent_indices(sets).to_numpy()), np.uint64(1) << bit)
+    return words

@@ -49,6 +49,13 @@ def draft_grade_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.grade_outcomes(LeagueStore(spark, data_dir).standings)
 
 
-def similar_drafts(spark: SparkSession, data_dir: str, min_similarity: float = 0.2) -> DataFrame:
+def similar_drafts(
+    spark: SparkSession,
+    data_dir: str,
+    min_similarity: float = 0.2,
+    orderings: int = 32,
+    neighbours: int = 32,
+) -> DataFrame:
     """For each team, a team of another league with nearly the same draft."""
-    return similarity.similar_drafts(LeagueStore(spark, data_dir).draft_results, min_similarity)
+    picks = LeagueStore(spark, data_dir).draft_results
+    return similarity.similar_drafts(picks, min_similarity, orderings, neighbours)

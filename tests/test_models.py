@@ -215,6 +215,16 @@ def test_similar_drafts_are_nearly_the_best(spark, data_dir):
     assert np.mean(nearly_best) > 0.95
 
 
+def test_similar_drafts_do_not_depend_on_the_layout(spark, usual_dir, configure):
+    picks = spark.createDataFrame(defined("current_draft", usual_dir))
+    narrow = {"orderings": 2, "neighbours": 3}
+    expected = as_dicts(draft.similar_drafts(spark, usual_dir, **narrow))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    found = similar_drafts.similar_drafts(picks.repartition(7), block_rows=4, **narrow)
+    assert_same_rows(found, expected)
+
+
 def test_a_flood_of_identical_drafts_all_find_a_twin(spark):
     picks = spark.range(3000 * 5).selectExpr(
         "string(id div 5) AS league_key", "'t' AS team_key", "string(id % 5) AS player_key"
