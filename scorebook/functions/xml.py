@@ -1,5 +1,7 @@
 """Parsing and checking of XML response bodies with Spark's built-in parser."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from scorebook.functions.columns import let
 ROOT = "fantasy_content"
 SECTIONS = ("league", "team", "game")
 
+BODY_FAULTS = ("empty", "malformed", "error_document")
+
 # In a schema, this field gathers the child elements that no other field names.
 _OTHER_ELEMENTS = "_other_elements"
 
@@ -28,7 +32,15 @@ _PROLOG = r"(?s)\A\x{FEFF}?(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*+(?:\[.*
 # The root, then a section whose name is captured, then the start of an element inside it.
 _USUAL_START = rf"\A(?:<\?xml[^<>]*+>)?\s*+<{ROOT}(?:\s[^<>]*+)?(?<!/)>\s*+<(\w++)>\s*+<\w"
 _TEXT_AFTER_ROOT = rf"</{ROOT}\s*+>\s*+\S"
-_ROOT_WITH_SECTION = rf"(?s)\A<_top><(?:[^\s>:]++:)?{ROOT}[\s>].*?[<:]%s[\s>]"
+# A declaration that breaks the grammar of the XML standard, which the parser applies loosely.
+_FAULTY_DECLARATION = (
+    r"""\A\x{FEFF}?<\?xml(?=\s)(?!\s+version\s*=\s*(["'])1\.\d+\1"""
+    r"""(?:\s+encoding\s*=\s*(["'])[A-Za-z][\w.-]*\2)?"""
+    r"""(?:\s+standalone\s*=\s*(["'])(?:yes|no)\3)?\s*\?>)"""
+)
+# The characters that XML forbids and the parser lets pass.
+_NONCHARACTERS = "\ufffe\uffff"
+_ELEMENT_FIELD = re.compile(r"\b([a-z]\w*) (?:string|struct|array|map)")
 
 
 def document_text(body: Column) -> Column:
@@ -36,14 +48,31 @@ def document_text(body: Column) -> Column:
     return F.ltrim(body, F.lit(_WHITE_SPACE))
 
 
+def from_root(body: Column) -> Column:
+    """A body from the start of its root element on."""
+    return F.regexp_replace(document_text(body), _PROLOG, "")
+
+
 def parse_document(text: Column, fields: str = "_unread string") -> Column:
     """Read the root's children into the DDL `fields`; by default only check the syntax.
 
     Element text is decoded and trimmed, and empty text is null. Bad text never raises.
     """
+    if names := sorted(set(_ELEMENT_FIELD.findall(fields))):
+        text = _without_lookalikes(text, names)
     return F.from_xml(text, f"{fields}, _corrupt string", _PARSER_OPTIONS)
 
 
+def _without_lookalikes(text: Column, names: list[str]) -> Column:
+    """Rename the elements that are one of the lower-case `names` only if case is ignored.
+
+    The parser would take `<Name>` for `<name>`; to XML it is another element. It gets its first
+    capital appended three times, in opening and closing tags alike. Character data is passed over.
+    """
+    lookalike = rf"/?+(?:[\w.-]++:)?+(?=[a-z_]*+([A-Z]))(?i:{'|'.join(names)})(?=[\s/>])"
+    return F.regexp_replace(text, rf"(?s)<(?:{lookalike}|!\[CDATA\[.*?]]>|!--.*?-->)", "$0$1$1$1")
+
+
 def parsed_cleanly(parsed: Column) -> Column:
     """Whether `parse_document` reached the end of the root without an error."""
     return parsed.isNotNull() & parsed["_corrupt"].isNull()
@@ -62,8 +91,12 @@ def document_verdict(text: Column, section: Column, already_parsed: Column) -> C
     patterns settle both for bodies laid out the usual way; only the rest are parsed again.
     """
     usual = (F.regexp_extract(text, _USUAL_START, 1) == section) & ~text.rlike(_TEXT_AFTER_ROOT)
+    forbidden = F.concat(F.substring_index(text, ">", 1), F.lit(">")).rlike(_FAULTY_DECLARATION)
+    for character in _NONCHARACTERS:
+        forbidden |= text.contains(character)
     return (
         F.when(text.isNull() | (text == ""), "empty")
+        .when(forbidden, "malformed")
         .when(~already_parsed & ~parsed_cleanly(parse_document(text)), "malformed")
         .when(usual, "ok")
         .otherwise(_verdict_from_outline(text, section))
@@ -72,9 +105,7 @@ def document_verdict(text: Column, section: Column, already_parsed: Column) -> C
 
 def _verdict_from_outline(text: Column, section: Column) -> Column:
     """Judge a document by parsing it inside a wrapper, where its root shows up as a child."""
-    wrapped = F.concat(F.lit("<_top>"), F.regexp_replace(text, _PROLOG, ""), F.lit("</_top>"))
-    # The parser matches names in any case; XML does not.
-    exact_names = F.rlike(wrapped, F.format_string(_ROOT_WITH_SECTION, section))
+    wrapped = F.concat(F.lit("<_top>"), from_root(text), F.lit("</_top>"))
     others = f"{_OTHER_ELEMENTS} array<string>"
     sections = ", ".join(f"{name} array<struct<{others}>>" for name in SECTIONS)
     outline = parse_document(wrapped, f"{ROOT} array<struct<{sections}>>, {others}, _text string")
@@ -89,7 +120,7 @@ def _verdict_from_outline(text: Column, section: Column) -> Column:
         filled = F.exists(expected, lambda child: count(child[_OTHER_ELEMENTS]) > 0)
         return (
             F.when(~parsed_cleanly(top) | top["_text"].isNotNull() | ~one_root, "malformed")
-            .when(filled & exact_names, "ok")
+            .when(filled, "ok")
             .otherwise("error_document")
         )
 

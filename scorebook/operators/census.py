@@ -1,34 +1,42 @@
-"""A census of the element paths in response bodies, whatever their layout."""
+"""The element paths and values in response bodies, whatever their layout.
+
+A schema cannot describe paths that nobody has seen yet, so bodies are walked in Python.
+"""
 
 from collections import Counter
 from collections.abc import Iterator
+from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.xml import document_text
+from scorebook.functions.xml import from_root
 from scorebook.operators.responses import is_ok, judge_bodies, with_attempt_verdict
+from scorebook.sources.schemas import RESOURCES
 
 _LEAVES = "array<struct<path string, occurrences bigint, empty_occurrences bigint>>"
 _ARROW_LEAVES = pa.list_(
     pa.struct({"path": pa.string(), "occurrences": pa.int64(), "empty_occurrences": pa.int64()})
 )
+_FIELDS = "array<struct<record_pos int, field string, field_pos int, value string>>"
+_ARROW_FIELDS = pa.list_(
+    pa.struct(
+        {"record_pos": pa.int32(), "field": pa.utf8(), "field_pos": pa.int32(), "value": pa.utf8()}
+    )
+)
 
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Per resource and leaf path of the ok responses: how often it occurs, and how often empty.
 
-    A schema cannot describe paths that nobody has seen yet, so bodies are walked in Python, in the
-    task that reads them. Only their short summaries are shuffled.
+    Bodies are walked in the task that reads them. Only their short summaries are shuffled.
     """
     count_leaves = F.arrow_udf(_count_leaves, _LEAVES)
     summaries = (
-        judge_bodies(with_attempt_verdict(responses))
-        .where(is_ok())
-        .withColumn("leaves", count_leaves(document_text(F.col("body"))))
-        .select("response_id", "resource", "leaves")
+        _usable_documents(responses)
+        .select("response_id", "resource", count_leaves("document").alias("leaves"))
         .dropDuplicates(["response_id"])
     )
     return (
@@ -43,40 +51,73 @@ def field_census(responses: DataFrame) -> DataFrame:
     )
 
 
-def _count_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for documents in batches:
-        yield pa.array([_leaves_of(document.as_py()) for document in documents], _ARROW_LEAVES)
-
-
-def _leaves_of(document: str) -> list[tuple[str, int, int]]:
-    """The path, count and empty count of a document's childless elements."""
-    found: Counter[str] = Counter()
-    empty: Counter[str] = Counter()
-    open_paths = [""]
-    text: list[str] = []
-    childless = False
-
-    def enter(name: str, _attributes: dict) -> None:
-        nonlocal childless
-        open_paths.append(f"{open_paths[-1]}/{name.rpartition(':')[2]}")
-        text.clear()
-        childless = True
-
-    def leave(_name: str) -> None:
-        nonlocal childless
-        path = open_paths.pop()
-        if childless:
-            found[path] += 1
-            if not "".join(text).strip(" \t\r\n"):
-                empty[path] += 1
-        childless = False
-
-    parser = expat.ParserCreate()
-    parser.StartElementHandler, parser.EndElementHandler = enter, leave
-    parser.CharacterDataHandler = text.append
-    try:
-        parser.Parse(document.rstrip(), True)
-    except expat.ExpatError:
-        # Spark's parser lets a few faults pass, such as a garbled encoding name.
-        return []
-    return [(path.split("/", 2)[2], count, empty[path]) for path, count in found.items()]
+def record_fields(responses: DataFrame) -> DataFrame:
+    """One row for each leaf below each record, such as a team or a pick, of the ok responses.
+
+    `record_pos` numbers a response's records, `field` is the leaf's path below its record, and
+    `field_pos` numbers the record's leaves with that path.
+    """
+    list_fields = F.arrow_udf(_list_fields, _FIELDS)
+    request = ["response_id", "resource", "league_key", "week", "team_key"]
+    return (
+        _usable_documents(responses)
+        .select(*request, list_fields("resource", "document").alias("fields"))
+        .dropDuplicates(["response_id"])
+        .select(*request, F.inline("fields"))
+    )
+
+
+def _usable_documents(responses: DataFrame) -> DataFrame:
+    usable = judge_bodies(with_attempt_verdict(responses)).where(is_ok())
+    return usable.withColumn("document", from_root(F.col("body")))
+
+
+def _count_leaves(documents: pa.Array) -> pa.Array:
+    def summary(document: str) -> list[tuple[str, int, int]]:
+        leaves = list(_leaves(_parse(document)))
+        empty = Counter(path for path, value in leaves if value is None)
+        found = Counter(path for path, _ in leaves)
+        return [(path, count, empty[path]) for path, count in found.items()]
+
+    return pa.array([summary(document.as_py()) for document in documents], _ARROW_LEAVES)
+
+
+def _list_fields(resources: pa.Array, documents: pa.Array) -> pa.Array:
+    def fields(resource: str, document: str) -> Iterator[tuple]:
+        records = [_parse(document)]
+        for step in RESOURCES[resource].record_path:
+            records = [child for parent in records for child in parent if _name(child) == step]
+        for record_pos, record in enumerate(records):
+            seen = Counter()
+            for field, value in _leaves(record):
+                yield record_pos, field, seen[field], value
+                seen[field] += 1
+
+    # Converted one by one, only a single document is ever held as Python objects.
+    listed = (list(fields(name.as_py(), text.as_py())) for name, text in zip(resources, documents))
+    return pa.concat_arrays([pa.array([of_document], _ARROW_FIELDS) for of_document in listed])
+
+
+def _parse(document: str) -> Element:
+    """Unlike `ElementTree.fromstring`, this takes namespace prefixes as they come."""
+    builder, parser = TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.Parse(document.rstrip(), True)
+    return builder.close()
+
+
+def _name(element: Element) -> str:
+    return element.tag.rpartition(":")[2]
+
+
+def _leaves(top: Element) -> Iterator[tuple[str, str | None]]:
+    """The path and trimmed text of each childless element below `top`, in document order."""
+    waiting = [("", child) for child in reversed(top)]
+    while waiting:
+        above, element = waiting.pop()
+        path = above + _name(element)
+        if len(element):
+            waiting += [(path + "/", child) for child in reversed(element)]
+        else:
+            yield path, (element.text or "").strip(" \t\r\n") or None

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.defaults import STATUS_OK, STATUS_RATE_LIMITED, STATUS_SERVER_ERROR
-from scorebook.functions.xml import document_text, document_verdict, parse_document, parsed_cleanly
+from scorebook.functions.xml import (
+    BODY_FAULTS,
+    document_text,
+    document_verdict,
+    parse_document,
+    parsed_cleanly,
+)
 from scorebook.operators.league_filter import LeagueFilter
 from scorebook.operators.rows import salted_join, with_costly_columns
 from scorebook.sources.folders import materialize
@@ -110,6 +116,16 @@ def unusable_responses(judged: DataFrame) -> DataFrame:
     return judged.where(~is_ok()).select(columns).distinct()
 
 
+def failed_attempts(responses: DataFrame) -> DataFrame:
+    """The `unusable_responses` that a request or status rules out. Telling takes no parsing."""
+    return unusable_responses(with_attempt_verdict(responses))
+
+
+def faulty_bodies(judged: DataFrame) -> DataFrame:
+    """The `unusable_responses` that are not `failed_attempts`."""
+    return unusable_responses(judged.where(F.col("verdict").isin(*BODY_FAULTS)))
+
+
 def recovery_report(judged: DataFrame) -> DataFrame:
     """One row per response with its verdict and, unless it is ok, whether a retry made it good."""
     # As one struct, requests compare equal where both have nulls.

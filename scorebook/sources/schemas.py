@@ -72,6 +72,12 @@ class Resource:
     path: str
     content: str
     weekly: bool = False
+    records: str = ""
+
+    @property
+    def record_path(self) -> list[str]:
+        """The names from the root to the repeated element, which `records` gives below `path`."""
+        return f"{self.path}.{self.records}".strip(".").split(".")
 
     @property
     def section(self) -> str:
@@ -121,6 +127,7 @@ RESOURCES = {
                 eligible_positions struct<position array<string>>,
                 bye_weeks struct<week string>>>>>>""",
         weekly=True,
+        records="roster.players.player",
     ),
     "draftresults": Resource(
         "league.draft_results.draft_result",

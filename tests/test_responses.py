@@ -5,7 +5,7 @@ import random
 import pytest
 
 from scorebook.operators import extract
-from scorebook.operators.census import field_census
+from scorebook.operators.census import field_census, record_fields
 from scorebook.operators.responses import decode_responses, judge_responses
 from scorebook.sources.schemas import RESOURCES
 from scorebook.sources.store import LeagueStore
@@ -20,7 +20,7 @@ VERDICTS = {
     "ok": [
         PROPER,
         f" \r\n<?xml version='1.0'?>{PROPER}\n\n",
-        f"﻿<?xml version='1.0'?>{PROPER}",
+        f"\ufeff<?xml version='1.0'?>{PROPER}",
         f"<!-- <a> --><!DOCTYPE fantasy_content>{PROPER}<!-- </fantasy_content> --><?done?>",
         f'<fantasy_content note="a > b">{LEAGUE}</fantasy_content >',
         f"<fantasy_content><banner/>{LEAGUE}</fantasy_content>",
@@ -45,6 +45,11 @@ VERDICTS = {
         PROPER.replace("t1", "a & b"),
         PROPER.replace("t1", "&nbsp;"),
         PROPER.replace("t1", "\x01"),
+        PROPER.replace("t1", "\ufffe"),
+        PROPER.replace("t1", "&#xFFFF;"),
+        PROPER.replace("<team>", "<Team>"),
+        f"<?xml version='1.0' encoding='?'?>{PROPER}",
+        f"<?xml version='1.0'encoding='UTF-8'?>{PROPER}",
         PROPER.replace("<team>", "<team a='1' a='2'>"),
         f"<fantasy_content/>{LEAGUE}</fantasy_content>",
     ],
@@ -99,7 +104,7 @@ def test_damaged_bodies_are_judged_like_a_strict_parser_would(saved, decode):
 
 
 def test_census_reads_every_well_formed_body(saved):
-    bodies = [*VERDICTS["ok"], f"<?xml version='1.0' encoding='?'?>{PROPER}"]
+    bodies = [body for of_verdict in VERDICTS.values() for body in of_verdict]
     responses = [response(at, "teams", body=body) for at, body in enumerate(bodies)]
     census = as_tuples(field_census(saved(*responses)), "path", "responses", "empty_occurrences")
     assert census == [
@@ -135,6 +140,30 @@ def test_text_is_decoded_and_trimmed(saved):
     assert decoded == ["A & B", "a  b", "x<y", "O'Hara", None, "null", "007"]
 
 
+def test_element_names_match_only_in_their_own_case(saved):
+    teams = (
+        "<team><team_key>1</team_key><name>real</name><Name>unread</Name><NAME/></team>"
+        "<TEAM><team_key>2</team_key></TEAM>"
+        "<Y:team xmlns:Y='u'><team_key>3</team_key><name><![CDATA[<Name>]]></name>"
+        "<Y:naMe a='b'>unread</Y:naMe ></Y:team>"
+    )
+    body = f"<fantasy_content><league><teams>{teams}</teams></league></fantasy_content>"
+    found = extract.teams(decode_responses(saved(response(1, "teams", body=body)), "teams"))
+    assert as_tuples(found, "team_key", "team_name") == [("1", "real"), ("3", "<Name>")]
+
+
+def test_fields_of_any_name_and_depth_are_flattened(saved):
+    picks = (
+        "<draft_result/>"
+        "<draft_result><Cost> 7 </Cost><y:bid xmlns:y='u'><by>a</by><by/></y:bid></draft_result>"
+    )
+    league = f"<league><name>outside</name><draft_results>{picks}</draft_results></league>"
+    listed = response(1, "draftresults", body=f"<fantasy_content>{league}</fantasy_content>")
+    fields = record_fields(saved(listed, listed))
+    found = as_tuples(fields, "record_pos", "field", "field_pos", "value")
+    assert found == [(1, "Cost", 0, "7"), (1, "bid/by", 0, "a"), (1, "bid/by", 1, None)]
+
+
 def test_descriptors_may_hold_any_fields(saved):
     fields = "\n <game_id>7</game_id> <blank/>note<deep><er>&lt;</er></deep><season>2030</season>"
     bodies = [f"<fantasy_content><game>{inner}</game></fantasy_content>" for inner in (fields, "x")]
