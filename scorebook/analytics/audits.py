@@ -1,13 +1,11 @@
 """Checks of the league tables against each other."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.lineups import is_starter
 from scorebook.functions.lookups import league_lookups, look_up
-from scorebook.functions.numbers import exact, exact_sum, or_zero
+from scorebook.functions.numbers import exact_minus, exact_sum, or_zero
 from scorebook.operators.matchups import finished_matchups, results_by_team, team_games
 from scorebook.operators.players import rostered_players
 from scorebook.operators.rosters import keyed_by_team, scored_rosters
@@ -15,7 +13,7 @@ from scorebook.operators.rows import append_by_name
 from scorebook.sources.schemas import PLAYER, PLAYER_WEEK, TEAM, TEAM_WEEK
 
 # Reported totals are rounded to two decimals, so they may be this far from the sum of their parts.
-_TOLERANCE = Decimal("0.01")
+_TOLERANCE = 0.01
 
 
 def findings(
@@ -86,7 +84,7 @@ def reconcile_scores(scores: DataFrame, rosters: DataFrame, player_weeks: DataFr
             F.count_if(F.col("points").isNull()).alias("unscored"),
         )
     )
-    gap = exact("actual_points") - F.col("lineup_points")
+    gap = exact_minus("actual_points", "lineup_points")
     verdict = (
         F.when(F.col("actual_points").isNull(), "no_score")
         .when(F.col("unscored").isNull(), "no_lineup")
@@ -104,8 +102,8 @@ def reconcile_scores(scores: DataFrame, rosters: DataFrame, player_weeks: DataFr
             "week",
             "team_key",
             F.col("actual_points").alias("reported_points"),
-            F.col("lineup_points").cast("double"),
-            gap.cast("double").alias("difference"),
+            "lineup_points",
+            gap.alias("difference"),
             verdict.alias("verdict"),
         )
     )
@@ -125,7 +123,7 @@ def reconcile_standings(standings: DataFrame, scores: DataFrame) -> DataFrame:
     compared = standings.join(played, TEAM, "left").withColumns(
         {name: or_zero(name) for name in ("games", "scored", "conceded")}
     )
-    gaps = exact("points_for") - F.col("scored"), exact("points_against") - F.col("conceded")
+    gaps = exact_minus("points_for", "scored"), exact_minus("points_against", "conceded")
     verdict = (
         F.when(F.col("points_for").isNull() | F.col("points_against").isNull(), "no_figures")
         .when(F.greatest(*map(F.abs, gaps)) <= _TOLERANCE, "match")
@@ -135,8 +133,8 @@ def reconcile_standings(standings: DataFrame, scores: DataFrame) -> DataFrame:
     return compared.select(
         *TEAM,
         "games",
-        F.col("scored").cast("double"),
-        F.col("conceded").cast("double"),
+        "scored",
+        "conceded",
         "points_for",
         "points_against",
         verdict.alias("verdict"),

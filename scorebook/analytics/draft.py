@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.windows import with_median
 from scorebook.functions.keys import game_id
-from scorebook.functions.numbers import mean
+from scorebook.functions.numbers import exact_minus, mean, total
 from scorebook.operators.draft import slotted_picks
 from scorebook.operators.players import season_points
 from scorebook.operators.rows import top_rows
@@ -22,13 +22,13 @@ def slot_value(draft: DataFrame, player_weeks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("leagues"))
     )
     # Sums of squares about the median stay small, so the variance loses no precision.
-    offset = (F.col("season_points") - F.col("median")).cast("double")
+    offset = exact_minus("season_points", "median")
     sums = (
         with_median(tally, slot, "season_points", weight="leagues")
-        .groupBy(*slot, F.col("median").cast("double").alias("median_points"))
+        .groupBy(*slot, F.col("median").alias("median_points"))
         .agg(
             F.sum("leagues").alias("leagues"),
-            F.sum(F.col("season_points") * F.col("leagues")).cast("double").alias("points"),
+            total(F.col("season_points") * F.col("leagues")).alias("points"),
             F.sum(offset * F.col("leagues")).alias("offsets"),
             F.sum(offset * offset * F.col("leagues")).alias("squares"),
         )
@@ -88,7 +88,7 @@ def steals_and_busts(draft: DataFrame, player_weeks: DataFrame, count: int = 3)
         "place",
         "pick",
         "player_key",
-        F.col("season_points").cast("double"),
+        "season_points",
         "points_rank",
         "gain",
     )

@@ -13,7 +13,7 @@ from scorebook.functions.keys import player_id
 from scorebook.functions.numbers import number, or_zero
 from scorebook.functions.stat_lists import effective_stats, numeric_stats
 from scorebook.operators.league_filter import MAX_BROADCAST_LEAGUES, LeagueFilter
-from scorebook.operators.rows import with_costly_columns
+from scorebook.operators.rows import lookup_join, with_costly_columns
 from scorebook.sources.folders import materialize
 from scorebook.sources.schemas import PLAYER_WEEK
 
@@ -139,12 +139,15 @@ def repair_pro_teams(rosters: DataFrame, pulls: DataFrame) -> DataFrame:
     The earliest pull of a week, in any league, is the one closest to the week itself. The row's
     own value moves to `reported_team`, and `evidence_at` is the time of that earliest pull.
     """
-    earliest = (
+    real_game = F.struct("player_key", "week").alias("real_game")
+    earliest = materialize(
         pulls.where(F.col("team_name").isNotNull())
-        .groupBy("player_key", "week")
-        .agg(F.min(F.struct("pulled_at", "team_name")).alias("earliest"))
+        .groupBy(real_game)
+        .agg(F.min(F.struct("pulled_at", "team_name")).alias("earliest")),
+        "earliest-teams",
     )
-    repaired = rosters.join(earliest, ["player_key", "week"], "left").withColumns(
+    with_evidence = lookup_join(rosters.select("*", real_game), earliest, "real_game", "league_key")
+    repaired = with_evidence.withColumns(
         {
             "reported_team": F.col("team_name"),
             "team_name": F.coalesce("earliest.team_name", "team_name"),

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.keys import game_id
 from scorebook.functions.lineups import is_starter
-from scorebook.functions.numbers import exact_list_sum, exact_sum, or_zero, total
+from scorebook.functions.numbers import exact_list_sum, exact_minus, exact_sum, or_zero, total
 from scorebook.operators.batches import Columns, fold_groups
 from scorebook.operators.rosters import keyed_by_team, scored_rosters
+from scorebook.operators.rows import lookup_join
+from scorebook.sources.folders import materialize
 from scorebook.sources.schemas import TEAM_WEEK
 
 
@@ -63,12 +65,12 @@ def optimal_lineups(rosters: DataFrame, player_weeks: DataFrame) -> DataFrame:
     return (
         team_weeks.withColumn("chosen", choose("slots", "roster.fits"))
         .withColumn("best", best)
-        .selectExpr(
+        .select(
             *TEAM_WEEK,
-            "bigint(size(slots)) AS slots",
-            "double(actual) AS actual_points",
-            "double(best) AS best_points",
-            "double(best - actual) AS missed_points",
+            F.size("slots").cast("bigint").alias("slots"),
+            F.col("actual").alias("actual_points"),
+            F.col("best").alias("best_points"),
+            exact_minus("best", "actual").alias("missed_points"),
         )
     )
 
@@ -136,8 +138,12 @@ def frequent_starter_pairs(rosters: DataFrame, one_in: int = 100) -> DataFrame:
         .withColumn("index", F.row_number().over(season.orderBy("player_key")) - 1)
         .withColumn("width", F.count("*").over(season))
     )
+    frequent = materialize(frequent, "frequent-starters")
+    player = F.struct("game_id", "player_key").alias("player")
+    indexes = frequent.select(player, "index", "width")
     lineups = (
-        starters.join(frequent, ["game_id", "player_key"])
+        lookup_join(starters.select("*", player), indexes, "player", "league_key")
+        .where("index IS NOT NULL")
         .groupBy(*TEAM_WEEK, "game_id", "width")
         .agg(F.collect_list("index").alias("players"))
         .drop(*TEAM_WEEK)

@@ -111,16 +111,11 @@ def trade_outcomes(rosters: DataFrame, player_weeks: DataFrame) -> DataFrame:
                 )
                 for side in "ab"
             ),
-            *(
-                or_zero(exact_sum(received(side, since_trade))).alias(f"points_{side}")
-                for side in "ab"
-            ),
+            *(total(received(side, since_trade)).alias(f"points_{side}") for side in "ab"),
         )
     )
     winner = "CASE WHEN points_a > points_b THEN team_a WHEN points_b > points_a THEN team_b END"
-    return totals.withColumn("winner_key", F.expr(winner)).withColumns(
-        {name: F.col(name).cast("double") for name in ("points_a", "points_b")}
-    )
+    return totals.withColumn("winner_key", F.expr(winner))
 
 
 def points_by_acquisition(
@@ -130,7 +125,7 @@ def points_by_acquisition(
     started = (
         scored_rosters(rosters.where(is_starter()), player_weeks)
         .groupBy(_HOLDING)
-        .agg(F.count("*").alias("starts"), or_zero(exact_sum("points")).alias("points"))
+        .agg(F.count("*").alias("starts"), total("points").alias("points"))
     )
     by_team = draft.select(_HOLDING).distinct().withColumn("by_team", F.lit("own_pick"))
     by_anyone = draft.select(PLAYER).distinct().withColumn("by_anyone", F.lit("other_pick"))
@@ -141,14 +136,11 @@ def points_by_acquisition(
         .agg(
             F.count("*").alias("players"),
             F.sum("starts").alias("starts"),
-            F.sum("points").alias("points"),
+            total("points").alias("points"),
         )
     )
-    points = F.col("points").cast("double")
-    team_points = F.sum("points").over(Window.partitionBy(TEAM)).cast("double")
-    return sources.withColumn("share", F.try_divide(points, team_points)).withColumn(
-        "points", points
-    )
+    team_points = exact_sum("points", Window.partitionBy(TEAM))
+    return sources.withColumn("share", F.try_divide("points", team_points))
 
 
 def ownership_rates(rosters: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.analytics.windows import with_median
 from scorebook.functions.keys import game_id
 from scorebook.functions.lineups import own_position
-from scorebook.functions.numbers import exact, or_zero
+from scorebook.functions.numbers import exact_minus, exact_sum, or_zero
 from scorebook.operators.players import season_points
 from scorebook.operators.rosters import scored_rosters
 from scorebook.operators.rows import explode_last_by_key, top_rows
@@ -23,18 +23,16 @@ def player_form(player_weeks: DataFrame) -> DataFrame:
     week = F.col("week").cast("bigint")
     by_week = Window.partitionBy(PLAYER).orderBy(week)
     last_three = by_week.rangeBetween(-2, 0)
-    scored = player_weeks.withColumn("points", or_zero("points")).withColumn(
-        "exact", exact("points")
-    )
-    previous = F.when(F.lag(week).over(by_week) == week - 1, F.lag("exact").over(by_week))
-    recent = F.sum("exact").over(last_three).cast("double") / F.count("*").over(last_three)
-    return scored.select(
+    scored = player_weeks.withColumn("points", or_zero("points"))
+    previous = F.when(F.lag(week).over(by_week) == week - 1, F.lag("points").over(by_week))
+    recent = exact_sum("points", last_three) / F.count("*").over(last_three)
+    return scored.withColumn("previous", previous).select(
         *PLAYER,
         "week",
         "points",
-        F.sum("exact").over(by_week).cast("double").alias("season_to_date"),
+        exact_sum("points", by_week).alias("season_to_date"),
         recent.alias("mean_last_3"),
-        (F.col("exact") - previous).cast("double").alias("change"),
+        exact_minus("points", "previous").alias("change"),
     )
 
 
@@ -57,12 +55,12 @@ def position_leaders(rosters: DataFrame, player_weeks: DataFrame, count: int = 5
         .withColumn("season_points", or_zero("season_points"))
     )
     ranked = with_median(players, position, "season_points")
-    return top_rows(ranked, position, [F.desc("season_points"), "player_key"], count).selectExpr(
+    return top_rows(ranked, position, [F.desc("season_points"), "player_key"], count).select(
         *position,
         "place",
         "player_key",
-        "double(season_points) AS season_points",
-        "double(season_points - median) AS above_median",
+        "season_points",
+        exact_minus("season_points", "median").alias("above_median"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.windows import with_run_number
 from scorebook.functions.keys import game_id, league_id, owner_identity
-from scorebook.functions.numbers import exact, exact_sum, mean, or_zero, total
+from scorebook.functions.numbers import exact_minus, exact_sum, mean, or_zero, total
 from scorebook.operators.matchups import finished_matchups, results_by_owner, results_by_team
 from scorebook.sources.schemas import TEAM, TEAM_WEEK
 
@@ -33,9 +33,9 @@ def weekly_standings(scores: DataFrame) -> DataFrame:
         .select(*TEAM, F.explode("weeks").alias("week"))
     )
     so_far = Window.partitionBy(TEAM).orderBy("week")
-    measures = [*_OUTCOMES, "points_for", "points_against"]
     running = team_weeks.join(played, TEAM_WEEK, "left").withColumns(
-        {name: or_zero(F.sum(name).over(so_far)) for name in measures}
+        {name: or_zero(F.sum(name).over(so_far)) for name in _OUTCOMES}
+        | {name: or_zero(exact_sum(name, so_far)) for name in ("points_for", "points_against")}
     )
     table = Window.partitionBy("league_key", "week").orderBy(
         (2 * F.col("wins") + F.col("ties")).desc(), F.desc("points_for"), "team_key"
@@ -45,8 +45,8 @@ def weekly_standings(scores: DataFrame) -> DataFrame:
         "week",
         "team_key",
         *_OUTCOMES,
-        F.col("points_for").cast("double"),
-        F.col("points_against").cast("double"),
+        "points_for",
+        "points_against",
         "rank",
     )
 
@@ -112,18 +112,20 @@ def win_streaks(scores: DataFrame) -> DataFrame:
 
 def projection_accuracy(scores: DataFrame) -> DataFrame:
     """How far projected scores miss, and how often the favourite wins, per season and week."""
-    first, second = (exact(f"team_{side}_act") - exact(f"team_{side}_proj") for side in (1, 2))
+    misses = {f"miss_{n}": exact_minus(f"team_{n}_act", f"team_{n}_proj") for n in (1, 2)}
+    first, second = map(F.col, misses)
     favourite_won = F.when(
         (F.col("team_1_proj") != F.col("team_2_proj")) & (F.col("outcome") != 0.5),
         (F.col("team_1_proj") > F.col("team_2_proj")) == (F.col("outcome") == 1),
     )
 
     def per_side(both_sides: Column) -> Column:
-        return F.sum(both_sides).cast("double") / (2 * F.count("*"))
+        return exact_sum(both_sides) / (2 * F.count("*"))
 
     return (
         finished_matchups(scores)
         .dropna(subset=["team_1_proj", "team_2_proj"])
+        .withColumns(misses)
         .groupBy(game_id().alias("game_id"), "week")
         .agg(
             F.count("*").alias("matchups"),
@@ -146,7 +148,7 @@ def owner_careers(standings: DataFrame) -> DataFrame:
             F.count("*").alias("teams"),
             F.count_if(F.col("rank") == 1).alias("first_places"),
             F.count("playoff_seed").alias("playoff_places"),
-            exact_sum("points_for").cast("double").alias("points_for"),
+            exact_sum("points_for").alias("points_for"),
             F.sum("moves").alias("moves"),
             F.sum("trades").alias("trades"),
             mean("percentage").alias("mean_percentage"),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.functions.numbers import exact_plus
+
 
 def with_run_number(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str
@@ -30,4 +32,5 @@ def with_median(
     past_half = rows.withColumn("_past_half", 2 * size.over(so_far) - size.over(whole))
     lower = F.min(F.when(F.col("_past_half") >= 0, F.col(value))).over(whole)
     upper = F.min(F.when(F.col("_past_half") > 0, F.col(value))).over(whole)
-    return past_half.withColumn("median", (lower + upper) / 2).drop("_past_half")
+    middle = past_half.withColumns({"_lower": lower, "_upper": upper})
+    return middle.select(*rows.columns, (exact_plus("_lower", "_upper") / 2).alias("median"))

@@ -4,17 +4,20 @@ Figures arrive as text, with `-`, `NaN` or `n/a` where there is none. Spark's ow
 than plain decimals (`NaN`, `1e3`, `7d`), so each cast is guarded by a pattern.
 
 Typed tables hold doubles. Sums and differences go through decimals, so that equal totals compare
-equal and no result depends on the order in which partitions were added up.
+equal and no result depends on the order in which partitions were added up. What a decimal cannot
+hold, a value of over 18 digits or the places after the tenth, is added as a double: it may be
+rounded, but it is never skipped.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from scorebook.functions.columns import ColumnOrName, as_column
 
 _NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+) *\z"
 _WHOLE_NUMBER = r"\A *[+-]?\d{1,9} *\z"
-_EXACT = "decimal(38,10)"
+_EXACT = "decimal(28,10)"
+_EXACT_TOTAL = "decimal(37,10)"
 
 
 def number(text: ColumnOrName) -> Column:
@@ -40,28 +43,57 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def exact(value: ColumnOrName) -> Column:
-    """A double as the decimal it was read from."""
-    return as_column(value).try_cast(_EXACT)
+def _split(value: ColumnOrName) -> tuple[Column, Column]:
+    """A double as the decimal that it was read from, and the rest, which is nearly always zero."""
+    value = as_column(value)
+    decimal = or_zero(value.try_cast(_EXACT))
+    return decimal, value - decimal.cast("double")
 
 
-def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of the non-null values, null if there are none."""
-    return F.sum(exact(value))
+def exact_plus(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """The sum of two values; null if either is."""
+    (first, first_rest), (second, second_rest) = _split(first), _split(second)
+    return (first + second).cast("double") + (first_rest + second_rest)
+
+
+def exact_minus(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """The difference of two values; null if either is."""
+    return exact_plus(first, -as_column(second))
+
+
+def exact_times(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """The product of two values, rid of the binary noise in its last digits."""
+    return F.round(as_column(first) * as_column(second), 10)
+
+
+def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function `over`: the sum of the non-null values, null if none."""
+    sums = (F.sum(part) for part in _split(value))
+    decimal, rest = sums if over is None else (summed.over(over) for summed in sums)
+    return decimal.cast("double") + rest
 
 
 def exact_list_sum(values: ColumnOrName) -> Column:
-    """The decimal sum of an array's non-null values; zero for a null or empty array."""
-    zero = exact(F.lit(0))
-    added = F.aggregate(values, zero, lambda so_far, value: exact(so_far + or_zero(exact(value))))
-    return F.coalesce(added, zero)
+    """The sum of an array's non-null values; zero for a null or empty array."""
+
+    def running(decimal: Column, rest: Column) -> Column:
+        return F.struct(decimal.cast(_EXACT_TOTAL).alias("decimal"), rest.alias("rest"))
+
+    def add(so_far: Column, value: Column) -> Column:
+        decimal, rest = _split(value)
+        return running(so_far.decimal + decimal, so_far.rest + rest)
+
+    def finish(sums: Column) -> Column:
+        return sums.decimal.cast("double") + sums.rest
+
+    return or_zero(F.aggregate(F.array_compact(values), running(F.lit(0), F.lit(0.0)), add, finish))
 
 
 def total(value: ColumnOrName) -> Column:
-    """Aggregate: the exact sum as a double, zero if there are no values."""
-    return or_zero(exact_sum(value).cast("double"))
+    """Aggregate: the exact sum, zero if there are no values."""
+    return or_zero(exact_sum(value))
 
 
 def mean(value: ColumnOrName) -> Column:
     """Aggregate: the exact sum over the count of non-null values, null if there are none."""
-    return F.try_divide(exact_sum(value).cast("double"), F.count(value))
+    return F.try_divide(exact_sum(value), F.count(value))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from scorebook.defaults import INJURED_SLOT
 from scorebook.functions.lineups import is_starter, own_position
-from scorebook.functions.numbers import exact, or_zero
+from scorebook.functions.numbers import exact_sum, or_zero
 from scorebook.models.fitting import fit_mean, fit_probability
 from scorebook.operators.matchups import finished_matchups, results_by_team
 from scorebook.operators.rosters import fielded_team_weeks, scored_rosters
+from scorebook.operators.rows import lookup_join
 from scorebook.sources.folders import materialize
 from scorebook.sources.schemas import PLAYER, TEAM, TEAM_WEEK
 
@@ -61,7 +62,8 @@ def points_forecast(
     uses where all leagues put them that week: on a bye, injured, or in a starting lineup.
     """
     sidelined = F.col("bye_week") | F.col("pos").eqNullSafe(INJURED_SLOT)
-    usage = rosters.groupBy("player_key", "week").agg(
+    real_game = F.struct("player_key", "week").alias("real_game")
+    usage = rosters.groupBy(real_game).agg(
         F.avg(sidelined.cast("int")).alias("sidelined_share"),
         F.avg(is_starter().cast("int")).alias("started_share"),
     )
@@ -71,7 +73,7 @@ def points_forecast(
         player_weeks.where(F.col("points").isNotNull())
         .withColumns(
             {
-                "so_far": F.sum(exact("points")).over(earlier).cast("double"),
+                "so_far": exact_sum("points", over=earlier),
                 "weeks": F.count("*").over(earlier),
                 "weeks_played": F.count_if(F.col("points") != 0).over(earlier),
                 "last_points": F.lag("points").over(by_week),
@@ -80,8 +82,9 @@ def points_forecast(
         .where(F.col("weeks") >= min_history)
         .withColumn("baseline", F.col("so_far") / F.col("weeks"))
         .withColumn("surprise", F.col("points") - F.col("baseline"))
-        .join(usage, ["player_key", "week"], "left")
+        .select("*", real_game)
     )
+    history = lookup_join(history, materialize(usage, "usage"), "real_game", "league_key")
     available = 1 - or_zero("sidelined_share")
     usual = available * F.try_divide("so_far", "weeks_played")
     features = {

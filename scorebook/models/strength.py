@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.numbers import exact_sum
+from scorebook.functions.numbers import exact_minus, exact_sum
 from scorebook.operators.batches import Columns, fold_groups
 from scorebook.operators.matchups import finished_matchups, results_by_team
-from scorebook.sources.folders import materialize
+from scorebook.sources.folders import Scratch, materialize
 from scorebook.sources.schemas import TEAM
 
 AVERAGE_RATING = 100.0
@@ -35,7 +35,7 @@ def schedule_adjusted_ratings(scores: DataFrame, pairings_per_task: int = 1_000_
         .groupBy(*TEAM, "opponent_key")
         .agg(
             F.count("*").alias("meetings"),
-            (exact_sum("scored") - exact_sum("conceded")).cast("double").alias("margin"),
+            exact_sum(exact_minus("scored", "conceded")).alias("margin"),
         ),
         "pairings",
     )
@@ -86,8 +86,12 @@ def _solve_league(batches: Iterator[pa.RecordBatch]) -> Columns:
 
 
 def _solve_by_joins(pairings: DataFrame) -> DataFrame:
-    pairings = materialize(pairings, "large-pairings")
-    state = (
+    with Scratch("strengths") as scratch:
+        return materialize(_take_steps(scratch.hold(pairings), scratch), "strengths")
+
+
+def _take_steps(pairings: DataFrame, scratch: Scratch) -> DataFrame:
+    state = scratch.hold(
         pairings.groupBy(TEAM)
         .agg(F.sum("meetings").alias("games"), F.sum("margin").alias("margin"))
         .withColumns({"before": F.lit(0.0), "strength": F.lit(0.0)})
@@ -106,5 +110,5 @@ def _solve_by_joins(pairings: DataFrame) -> DataFrame:
                 "strength": F.col("before") + weight * (implied - F.col("before")),
             }
         )
-        state = materialize(stepped.drop("faced"), "strengths")
+        state = scratch.replace(state, stepped.drop("faced"))
     return state.drop("before")

@@ -7,8 +7,8 @@ from scorebook.analytics.ownership import moves
 from scorebook.functions.lineups import own_position
 from scorebook.functions.numbers import or_zero
 from scorebook.operators.rosters import scored_rosters
-from scorebook.operators.rows import top_rows
-from scorebook.sources.folders import materialize
+from scorebook.operators.rows import salted_join, top_rows
+from scorebook.sources.folders import Scratch, materialize
 from scorebook.sources.schemas import PLAYER, PLAYER_WEEK, TEAM
 
 _HOLDING = [*TEAM, "player_key"]
@@ -38,19 +38,25 @@ def waiver_recommendations(
     """
     if through_week is not None:
         rosters = rosters.where(F.col("week") <= through_week)
-    held = materialize(
+    with Scratch("waivers") as scratch:
+        return materialize(_best_swaps(rosters, player_weeks, count, scratch), "waivers")
+
+
+def _best_swaps(
+    rosters: DataFrame, player_weeks: DataFrame, count: int, scratch: Scratch
+) -> DataFrame:
+    held = scratch.hold(
         scored_rosters(rosters, player_weeks).select(
             *_HOLDING,
             "week",
             "starter",
             own_position().alias("position"),
             or_zero("points").alias("points"),
-        ),
-        "scored-rosters",
+        )
     )
     last_weeks = held.groupBy("league_key").agg(F.max("week").alias("last_week"))
-    players = materialize(_players_now(player_weeks, held, last_weeks), "players-now")
-    needs = materialize(_needs(held), "needs")
+    players = scratch.hold(_players_now(player_weeks, held, last_weeks))
+    needs = scratch.hold(_needs(held))
     # One scoreless week may be a bye; after two, a player was probably dropped for an injury.
     available = players.where("team_key IS NULL AND last_scored >= week - 1")
     free_agents = available.select(*PLAYER_WEEK, "form")
@@ -125,7 +131,8 @@ def _pickup_weeks(held: DataFrame) -> DataFrame:
 def _expected_points(free_agents: DataFrame, pickups: DataFrame, needs: DataFrame) -> DataFrame:
     """The points to expect from each free agent, for each need found in their league.
 
-    Evidence is totalled over all leagues once; a league's own share is then taken back out.
+    Evidence is totalled over all leagues once for each week of advice, and reaches a free agent as
+    a single short list. A league's own share is then taken back out.
     """
     seen = pickups.selectExpr(
         *PLAYER, "position", "need AS their_need", "week AS seen_in", "points"
@@ -134,10 +141,19 @@ def _expected_points(free_agents: DataFrame, pickups: DataFrame, needs: DataFram
         F.sum("points").alias("points"), F.count("*").alias("weeks")
     )
     own = seen.withColumns({"points": -F.col("points"), "weeks": F.lit(-1)})
+    asked = free_agents.withColumn("advice", F.struct("player_key", "week"))
+    by_then = (
+        everywhere.join(asked.select("player_key", "advice").distinct(), "player_key")
+        .where("seen_in <= advice.week")
+        .groupBy("advice", "position", "their_need")
+        .agg(F.sum("points").alias("points"), F.sum("weeks").alias("weeks"))
+        .groupBy("advice")
+        .agg(F.collect_list(F.struct("position", "their_need", "points", "weeks")).alias("totals"))
+    )
     evidence = (
-        free_agents.join(everywhere, "player_key")
-        .unionByName(free_agents.join(own, PLAYER))
-        .where("seen_in <= week")
+        salted_join(asked, by_then, "advice", "league_key")
+        .select(*free_agents.columns, F.inline("totals"))
+        .unionByName(free_agents.join(own, PLAYER).where("seen_in <= week").drop("seen_in"))
         .groupBy(*PLAYER_WEEK, "form", "position", "their_need")
         .agg(F.sum("points").alias("points"), F.sum("weeks").alias("weeks"))
         .where("weeks > 0")

@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 from scorebook.defaults import MASTER_STATS
 from scorebook.functions.columns import let, quoted
 from scorebook.functions.lookups import league_lookups, look_up
-from scorebook.functions.numbers import exact_sum, or_zero
+from scorebook.functions.numbers import or_zero, total
 from scorebook.functions.stat_lists import stat_column_names
 from scorebook.sources.schemas import PLAYER, PLAYER_WEEK
 
 MASTER_STAT_COLUMNS = tuple(stat_column_names(MASTER_STATS))
 
-# More distinct stat names than this mean broken settings, not a wider table.
-MAX_STAT_COLUMNS = 2000
-
 
 def rostered_players(rosters: DataFrame) -> DataFrame:
     """Every player who was ever on a roster, once per league."""
@@ -28,8 +25,8 @@ def rostered_players(rosters: DataFrame) -> DataFrame:
 
 
 def season_points(player_weeks: DataFrame) -> DataFrame:
-    """Each player's points over all weeks in a league, as an exact decimal."""
-    return player_weeks.groupBy(PLAYER).agg(or_zero(exact_sum("points")).alias("season_points"))
+    """Each player's points over all weeks in a league."""
+    return player_weeks.groupBy(PLAYER).agg(total("points").alias("season_points"))
 
 
 def stat_values(player_weeks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -48,10 +45,7 @@ def named_stat_values(player_weeks: DataFrame, categories: DataFrame) -> DataFra
 
 def stat_names(categories: DataFrame) -> list[str]:
     """Every stat name that any league defines, sorted. Runs a job over the categories."""
-    names = categories.select("name").dropna().distinct().take(MAX_STAT_COLUMNS + 1)
-    if len(names) > MAX_STAT_COLUMNS:
-        raise ValueError(f"over {MAX_STAT_COLUMNS} stat names; use named_stat_values instead")
-    return sorted(row.name for row in names)
+    return sorted(name for (name,) in categories.select("name").dropna().distinct().collect())
 
 
 def pivot_stats(

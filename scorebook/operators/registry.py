@@ -48,26 +48,20 @@ def game_ids(games: DataFrame, season_years: Mapping[str, str] = SEASON_YEARS) -
 
 def audit_registry(registry: DataFrame, games: DataFrame, never_pulled: DataFrame) -> DataFrame:
     """Judge every entry: `incomplete`, `shadowed`, `wrong_game`, `never_pulled` or `ok`."""
-
-    def marked(rows: DataFrame, marker: str, *columns: str) -> DataFrame:
-        return rows.selectExpr(*columns).distinct().withColumn(marker, F.lit(True))
-
     chosen = resolve_league_keys(registry).selectExpr("entry_id", "true AS chosen")
-    known_years = marked(games, "year_known", "season AS year")
-    known_games = marked(games, "game_known", "season AS year", "game_id AS gameid")
+    known = games.groupBy(F.col("season").alias("year")).agg(F.collect_set("game_id").alias("ids"))
     verdict = (
         F.when(F.col("year").isNull() | F.col("league_key").isNull(), "incomplete")
         .when(F.col("chosen").isNull(), "shadowed")
-        .when(F.col("year_known") & F.col("game_known").isNull(), "wrong_game")
+        .when(~F.array_contains("ids", F.col("gameid")), "wrong_game")
         .when(F.col("unpulled"), "never_pulled")
         .otherwise("ok")
     )
-    entries = registry.withColumn("league_key", make_league_key("gameid", "leagueid"))
-    unpulled = marked(never_pulled, "unpulled", "league_key")
+    entries = salted_join(registry, known, "year", "entry_id")
+    entries = entries.withColumn("league_key", make_league_key("gameid", "leagueid"))
+    unpulled = never_pulled.selectExpr("league_key", "true AS unpulled").distinct()
     return (
         salted_join(entries, unpulled, "league_key", "entry_id")
         .join(chosen, "entry_id", "left")
-        .join(known_years, "year", "left")
-        .join(known_games, ["year", "gameid"], "left")
         .select("entry_id", "account_id", "year", "league_key", verdict.alias("verdict"))
     )

@@ -1,5 +1,7 @@
 """Column expressions, one value at a time."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,8 +34,17 @@ def test_expression(spark, expression, cases):
 
 def test_sums_carry_no_binary_rounding(spark):
     values = spark.createDataFrame([(0.1,), (0.2,), (None,)], "value double")
-    in_a_list = numbers.exact_list_sum(F.collect_list("value")).cast("double")
+    in_a_list = numbers.exact_list_sum(F.collect_list("value"))
     assert values.agg(numbers.total("value"), in_a_list).first() == (0.3, 0.3)
+    differences = values.select(numbers.exact_minus(F.lit(0.3), "value"))
+    assert differences.collect() == [(0.2,), (0.1,), (None,)]
+
+
+@pytest.mark.parametrize("terms", [(1.0, 1e30), (1e-12, 3e-13), (9e17, 9e17), (1e300, 0.1, -1e300)])
+def test_sums_skip_no_number(spark, terms):
+    values = spark.createDataFrame([(term,) for term in terms], "value double")
+    in_a_list = numbers.exact_list_sum(F.collect_list("value"))
+    assert values.agg(numbers.total("value"), in_a_list).first() == (math.fsum(terms),) * 2
 
 
 def test_lookups_take_any_text_as_a_key(spark):
