@@ -16,14 +16,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.numbering import numbered
 from scorebook.llm.texts import WORD, text_hash, whole_text
+from scorebook.operators.numbering import numbered
 from scorebook.operators.rows import fits_broadcast, lookup_join
 from scorebook.sources.folders import Scratch, materialize
 
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 60
-_CELLS_PER_COPY = 4096
+_CELLS_PER_COPY = 2048
+_ROUNDING_TRIES = 16
 
 
 def cycle_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -154,8 +155,8 @@ def _solve_tilts(
 def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
     """Round each rate up or down by a fair draw, then overturn the closest calls to meet targets.
 
-    A source's rows fall into a bounded number of cells by how close their call was. Going through
-    the cells from the closest, one is overturned whenever that brings the source nearer its target.
+    A source's rows fall into a bounded number of cells by how close their call was, and are
+    overturned a cell at a time. In a small source a cell is a single row.
     """
     draw = f"shiftrightunsigned(xxhash64({seed}, doc_id, text_hash), 11) / {float(1 << 53)}D"
     margin = f"(rate - floor(rate) - {draw})"
@@ -166,15 +167,6 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
             "closeness": F.expr(f"int(abs({margin}) * {_CELLS_PER_COPY})"),
         }
     )
-    overturn = """aggregate(
-        cells,
-        named_struct('short', short, 'overturned', slice(cells, 1, 0)),
-        (so_far, cell) -> if(
-            abs(so_far.short - cell.words) < abs(so_far.short),
-            named_struct(
-                'short', so_far.short - cell.words,
-                'overturned', array_append(so_far.overturned, cell)),
-            so_far)).overturned"""
     cell = F.struct("origin", "closeness", "change").alias("cell")
     overturned = materialize(
         drawn.groupBy("origin", "target", "closeness", "change")
@@ -184,9 +176,30 @@ def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:
             F.expr("target - sum(taken) AS short"),
             F.expr("sort_array(collect_list(struct(closeness, change, words))) AS cells"),
         )
-        .selectExpr("origin", f"inline({overturn})")
+        .selectExpr("origin", f"inline({_cells_to_overturn()})")
         .select(cell, F.col("change").alias("correction")),
         "rounding",
     )
     corrected = lookup_join(drawn.select("*", cell), overturned, "cell", "doc_id")
     return corrected.withColumn("copies", F.expr("copies + coalesce(correction, 0)"))
+
+
+def _cells_to_overturn() -> str:
+    """SQL for those of a source's `cells` whose `words` best make up for what it is `short`.
+
+    Going through the cells from the closest call, one is taken whenever that helps. Further tries
+    begin by taking one of the first cells regardless, which finds swaps of a long and a short row.
+    """
+    return f"""array_min(transform(
+        sequence(0, least(size(cells), {_ROUNDING_TRIES})),
+        skipped -> aggregate(
+            slice(cells, skipped + 1, size(cells)),
+            named_struct(
+                'short', short - coalesce(get(cells, skipped - 1).words, 0),
+                'taken', array_compact(array(get(cells, skipped - 1)))),
+            (so_far, cell) -> if(
+                abs(so_far.short - cell.words) < abs(so_far.short),
+                named_struct(
+                    'short', so_far.short - cell.words, 'taken', array_append(so_far.taken, cell)),
+                so_far),
+            done -> named_struct('miss', abs(done.short), 'taken', done.taken)))).taken"""
