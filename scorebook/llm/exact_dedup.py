@@ -108,7 +108,7 @@ def _split_buckets(keys: DataFrame, capacity: int, max_depth: int, key_bits: int
 
 
 def _directory(buckets: DataFrame, global_depth: int) -> DataFrame:
-    """Each doubling that a bucket did not cause gives it twice the slots. The first one names it."""
+    """Each doubling that a bucket did not cause gives it twice the slots. Its first names it."""
     first, after = (f"shiftleft({p}, {global_depth} - depth)" for p in ("prefix", "prefix + 1"))
     return buckets.selectExpr(
         f"explode(sequence({first}, {after} - 1)) AS slot", f"{first} AS bucket", "depth"
@@ -118,7 +118,8 @@ def _directory(buckets: DataFrame, global_depth: int) -> DataFrame:
 def _chain_entries(routed: DataFrame) -> DataFrame:
     """The work of the owners. Page 0 is the bucket itself; only overflow pages keep any text."""
     same_key = ["bucket", "page", "key"]
-    copies = Window.partitionBy(*same_key, "normal").orderBy(F.asc_nulls_last("doc_id"), "text_hash")
+    same_bytes = Window.partitionBy(*same_key, "normal")
+    copies = same_bytes.orderBy(F.asc_nulls_last("doc_id"), "text_hash")
     all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         routed.repartition("bucket", "page")

@@ -1,4 +1,4 @@
-"""Finding licence statements by diagonal voting, as sequence search does (Lipman and Pearson, 1985).
+"""Finding licences by diagonal voting, as sequence search does (Lipman and Pearson, 1985).
 
 Every word k-gram of every text is joined by its hash to the places where templates have it. A hit
 at word `i` of a text and word `j` of a template votes for the diagonal `i - j`. A verbatim copy
@@ -62,7 +62,7 @@ def scan_licenses(
 def _template_grams(
     spark: SparkSession, base: Sequence[Template], notices: Sequence[Template], gram_words: int
 ) -> tuple[DataFrame, int]:
-    """Every k-gram of every template, and the words of the shortest: a short template is one gram."""
+    """All k-grams of the templates, and the width of the narrowest: a short template is one."""
     rows = []
     for number, (label, text, min_score) in enumerate([*base, *notices]):
         words = re.findall(_WORD, text.encode().lower().decode())

@@ -35,7 +35,7 @@ _PARAMETER_BLOCKS = 256
 
 
 def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The lower-cased words and runs of punctuation of all texts, and the text that each is from."""
+    """The lower-cased words and runs of punctuation of all texts, and the text of each."""
     data, bounds = text_bytes(pc.utf8_lower(texts))
     kinds = _BYTE_KINDS.take(data)
     changes = np.ones(len(data) + 1, bool)
@@ -175,11 +175,11 @@ def _train_and_average(
             )
 
     copies = texts.mapInArrow(train, "block bigint, examples bigint, values binary")
-    means = sorted(fold_groups(copies.repartition("block"), "block", _mean, "mean binary").collect())
+    means = fold_groups(copies.repartition("block"), "block", _mean, "mean binary").collect()
     start.destroy()
     if not means:
         return model.network
-    parameters = np.frombuffer(b"".join(mean for _, mean in means), np.float32)
+    parameters = np.frombuffer(b"".join(mean for _, mean in sorted(means)), np.float32)
     return WindowNetwork(model.network.shape, model.network.n_tokens, parameters)
 
 

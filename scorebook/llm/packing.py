@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from scorebook.llm.numbering import pick
 from scorebook.llm.packing_plan import Pattern, plan_sequences
 from scorebook.llm.texts import small_batches, whole_text
 from scorebook.llm.tokens import DocumentEncoder, ids_crc32
+from scorebook.operators.numbering import pick
 from scorebook.session import share
 from scorebook.sources.folders import materialize
 

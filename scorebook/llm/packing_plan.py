@@ -81,14 +81,14 @@ class _Stock:
             self._reindex(length, -1)
 
     def _complement(self, gap: int, parts: int) -> tuple[int, ...] | None:
-        """`parts` pieces that sum to `gap`; even ones first, which saves the short for tight gaps."""
+        """`parts` pieces that sum to `gap`. Even ones come first, to save the short ones."""
         if not self._ways[parts, gap]:
             return None
         if not parts:
             return ()
         least = -(-gap // parts)
         closable = self._ways[parts - 1, gap - least :: -1] > 0
-        for length in (least + np.flatnonzero(closable & (self.counts[least : gap + 1] > 0))):
+        for length in least + np.flatnonzero(closable & (self.counts[least : gap + 1] > 0)):
             self.counts[length] -= 1
             rest = self._complement(gap - length, parts - 1)
             self.counts[length] += 1

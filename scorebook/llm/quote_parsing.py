@@ -16,7 +16,7 @@ _FENCE = "```"
 
 
 class Passage(NamedTuple):
-    """A normalised sentence or line at quote `depth` (0: unquoted), and its `share` of that level."""
+    """A normalised sentence or line at quote `depth` (0: unquoted), and its `share` of it."""
 
     depth: int
     hash: int

@@ -134,8 +134,8 @@ class RobustCovariance:
         """Regain precision by using all points that the raw estimate finds unremarkable."""
         estimate = self._from_moments(self._consistency(_REWEIGHTING_QUANTILE))
         limit = chi_square_quantile(_REWEIGHTING_QUANTILE, self._size)
-        inliers = measured.where(F.col("distance") <= limit)
-        return inliers.groupBy(group).agg(*self._sums()).selectExpr(group, f"{estimate} AS estimate")
+        inliers = measured.where(F.col("distance") <= limit).groupBy(group).agg(*self._sums())
+        return inliers.selectExpr(group, f"{estimate} AS estimate")
 
     def _consistency(self, share: float) -> float:
         """What makes up for measuring only the innermost `share` of a normal distribution."""

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm import elias_fano
-from scorebook.llm.numbering import total_before
 from scorebook.llm.texts import small_batches, text_hash, whole_text
 from scorebook.llm.tokens import DocumentEncoder, ids_crc32
+from scorebook.operators.numbering import total_before
 from scorebook.session import share
 from scorebook.sources.folders import Location, staged, write_and_read
 

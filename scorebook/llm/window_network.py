@@ -49,10 +49,10 @@ class WindowNetwork:
         """A network that starts out predicting each token by its count alone."""
         network, random = cls(shape, len(counts)), np.random.default_rng(seed)
         layers = network.layers(network.parameters)
-        layers["embedding"][:] = random.normal(0, 0.1, layers["embedding"].shape)
-        layers["hidden"][:] = random.normal(0, len(layers["hidden"]) ** -0.5, layers["hidden"].shape)
-        band_counts = np.add.reduceat(counts, network._band_starts[:-1])
-        shares = np.concatenate([band_counts / counts.sum(), counts / band_counts[network._band_of]])
+        for name, spread in (("embedding", 0.1), ("hidden", len(layers["hidden"]) ** -0.5)):
+            layers[name][:] = random.normal(0, spread, layers[name].shape)
+        by_band = np.add.reduceat(counts, network._band_starts[:-1])
+        shares = np.concatenate([by_band / counts.sum(), counts / by_band[network._band_of]])
         layers["output_bias"][:, 0] = np.log(shares)
         return network
 

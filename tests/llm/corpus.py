@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from scorebook.definitions import definition
 
-COLUMNS = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string())})
+COLUMNS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string"})
 # Names that the operators use for columns of their own.
 CLASHING = """
     key row kept size count words score start length offset copies weight rate text_hash label
@@ -40,7 +40,7 @@ def odd_rows() -> list[tuple]:
         (3, " \t\r\n\x0b\x0c", "de", None),
         (4, prose(4, 60_000), "de", "s1"),
         (5, "one", None, None),
-        (6, "İSTANBUL. Kelvin  naïve é, 東京 🙂\x1c\x00 <|endoftext|>  it's", "de", "é"),
+        (6, "İSTANBUL. \u212aelvin\u00a0 naïve e\u0301, 東京 🙂\x1c\x00 <|endoftext|>  it's", "de", "é"),
         (7, "x" * 5000, "en", ""),
         (8, prose(10), "en", "s1"),
         rows[1],

@@ -14,9 +14,10 @@ def test_the_job_matches_its_definition(spark, usual_dir, usual_docs):
 
 
 def test_only_runs_of_ascii_white_space_are_normalised(documents):
-    texts = ["a b", "a\tb", "a \r\n\x0b\x0c b", "a  b", " a b", "\na b", "a b", "A b", "", None, " "]
-    found = find_exact_duplicates(documents(enumerate(texts)))
-    assert [keep for _, keep in as_tuples(found, "doc_id", "keep_id")] == [0, 0, 0, 0, 4, 4, 6, 7, 8, 8, 10]
+    alike = ["a b", "a\tb", "a \r\n\x0b\x0c b", "a  b"]
+    texts = [*alike, " a b", "\na b", "a\xa0b", "A b", "", None, " "]
+    found = as_tuples(find_exact_duplicates(documents(enumerate(texts))), "doc_id", "keep_id")
+    assert [keep for _, keep in found] == [0, 0, 0, 0, 4, 4, 6, 7, 8, 8, 10]
 
 
 @pytest.mark.parametrize("key_bits", [1, 4, 62])
@@ -32,11 +33,12 @@ def test_collisions_splits_and_overflow_change_nothing(spark, documents, tmp_pat
 
 def test_the_directory_doubles_only_for_overfull_buckets(spark, documents, tmp_path):
     find_exact_duplicates(documents((n, f"{n:0100}") for n in range(400)), str(tmp_path), 5000)
-    directory = as_tuples(spark.read.parquet(str(tmp_path / "directory")), "slot", "bucket", "depth")
+    directory = as_tuples(spark.read.parquet(f"{tmp_path}/directory"), "slot", "bucket", "depth")
     depths = {depth for *_, depth in directory}
     assert len(depths) > 1
     assert [slot for slot, *_ in directory] == list(range(2 ** max(depths)))
-    assert all(slot - slot % 2 ** (max(depths) - depth) == first for slot, first, depth in directory)
+    for slot, bucket, depth in directory:
+        assert bucket == slot - slot % 2 ** (max(depths) - depth)
     loads = spark.read.parquet(str(tmp_path / "entries")).groupBy("bucket").count()
     assert max(as_tuples(loads, "count")) <= (5000 // 200,)
 

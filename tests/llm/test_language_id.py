@@ -68,7 +68,8 @@ def test_the_job_is_right_on_held_out_documents(spark, usual_docs, tmp_path):
     for row in found:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2)
         assert row["lang_pred"] != "leak" and 0 <= row["score"] <= 1
-    assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]]) > 0.98
+    right = [row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]]
+    assert np.mean(right) > 0.98
 
 
 def test_odd_rows(documents):
@@ -76,10 +77,13 @@ def test_odd_rows(documents):
     found = as_dicts(identify_languages(docs, train_language_model(docs)))
     assert len(found) == len(odd_rows()) + 1
     undetermined = [row for row in found if row["lang_pred"] not in ("de", "en")]
-    assert as_tuples(undetermined, "doc_id", "lang_pred", "score") == [(n, "und", 0) for n in (1, 2, 3, 9)]
+    expected = [(doc_id, "und", 0) for doc_id in (1, 2, 3, 9)]
+    assert as_tuples(undetermined, "doc_id", "lang_pred", "score") == expected
 
 
-@pytest.mark.parametrize("labels, expected", [([], []), ([None], ["und"]), (["eu", None], ["eu"] * 2)])
+@pytest.mark.parametrize(
+    "labels, expected", [([], []), ([None], ["und"]), (["eu", None], ["eu"] * 2)]
+)
 def test_fewer_than_two_languages(documents, labels, expected):
     docs = documents((n, prose(n), label, None) for n, label in enumerate(labels))
     found = identify_languages(docs, train_language_model(docs))

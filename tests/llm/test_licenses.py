@@ -13,7 +13,8 @@ NOTICE = max((t.text for t in LICENSE_NOTICES if t.label == "mit"), key=len).spl
 
 def test_the_job_finds_the_base_phrases_and_more(spark, usual_dir, usual_docs):
     found = queries.license_findings(spark, usual_dir).toArrow()
-    assert_same_rows(found.drop_columns(["labels", "score"]), by_sql("base_license_places", usual_docs))
+    base = found.drop_columns(["labels", "score"])
+    assert_same_rows(base, by_sql("base_license_places", usual_docs))
     texts = dict(as_tuples(usual_docs, "doc_id", "text"))
     for row in found.to_pylist():
         labels = row["labels"].split(",")
@@ -27,7 +28,7 @@ def test_every_place_of_a_base_phrase_counts(documents):
         "CC BY",
         "cc by cc_by CC\n\tBy cc",
         "all rights, all rights reserved; General-Public-License",
-        "acc by cc bye cc by all rights not reserved",
+        "acc by cc bye cc\u00a0by all rights not reserved",
         "ALL RİGHTS RESERVED é ALL RIGHTS RESERVED",
         "public license general public",
         prose(1, 50_000) + " all rights reserved",
@@ -37,7 +38,7 @@ def test_every_place_of_a_base_phrase_counts(documents):
     docs = documents(enumerate(texts))
     found = scan_licenses(docs).drop("labels", "score", "spans", "text_hash").toArrow()
     assert_same_rows(found, by_sql("base_license_places", docs))
-    assert [count for _, count in as_tuples(found, "doc_id", "n_base")] == [1, 3, 2, 0, 1, 0, 1, 0, 0]
+    assert [n for _, n in as_tuples(found, "doc_id", "n_base")] == [1, 3, 2, 0, 1, 0, 1, 0, 0]
 
 
 def test_edited_notices_are_merged_across_diagonals(documents):

@@ -81,7 +81,8 @@ def test_named_weights_and_a_smaller_budget(spark, documents):
 def test_odd_rows(odd_docs):
     mix = as_dicts(mix_sources(odd_docs, cycle_weights(odd_docs, (5, 2, 1))))
     assert_balanced(by_source(mix))
-    expected = [{"doc_id": row[0], "size": len((row[1] or "").encode().split())} for row in odd_rows()]
+    sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text, *_ in odd_rows()]
+    expected = [{"doc_id": doc_id, "size": size} for doc_id, size in sizes]
     assert as_tuples(mix, "doc_id", "size") == as_tuples(expected, "doc_id", "size")
 
 

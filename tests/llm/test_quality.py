@@ -43,7 +43,7 @@ def test_estimates_ignore_a_third_of_outliers(spark, monkeypatch, broadcast_byte
     table = pa.table({"g": [0] * 6000 + [1] * 50, "id": range(6050), **dict(zip("xyz", points.T))})
 
     model = RobustCovariance(list("xyz"), [0.01] * 3)
-    fitted = {row["g"]: row["estimate"] for row in as_dicts(model.fit(spark.createDataFrame(table), "g", "id"))}
+    fitted = dict(model.fit(spark.createDataFrame(table), "g", "id").collect())
     found = np.linalg.inv(np.reshape(fitted[0]["precision"], (3, 3)))
     assert fitted[0]["centre"] == pytest.approx([0, 5, -3], abs=0.1)
     assert found == pytest.approx(covariance, rel=0.15, abs=0.1)
@@ -69,10 +69,11 @@ def test_what_is_odd_depends_on_the_source(documents):
 
 def test_the_job_keeps_clean_documents_and_rejects_junk(spark, usual_dir, usual_docs):
     found = queries.quality_verdicts(spark, usual_dir).toArrow()
-    assert_same_rows(found.drop_columns(["kept", "distance"]), by_sql("base_text_counts", usual_docs))
+    counts = found.drop_columns(["kept", "distance"])
+    assert_same_rows(counts, by_sql("base_text_counts", usual_docs))
     quality = {row["doc_id"]: row["quality"] for row in stored_rows(usual_dir, "labels")}
     judged = [row for row in found.to_pylist() if not row["base_failed"]]
-    junk, clean = ([row["kept"] for row in judged if quality.get(row["doc_id"]) == q] for q in (0, 1))
+    junk, clean = ([r["kept"] for r in judged if quality.get(r["doc_id"]) == q] for q in (0, 1))
     assert np.mean(clean) > 0.99 and np.mean(junk) < 0.1
 
 

@@ -12,7 +12,7 @@ from scorebook.llm import queries
 from scorebook.llm.gray_index import spanning_links
 from scorebook.llm.simhash import find_near_duplicates, fingerprint
 from scorebook.sources.folders import Scratch
-from tests.llm.corpus import odd_rows
+from tests.llm.corpus import odd_rows, prose
 from tests.support import as_dicts, as_tuples, assert_same_rows
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -58,7 +58,9 @@ def test_fingerprints_of_few_tied_and_very_many_shingles():
         assert fingerprint(text.encode()) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("distance, page_size, fanout", [(3, 5000, 32), (3, 23, 6), (6, 200, 8), (0, 9, 32)])
+@pytest.mark.parametrize(
+    "distance, page_size, fanout", [(3, 5000, 32), (3, 23, 6), (6, 200, 8), (0, 9, 32)]
+)
 def test_the_index_loses_no_link(spark, distance, page_size, fanout):
     chance = random.Random(distance)
     values = {0, 2**63, 2**64 - 1, *(chance.getrandbits(64) for _ in range(150))}
@@ -80,11 +82,18 @@ def test_a_dense_group_gives_few_edges(spark):
 
 
 def test_the_job_matches_brute_force(spark, usual_dir, usual_docs):
-    expected = list(expected_rows(as_tuples(usual_docs, "doc_id", "text")))
-    assert len({row["fingerprint"] for row in expected}) > len({row["component_id"] for row in expected})
+    expected = expected_rows(as_tuples(usual_docs, "doc_id", "text"))
     assert_same_rows(queries.near_duplicate_groups(spark, usual_dir).drop("kept"), expected)
 
 
+def test_a_chain_of_small_edits_is_one_group(documents):
+    words = prose(1, 5000).split()
+    rows = [(cut, " ".join(words[cut:])) for cut in range(0, 600, 5)] + [(-1, prose(2))]
+    assert (fingerprint(rows[0][1].encode()) ^ fingerprint(rows[-2][1].encode())).bit_count() > 3
+    found = find_near_duplicates(documents(rows)).where("kept")
+    assert as_tuples(found, "doc_id", "component_size") == [(-1, 1), (0, 120)]
+
+
 def test_odd_rows_keep_one_row_per_group(odd_docs):
     found = as_dicts(find_near_duplicates(odd_docs).drop("text_hash"))
     kept = [row for row in found if row.pop("kept")]

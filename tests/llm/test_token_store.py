@@ -48,8 +48,9 @@ def test_misuse_of_a_sequence_is_refused():
 
 @pytest.mark.parametrize("name", [queries.STORE_TOKENIZER, queries.PACKING_TOKENIZER])
 def test_remembered_fragments_give_the_ids_of_the_whole_text(name):
-    encoder, plain = DocumentEncoder(tokenizer_file(name), 2), Tokenizer.from_file(tokenizer_file(name))
-    parts = [*" \n\t\r.,'!_s1éİΣß×́\x1c\x85\xa0　東🙂", " ", "the", "'ll", "<|endoftext|>"]
+    path = tokenizer_file(name)
+    encoder, plain = DocumentEncoder(path, 2), Tokenizer.from_file(path)
+    parts = [*" \n\t\r.,'!_s1éİΣß×\u0301\x1c\x85\xa0\u3000東🙂", " ", "the", "'ll", "<|endoftext|>"]
 
     @settings(max_examples=1500, deadline=None)
     @given(st.lists(st.sampled_from(parts), max_size=14).map("".join) | st.text())
