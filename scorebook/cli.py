@@ -16,6 +16,10 @@ def _with_known_years(pairs: str) -> dict[str, str]:
     return SEASON_YEARS | dict(pair.split("=") for pair in pairs.split(","))
 
 
+def _rates(pairs: str) -> dict[str, float]:
+    return {name: float(rate) for name, rate in (pair.split("=") for pair in pairs.split(","))}
+
+
 # How each optional job parameter is given on the command line.
 _OPTIONS = {
     "out_dir": {"help": "folder for the written tables; give it again to resume or refresh"},
@@ -25,6 +29,9 @@ _OPTIONS = {
     "seasons": {"nargs": "+", "help": "game ids to load"},
     "reload": {"nargs": "*", "help": "game ids to build again; give none to reload nothing"},
     "teams": {"nargs": "+", "help": "team keys to extract"},
+    "players": {"nargs": "+", "help": "player keys to take stats for"},
+    "stage": {"type": int, "help": "1 for the league tables, 2 for the player table"},
+    "first_year": {"type": int, "help": "registry year to pull before the others"},
     "stat_names": {"nargs": "+", "help": "display names of the stats to make columns for"},
     "cutoff": {"type": datetime.fromisoformat, "help": "end of the first load, as an ISO time"},
     "count": {"type": int, "help": "rows to keep per group"},
@@ -32,10 +39,18 @@ _OPTIONS = {
     "batch_size": {"type": int, "help": "players per stats request"},
     "one_in": {"type": int, "help": "a pair must start in at least one in this many lineups"},
     "min_similarity": {"type": float, "help": "lowest share of common players to report"},
+    "orderings": {"type": int, "help": "sort orders in which to look for similar drafts"},
+    "neighbours": {"type": int, "help": "drafts to compare with on each side in each order"},
+    "places": {"type": int, "help": "playoff places in a league"},
+    "rates": {"type": _rates, "help": "extra points per unit, as STAT=RATE,STAT=RATE"},
     "train_through": {"type": int, "help": "last week to train on"},
-    "through_week": {"type": int, "help": "advise as of this week"},
+    "through_week": {"type": int, "help": "last week to take as known"},
     "gap_minutes": {"type": int, "help": "longest pause within a session"},
+    "poll_every": {"help": "keep running and look for new files this often, such as '1 minute'"},
+    "state_partitions": {"type": int, "help": "partitions of the state of a new stream"},
 }
+# The options that together make a stream's `pace`.
+_PACE = ("poll_every", "state_partitions")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -51,26 +66,23 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, help="rows to print if not saving")
         for parameter in list(inspect.signature(job).parameters)[2:]:
-            _add_option(command, parameter)
+            for option in _PACE if parameter == "pace" else [parameter]:
+                flag = f"--{option.replace('_', '-')}"
+                command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[option])
     return parser
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: str) -> None:
-    if parameter == "pace":
-        flag = "--poll-every"
-        settings = {
-            "type": lambda interval: Pace(poll_every=interval),
-            "metavar": "INTERVAL",
-            "help": "keep running and look for new files this often, such as '1 minute'",
-        }
-    else:
-        flag, settings = f"--{parameter.replace('_', '-')}", _OPTIONS[parameter]
-    command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)
+def parse_arguments(argv: Sequence[str] | None = None) -> dict:
+    """The chosen `job` with its keyword arguments, and the options that all jobs share."""
+    arguments = vars(build_parser().parse_args(argv))
+    if pace := {name: arguments.pop(name) for name in _PACE if name in arguments}:
+        arguments["pace"] = Pace(**pace)
+    return arguments
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save or print its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = parse_arguments(argv)
     job, master, save, show = (arguments.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("scorebook").setLevel(logging.INFO)

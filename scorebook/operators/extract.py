@@ -4,7 +4,8 @@ Every function takes the output of `decode_responses` for at least its own resou
 request was answered more than once, the ok answer with the highest `response_id` counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +17,26 @@ from scorebook.functions.xml import child_names
 from scorebook.operators.responses import is_ok
 from scorebook.operators.rows import explode_last_by_key, latest_rows, within_weeks
 from scorebook.sources.casts import cast_measures, cast_stats
-from scorebook.sources.schemas import PLAYER_WEEK, TEAM, TEAM_WEEK
+from scorebook.sources.schemas import PLAYER_WEEK, TEAM_WEEK
 
-TeamChoice = DataFrame | Sequence[str] | str | None
+# Teams or players: one key, a list of keys, or a table of keys with their `league_key`.
+Choice = DataFrame | Sequence[str] | str | None
+
+
+def is_made(choice: Choice) -> bool:
+    """Whether anything was chosen; None and an empty list leave the choice open."""
+    return isinstance(choice, (DataFrame, str)) or bool(choice)
+
+
+def only_chosen(rows: DataFrame, key: str, choice: Choice) -> DataFrame:
+    """The rows whose `key` was chosen, or all if no choice was made."""
+    if isinstance(choice, DataFrame):
+        # An inner join stays above the parse, where a semi join could be pushed under it and
+        # shuffle raw XML.
+        return rows.join(choice.select("league_key", key).distinct(), ["league_key", key])
+    if not is_made(choice):
+        return rows
+    return rows.where(F.col(key).isin([choice] if isinstance(choice, str) else list(choice)))
 
 
 def _answers(decoded: DataFrame, resource: str, request: list[str]) -> DataFrame:
@@ -164,25 +182,28 @@ def roster_players(team_weeks: DataFrame) -> DataFrame:
     )
 
 
-def rosters(decoded: DataFrame, max_week: int = MAX_WEEK, chosen: TeamChoice = None) -> DataFrame:
+def rosters(decoded: DataFrame, max_week: int = MAX_WEEK, chosen: Choice = None) -> DataFrame:
     """The weekly rosters of the chosen teams.
 
     `chosen` is one team key, a list of team keys, or a table of `league_key` and `team_key`. No
     choice, or an empty list, means every listed team; `decoded` must then include `teams`.
     """
-    team_weeks = latest_rosters(decoded, max_week)
-    if isinstance(chosen, str):
-        chosen = [chosen]
-    elif not isinstance(chosen, DataFrame) and not chosen:
-        chosen = teams(decoded)
-    if isinstance(chosen, DataFrame):
-        # An inner join stays above the parse, where a semi join could be pushed under it and
-        # shuffle raw XML.
-        return roster_players(team_weeks.join(chosen.select(TEAM).distinct(), TEAM))
-    return roster_players(team_weeks.where(F.col("team_key").isin(*chosen)))
+    chosen = chosen if is_made(chosen) else teams(decoded)
+    return roster_players(only_chosen(latest_rosters(decoded, max_week), "team_key", chosen))
+
+
+def league_tables(decoded: DataFrame, max_week: int) -> dict[str, Callable[[], DataFrame]]:
+    """How to extract each of the five tables of a pull's first stage."""
+    return {
+        "teams": partial(teams, decoded),
+        "standings": partial(standings, decoded),
+        "scores": partial(scores, decoded, max_week),
+        "rosters": partial(rosters, decoded, max_week),
+        "draft_results": partial(draft_results, decoded),
+    }
 
 
-def latest_players(decoded: DataFrame, max_week: int = MAX_WEEK) -> DataFrame:
+def latest_players(decoded: DataFrame, max_week: int | None = MAX_WEEK) -> DataFrame:
     """The newest element of every league, week and player, with one column per child.
 
     Batches differ between pulls, so all answers compete player by player.
@@ -194,7 +215,7 @@ def latest_players(decoded: DataFrame, max_week: int = MAX_WEEK) -> DataFrame:
 
 
 def player_weeks(
-    decoded: DataFrame, max_week: int = MAX_WEEK, keep: Sequence[str] = ()
+    decoded: DataFrame, max_week: int | None = MAX_WEEK, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Every player's weekly name, points and stat list, all from the same answer.
 

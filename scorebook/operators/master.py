@@ -1,10 +1,12 @@
 """The master table: every player-week with its stats, draft slot, owner, game and opponent.
 
 The two large inputs, player-weeks and roster rows, each take on their own small tables first and
-meet in one last join. Every join key goes below the league, down to a team or a player.
+meet in one last join. Player-weeks carry the stats and are by far the widest rows, so all that they
+take on comes by league, in the one shuffle that naming their stats needs anyway. By then a league
+has one row per player and week, however often it was pulled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from scorebook.defaults import MASTER_STATS, MAX_WEEK, SEASON_YEARS
 from scorebook.functions.keys import league_year, player_game_id
 from scorebook.operators import extract
 from scorebook.operators.draft import with_drafted_by
-from scorebook.operators.matchups import fielded_games
+from scorebook.operators.matchups import team_games, with_opponents
 from scorebook.operators.players import player_table, rostered_players
 from scorebook.operators.rosters import fielded_team_weeks, keyed_by_team, weeks_owned
 from scorebook.sources.schemas import PLAYER, PLAYER_WEEK, TEAM, TEAM_WEEK
@@ -85,46 +87,80 @@ class LeagueTables:
             scores=extract.scores(decoded, max_week),
             rosters=rosters,
             draft_results=extract.draft_results(decoded),
-            players=rostered_player_table(decoded, rosters, max_week),
+            players=chosen_player_table(decoded, lambda: rosters, max_week),
         )
 
 
-def rostered_player_table(
+def chosen_player_table(
     decoded: DataFrame,
-    rosters: DataFrame,
+    rosters: Callable[[], DataFrame],
     max_week: int = MAX_WEEK,
-    names: Sequence[str] = MASTER_STATS,
+    teams: extract.Choice = None,
+    players: extract.Choice = None,
 ) -> DataFrame:
-    """The `player_table` of everyone who was ever on one of `rosters`, free weeks included."""
-    weeks = extract.player_weeks(decoded, max_week).join(rostered_players(rosters), PLAYER)
-    return player_table(weeks, extract.stat_categories(decoded), names)
+    """The `player_table` of the chosen `players`, with all their weeks, rostered or not.
+
+    Without that choice it is of everyone whom `rosters()` ever show on `teams` (default all).
+    """
+    if not extract.is_made(players):
+        players = rostered_players(extract.only_chosen(keyed_by_team(rosters()), "team_key", teams))
+    elif extract.is_made(teams):
+        raise ValueError("choose teams or players, not both")
+    weeks = extract.only_chosen(extract.player_weeks(decoded, max_week), "player_key", players)
+    return player_table(weeks, extract.stat_categories(decoded))
+
+
+def _with_league_values(rows: DataFrame, values: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column `name` of `values`, which has one row per league and non-null `key`."""
+    lookup = F.map_from_entries(F.collect_list(F.struct(key, name))).alias(name)
+    joined = rows.join(values.groupBy("league_key").agg(lookup), "league_key", "left")
+    return joined.withColumn(name, F.col(name)[F.col(key)])
 
 
 def with_draft_slots(players: DataFrame, draft: DataFrame, standings: DataFrame) -> DataFrame:
     """Add `pick`, `round` and `drafted_by`, which follow a player through trades and drops."""
-    picks = with_drafted_by(draft, standings).select(*PLAYER, "pick", "round", "drafted_by")
-    return players.join(picks, PLAYER, "left")
+    picks = (
+        with_drafted_by(draft.where("player_key IS NOT NULL"), standings)
+        .repartition("league_key")
+        .groupBy(PLAYER)
+        .agg(F.collect_list(F.struct("pick", "round", "drafted_by")).alias("picks"))
+    )
+    with_picks = _with_league_values(players, picks, "player_key", "picks")
+    return with_picks.select("*", F.inline_outer("picks")).drop("picks")
 
 
 def with_weeks_owned(players: DataFrame, rosters: DataFrame, standings: DataFrame) -> DataFrame:
     """Add `total_weeks_owned`, matching the name on the stats to the name on the rosters."""
-    counts = weeks_owned(rosters, standings).drop("players")
-    return players.join(counts, ["league_key", "player_name"], "left")
+    counts = weeks_owned(rosters, standings)
+    return _with_league_values(players, counts, "player_name", "total_weeks_owned")
 
 
 def with_standings(team_weeks: DataFrame, standings: DataFrame) -> DataFrame:
-    """Add the owner and the record of each row's team."""
-    return team_weeks.join(standings.drop("name"), TEAM, "left")
+    """Add the owner and the record of each row's team, and one row for each team without any.
+
+    `in_standings` is true, or null for a team that the standings lack.
+    """
+    records = standings.drop("name").withColumn("in_standings", F.lit(True))
+    return team_weeks.join(records, TEAM, "full")
 
 
-def teams_without_rosters(standings: DataFrame, rosters: DataFrame) -> DataFrame:
-    """The standings of teams that have no roster row in any week."""
-    return standings.drop("name").join(fielded_team_weeks(rosters), TEAM, "left_anti")
+def with_games(team_weeks: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add to rows `with_standings` each game of their team and week, with the opposing owner."""
+    games = team_games(scores).drop("side", "team_name")
+    games = games.withColumnsRenamed({name: f"game_{name}" for name in TEAM_WEEK})
+    own_game = " AND ".join([*(f"{name} = game_{name}" for name in TEAM_WEEK), "in_standings"])
+    played = team_weeks.join(games, F.expr(own_game), "left")
+    return with_opponents(played.drop(*(f"game_{name}" for name in TEAM_WEEK)))
 
 
-def with_games(team_weeks: DataFrame, games: DataFrame) -> DataFrame:
-    """Add each of the `fielded_games` that a row's team played in its week."""
-    return team_weeks.join(games.drop("side", "team_name", "owner"), TEAM_WEEK, "left")
+def _shared_by_team_week(rosters: DataFrame) -> DataFrame:
+    """The same rows, in a form that all their uses can take from one scan and one shuffle.
+
+    Spark would prune the columns for each use, and then read and reduce the table for each.
+    """
+    team_week = ["league_key", "manager_key", "week"]
+    lineup = F.collect_list(F.struct(*rosters.drop(*team_week).columns)).alias("lineup")
+    return rosters.groupBy(team_week).agg(lineup).select(*team_week, F.inline("lineup"))
 
 
 def align_with_players(held: DataFrame, players: DataFrame) -> DataFrame:
@@ -138,16 +174,12 @@ def build_master(tables: LeagueTables, season_years: Mapping[str, str] = SEASON_
     Nothing is dropped for lack of a match: weeks on no roster, roster rows without stats and teams
     without rosters all stay, with nulls. Whatever is not a win is a loss, having no game included.
     """
-    standings, rosters = tables.standings, tables.rosters
-    players = with_draft_slots(tables.players, tables.draft_results, standings)
-    players = with_weeks_owned(players, rosters, standings)
-    games = fielded_games(tables.scores, standings, rosters)
-    team_weeks = with_games(with_standings(fielded_team_weeks(rosters), standings), games)
+    standings, rosters = tables.standings, _shared_by_team_week(tables.rosters)
+    players = with_weeks_owned(tables.players, rosters, standings)
+    players = with_draft_slots(players, tables.draft_results, standings)
+    team_weeks = with_games(with_standings(fielded_team_weeks(rosters), standings), tables.scores)
     held = keyed_by_team(rosters).withColumnRenamed("team_name", "player_team_name")
-    held = held.join(team_weeks, TEAM_WEEK, "left")
-    rows = align_with_players(held, players).unionByName(
-        teams_without_rosters(standings, rosters), allowMissingColumns=True
-    )
+    rows = align_with_players(team_weeks.join(held.hint("merge"), TEAM_WEEK, "left"), players)
     derived = {
         "league_year": league_year(player_game_id(), season_years),
         "game_result": F.coalesce("game_result", F.lit("L")),

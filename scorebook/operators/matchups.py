@@ -64,22 +64,24 @@ def team_owners(standings: DataFrame) -> DataFrame:
     return standings.select(*TEAM, "owner")
 
 
-def fielded_games(scores: DataFrame, standings: DataFrame, rosters: DataFrame) -> DataFrame:
-    """The team games of teams that are in the standings and had a roster that week.
+def with_opponents(sides: DataFrame) -> DataFrame:
+    """Add `owner_opponent`: the other `owner` among the rows with the same `game_reference`.
 
-    Adds `owner` and `owner_opponent`. Opponents are told apart by nickname, so there is none if
-    both sides share one, or if either side has none or is not among these rows.
+    Opponents are told apart by nickname, so there is none if both sides share one, or if either
+    side has none or is not among these rows.
     """
-    sides = (
-        team_games(scores)
-        .join(fielded_team_weeks(rosters), TEAM_WEEK)
-        .join(team_owners(standings), TEAM)
-    )
     game = Window.partitionBy("league_key", "game_reference")
-    owner, first, last = F.col("owner"), F.min("owner").over(game), F.max("owner").over(game)
+    owner = F.when(F.col("game_reference").isNotNull(), F.col("owner"))
+    first, last = F.min("owner").over(game), F.max("owner").over(game)
     return sides.withColumn("owner_opponent", F.when(owner < last, last).when(owner > first, first))
 
 
+def fielded_games(scores: DataFrame, standings: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The team games, with both owners, of teams in the standings that had a roster that week."""
+    fielded = team_games(scores).join(fielded_team_weeks(rosters), TEAM_WEEK)
+    return with_opponents(fielded.join(team_owners(standings), TEAM))
+
+
 def finished_matchups(scores: DataFrame, regular_only: bool = False) -> DataFrame:
     """Matchups of two different teams that have both scores and a winner or a tie.
 

@@ -93,9 +93,9 @@ def lookup_join(
     return salted_join(rows, lookup, key, spread_by)
 
 
-def within_weeks(rows: DataFrame, max_week: int) -> DataFrame:
-    """The rows of weeks 1 to `max_week`."""
-    return rows.where(F.col("week").between(1, max_week))
+def within_weeks(rows: DataFrame, max_week: int | None) -> DataFrame:
+    """The rows of weeks 1 to `max_week`, or of all weeks if that is None."""
+    return rows if max_week is None else rows.where(F.col("week").between(1, max_week))
 
 
 def for_each_week(rows: DataFrame, max_week: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.session import cached
-from scorebook.sources.written import ShardedTable
+from scorebook.sources.written import LayeredTable
 
 
 def newer_rows(incoming: DataFrame, stored: DataFrame, key: list[str], version: str) -> DataFrame:
@@ -25,7 +25,7 @@ def newer_rows(incoming: DataFrame, stored: DataFrame, key: list[str], version:
     )
 
 
-def merge_newer(table: ShardedTable, incoming: DataFrame, key: list[str], version: str) -> None:
+def merge_newer(table: LayeredTable, incoming: DataFrame, key: list[str], version: str) -> None:
     """Upsert the `newer_rows` of `incoming`, which has one row per key, into a table.
 
     Merging the same rows again changes nothing. A table with an `action` column records in it

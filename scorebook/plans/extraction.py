@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.defaults import MAX_WEEK
-from scorebook.operators import extract, requests
-from scorebook.operators.census import field_census
+from scorebook.operators import archive, extract, requests
+from scorebook.operators.census import field_census, record_fields
 from scorebook.operators.players import stat_values
 from scorebook.operators.responses import (
     decode_responses,
@@ -13,7 +13,7 @@ from scorebook.operators.responses import (
     recovery_report,
     unusable_responses,
 )
-from scorebook.sources.folders import Location, materialize, output_folder
+from scorebook.sources.folders import Location, output_folder, staged
 from scorebook.sources.response_files import (
     ResponseArchive,
     read_response_files,
@@ -29,9 +29,10 @@ def decoded(spark: SparkSession, data_dir: str, *resources: str) -> DataFrame:
 
 
 def validate_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every response, write the unusable ones to `quarantine`, and tell which recovered."""
-    judged = materialize(judge_responses(LeagueStore(spark, data_dir).responses), "verdicts")
+    """Write `verdicts` on all responses, `quarantine` the unusable, and tell which recovered."""
     out = output_folder(spark, out_dir, "validation")
+    responses = LeagueStore(spark, data_dir).responses
+    judged = WrittenTable(out / "verdicts").replace(judge_responses(responses)).read()
     WrittenTable(out / "quarantine").replace(unusable_responses(judged))
     return recovery_report(judged)
 
@@ -52,7 +53,7 @@ def extract_scores(spark: SparkSession, data_dir: str, max_week: int = MAX_WEEK)
 
 
 def extract_rosters(
-    spark: SparkSession, data_dir: str, max_week: int = MAX_WEEK, teams: extract.TeamChoice = None
+    spark: SparkSession, data_dir: str, max_week: int = MAX_WEEK, teams: extract.Choice = None
 ) -> DataFrame:
     """Weekly rosters of one team, a list of teams or, by default, every listed team."""
     return extract.rosters(decoded(spark, data_dir, "teams", "roster"), max_week, teams)
@@ -98,6 +99,26 @@ def response_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_census(LeagueStore(spark, data_dir).responses)
 
 
+def flatten_response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every team, matchup, pick, player and stat category, one value to a row."""
+    return record_fields(LeagueStore(spark, data_dir).responses)
+
+
+def prune_response_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Copy just the responses that extraction still needs, and tell what became of each.
+
+    The input is left as it is. `out_dir` can then serve as the `data_dir` of the extraction jobs.
+    """
+    store, out = LeagueStore(spark, data_dir), output_folder(spark, out_dir, "pruned")
+    with staged(archive.response_claims(store.responses)) as claims:
+        actions = WrittenTable(out / "actions").replace(archive.pruning_actions(claims)).read()
+    kept = archive.kept_responses(store.table("api_responses"), actions)
+    WrittenTable(out / "api_responses.parquet").replace(kept)
+    return actions
+
+
 def compact_response_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -106,9 +127,9 @@ def compact_response_files(
     `out_dir` can then serve as the `data_dir` of batch jobs that read responses.
     """
     out = output_folder(spark, out_dir, "response-archive")
-    archive = ResponseArchive(out / "api_responses.parquet")
-    archive.replace(read_response_files(Location(spark, data_dir)))
-    return archive.read().select(
+    packed = ResponseArchive(out / "api_responses.parquet")
+    packed.replace(read_response_files(Location(spark, data_dir)))
+    return packed.read().select(
         "response_id", "resource", "league_key", "week", "body_bytes", "body_sha256", "verdict"
     )
 

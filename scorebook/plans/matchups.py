@@ -1,12 +1,16 @@
 """Reports on matchups, records and ratings."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.analytics import records
-from scorebook.models import elo, predictions, strength
+from scorebook.analytics import records, replay
+from scorebook.models import elo, playoffs, predictions, strength
 from scorebook.operators import matchups
 from scorebook.sources.store import LeagueStore
 
+_HALF_A_POINT_PER_RECEPTION = {"Receptions": 0.5}
+
 
 def matchup_max_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numbered matchup with its scores and the higher actual and projected one."""
@@ -85,3 +89,19 @@ def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def win_probability_model(spark: SparkSession, data_dir: str, train_through: int = 10) -> DataFrame:
     """The learned chance that the first team wins each late-season matchup."""
     return predictions.win_probability(LeagueStore(spark, data_dir).scores, train_through)
+
+
+def playoff_odds(
+    spark: SparkSession, data_dir: str, through_week: int = 10, places: int = 4
+) -> DataFrame:
+    """Each team's mid-season chance of reaching the playoffs and of finishing first."""
+    return playoffs.playoff_odds(LeagueStore(spark, data_dir).scores, through_week, places)
+
+
+def scoring_change_replay(
+    spark: SparkSession, data_dir: str, rates: Mapping[str, float] = _HALF_A_POINT_PER_RECEPTION
+) -> DataFrame:
+    """Every team's regular season as it was, and with extra points per unit of some stats."""
+    store = LeagueStore(spark, data_dir)
+    extras = replay.extra_points(store.rosters, store.player_weeks, store.stat_categories, rates)
+    return replay.replay_season(store.scores, extras)

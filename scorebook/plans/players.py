@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebook.analytics import history
 from scorebook.analytics import players as analytics
 from scorebook.defaults import MASTER_STATS
 from scorebook.functions.stat_lists import stat_column_names
-from scorebook.models import archetypes, predictions, scoring_rules
+from scorebook.models import archetypes, missing_points, predictions, scoring_rules
 from scorebook.operators import players
-from scorebook.sources.folders import output_folder
+from scorebook.sources.folders import Scratch, output_folder
+from scorebook.sources.schemas import PLAYER_WEEK
 from scorebook.sources.store import LeagueStore
-from scorebook.sources.written import ShardedTable
+from scorebook.sources.written import LayeredTable, WrittenTable
 
 
 def named_stat_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,18 +36,20 @@ def all_stats_wide(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Write `all_stats`: the wide stat table with a column for every name that any league defines.
 
     Given an existing table, this adds the input's leagues or replaces them, and keeps the rest.
-    New stats become new columns at the end and read as zero in rows written before them. The
-    display name behind each column is kept in the table's `progress["stat_names"]`.
+    New stats become new columns at the end, and on that rare occasion the earlier rows are written
+    again with zeros there. The table's `progress["stat_names"]` has each column's display name.
     """
     store = LeagueStore(spark, data_dir)
     folder = output_folder(spark, out_dir, "all-stats") / "all_stats"
-    table = ShardedTable(folder, store.size("player_weeks"))
+    table = LayeredTable(folder)
     known = table.progress.get("stat_names", [])
     names = list(dict.fromkeys(known + players.stat_names(store.stat_categories)))
-    has_older_rows = table.exists
+    if table.exists and names != known:
+        zeros = dict.fromkeys(stat_column_names(names)[len(known) :], F.lit(0.0))
+        table.replace(table.read().withColumns(zeros), stat_names=names)
     leagues = store.table("player_weeks").select("league_key")
     table.replace_groups(leagues, player_week_stats(spark, data_dir, names), stat_names=names)
-    return table.read().fillna(0.0, stat_column_names(names)) if has_older_rows else table.read()
+    return table.read()
 
 
 def position_leaders(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -86,6 +90,18 @@ def learn_scoring_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring_rules.learn_scoring_rules(LeagueStore(spark, data_dir).player_weeks)
 
 
+def repair_missing_points(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write `repaired_points`, with estimates where pulls left gaps, and list those gaps."""
+    store = LeagueStore(spark, data_dir)
+    table = WrittenTable(output_folder(spark, out_dir, "repair") / "repaired_points")
+    with Scratch("repair") as scratch:
+        table.replace(missing_points.repaired_points(store.rosters, store.player_weeks, scratch))
+    gaps = table.read().where("is_estimate")
+    return gaps.selectExpr(*PLAYER_WEEK, "reason", "stats_used", "points AS estimate")
+
+
 def points_forecast(spark: SparkSession, data_dir: str, train_through: int = 10) -> DataFrame:
     """A learned forecast of every player's late-season weekly points."""
     store = LeagueStore(spark, data_dir)

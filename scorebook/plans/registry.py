@@ -1,24 +1,26 @@
 """Jobs that decide which leagues to pull and what to ask for."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.defaults import MAX_WEEK, PLAYERS_PER_REQUEST
+from scorebook.defaults import MAX_WEEK, PLAYERS_PER_REQUEST, SEASON_YEARS
 from scorebook.models import networks
 from scorebook.operators import extract, registry, requests
 from scorebook.operators.league_filter import LeagueFilter
 from scorebook.operators.responses import decode_responses, unanswered_leagues
-from scorebook.sources.folders import materialize, output_folder
+from scorebook.sources.folders import Scratch, output_folder
 from scorebook.sources.schemas import LEAGUE_RESOURCES, PLAYER_RESOURCES
 from scorebook.sources.store import LeagueStore
 from scorebook.sources.written import WrittenTable
 
 
-def find_game_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_game_ids(
+    spark: SparkSession, data_dir: str, season_years: Mapping[str, str] = SEASON_YEARS
+) -> DataFrame:
     """Each season's game id from the saved descriptors, and whether the year mapping knows it."""
     games = extract.games(decode_responses(LeagueStore(spark, data_dir).responses, "game"))
-    return registry.game_ids(games)
+    return registry.game_ids(games, season_years)
 
 
 def resolve_league_keys(
@@ -55,9 +57,9 @@ def resume_requests(
 ) -> DataFrame:
     """Write `outstanding_requests`: what still has to be fetched for every registered league."""
     store = LeagueStore(spark, data_dir)
-    leagues = materialize(registry.registered_leagues(store.registry), "leagues")
-    responses = LeagueFilter(leagues).early(store.responses)
-    decoded = decode_responses(responses, *LEAGUE_RESOURCES, *PLAYER_RESOURCES)
-    outstanding = requests.outstanding_requests(leagues, materialize(decoded, "decoded"), max_week)
-    out = output_folder(spark, out_dir, "resume")
-    return WrittenTable(out / "outstanding_requests").replace(outstanding).read()
+    table = WrittenTable(output_folder(spark, out_dir, "resume") / "outstanding_requests")
+    with Scratch("resume") as scratch:
+        leagues = scratch.hold(registry.registered_leagues(store.registry))
+        responses = LeagueFilter(leagues).early(store.responses)
+        decoded = scratch.hold(decode_responses(responses, *LEAGUE_RESOURCES, *PLAYER_RESOURCES))
+        return table.replace(requests.outstanding_requests(leagues, decoded, max_week)).read()

@@ -1,6 +1,7 @@
 """A whole pull, stage by stage: from saved responses to tables, master, export and report."""
 
 import logging
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -12,10 +13,10 @@ from scorebook.functions.numbers import or_zero
 from scorebook.operators import extract
 from scorebook.operators.draft import draft_slot_points, in_draft_order
 from scorebook.operators.league_filter import LeagueFilter
-from scorebook.operators.master import LeagueTables, build_master, rostered_player_table
+from scorebook.operators.master import LeagueTables, build_master, chosen_player_table
 from scorebook.operators.players import gather_stats, spread_stats
 from scorebook.operators.registry import registered_leagues
-from scorebook.operators.responses import decode_responses, unusable_responses
+from scorebook.operators.responses import decode_responses, failed_attempts, faulty_bodies
 from scorebook.operators.rows import append_by_name
 from scorebook.session import run_together
 from scorebook.sources.folders import Location, output_folder
@@ -34,7 +35,8 @@ class SeasonPull:
     matches is read back instead of redone, so any stage can be run alone or again after a stop.
 
     With `registered_only`, the pull covers the leagues that the registry resolves to for `years`
-    (default all). Otherwise it covers every league that has responses.
+    (default all). Otherwise it covers every league that has responses. The table `quarantine`
+    gets every bad request and failed attempt, and the faulty bodies of the leagues covered.
     """
 
     def __init__(
@@ -49,7 +51,7 @@ class SeasonPull:
         self._store, self._out = store, out
         self._max_week, self._season_years = max_week, season_years
         leagues = registered_leagues(store.registry, years) if registered_only else None
-        self._leagues = LeagueFilter(leagues)
+        self.leagues = LeagueFilter(leagues)
         sources = ["api_responses", "league_registry"] if registered_only else ["api_responses"]
         self._made_from = {
             "files": store.fingerprint(*sources),
@@ -58,20 +60,25 @@ class SeasonPull:
             "season_years": dict(season_years),
         }
         self._quarantine = WrittenTable(out / "quarantine")
+        self._attempts_lock = threading.Lock()
 
     def league_tables(self) -> dict[str, DataFrame]:
         """First stage: `teams`, `standings`, `scores`, `rosters` and `draft_results`."""
         return self._first_stage("teams", "standings", "scores", "rosters", "draft_results")
 
-    def players(self) -> DataFrame:
-        """Second stage: weekly points and one column per stat for everyone ever rostered."""
+    def players(self, teams: Sequence[str] = (), players: Sequence[str] = ()) -> DataFrame:
+        """Second stage: weekly points and one column per stat, as `chosen_player_table` selects."""
+
+        def rosters() -> DataFrame:
+            return self._first_stage("rosters")["rosters"]
 
         def build() -> DataFrame:
-            steps = [self._decoded_players, partial(self._first_stage, "rosters")]
-            decoded, first = run_together(self._store.spark, steps)
-            return spread_stats(rostered_player_table(decoded, first["rosters"], self._max_week))
+            steps = [self._decoded_players] if players else [self._decoded_players, rosters]
+            decoded, *_ = run_together(self._store.spark, steps)
+            chosen = chosen_player_table(decoded, rosters, self._max_week, teams, players)
+            return spread_stats(chosen)
 
-        return self._stage("players", build)
+        return self._stage("players", build, chosen=repr((teams, players)))
 
     def master(self) -> DataFrame:
         """Both stages, then `master`, its export `master_csv` and `points_by_draft_slot`."""
@@ -96,26 +103,20 @@ class SeasonPull:
         write_report = partial(self._stage, "points_by_draft_slot", report)
         return run_together(spark, [master_and_export, write_report])[0]
 
-    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = WrittenTable(self._out / name)
-        if table.progress.get("made_from") == self._made_from:
+    def _stage(self, name: str, build: Callable[[], DataFrame], **choices: str) -> DataFrame:
+        table, made_from = WrittenTable(self._out / name), self._made_from | choices
+        if table.progress.get("made_from") == made_from:
             log.info("%s is up to date", table.folder.path)
         else:
-            table.replace(build(), made_from=self._made_from)
+            table.replace(build(), made_from=made_from)
         return table.read()
 
     def _first_stage(self, *names: str) -> dict[str, DataFrame]:
         decoded = self._decoded("league_responses", LEAGUE_RESOURCES)
-        extractors = {
-            "teams": extract.teams,
-            "standings": extract.standings,
-            "scores": partial(extract.scores, max_week=self._max_week),
-            "rosters": partial(extract.rosters, max_week=self._max_week),
-            "draft_results": extract.draft_results,
-        }
+        extracts = extract.league_tables(decoded, self._max_week)
 
         def write(name: str) -> DataFrame:
-            return self._stage(name, lambda: self._leagues.late(extractors[name](decoded)))
+            return self._stage(name, lambda: self.leagues.late(extracts[name]()))
 
         tables = run_together(self._store.spark, (partial(write, name) for name in names))
         return dict(zip(names, tables))
@@ -127,41 +128,68 @@ class SeasonPull:
         """Parse some resources once for all their tables, and quarantine what is unusable."""
 
         def decode() -> DataFrame:
-            return decode_responses(self._leagues.early(self._store.responses), *resources)
+            return decode_responses(self.leagues.early(self._store.responses), *resources)
+
+        def quarantine_attempts() -> None:
+            with self._attempts_lock:
+                self._set_aside("attempts", failed_attempts(self._store.table("api_responses")))
 
-        decoded = self._stage(name, decode)
-        if self._quarantine.progress.get(name) != self._made_from:
-            progress = {name: self._made_from}
-            self._quarantine.replace_part(name, unusable_responses(decoded), **progress)
+        steps = [partial(self._stage, name, decode), quarantine_attempts]
+        decoded, _ = run_together(self._store.spark, steps)
+        self._set_aside(name, self.leagues.late(faulty_bodies(decoded)))
         return decoded
 
+    def _set_aside(self, part: str, unusable: DataFrame) -> None:
+        if self._quarantine.progress.get(part) != self._made_from:
+            self._quarantine.replace_part(part, unusable, **{part: self._made_from})
+
 
 def league_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_week: int = MAX_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_week: int = MAX_WEEK,
+    years: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Write the five league tables, and give each league's row count and last week in each."""
+    """Write the five league tables, and give each league's row count and last week in each.
+
+    They cover every league with responses or, given `years`, the registered leagues of those.
+    """
     store = LeagueStore(spark, data_dir)
     out = output_folder(spark, out_dir, "league-tables")
-    tables = SeasonPull(store, out, max_week).league_tables()
+    pull = SeasonPull(store, out, max_week, registered_only=years is not None, years=years)
+    tables = pull.league_tables()
     sizes = (
         append_by_name(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
         .groupBy("league_key", "table_name")
         .agg(F.count("*").alias("row_count"), F.max("week").alias("last_week"))
     )
-    leagues = store.table("api_responses").select("league_key").dropna().distinct()
+    leagues = pull.leagues.early(store.table("api_responses").select("league_key").dropna())
     return (
-        leagues.withColumn("table_name", F.explode(F.lit(list(tables))))
+        pull.leagues.late(leagues.distinct())
+        .withColumn("table_name", F.explode(F.lit(list(tables))))
         .join(sizes, ["league_key", "table_name"], "left")
         .withColumn("row_count", or_zero("row_count"))
     )
 
 
 def player_stats_extract(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_week: int = MAX_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_week: int = MAX_WEEK,
+    years: Sequence[int] | None = None,
+    teams: Sequence[str] = (),
+    players: Sequence[str] = (),
 ) -> DataFrame:
-    """Write the player table, reusing the first stage's rosters if `out_dir` already has them."""
-    out = output_folder(spark, out_dir, "player-stats")
-    return SeasonPull(LeagueStore(spark, data_dir), out, max_week).players()
+    """Write the player table, reusing the first stage's rosters if `out_dir` already has them.
+
+    It covers everyone ever rostered, unless narrowed to the registered leagues of `years`, and to
+    those ever on `teams` or to `players`.
+    """
+    store, out = LeagueStore(spark, data_dir), output_folder(spark, out_dir, "player-stats")
+    pull = SeasonPull(store, out, max_week, registered_only=years is not None, years=years)
+    return pull.players(teams, players)
 
 
 def season_end_to_end(

@@ -4,18 +4,27 @@ When a master row looks wrong, these show what each step made of it. Every one c
 that the full job uses, over the whole input.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.defaults import MAX_WEEK
+from scorebook.defaults import MAX_WEEK, SEASON_YEARS
 from scorebook.functions.keys import league_year, player_game_id
 from scorebook.functions.stat_lists import stat_column_names
 from scorebook.operators import draft, extract, master, matchups, players, requests
 from scorebook.operators.responses import decode_responses, is_ok
-from scorebook.operators.rosters import keyed_by_team
+from scorebook.operators.rosters import fielded_team_weeks, keyed_by_team
 from scorebook.operators.rows import append_by_name, for_each_week, within_weeks
 from scorebook.plans.extraction import decoded, extract_rosters
-from scorebook.sources.schemas import PLAYER_RESOURCES, PLAYER_WEEK, RESOURCES, STORED_KEYS
+from scorebook.sources.schemas import (
+    PLAYER,
+    PLAYER_RESOURCES,
+    PLAYER_WEEK,
+    RESOURCES,
+    STORED_KEYS,
+    TEAM_WEEK,
+)
 from scorebook.sources.store import LeagueStore
 
 
@@ -23,7 +32,8 @@ def decoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested content of every usable response, as JSON."""
     content = F.coalesce(*(F.to_json(resource) for resource in RESOURCES)).alias("content")
     usable = decoded(spark, data_dir, *RESOURCES).where(is_ok())
-    return usable.select("response_id", "resource", "league_key", "week", content).distinct()
+    documents = usable.select("response_id", "resource", "league_key", "week", content)
+    return documents.dropDuplicates(["response_id"])
 
 
 def season_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,13 +57,19 @@ def eligible_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_rosters(spark, data_dir).select(*STORED_KEYS["rosters"], "eligible_pos")
 
 
-def stored_and_fetched_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored and the freshly fetched player table, each with its own stats, as one table."""
+def stored_and_fetched_stats(
+    spark: SparkSession, data_dir: str, max_week: int | None = None
+) -> DataFrame:
+    """The stored and the freshly fetched player table, each with its own stats, as one table.
+
+    A stat that only one side knows is null on the other. Both sides give all their weeks, or both
+    those from 1 to `max_week`.
+    """
     store = LeagueStore(spark, data_dir)
     responses = decode_responses(store.responses, *PLAYER_RESOURCES)
     sources = {
-        "stored": (store.player_weeks, store.stat_categories),
-        "fetched": (extract.player_weeks(responses), extract.stat_categories(responses)),
+        "stored": (within_weeks(store.player_weeks, max_week), store.stat_categories),
+        "fetched": (extract.player_weeks(responses, max_week), extract.stat_categories(responses)),
     }
     names = {source: players.stat_names(categories) for source, (_, categories) in sources.items()}
     all_names = sorted(set().union(*names.values()))
@@ -87,11 +103,13 @@ def rostered_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.rostered_players(LeagueStore(spark, data_dir).rosters)
 
 
-def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_seasons(
+    spark: SparkSession, data_dir: str, season_years: Mapping[str, str] = SEASON_YEARS
+) -> DataFrame:
     """The game id in every rostered player's key, and the year that it is shown as."""
     keys = LeagueStore(spark, data_dir).rosters.select("player_key").distinct()
     with_game = keys.withColumn("game_id", player_game_id())
-    return with_game.withColumn("league_year", league_year("game_id"))
+    return with_game.withColumn("league_year", league_year("game_id", season_years))
 
 
 def stats_requests(spark: SparkSession, data_dir: str, max_week: int = MAX_WEEK) -> DataFrame:
@@ -120,13 +138,15 @@ def player_weeks_with_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player-week with the draft slot that it carries into the master."""
     store = LeagueStore(spark, data_dir)
     weeks = store.player_weeks.drop("stats")
-    return master.with_draft_slots(weeks, store.draft_results, store.standings)
+    drafted = master.with_draft_slots(weeks, store.draft_results, store.standings)
+    return drafted.select(*PLAYER, "week", "player_name", "points", "pick", "round", "drafted_by")
 
 
 def player_weeks_with_weeks_owned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player-week with the count of owned weeks that its name matches."""
     store = LeagueStore(spark, data_dir)
-    return master.with_weeks_owned(store.player_weeks.drop("stats"), store.rosters, store.standings)
+    weeks = store.player_weeks.select("league_key", "player_name", "week", "player_key", "points")
+    return master.with_weeks_owned(weeks, store.rosters, store.standings)
 
 
 def rosters_beside_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +159,7 @@ def rosters_beside_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def rosters_with_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster rows with their team's owner and rank, and the teams that have no roster row."""
     store = LeagueStore(spark, data_dir)
-    rows = append_by_name(
-        [
-            master.with_standings(keyed_by_team(store.rosters), store.standings),
-            master.teams_without_rosters(store.standings, store.rosters),
-        ]
-    )
+    rows = master.with_standings(keyed_by_team(store.rosters), store.standings)
     return rows.select(*PLAYER_WEEK, "team_key", "owner", "rank", "percentage")
 
 
@@ -163,7 +178,9 @@ def game_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 def rosters_with_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster rows with their team's game and opponent of that week, if it had one."""
     store = LeagueStore(spark, data_dir)
-    games = matchups.fielded_games(store.scores, store.standings, store.rosters)
-    return master.with_games(keyed_by_team(store.rosters), games).select(
+    team_weeks = master.with_standings(fielded_team_weeks(store.rosters), store.standings)
+    games = master.with_games(team_weeks, store.scores)
+    rows = keyed_by_team(store.rosters).join(games, TEAM_WEEK)
+    return rows.select(
         *PLAYER_WEEK, "team_key", "game_reference", "actual_points", "proj_points", "owner_opponent"
     )

@@ -16,12 +16,12 @@ from scorebook.session import run_together
 from scorebook.sources.folders import output_folder
 from scorebook.sources.schemas import PLAYER_WEEK, STORED_KEYS
 from scorebook.sources.store import LeagueStore
-from scorebook.sources.written import ShardedTable, WrittenTable
+from scorebook.sources.written import LayeredTable, WrittenTable
 
 
 def _refresh(store: LeagueStore, name: str, fetched: DataFrame, out_dir: str | None) -> DataFrame:
     """Merge freshly fetched rows into the table `name`, which starts as the current stored rows."""
-    table = ShardedTable(output_folder(store.spark, out_dir, "refresh") / name, store.size(name))
+    table = LayeredTable(output_folder(store.spark, out_dir, "refresh") / name)
     if not table.exists:
         snapshot = store.snapshot(name).withColumnRenamed("pulled_at", "as_of")
         table.replace(snapshot.drop("pull_id").withColumn("action", F.lit("kept")))
@@ -48,7 +48,7 @@ def refresh_player_weeks(
         "player_name",
         "points",
         or_zero(F.array_size("stats")).alias("stat_count"),
-        exact_list_sum("stats.value").cast("double").alias("stat_total"),
+        exact_list_sum("stats.value").alias("stat_total"),
         "as_of",
         "action",
     )

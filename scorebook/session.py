@@ -38,18 +38,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    fill_in_settings(spark, RECOMMENDED_SETTINGS)
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
-def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply those of `defaults` that the session leaves open, and return their names."""
-    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, defaults[name])
-    return left_open
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the length of a block. Lineage is kept, so lost blocks are recomputed."""
@@ -68,7 +62,7 @@ class _ByValue:
         return pickle.loads, (cloudpickle.dumps(self._value),)
 
 
-def share(spark: SparkSession, value: T) -> "Broadcast[T]":
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
     """Broadcast an object of bounded size with its class, so executors need not import that."""
     return spark.sparkContext.broadcast(_ByValue(value))
 

@@ -27,6 +27,17 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toUri().toASCIIString()
 
+    def beside(self, pattern: str) -> "Location":
+        """A place in the same parent folder, named by putting this one's name into `pattern`."""
+        system, path = self._resolve()
+        parent = system.makeQualified(path).getParent()
+        return Location(self.spark, parent.toString()) / pattern.format(path.getName())
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        system, path = self._resolve()
+        return system.exists(path)
+
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
         system, path = self._resolve()
@@ -44,10 +55,11 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def modified_at(self) -> int:
-        """The time of the last change, in milliseconds since the epoch."""
+    def state(self) -> list[int]:
+        """Bytes, files and time of the last change: figures that differ once the content does."""
         system, path = self._resolve()
-        return system.getFileStatus(path).getModificationTime()
+        summary, status = system.getContentSummary(path), system.getFileStatus(path)
+        return [summary.getLength(), summary.getFileCount(), status.getModificationTime()]
 
     def read_text(self) -> str:
         """The whole of a small UTF-8 file."""
@@ -87,6 +99,18 @@ class OwnFolder(Location):
         system, path = self._resolve()
         system.delete(path, True)
 
+    def take_place_of(self, target: Location, keep_as: Location) -> None:
+        """Rename this folder to `target`. Whatever was there is kept under another name."""
+        system, path = self._resolve()
+        (_, place), (_, aside) = target._resolve(), keep_as._resolve()
+        occupied = system.exists(place)
+        if occupied and not system.rename(place, aside):
+            raise OSError(f"could not move {target.path} to {keep_as.path}")
+        if not system.rename(path, place):
+            if occupied:
+                system.rename(aside, place)
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def remove_at_exit(self) -> None:
         """Have the folder, which must exist, deleted when the application ends."""
         system, path = self._resolve()

@@ -1,6 +1,5 @@
 """The folder of input tables: the registry, saved responses and earlier pulls."""
 
-import hashlib
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from scorebook.sources.schemas import STORED_KEYS, TABLE_SCHEMAS
 from scorebook.sources.written import WrittenTable
 
 # Below this many stored bytes per core, a scan has too few row groups to keep every core busy.
-_BYTES_TO_FILL_A_CORE = 4 << 20
+BYTES_TO_FILL_A_CORE = 4 << 20
 
 
 class LeagueStore:
@@ -75,23 +74,14 @@ class LeagueStore:
         newest = latest_rows(cast_measures(self._leagues.early(rows), name), key, "pull_id")
         return cast_stats(self._leagues.late(newest))
 
-    def size(self, *names: str) -> int:
-        """The stored bytes of these tables."""
-        return sum(self._location(name).size() for name in names)
-
-    def fingerprint(self, *names: str) -> str:
-        """A digest that changes when files of these tables are added, removed or rewritten."""
-        digest = hashlib.sha256()
-        for name in names:
-            location = self._location(name)
-            files = sorted(self.table(name).inputFiles())
-            digest.update(repr((files, location.size(), location.modified_at())).encode())
-        return digest.hexdigest()
+    def fingerprint(self, *names: str) -> dict[str, list[int]]:
+        """Figures that change when files of these tables are added, removed or rewritten."""
+        return {place.path: place.state() for place in map(self._location, names)}
 
     def spread_for_parsing(self, responses: DataFrame) -> DataFrame:
         """Deal a small response table out to all cores. A large one is parsed where it is read."""
         cores = self.spark.sparkContext.defaultParallelism
-        if self.size("api_responses") >= cores * _BYTES_TO_FILL_A_CORE:
+        if self._location("api_responses").size() >= cores * BYTES_TO_FILL_A_CORE:
             return responses
         return responses.repartition(cores, "response_id")
 

@@ -7,7 +7,6 @@ note, so they see the old rows or the new ones, and rows and progress cannot dis
 
 import json
 import logging
-import math
 import threading
 from collections.abc import Iterable
 from typing import Any
@@ -21,10 +20,11 @@ from scorebook.sources.folders import Location, OwnFolder
 
 log = logging.getLogger(__name__)
 
+MAX_LAYERS = 12
+
 _WHOLE_TABLE = "all"
-_INPUT_BYTES_PER_BUCKET = 128 << 20
-_MAX_BUCKETS = 4096
 _SEASON_SLOTS = 64
+_LEAGUES_IN_A_FILTER = 1000
 
 
 class WrittenTable:
@@ -58,13 +58,9 @@ class WrittenTable:
         """The folder that holds each part now."""
         return {part: (self.folder / path).path for part, path in self._note["parts"].items()}
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the newest version, or of some of its parts."""
-        if not self.exists:
-            raise FileNotFoundError(f"no finished table in {self.folder.path}")
-        stored = self.parts
-        paths = [stored[part] for part in (stored if parts is None else parts) if part in stored]
-        return self._load(paths, StructType.fromJson(self._note["schema"]))
+    def read(self) -> DataFrame:
+        """The rows of the newest version."""
+        return self._load(self.parts.values(), self._schema())
 
     def replace(self, rows: DataFrame, **progress: Any) -> "WrittenTable":
         """Make `rows` the whole table."""
@@ -80,7 +76,12 @@ class WrittenTable:
         label = "".join(char for char in part if char.isascii() and char.isalnum())[:32]
         self._commit(rows, {part: self._write(rows, f"rows-{label}")}, [], progress)
 
-    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+    def _schema(self) -> StructType:
+        if not self.exists:
+            raise FileNotFoundError(f"no finished table in {self.folder.path}")
+        return StructType.fromJson(self._note["schema"])
+
+    def _load(self, paths: Iterable[str], schema: StructType) -> DataFrame:
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
     def _save(self, rows: DataFrame, path: str) -> None:
@@ -110,88 +111,128 @@ class WrittenTable:
             # Readers get one version's grace. After that, a folder is removed if this run made it.
             for name in self._superseded & self._made.keys():
                 self._made.pop(name).remove()
-            self._superseded = _folders_in(self._note) - _folders_in(note)
+            self._superseded = set(_folders_in(self._note)) - set(_folders_in(note))
             self._note = note
 
 
-class ShardedTable(WrittenTable):
-    """A table of league rows in which an update rewrites only the shards it touches.
+class LayeredTable(WrittenTable):
+    """A table of league rows in which an update writes only its own rows.
 
-    A shard is one hash bucket of one season's leagues. Updates cluster in the running season, so
-    finished seasons are rarely read or rewritten. The number of buckets follows `input_bytes`
-    when the table is first written and is fixed from then on.
+    Each update is a layer: its rows, and the keys of the groups that they replace in the layers
+    below. Once there are over `MAX_LAYERS`, the newest are merged, down to the first that is larger
+    than they are together. A row is thus rewritten only as often as the table doubles. Within a
+    layer, seasons lie apart and files are sorted by league, so looking groups up reads little.
     """
 
-    def __init__(self, folder: Location, input_bytes: int = 0):
-        super().__init__(folder)
-        wanted = min(max(math.ceil(input_bytes / _INPUT_BYTES_PER_BUCKET), 1), _MAX_BUCKETS)
-        self._buckets = self.progress.get("buckets", wanted)
+    def read(self) -> DataFrame:
+        """The rows of the newest version."""
+        return self._current(self.parts.values())
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
-        """The stored rows that match a row of `groups` on all its columns, `league_key` among them.
-
-        Only the shards of those leagues are read.
-        """
-        return _matching(self.read(self._shards_of(groups)), groups, "left_semi")
-
-    def replace(self, rows: DataFrame, **progress: Any) -> "ShardedTable":
+        """The stored rows that match a row of `groups` on all its columns, such as `league_key`."""
+        leagues = groups.select("league_key", _season_slot()).distinct()
+        found = leagues.take(_LEAGUES_IN_A_FILTER + 1)
+        pushed_down = F.lit(True)
+        if len(found) > _LEAGUES_IN_A_FILTER:
+            found = leagues.select("_season").distinct().collect()
+        elif None not in (keys := [row.league_key for row in found]):
+            pushed_down = F.col("league_key").isin(keys)
+        seasons = tuple({f"/_season={row['_season']}" for row in found})
+        stored = self._current(path for path in self.parts.values() if path.endswith(seasons))
+        return _matching(stored.where(pushed_down), groups.distinct(), groups.columns, "left_semi")
+
+    def replace(self, rows: DataFrame, **progress: Any) -> "LayeredTable":
         """Make `rows` the whole table."""
-        self._rewrite(self._note["parts"], self._gathered(rows), progress)
+        self._commit(rows, self._write_layer(rows), self.parts, progress | {"group_key": None})
         return self
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, **progress: Any) -> None:
         """Put `rows`, which must all belong to `groups`, in place of `read_groups(groups)`.
 
-        A group without new rows is emptied. Columns that only one side has are null on the other.
+        A group without new rows is emptied. All updates of a table use the same columns.
         """
-        if not self._note["parts"]:
+        if not self.parts:
             self.replace(rows, **progress)
             return
-        shards = self._shards_of(groups)
-        kept = _matching(self.read(shards), groups, "left_anti")
-        merged = rows.unionByName(kept, allowMissingColumns=True)
-        self._rewrite(shards, self._gathered(merged), progress)
+        same_key = self.progress["group_key"] in (None, groups.columns)
+        if not same_key or set(rows.columns) != set(self._schema().names):
+            raise ValueError(f"{self.folder.path} has other columns, or is updated by others")
+        layer = self._write_layer(rows, groups)
+        self._commit(rows, layer, [], progress | {"group_key": groups.columns})
+        if len(_folders_in(self._note)) > MAX_LAYERS:
+            self._merge_newest_layers()
 
     def upsert(self, rows: DataFrame, key: list[str], **progress: Any) -> None:
         """Put `rows` in place of the stored rows with the same `key`."""
         self.replace_groups(rows.select(key), rows, **progress)
 
-    def _shard(self) -> Column:
-        season = F.pmod(F.xxhash64(game_id()), F.lit(_SEASON_SLOTS))
-        bucket = F.pmod(F.xxhash64("league_key"), F.lit(self._buckets))
-        return (season * self._buckets + bucket).alias("_shard")
+    def _stored(self, paths: Iterable[str], kind: str) -> DataFrame:
+        of_kind = (path for path in paths if path.rsplit("/", 2)[1] == f"_kind={kind}")
+        return self._load(of_kind, self._schema().add("_layer", "long"))
+
+    def _current(self, paths: Iterable[str]) -> DataFrame:
+        paths, key = list(paths), self.progress.get("group_key")
+        rows = self._stored(paths, "rows")
+        if key:
+            replaced = self._stored(paths, "replaced").select(*key, "_layer")
+            later = F.expr("groups._layer > stored._layer")
+            rows = _matching(rows, replaced, key, "left_anti", later)
+        return rows.drop("_layer")
+
+    def _write_layer(self, rows: DataFrame, groups: DataFrame | None = None) -> dict[str, str]:
+        layer = rows.withColumn("_kind", F.lit("rows"))
+        if groups is not None:
+            replaced = groups.distinct().withColumn("_kind", F.lit("replaced"))
+            layer = layer.unionByName(replaced, allowMissingColumns=True)
+        number = F.lit(self._note["version"] + 1).cast("long").alias("_layer")
+        folder = self._write(layer.select("*", number, _season_slot()))
+        kinds = (name for name in (self.folder / folder).names() if name.startswith("_kind="))
+        paths = [
+            f"{folder}/{kind}/{season}"
+            for kind in kinds
+            for season in (self.folder / folder / kind).names()
+        ]
+        return dict(zip(paths, paths))
 
-    def _shards_of(self, rows: DataFrame) -> list[str]:
-        """At most `_SEASON_SLOTS` times the bucket count, however many rows there are."""
-        return [str(row[0]) for row in rows.select(self._shard()).distinct().collect()]
+    def _save(self, rows: DataFrame, path: str) -> None:
+        gathered = rows.hint("rebalance", "league_key")
+        in_order = gathered.sortWithinPartitions("_kind", "_season", "league_key")
+        in_order.write.partitionBy("_kind", "_season").parquet(path)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each shard's rows together; rebalancing splits a shard too big for one task."""
-        return rows.select("*", self._shard()).hint("rebalance", "_shard")
+    def _merge_newest_layers(self) -> None:
+        *below, second, newest = _folders_in(self._note)
+        merged = {name: (self.folder / name).size() for name in (second, newest)}
+        while below and (size := (self.folder / below[-1]).size()) <= sum(merged.values()):
+            merged[below.pop()] = size
+        parts = {part: path for part, path in self.parts.items() if part.split("/")[0] in merged}
+        rows = self._current(parts.values())
+        groups = self._stored(parts.values(), "replaced").select(self.progress["group_key"])
+        self._commit(rows, self._write_layer(rows, groups if below else None), parts, {})
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.partitionBy("_shard").parquet(path)
 
-    def _rewrite(self, shards: Iterable[str], rows: DataFrame, progress: dict) -> None:
-        folder = self._write(rows)
-        written = {
-            name.removeprefix("_shard="): f"{folder}/{name}"
-            for name in (self.folder / folder).names()
-            if name.startswith("_shard=")
-        }
-        self._commit(rows.drop("_shard"), written, shards, progress | {"buckets": self._buckets})
+def open_table(folder: Location) -> WrittenTable:
+    """The table that a job has written to `folder`, of whichever kind."""
+    table = WrittenTable(folder)
+    return LayeredTable(folder) if "group_key" in table.progress else table
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of the Parquet table that a job has written to `folder`."""
-    return WrittenTable(Location(spark, folder)).read()
+    return open_table(Location(spark, folder)).read()
+
+
+def _folders_in(note: dict) -> list[str]:
+    """The folders of a version, oldest first."""
+    return list(dict.fromkeys(path.split("/")[0] for path in note["parts"].values()))
 
 
-def _folders_in(note: dict) -> set[str]:
-    return {path.split("/")[0] for path in note["parts"].values()}
+def _season_slot() -> Column:
+    return F.pmod(F.xxhash64(game_id()), F.lit(_SEASON_SLOTS)).alias("_season")
 
 
-def _matching(stored: DataFrame, groups: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on all columns of `groups`, where null matches null."""
-    same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"groups.{key}")) for key in groups.columns]
-    return stored.alias("stored").join(groups.distinct().alias("groups"), same, how)
+def _matching(
+    stored: DataFrame, groups: DataFrame, key: list[str], how: str, *conditions: Column
+) -> DataFrame:
+    """Semi or anti join on `key`, where null matches null."""
+    same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"groups.{name}")) for name in key]
+    return stored.alias("stored").join(groups.alias("groups"), [*same, *conditions], how)

@@ -8,7 +8,7 @@ from scorebook.operators.responses import is_rate_limited, is_server_error
 from scorebook.session import cached
 from scorebook.sources.folders import output_folder
 from scorebook.sources.store import LeagueStore
-from scorebook.sources.written import ShardedTable, WrittenTable
+from scorebook.sources.written import LayeredTable, WrittenTable
 from scorebook.streaming.runner import Pace, each_response_once, run_stream
 
 _MICROS_PER_MINUTE = 60_000_000
@@ -109,7 +109,7 @@ def stream_fetch_sessions(
     """
     store = LeagueStore(spark, data_dir)
     folder = output_folder(spark, out_dir, "sessions") / "fetch_sessions"
-    table = ShardedTable(folder, store.size("api_responses"))
+    table = LayeredTable(folder)
     responses = pace.read(store, "api_responses").where(F.col("league_key").isNotNull())
     attempts = each_response_once(
         responses.select("response_id", "fetched_at", "league_key", "status")

@@ -1,15 +1,23 @@
 """League tables kept current straight from the stream of responses."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.defaults import MAX_WEEK
+from scorebook.defaults import MAX_WEEK, SEASON_YEARS
 from scorebook.operators import extract
 from scorebook.operators.league_filter import LeagueFilter
 from scorebook.operators.master import LeagueTables, build_master
 from scorebook.operators.players import gather_stats, spread_stats
 from scorebook.operators.registry import registered_leagues
-from scorebook.operators.responses import decode_responses, is_ok, unusable_responses
+from scorebook.operators.responses import (
+    decode_responses,
+    failed_attempts,
+    faulty_bodies,
+    is_ok,
+    unusable_responses,
+)
 from scorebook.operators.rows import latest_rows
 from scorebook.operators.upkeep import merge_newer
 from scorebook.session import cached
@@ -22,7 +30,7 @@ from scorebook.sources.schemas import (
     WEEKLY_RESOURCES,
 )
 from scorebook.sources.store import LeagueStore
-from scorebook.sources.written import ShardedTable
+from scorebook.sources.written import LayeredTable
 from scorebook.streaming.runner import Pace, each_response_once, run_stream
 
 _PULL_RESOURCES = (*LEAGUE_RESOURCES, *PLAYER_RESOURCES)
@@ -45,9 +53,8 @@ def stream_roster_ingest(
     """
     store = LeagueStore(spark, data_dir)
     out = output_folder(spark, out_dir, "roster-ingest")
-    size = store.size("api_responses")
-    table = ShardedTable(out / "team_rosters", size)
-    quarantine = ShardedTable(out / "roster_quarantine", size)
+    table = LayeredTable(out / "team_rosters")
+    quarantine = LayeredTable(out / "roster_quarantine")
 
     def apply_batch(responses: DataFrame, _batch: int) -> None:
         with cached(decode_responses(responses, "roster")) as decoded:
@@ -65,7 +72,7 @@ def stream_live_scoreboard(
     """Keep `scoreboard` current: the newest score and the leader of every matchup."""
     store = LeagueStore(spark, data_dir)
     folder = output_folder(spark, out_dir, "scoreboard") / "scoreboard"
-    table = ShardedTable(folder, store.size("api_responses"))
+    table = LayeredTable(folder)
     league_week = ["league_key", "week"]
     responses = store.spread_for_parsing(pace.read(store, "api_responses"))
     polls = (
@@ -139,17 +146,18 @@ def stream_master_refresh(
     out_dir: str | None = None,
     pace: Pace = Pace(),
     max_week: int = MAX_WEEK,
+    season_years: Mapping[str, str] = SEASON_YEARS,
 ) -> DataFrame:
     """Keep `master` current for the registered leagues, rebuilding those that a batch touches.
 
     Each response is parsed once, on arrival, and merged into the table `answers`. Touched leagues
-    are rebuilt from there, so a rebuild never goes back to old XML.
+    are rebuilt from there, so a rebuild never goes back to old XML. The table `quarantine` gets
+    every bad request and failed attempt, and the faulty bodies of the registered leagues.
     """
     store = LeagueStore(spark, data_dir)
     out = output_folder(spark, out_dir, "master-refresh")
-    size = store.size("api_responses")
-    answers, master = ShardedTable(out / "answers", size), ShardedTable(out / "master", size)
-    quarantine = ShardedTable(out / "quarantine", size)
+    answers, master = LayeredTable(out / "answers"), LayeredTable(out / "master")
+    quarantine = LayeredTable(out / "quarantine")
     registered = LeagueFilter(registered_leagues(store.registry))
 
     def refresh(arrived: DataFrame) -> None:
@@ -157,14 +165,15 @@ def stream_master_refresh(
         touched = arrived.select("league_key").distinct()
         tables = LeagueTables.from_responses(answers.read_groups(touched), max_week)
         with cached(tables.rosters), cached(tables.standings):
-            master.replace_groups(touched, spread_stats(build_master(tables)))
+            master.replace_groups(touched, spread_stats(build_master(tables, season_years)))
 
     def apply_batch(responses: DataFrame, _batch: int) -> None:
-        with staged(decode_responses(registered.early(responses), *_PULL_RESOURCES)) as decoded:
-            quarantine.upsert(registered.late(unusable_responses(decoded)), _QUARANTINE_KEY)
+        wanted = store.spread_for_parsing(registered.early(responses))
+        with staged(decode_responses(wanted, *_PULL_RESOURCES)) as decoded:
+            faulty = registered.late(faulty_bodies(decoded))
+            quarantine.upsert(failed_attempts(responses).unionByName(faulty), _QUARANTINE_KEY)
             with staged(registered.late(standing_answers(decoded, max_week))) as arrived:
                 refresh(arrived)
 
-    responses = store.spread_for_parsing(pace.read(store, "api_responses"))
-    run_stream(responses, apply_batch, master, pace)
+    run_stream(pace.read(store, "api_responses"), apply_batch, master, pace)
     return gather_stats(master.read())

@@ -11,7 +11,7 @@ from scorebook.session import cached
 from scorebook.sources.folders import output_folder
 from scorebook.sources.schemas import PLAYER, PLAYER_WEEK
 from scorebook.sources.store import LeagueStore
-from scorebook.sources.written import ShardedTable
+from scorebook.sources.written import LayeredTable
 from scorebook.streaming.runner import Pace, run_stream
 
 _PULLED_PLAYER = [*PLAYER_WEEK, "pull_id"]
@@ -33,7 +33,7 @@ def stream_season_totals(
     """
     store = LeagueStore(spark, data_dir)
     folder = output_folder(spark, out_dir, "season-totals") / "season_totals"
-    table = ShardedTable(folder, store.size("player_weeks"))
+    table = LayeredTable(folder)
 
     def totals(weeks: DataFrame) -> DataFrame:
         return (
@@ -72,7 +72,7 @@ def stream_lineup_points(
     """
     store = LeagueStore(spark, data_dir)
     folder = output_folder(spark, out_dir, "lineup-points") / "lineup_points"
-    table = ShardedTable(folder, store.size("rosters"))
+    table = LayeredTable(folder)
     starters = keyed_by_team(pace.read(store, "rosters")).where(is_starter())
     matches = (
         starters.select(*_PULLED_PLAYER, "team_key")

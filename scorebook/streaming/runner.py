@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.session import fill_in_settings
 from scorebook.sources.store import LeagueStore
 from scorebook.sources.written import WrittenTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -21,11 +21,15 @@ class Pace:
 
     A batch holds up to `files_per_batch` files if that is set, else up to `bytes_per_batch`. With
     `poll_every`, such as `"1 minute"`, the job keeps running; without, it ends when caught up.
+
+    State is spread over `state_partitions`, by default the session's shuffle partitions. A stream
+    keeps the number of its first start for good, so choose it for the size that it will reach.
     """
 
     files_per_batch: int | None = None
     bytes_per_batch: int = 256 << 30
     poll_every: str | None = None
+    state_partitions: int | None = None
 
     def read(self, store: LeagueStore, table: str) -> DataFrame:
         """An input table as a stream at this pace."""
@@ -49,7 +53,7 @@ def run_stream(
     progress = target.folder / "_progress"
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress.path)
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    with _state_defaults(spark):
+    with _state_settings(spark, pace):
         query = writer.trigger(**trigger).foreachBatch(apply_batch).start()
     try:
         query.awaitTermination()
@@ -60,22 +64,25 @@ def run_stream(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them.
+def _state_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """Put the settings for state in place while a query copies them.
 
     No row is ever too late, so state never expires and belongs on disk rather than on the heap.
-    Its partitions are not coalesced adaptively, so there is one for each core.
     """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    left_open = fill_in_settings(spark, defaults)
+    wanted = {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+    if pace.state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
+    before = {name: spark.conf.get(name, None) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in left_open:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def each_response_once(responses: DataFrame) -> DataFrame:

@@ -36,16 +36,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def _generated_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """Generated tables of two or three leagues."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def usual_dir():
     """Generated tables of about twenty leagues."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -30,7 +30,7 @@ NAMES = [
     "Di\r\nDi",
     "Ed\rEd",
     "Zoé 🏈",
-    "Zoé",
+    "Zoe\u0301",
     "A & <B>",
     '""',
     "#null",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from scorebook.definitions import definition
 from scorebook.sources.folders import Location
 from scorebook.sources.schemas import TABLE_SCHEMAS
-from scorebook.sources.written import WrittenTable
+from scorebook.sources.written import WrittenTable, open_table
 
 NOON = datetime(2019, 10, 1, 12, tzinfo=timezone.utc)
 
@@ -63,7 +63,7 @@ def defined(name, data_dir) -> pa.Table:
 
 def written(spark, folder) -> WrittenTable:
     """The table that a job has written to `folder`."""
-    return WrittenTable(Location(spark, folder))
+    return open_table(Location(spark, folder))
 
 
 def as_dicts(rows) -> list[dict]:

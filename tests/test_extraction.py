@@ -4,15 +4,20 @@ import hashlib
 import json
 from collections import Counter, defaultdict
 from decimal import Decimal
+from functools import partial
 
 import pytest
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from scorebook.defaults import SEASON_YEARS
-from scorebook.plans import extraction, registry, season, steps, upkeep
+from scorebook.operators.players import spread_stats
+from scorebook.plans import extraction, registry, season, selective, steps, upkeep
 from scorebook.sources.folders import Location
 from scorebook.sources.master_csv import MasterCsv
+from scorebook.sources.schemas import RESOURCES
 from scorebook.sources.store import LeagueStore
-from tests.brute_force import REQUEST, WEEKS, number, text, typed, whole
+from tests.brute_force import REQUEST, WEEKS, BruteForce, number, text, typed, whole
+from tests.documents import player, response
 from tests.support import (
     append_tables,
     as_dicts,
@@ -214,13 +219,133 @@ def test_field_census(spark, data_dir, plain):
     assert_same_rows(extraction.response_field_census(spark, data_dir), expected)
 
 
+def declared_content(elements, declared):
+    """What the elements of one name hold of a declared type, without nulls and empty parts."""
+    if isinstance(declared, ArrayType):
+        return [declared_content([element], declared.elementType) for element in elements] or None
+    if not elements:
+        return None
+    if isinstance(declared, MapType):
+        return sorted({child.tag for child in elements[-1]})
+    if not isinstance(declared, StructType):
+        return text(elements[-1], ".")
+    parts = {f.name: declared_content(elements[-1].findall(f.name), f.dataType) for f in declared}
+    return without_gaps(parts)
+
+
+def without_gaps(value):
+    if isinstance(value, dict):
+        value = {name: kept for name, part in value.items() if (kept := without_gaps(part))}
+    return (list(map(without_gaps, value)) if isinstance(value, list) else value) or None
+
+
 def test_decoded_documents(spark, data_dir, plain):
-    contents = dict(as_tuples(steps.decoded_documents(spark, data_dir), "response_id", "content"))
-    assert list(contents) == [response["response_id"] for response in plain.ok]
-    for response in plain.latest("teams").values():
-        decoded = json.loads(contents[response["response_id"]] or "[]")
-        names = [text(team, "name") for team in plain.items(response)]
-        assert [team.get("name") for team in decoded] == names
+    found = as_tuples(steps.decoded_documents(spark, data_dir), "response_id", "content")
+    assert [response_id for response_id, _ in found] == [row["response_id"] for row in plain.ok]
+    assert {row["resource"] for row in plain.ok} == set(RESOURCES)
+    types = {name: StructType.fromDDL(resource.content) for name, resource in RESOURCES.items()}
+    for (_, content), response in zip(found, plain.ok):
+        name, decoded = response["resource"], json.loads(content or "null")
+        elements = response["root"].findall(RESOURCES[name].path.replace(".", "/"))
+        decoded = sorted(decoded.keys() - {"_text"}) if name == "game" else without_gaps(decoded)
+        assert decoded == declared_content(elements, types[name])
+
+
+def test_flattened_fields(spark, data_dir, plain):
+    request = ("response_id", "resource", "league_key", "week", "team_key")
+    expected = Counter()
+    for response in plain.ok:
+        for record_pos, record in enumerate(plain.items(response)):
+            seen = Counter()
+            for field, value in leaves(record) if len(record) else ():
+                expected[(*values(response, *request), record_pos, field, seen[field], value)] += 1
+                seen[field] += 1
+    found = extraction.flatten_response_fields(spark, data_dir).toArrow()
+    assert found.column_names == [*request, "record_pos", "field", "field_pos", "value"]
+    assert Counter(zip(*found.to_pydict().values())) == expected
+
+
+def test_a_pruned_archive_gives_the_same_tables(spark, data_dir, plain, tmp_path):
+    latest = {}
+    for row in plain.ok:
+        subjects = {
+            "game": [row["response_id"]],
+            "scoreboard": [row["week"]],
+            "roster": [values(row, "week", "team_key")],
+            "players": [(row["week"], k) for i in plain.items(row) if (k := text(i, "player_key"))],
+        }
+        for subject in subjects.get(row["resource"], [None]):
+            latest[row["league_key"], row["resource"], subject] = row["response_id"]
+    kept = set(latest.values())
+    expected = [
+        pick(row, "response_id", "resource", "league_key")
+        | {"action": "superseded" if row["verdict"] == "ok" else "unusable"}
+        | ({"action": "kept"} if row["response_id"] in kept else {})
+        | {"body_bytes": len((row["body"] or "").encode())}
+        for row in plain.responses
+    ]
+    assert_same_rows(extraction.prune_response_archive(spark, data_dir, str(tmp_path)), expected)
+
+    archive = as_dicts(LeagueStore(spark, str(tmp_path)).table("api_responses"))
+    assert_same_rows(archive, [pick(r, *archive[0]) for r in plain.ok if r["response_id"] in kept])
+    pruned = BruteForce(append_tables(tmp_path / "plain", api_responses=archive))
+    for name, rows in plain.as_stored_tables().items():
+        assert_same_rows(pruned.as_stored_tables()[name], rows)
+    again = extraction.prune_response_archive(spark, str(tmp_path))
+    assert as_tuples(again, "action") == [("kept",)] * len(kept)
+
+
+def player_rows(plain, folder, wanted):
+    """The player table of the `(league, player)` pairs that are `wanted`."""
+    weeks = [row for row in plain.player_weeks() if wanted(row["league_key"], row["player_key"])]
+    tables = append_tables(folder, player_weeks=weeks, stat_categories=plain.stat_categories())
+    return defined("player_week_stats", tables)
+
+
+def test_selective_pull(spark, data_dir, plain, tmp_path):
+    out = tmp_path / "out"
+    leagues = set(defined("resolve_league_keys", data_dir)["league_key"].to_pylist())
+    first = [r for r in plain.standings() if whole(r["rank"]) == 1 and r["league_key"] in leagues]
+    rosters = [row for row in plain.rosters(plain.teams()) if row["league_key"] in leagues]
+    teams = set(as_tuples(first, "league_key", "team_key"))
+    on_teams = [row for row in rosters if values(row, "league_key", "manager_key") in teams]
+    held = set(as_tuples(on_teams, "league_key", "player_key"))
+    expected = player_rows(plain, tmp_path / "expected", lambda *player: player in held)
+    assert_same_rows(spread_stats(selective.selective_pull(spark, data_dir, str(out))), expected)
+    assert_same_rows(written(spark, out / "rosters").read(), rosters)
+
+
+def test_stages_take_years_teams_and_players(spark, tmp_path):
+    pulls = [
+        response(10 * year + at, resource, items, league_key=f"{year}.l.1", week=1, team_key=team)
+        for year in (1, 2)
+        for at, (resource, team, items) in enumerate(
+            [
+                ("teams", None, [{"team_key": "a"}, {"team_key": "b"}]),
+                ("roster", "a", [player("of a")]),
+                ("roster", "b", [player("of b")]),
+                ("players", None, [player("of a"), player("of b"), player("free")]),
+            ]
+        )
+    ]
+    entries = [
+        {"entry_id": year, "account_id": 1, "year": year, "gameid": str(year), "leagueid": "1"}
+        for year in (1, 2)
+    ]
+    data_dir = append_tables(tmp_path / "in", api_responses=pulls, league_registry=entries)
+    key = ("league_key", "player_key")
+
+    assert as_tuples(season.league_tables(spark, data_dir, years=[2]), key[0]) == [("2.l.1",)] * 5
+    extract = partial(season.player_stats_extract, spark, data_dir, str(tmp_path / "1"), years=[1])
+    assert as_tuples(extract(teams=["b"]), *key) == [("1.l.1", "of b")]
+    assert as_tuples(extract(players=["free"]), *key) == [("1.l.1", "free")]
+
+    pull = partial(selective.pull_stage, spark, data_dir, str(tmp_path / "by-year"))
+    pull(stage=1)
+    pull(stage=2, teams="a")
+    pull(stage=2, years=[2], players="free")
+    found = written(spark, tmp_path / "by-year" / "players").read()
+    assert as_tuples(found, *key) == [("1.l.1", "of a"), ("2.l.1", "free")]
 
 
 def test_response_files_read_back_unchanged(spark, data_dir, plain, tmp_path):
@@ -319,4 +444,25 @@ def test_appending_stored_and_fetched_stats(spark, data_dir, plain):
     stored = [row for row in rows if row["source"] == "stored"]
     expected = defined("player_week_stats", data_dir)
     assert as_tuples(stored, *columns) == as_tuples(expected, *columns)
-    assert len(rows) - len(stored) == len(plain.player_weeks())
+    fetched = [row for row in rows if row["source"] == "fetched" and row["week"] in WEEKS]
+    assert len(fetched) == len(plain.player_weeks())
+
+
+@pytest.mark.parametrize("max_week, weeks", [(None, [1, 17]), (16, [1])])
+def test_appended_sides_keep_their_own_stats_and_equal_weeks(spark, tmp_path, max_week, weeks):
+    stored = {"league_key": "390.l.1", "player_key": "p", "stats": [("1", "4")]}
+    batch = [player("p", stats=[("1", "9")])]
+    data_dir = append_tables(
+        tmp_path,
+        stat_categories=[{"league_key": "390.l.1", "stat_id": "1", "name": "Old"}],
+        player_weeks=[stored | {"week": week} for week in (1, 17)],
+        api_responses=[
+            response(0, "settings", [{"stat_id": "1", "name": "New"}]),
+            *(response(week, "players", batch, week=week) for week in (1, 17)),
+        ],
+    )
+    rows = steps.stored_and_fetched_stats(spark, data_dir, max_week)
+    assert as_tuples(rows, "source", "week", "stat_old", "stat_new") == [
+        *(("fetched", week, None, 9) for week in weeks),
+        *(("stored", week, 4, None) for week in weeks),
+    ]

@@ -1,10 +1,14 @@
 """What holds for all jobs, and the command line that starts them."""
 
+from pathlib import Path
+
 import pytest
 
 from scorebook import cli
 from scorebook.jobs import all_jobs
-from tests.support import append_tables, as_dicts, assert_same_rows, defined
+from scorebook.streaming.runner import Pace
+from tests.documents import player, response
+from tests.support import append_tables, as_dicts, assert_same_rows, defined, written
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +34,53 @@ def test_results_are_printed_unless_saved(spark, odd_dir, capsys):
 
 
 def test_streams_can_be_told_to_keep_running():
-    command = ["stream_live_scoreboard", "in", "--poll-every", "1 hour"]
-    arguments = cli.build_parser().parse_args(command)
-    assert arguments.pace.poll_every == "1 hour"
+    command = ["stream_live_scoreboard", "in", "--poll-every", "1 hour", "--state-partitions", "9"]
+    assert cli.parse_arguments(command)["pace"] == Pace(poll_every="1 hour", state_partitions=9)
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("multi_season_backfill", "master"),
+        ("incremental_master", "master"),
+        ("stream_master_refresh", "master"),
+        ("points_cube", None),
+        ("player_seasons", None),
+        ("find_game_ids", None),
+    ],
+)
+def test_a_new_game_id_can_be_given_its_year(spark, tmp_path, name, table):
+    league = {"league_key": "7.l.1"}
+    data_dir = append_tables(
+        tmp_path / "in",
+        league_registry=[dict(entry_id=1, account_id=1, year=2040, gameid="7", leagueid="1")],
+        rosters=[league | {"week": 1, "manager_key": "a", "player_key": "7.p.1"}],
+        api_responses=[
+            response(1, "game", [{"game_id": "7", "season": "2040"}]),
+            response(2, "teams", [{"team_key": "a"}], **league),
+            response(3, "roster", [player("7.p.1")], week=1, team_key="a", **league),
+        ],
+    )
+    out = {"out_dir": str(tmp_path)} if table else {}
+    results = [all_jobs()[name](spark, data_dir, season_years={"7": "2040"}, **out)]
+    results += [written(spark, tmp_path / table).read()] if table else []
+    rows = [row for result in results for row in as_dicts(result)]
+    shown = {row.get("league_year", row.get("recoded")) for row in rows}
+    assert shown - {None} in ({"2040"}, {True})
+
+
+@pytest.mark.parametrize(
+    "name, folders_left",
+    [
+        ("resume_requests", 0),
+        ("incremental_master", 0),
+        ("validate_responses", 0),
+        ("waiver_recommendations", 1),
+        ("league_networks", 2),
+    ],
+)
+def test_only_scratch_that_the_result_reads_is_left(spark, odd_dir, tmp_path, name, folders_left):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("scorebook/*"))
+    all_jobs()[name](spark, odd_dir, *([] if folders_left else [str(tmp_path)]))
+    assert len(set(scratch.glob("scorebook/*")) - before) == folders_left

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from scorebook.defaults import MASTER_STATS
 from scorebook.operators.master import LeagueTables, build_master
 from scorebook.plans import draft, master, matchups, players
-from scorebook.sources.master_csv import MasterCsv
+from scorebook.sources.folders import Location, materialize
+from scorebook.sources.master_csv import LeagueFiles, MasterCsv
 from scorebook.sources.store import LeagueStore
 from tests.support import append_tables, as_dicts, as_tuples, assert_same_rows, written
 
@@ -161,9 +162,8 @@ def test_the_written_master_has_one_column_per_stat(spark, league_dir, tmp_path)
 def test_other_tools_can_read_the_export(spark, odd_dir, league_dir, tmp_path):
     master.master_csv_export(spark, league_dir, str(tmp_path))
     exported = as_dicts(master.master_csv_export(spark, odd_dir, str(tmp_path)))
-    (folder,) = written(spark, tmp_path / "master_csv").parts.values()
     records = []
-    for path in (tmp_path / folder).glob("*.csv"):
+    for path in (tmp_path / "master_csv").rglob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             reader = csv.DictReader(file, strict=True)
             assert len(reader.fieldnames) == 68
@@ -174,14 +174,45 @@ def test_other_tools_can_read_the_export(spark, odd_dir, league_dir, tmp_path):
     assert {'["RB","W/R"]', '[null,"RB"]', "[]", ""} <= {r["eligible_pos"] for r in records}
 
 
-def test_an_export_that_fails_its_check_is_not_published(spark, league_dir, tmp_path, monkeypatch):
-    count = MasterCsv._count_complete_rows
-
-    def count_after_damage(self, path, columns):
-        (tmp_path / path / "part-extra.csv").write_text(f"{','.join(columns)}\ntoo,short\n")
-        return count(self, path, columns)
-
-    monkeypatch.setattr(MasterCsv, "_count_complete_rows", count_after_damage)
-    with pytest.raises(Exception, match="part-extra.csv"):
-        master.master_csv_export(spark, league_dir, str(tmp_path))
-    assert not written(spark, tmp_path / "master_csv").exists
+def csv_files(folder):
+    return {path.relative_to(folder): path.read_bytes() for path in folder.rglob("*.csv")}
+
+
+@pytest.mark.parametrize("damage", ["too,short", "," * 67], ids=["short row", "extra row"])
+@pytest.mark.parametrize("kind", [MasterCsv, LeagueFiles])
+def test_a_failed_check_leaves_the_earlier_export(
+    spark, league_dir, tmp_path, monkeypatch, kind, damage
+):
+    rows = materialize(master.master_rows(spark, league_dir), "test")
+    export = kind(Location(spark, tmp_path / "export")).export(rows)
+    earlier, count = csv_files(tmp_path), MasterCsv._complete_rows
+
+    def count_after_damage(self, folder, columns, *group):
+        (tmp_path / folder.path / "part-extra.csv").write_text(f"{','.join(columns)}\n{damage}\n")
+        return count(self, folder, columns, *group)
+
+    monkeypatch.setattr(MasterCsv, "_complete_rows", count_after_damage)
+    with pytest.raises(Exception, match="part-extra.csv|but read back"):
+        export.export(rows)
+    assert csv_files(tmp_path) == earlier != {}
+
+
+def test_each_league_keeps_its_folder_and_no_other_stays(spark, league_dir, tmp_path):
+    folder = tmp_path / "for dashboards"
+    master.publish_league_files(spark, league_dir, str(folder))
+    teams = [dict(league_key=key, team_key=t, owner="a\nb") for key in ("a/b*", "7") for t in "xy"]
+    for data_dir in [append_tables(tmp_path / "in", standings=teams)] * 2:
+        summary = master.publish_league_files(spark, data_dir, str(folder))
+        assert as_tuples(summary, "league_key", "row_count") == [("7", 2), ("a/b*", 2)]
+        assert sorted(str(path.parent) for path in csv_files(folder)) == [
+            "league=7",
+            "league=a%2Fb%2A",
+        ]
+    with next(folder.glob("league=7/*.csv")).open(newline="") as file:
+        assert [(len(row), row["league_key"]) for row in csv.DictReader(file)] == [(68, "7")] * 2
+
+
+def test_a_folder_of_other_files_is_not_taken_over(spark, league_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        master.publish_league_files(spark, league_dir, str(tmp_path))

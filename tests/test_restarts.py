@@ -7,7 +7,7 @@ import pytest
 from scorebook.operators.players import gather_stats
 from scorebook.plans import loading, players, rosters, season, upkeep
 from scorebook.sources.schemas import STORED_KEYS
-from scorebook.sources.written import WrittenTable
+from scorebook.sources.written import WrittenTable, read_table
 from tests.documents import response
 from tests.support import (
     append_tables,
@@ -57,7 +57,7 @@ def test_a_stopped_season_resumes(spark, data_dir, registered_master, stop_at, t
     assert_same_rows(season.season_end_to_end(spark, data_dir, str(out)), registered_master)
     resumed = parts_by_table(spark, out)
     assert {name: resumed[name] for name in finished} == finished
-    assert set(resumed) - set(finished) == {"master", "master_csv"}
+    assert set(resumed) - set(finished) == {"master"} and list(out.glob("master_csv/*.csv"))
     report = written(spark, out / "points_by_draft_slot").read()
     assert_same_rows(report, defined("points_by_draft_slot", tmp_path / "extracted"))
 
@@ -66,6 +66,8 @@ def test_a_stopped_season_resumes(spark, data_dir, registered_master, stop_at, t
     wanted = {(row["league_key"],) for row in resolved if row["year"] == 2019}
     assert set(as_tuples(narrowed, "league_key")) <= wanted
     assert set(as_tuples(narrowed, "week")) - {(None,)} == {(1,)}
+    exported = spark.read.csv(str(out / "master_csv"), header=True, multiLine=True, escape='"')
+    assert exported.count() == narrowed.count() < registered_master.num_rows
 
 
 def test_new_responses_replace_the_league_tables(spark, tmp_path):
@@ -123,7 +125,8 @@ def test_a_late_row_of_an_old_pull_rebuilds_just_its_league(spark, stop_at, tmp_
     before = set(written(spark, tmp_path / "master").parts.values())
     stop_at(lambda: update(("399.l.1", "b")), "applied")
     assert update() == [(1,), (2,)]
-    assert len(before & set(written(spark, tmp_path / "master").parts.values())) == 1
+    added = set(written(spark, tmp_path / "master").parts.values()) ^ before
+    assert set(as_tuples(spark.read.parquet(*added), "league_key")) == {("399.l.1",)}
 
 
 def test_the_wide_table_takes_in_leagues_with_other_stats(spark, tmp_path):
@@ -138,6 +141,7 @@ def test_the_wide_table_takes_in_leagues_with_other_stats(spark, tmp_path):
     add("399.l.1", "sack", "Yds.")
     for _ in range(2):
         rows = add("399.l.2", "Sack", "Yds.")
+        assert_same_rows(read_table(spark, str(tmp_path / "out" / "all_stats")), rows)
         assert rows.columns[5:] == ["stat_sack", "stat_yds", "stat_sack_2"]
         assert as_tuples(rows, "league_key", *rows.columns[5:]) == [
             ("390.l.1", 1, 0, 0),

@@ -10,7 +10,8 @@ from scorebook.jobs import all_jobs
 from scorebook.operators import league_filter
 from scorebook.operators.master import LeagueTables, build_master
 from scorebook.sources.store import LeagueStore
-from tests.support import assert_same_rows, defined
+from tests.documents import response
+from tests.support import append_tables, as_tuples, assert_same_rows, defined, written
 
 JOBS = all_jobs()
 
@@ -115,6 +116,55 @@ def test_a_long_registry_gives_the_same_master(
     assert_same_rows(JOBS[name](spark, data_dir), registered_master)
 
 
+@pytest.mark.parametrize("broadcast_leagues", [0, 10])
+@pytest.mark.parametrize("name", ["season_end_to_end", "stream_master_refresh"])
+def test_the_quarantine_is_the_same_for_any_length_of_registry(
+    spark, tmp_path, monkeypatch, name, broadcast_leagues
+):
+    monkeypatch.setattr(league_filter, "MAX_BROADCAST_LEAGUES", broadcast_leagues)
+    entry = {"entry_id": 1, "account_id": 1, "year": 2019, "gameid": "390", "leagueid": "1"}
+    responses = [
+        response(1, "teams"),
+        response(2, "teams", body="<cut"),
+        response(3, "teams", body="<cut", league_key="unlisted"),
+        response(4, "settings", status=999, league_key="unlisted"),
+        response(5, "teams", league_key=None),
+        response(6, "teams") | {"resource": "unknown"},
+    ]
+    data_dir = append_tables(tmp_path / "in", league_registry=[entry], api_responses=responses)
+    JOBS[name](spark, data_dir, str(tmp_path))
+    assert as_tuples(written(spark, tmp_path / "quarantine").read(), "response_id", "verdict") == [
+        (2, "malformed"),
+        (4, "rate_limited"),
+        (5, "bad_request"),
+        (6, "bad_request"),
+    ]
+
+
+def test_a_large_response_table_is_parsed_where_it_is_read(spark, odd_dir, monkeypatch):
+    spread = JOBS["extract_rosters"](spark, odd_dir)
+    monkeypatch.setattr("scorebook.sources.store.BYTES_TO_FILL_A_CORE", 0)
+    in_place = JOBS["extract_rosters"](spark, odd_dir)
+    assert "REPARTITION" in plan_of(spread) and "REPARTITION" not in plan_of(in_place)
+    assert_same_rows(in_place, spread)
+
+
+def nodes_of(plan):
+    yield plan
+    for at in range(plan.children().size()):
+        yield from nodes_of(plan.children().apply(at))
+
+
+def test_the_master_reads_each_large_table_once(spark, small_dir, large_inputs, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    plan = JOBS["master_rows"](spark, small_dir)._jdf.queryExecution().executedPlan()
+    steps = [(node.nodeName().strip(), node.output().toString()) for node in nodes_of(plan)]
+    scans = [columns for name, columns in steps if name == "Scan parquet"]
+    assert sum("manager_key#" in columns for columns in scans) == 1
+    assert sum("stats#" in columns for columns in scans) == 1
+    assert sum(name == "Exchange" and "stats#" in columns for name, columns in steps) <= 3
+
+
 @pytest.mark.parametrize("rows_per_block", [1, 150, 200])
 def test_corrections_are_the_same_however_pulls_are_split(spark, odd_dir, rows_per_block):
     found = stat_corrections(LeagueStore(spark, odd_dir).table("player_weeks"), rows_per_block)

@@ -1,5 +1,7 @@
 """Written tables and scratch folders."""
 
+import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +9,8 @@ from pyspark.errors import PySparkException
 
 from scorebook.operators.upkeep import require_unique
 from scorebook.plans.extraction import compact_response_files
-from scorebook.sources.folders import Location, scratch_folder
-from scorebook.sources.written import ShardedTable
+from scorebook.sources.folders import Location, Scratch, scratch_folder
+from scorebook.sources.written import LayeredTable
 from tests.documents import document
 from tests.support import as_tuples, written
 
@@ -49,17 +51,49 @@ def test_only_own_superseded_folders_are_discarded(spark, rows, tmp_path):
     assert as_tuples(left, "value") == [(0,), (2,), (3,)]
 
 
-def test_replacing_groups_rewrites_only_their_shards(spark, rows, tmp_path):
+def test_replacing_groups_leaves_the_stored_files_alone(spark, rows, tmp_path):
     leagues = [f"390.l.{number}" for number in range(40)] + [None]
-    table = ShardedTable(Location(spark, tmp_path), input_bytes=1 << 30)
+    table = LayeredTable(Location(spark, tmp_path))
     before = table.replace(rows(*((league, 0) for league in leagues))).parts
-    assert len(before) > 6
 
-    table = ShardedTable(Location(spark, tmp_path))
+    table = LayeredTable(Location(spark, tmp_path))
     groups = rows(("390.l.1", 0), ("390.l.2", 0), (None, 0)).select("league_key")
     table.replace_groups(groups, rows(("390.l.1", 5), ("390.l.1", 6), (None, 7)))
-    assert len(set(before.values()) - set(table.parts.values())) <= 3
-    assert as_tuples(table.read(), "value") == [(0,)] * 38 + [(5,), (6,), (7,)]
+    assert before.items() <= table.parts.items()
+    assert as_tuples(written(spark, tmp_path).read(), "value") == [(0,)] * 38 + [(5,), (6,), (7,)]
+    assert as_tuples(table.read_groups(groups), "value") == [(5,), (6,), (7,)]
+    with pytest.raises(ValueError):
+        table.upsert(rows(("390.l.1", 5)), ["league_key", "value"])
+
+
+def test_merging_layers_changes_no_rows(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("scorebook.sources.written.MAX_LAYERS", 3)
+    monkeypatch.setattr("scorebook.sources.written._LEAGUES_IN_A_FILTER", 2)
+    chance = random.Random(0)
+    stored = {f"{390 + number % 2}.l.{chance.random()}": 0 for number in range(5000)}
+    busy = list(stored)[:5]
+    table = LayeredTable(Location(spark, tmp_path))
+    first_load = table.replace(rows(*stored.items())).parts
+    for value in range(1, 8):
+        emptied, changed = chance.sample(busy, 2)
+        stored.pop(emptied, None)
+        stored[changed] = value
+        table.replace_groups(rows((emptied, 0), (changed, 0)).drop("value"), rows((changed, value)))
+        assert len({part.split("/")[0] for part in table.parts}) <= 3
+    assert first_load.items() <= table.parts.items()
+    assert as_tuples(table.read(), "league_key", "value") == sorted(stored.items())
+    found = table.read_groups(rows(*((league, 0) for league in busy)).drop("value"))
+    assert dict(found.collect()) == {league: stored[league] for league in busy if league in stored}
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with Scratch("loop") as scratch:
+        state = scratch.hold(spark.range(1))
+        for _ in range(3):
+            state = scratch.replace(state, state.selectExpr("id + 1 AS id"))
+        assert state.first().id == 3 and len(list(shared.glob("*/loop-*"))) == 1
+    assert not list(shared.glob("*/loop-*"))
 
 
 def test_repeated_keys_are_reported(rows):
