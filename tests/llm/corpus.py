@@ -40,7 +40,7 @@ def odd_rows() -> list[tuple]:
         (3, " \t\r\n\x0b\x0c", "de", None),
         (4, prose(4, 60_000), "de", "s1"),
         (5, "one", None, None),
-        (6, "İSTANBUL. \u212aelvin\u00a0 naïve e\u0301, 東京 🙂\x1c\x00 <|endoftext|>  it's", "de", "é"),
+        (6, "İZMİR. \u212a\u00a0 naïve e\u0301, 東京 🙂\x1c\x00 <|endoftext|>  it's", "de", "é"),
         (7, "x" * 5000, "en", ""),
         (8, prose(10), "en", "s1"),
         rows[1],

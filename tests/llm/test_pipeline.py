@@ -48,7 +48,8 @@ def test_each_stage_removes_just_what_it_is_for(spark, documents):
     assert left[0] - left[1] == Counter([1, 2, 3, 5, 6, 7, 200])
     assert left[1] - left[2] == Counter([10, 11, 11, None, 201])
     assert left[2] - left[3] == Counter([202])
-    assert set(left[4]) <= set(left[3]) and max(left[4].values()) == 3
+    copies = Counter(as_tuples(results["source_mixing"], "doc_id", "text"))
+    assert set(left[4]) <= set(left[3]) and max(copies.values()) == 3
 
     texts = [row["text"] for row in results["source_mixing"]]
     encoded = whole_ids(tokenizer_file(queries.PACKING_TOKENIZER), texts, 1)
