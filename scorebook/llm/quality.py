@@ -33,16 +33,16 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     `n_repeat_words` counts the words in windows of eight that occur more than once.
     """
     others = docs.drop("text").columns
-    lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
-    words = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
-    parts = with_costly_columns(docs, {"words": words, "lines": lines}).drop("text")
-    parts = with_costly_columns(parts, {"windows": _windows(), "chars": F.array_join("words", "")})
+    lines = F.filter(F.split("whole", "\n"), lambda line: line.rlike(WORD))
+    words = F.regexp_extract_all("whole", F.lit(WORD), 0)
+    texts = with_costly_columns(docs, {"whole": whole_text()}).drop("text")
+    parts = with_costly_columns(texts, {"words": words, "lines": lines})
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.length("chars"),
-        "n_symbols": F.regexp_count("chars", F.lit("[#*$%&|<>]")),
-        "n_capitals": F.regexp_count("chars", F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count("chars", F.lit(r"[^\p{L}\p{M}]")),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_symbols": F.regexp_count("whole", F.lit("[#*$%&|<>]")),
+        "n_capitals": F.regexp_count("whole", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("whole", F.lit(r"[^\p{L}\s\p{M}]")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeated_windows(),
@@ -50,15 +50,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return parts.select(*others, *(n.cast("bigint").alias(name) for name, n in counts.items()))
 
 
-def _windows() -> Column:
-    openers = f"slice(words, 1, greatest(size(words) - {_WINDOW_WORDS - 1}, 0))"
-    window = f"concat_ws(' ', slice(words, place + 1, {_WINDOW_WORDS}))"
-    return F.expr(f"transform({openers}, (opener, place) -> {window})")
-
-
 def _words_in_repeated_windows() -> Column:
-    """Sorting brings equal windows together. Most texts have none, and are spared the sort."""
-    ordered = "sort_array(transform(windows, (content, place) -> struct(content, place)))"
+    """Sorting brings equal windows together. Texts whose windows all hash apart are spared that."""
+    openers = f"slice(words, 1, greatest(size(words) - {_WINDOW_WORDS - 1}, 0))"
+    window = f"slice(words, place + 1, {_WINDOW_WORDS})"
+    hashes = f"transform({openers}, (opener, place) -> xxhash64({window}))"
+    placed = f"named_struct('content', concat_ws(' ', {window}), 'place', place)"
+    ordered = f"sort_array(transform({openers}, (opener, place) -> {placed}))"
     has_twin = "w.content IN (get(sorted, i - 1).content, get(sorted, i + 1).content)"
     # Passing the sorted windows through a lambda has them computed once, not once per window.
     twins = f"transform(array({ordered}), sorted -> filter(sorted, (w, i) -> {has_twin}))[0]"
@@ -68,7 +66,7 @@ def _words_in_repeated_windows() -> Column:
         (so_far, place) -> named_struct(
             'words', so_far.words + place + {_WINDOW_WORDS} - greatest(place, so_far.reach),
             'reach', place + {_WINDOW_WORDS})).words"""
-    return F.expr(f"if(size(array_distinct(windows)) = size(windows), 0, {covered})")
+    return F.expr(f"if(size(array_distinct({hashes})) = size({openers}), 0, {covered})")
 
 
 def judge_quality(
@@ -94,7 +92,8 @@ def judge_quality(
     where the base rules fail) and `text_hash`.
     """
     rows = docs.select("doc_id", text_hash(), _id_of("lang"), _id_of("lang", "source"), "text")
-    fails = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
+    repetitive = f"100 * n_repeat_words > {max_repeat_percent} * n_words"
+    fails = f"n_words < {max(min_words, 1)} OR {repetitive}"
     with staged(text_statistics(rows).withColumn("base_failed", F.expr(fails))) as counted:
         points = materialize(_features_among_peers(counted, min_peers), "features")
     model = RobustCovariance(list(_FEATURES), [floor for _, floor in _FEATURES.values()])
