@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.rows import salted_join
+from scorebook.operators.rows import fits_broadcast, lookup_join, salted_join
 from scorebook.sources.folders import Scratch, materialize
 
 
@@ -23,7 +23,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         remaining = scratch.hold(edges.where("a != b").select("a", "b").distinct())
         while not merges or not remaining.isEmpty():
-            # Read from files, both sides of the next joins are ones that Spark can split at a hub.
             merges.append(scratch.hold(_first_neighbours(remaining, seed=len(merges))))
             remaining = scratch.replace(remaining, _contract(remaining, merges[-1]))
         # Going backwards, each pass's labels only have to be joined to the next larger graph.
@@ -65,10 +64,12 @@ def _first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    small = fits_broadcast(merge)
+    for end, other in ("ab", "ba"):
+        new_ends = merge.selectExpr(f"node AS {end}", f"component AS new_{end}")
+        edges = lookup_join(edges, new_ends, end, other, small)
     return (
-        edges.join(merge.selectExpr("node AS a", "component AS new_a"), "a")
-        .join(merge.selectExpr("node AS b", "component AS new_b"), "b")
-        .where("new_a != new_b")
+        edges.where("new_a != new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
