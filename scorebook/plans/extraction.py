@@ -14,11 +14,7 @@ from scorebook.operators.responses import (
     unusable_responses,
 )
 from scorebook.sources.folders import Location, output_folder, staged
-from scorebook.sources.response_files import (
-    ResponseArchive,
-    read_response_files,
-    write_response_files,
-)
+from scorebook.sources.response_files import ResponseArchive, write_response_files
 from scorebook.sources.store import LeagueStore
 from scorebook.sources.written import WrittenTable
 
@@ -127,8 +123,7 @@ def compact_response_files(
     `out_dir` can then serve as the `data_dir` of batch jobs that read responses.
     """
     out = output_folder(spark, out_dir, "response-archive")
-    packed = ResponseArchive(out / "api_responses.parquet")
-    packed.replace(read_response_files(Location(spark, data_dir)))
+    packed = ResponseArchive(out / "api_responses.parquet").pack(Location(spark, data_dir))
     return packed.read().select(
         "response_id", "resource", "league_key", "week", "body_bytes", "body_sha256", "verdict"
     )

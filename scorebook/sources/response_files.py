@@ -4,13 +4,15 @@ A level is left out where its value is null, and league keys are percent-encoded
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.defaults import STATUS_OK
@@ -57,7 +59,7 @@ def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
-def read_response_files(root: Location) -> DataFrame:
+def read_response_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per response file in the layout of saved responses, with size, digest and verdict.
 
     Request values come from the path, except a roster's team, which only its body names. A file's
@@ -68,8 +70,8 @@ def read_response_files(root: Location) -> DataFrame:
     def from_path(group: int) -> Column:
         return F.nullif(F.regexp_extract("path", _LAYOUT, group), F.lit(""))
 
-    reader = root.spark.read.format("binaryFile")
-    files = reader.options(recursiveFileLookup="true", pathGlobFilter="*.xml").load(root.path)
+    reader = spark.read.format("binaryFile")
+    files = reader.options(recursiveFileLookup="true", pathGlobFilter="*.xml").load(paths)
     escaped_league = F.substr(from_path(2), F.lit(len("/league_key=") + 1))
     body = F.col("content").cast("string")
     roster_text = F.when(from_path(1) == "roster", document_text(body))
@@ -93,5 +95,31 @@ def read_response_files(root: Location) -> DataFrame:
 class ResponseArchive(WrittenTable):
     """Response bodies packed into Parquet files, in one folder per resource."""
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.hint("rebalance", "resource").write.partitionBy("resource").parquet(path)
+    def pack(self, root: Location, leagues_at_once: int = 5000) -> "ResponseArchive":
+        """Make the files below `root` the whole archive.
+
+        Spark lists all files of a read in one place, so the tree is taken in ranges of leagues.
+        """
+        target = self._new_folder("rows")
+
+        def append(paths: list[str]) -> DataFrame:
+            rows = read_response_files(root.spark, paths)
+            writer = rows.hint("rebalance", "resource").write.mode("append")
+            writer.partitionBy("resource").parquet(target.path)
+            return rows
+
+        paths = _entries_by_league(root)
+        some = partial(islice, paths, leagues_at_once)
+        rows = append(list(some()))
+        while more := list(some()):
+            append(more)
+        self._commit(rows, {"all": target.name}, self.parts, {})
+        return self
+
+
+def _entries_by_league(root: Location) -> Iterator[str]:
+    """Each resource's league folders, and its files that belong to no league."""
+    for folder in (root / resource for resource in RESOURCES):
+        names = (name for name in folder.names() if not name.startswith((".", "_")))
+        # Spark reads paths as patterns.
+        yield from ((folder / re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)).path for name in names)

@@ -87,10 +87,14 @@ class WrittenTable:
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
-    def _write(self, rows: DataFrame, prefix: str = "rows") -> str:
+    def _new_folder(self, prefix: str) -> OwnFolder:
         target = self.folder.new_folder(prefix)
         self._made[target.name] = target
         log.info("writing %s", target.path)
+        return target
+
+    def _write(self, rows: DataFrame, prefix: str = "rows") -> str:
+        target = self._new_folder(prefix)
         self._save(rows, target.path)
         return target.name
 

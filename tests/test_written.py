@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from scorebook.operators.upkeep import require_unique
 from scorebook.plans.extraction import compact_response_files
 from scorebook.sources.folders import Location, Scratch, scratch_folder
+from scorebook.sources.response_files import ResponseArchive
 from scorebook.sources.written import LayeredTable
 from tests.documents import document
 from tests.support import as_tuples, written
@@ -127,3 +128,13 @@ def test_compacting_a_tree_saved_by_another_program(spark, tmp_path):
         (7, "scoreboard", "a/b+c", 3, "ok"),
         (8, "teams", "", None, "malformed"),
     ]
+
+
+def test_a_tree_is_packed_in_ranges_of_leagues(spark, tmp_path):
+    leagues = ["a", "a*", "b[1]", "c", "d"]
+    for response_id, league in enumerate(leagues):
+        (tmp_path / f"teams/league_key={league}").mkdir(parents=True)
+        (tmp_path / f"teams/league_key={league}/{response_id}.xml").write_text("<a/>")
+    archive = ResponseArchive(Location(spark, tmp_path / "packed"))
+    packed = archive.pack(Location(spark, tmp_path), leagues_at_once=2).read()
+    assert as_tuples(packed, "response_id", "league_key") == list(enumerate(leagues))
