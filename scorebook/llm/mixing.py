@@ -21,7 +21,7 @@ from scorebook.operators.numbering import numbered
 from scorebook.operators.rows import fits_broadcast, lookup_join
 from scorebook.sources.folders import Scratch, materialize
 
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-5
 _MAX_NEWTON_STEPS = 60
 _CELLS_PER_COPY = 2048
 _ROUNDING_TRIES = 16
