@@ -16,7 +16,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.texts import map_texts, small_batches, text_bytes, whole_text
+from scorebook.llm.texts import cut_into_strings, map_texts, small_batches, text_bytes, whole_text
 from scorebook.llm.window_network import Adagrad, NetworkShape, WindowNetwork
 from scorebook.operators.batches import fold_groups
 from scorebook.session import share
@@ -42,7 +42,7 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     changes[1:-1] = kinds[1:] != kinds[:-1]
     changes[bounds] = True
     cuts = np.flatnonzero(changes)
-    runs = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    runs = cut_into_strings(data, cuts)
     is_token = kinds[cuts[:-1]] != _SPACE
     per_text = np.diff(np.searchsorted(cuts[:-1][is_token], bounds))
     return runs.filter(is_token), np.repeat(np.arange(len(texts), dtype=np.int32), per_text)

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorebook.llm.packing_plan import Pattern, plan_sequences
 from scorebook.llm.texts import small_batches, whole_text
-from scorebook.llm.tokens import DocumentEncoder, ids_crc32
+from scorebook.llm.tokens import TEXT_BYTES_PER_CALL, DocumentEncoder, ids_crc32
 from scorebook.operators.numbering import pick
 from scorebook.session import share
 from scorebook.sources.folders import materialize
@@ -51,8 +51,8 @@ def pack_documents(
     encoder = share(docs.sparkSession, DocumentEncoder(tokenizer_path, end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            encoded = encoder.value.encode(batch["text"].to_pylist())
+        for batch in small_batches(batches, TEXT_BYTES_PER_CALL):
+            encoded = encoder.value.encode(batch["text"])
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 for piece, start in enumerate(range(0, len(ids), capacity)):

@@ -68,3 +68,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = (texts := texts.cast(pa.large_binary())).buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_into_strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The reverse of `text_bytes`: the strings between each two `cuts`, without copying."""
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

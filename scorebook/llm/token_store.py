@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm import elias_fano
 from scorebook.llm.texts import small_batches, text_hash, whole_text
-from scorebook.llm.tokens import DocumentEncoder, ids_crc32
+from scorebook.llm.tokens import TEXT_BYTES_PER_CALL, DocumentEncoder, ids_crc32
 from scorebook.operators.numbering import total_before
 from scorebook.session import share
 from scorebook.sources.folders import Location, staged, write_and_read
@@ -59,8 +59,8 @@ def write_token_store(
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = chain.from_iterable(
-            zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"].to_pylist()))
-            for batch in small_batches(batches)
+            zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"]))
+            for batch in small_batches(batches, TEXT_BYTES_PER_CALL)
         )
         start = 0
         for opening in documents:

@@ -1,23 +1,31 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
-import re
 import zlib
 from array import array
-from itertools import chain
+from bisect import bisect_right
+from collections.abc import Callable
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A fragment ends where white space begins, or between a word and its full stop or comma. No token
-# of a tokenizer that splits into words reaches across such a place.
-_FRAGMENT = re.compile(r"\s*(?:[0-9A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \n.,])|.*?(?:\S(?=[ \n])|\Z))", re.DOTALL)
-_PROBE = "It's 3.14, of the  U.S.A.\n\n  Élan,\tnaïve... \n« 東京 » in the end. "
+from scorebook.llm.texts import cut_into_strings, text_bytes
 
-# About 120 MB in each Python worker.
-_REMEMBERED_FRAGMENTS = 690_000
-_FRAGMENTS_PER_CALL = 4096
+# The more text is encoded in one call, the more of its fragments are repeats.
+TEXT_BYTES_PER_CALL = 4 << 20
+
+_SPACED_WORD = "^ [0-9A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PROBE = "It's 3.14, of the  U.S.A.\n\n  Élan,\tnaïve... \n« 東京 » ÿþ Ðð 2048 in the end. "
+_MAY_START_FRAGMENT = np.array([chr(byte) in " \n.," for byte in range(256)])
+_ASCII_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+
+_REMEMBERED_BYTES = 48 << 20
+_FRAGMENTS_PER_CALL = 64
+_KNOWN = pa.schema({"fragment": pa.large_string(), "ids": pa.large_binary()})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,6 +38,26 @@ def ids_crc32(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4"))
 
 
+def _fragment_starts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 that no token reaches across, for a tokenizer that splits text into words.
+
+    They are where white space begins, and between a Latin word and its full stop or comma. A place
+    is left out if the character before it is from a block that has white space of its own.
+    """
+    places = np.flatnonzero(_MAY_START_FRAGMENT.take(data))
+    last, second, third = (data.take(places - back, mode="wrap") for back in (1, 2, 3))
+    accented = (second == 0xC3) & (last != "×".encode()[1]) & (last != "÷".encode()[1])
+    visible = ((last > 0x20) & (last < 0x7F)) | ((second > 0xC2) & (second < 0xE0)) | (third > 0xE3)
+    return places[np.where(data[places] <= 0x20, visible, _ASCII_ALPHANUMERIC[last] | accented)]
+
+
+def _tokenized(fragments: pa.Array, tokenize: Callable[[list[str]], list[bytes]]) -> pa.Table:
+    strings, ids = fragments.to_numpy(zero_copy_only=False).tolist(), []
+    for first in range(0, len(strings), _FRAGMENTS_PER_CALL):
+        ids += tokenize(strings[first : first + _FRAGMENTS_PER_CALL])
+    return pa.table([fragments, ids], schema=_KNOWN)
+
+
 class DocumentEncoder:
     """Encodes whole texts without special tokens, and appends `end_id` to each.
 
@@ -44,39 +72,63 @@ class DocumentEncoder:
         highest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
         self.dtype = np.dtype("<u2" if highest < 1 << 16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
-        self._known: dict[str, bytes] = {}
+        self._known = _KNOWN.empty_table()
         self._tokenizer: Tokenizer | None = None
-        whole, *parts = self._tokenize([_PROBE, *_FRAGMENT.findall(_PROBE)])
-        self._by_fragment = whole == b"".join(parts)
+        pieced_together = self._from_fragments(pa.array([_PROBE]))
+        self._by_fragment = pieced_together == self._tokenize_each([_PROBE])
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_tokenizer": None, "_known": {}}
+        return vars(self) | {"_tokenizer": None}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        encoded = self._from_fragments(texts) if self._by_fragment else self._tokenize(texts)
+        if self._by_fragment:
+            encoded = self._from_fragments(texts)
+        else:
+            encoded = self._tokenize_each(texts.to_pylist())
         return [np.frombuffer(ids + self._end, self.dtype) for ids in encoded]
 
-    def _from_fragments(self, texts: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > _REMEMBERED_FRAGMENTS:
+    def _from_fragments(self, texts: pa.Array) -> list[bytes]:
+        data, bounds = text_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = is_cut[_fragment_starts(data)] = True
+        cuts = np.flatnonzero(is_cut)
+        fragments = cut_into_strings(data, cuts).dictionary_encode()
+        ids, starts = text_bytes(self._recall(fragments.dictionary).take(fragments.indices))
+        return [ids[a:b].tobytes() for a, b in pairwise(starts[np.searchsorted(cuts, bounds)])]
+
+    def _recall(self, fragments: pa.Array) -> pa.Array:
+        """The ids of distinct fragments, from memory where possible."""
+        while self._known.nbytes > _REMEMBERED_BYTES:
             # Frequent fragments were met early, so the latest ones make room.
-            for _ in range(len(known) - _REMEMBERED_FRAGMENTS * 3 // 4):
-                known.popitem()
-        fragments = [_FRAGMENT.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(fragments)).difference(known))
-        for first in range(0, len(new), _FRAGMENTS_PER_CALL):
-            some = new[first : first + _FRAGMENTS_PER_CALL]
-            known.update(zip(some, self._tokenize(some)))
-        return [b"".join(map(known.__getitem__, of_text)) for of_text in fragments]
-
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
+            self._known = self._known.slice(0, len(self._known) * 3 // 4)
+        found = self._known.filter(pc.is_in(self._known["fragment"], fragments))
+        new = fragments.filter(pc.invert(pc.is_in(fragments, found["fragment"])))
+        is_word = pc.match_substring_regex(new, _SPACED_WORD)
+        learned = [
+            _tokenized(new.filter(is_word), self._tokenize_words),
+            _tokenized(new.filter(pc.invert(is_word)), self._tokenize_each),
+        ]
+        self._known = pa.concat_tables([self._known, *filter(len, learned)])
+        found = pa.concat_tables([found, *learned])
+        return found["ids"].combine_chunks().take(pc.index_in(fragments, found["fragment"]))
+
+    def _tokenize_words(self, words: list[str]) -> list[bytes]:
+        """Strung together, words take half the time. The offsets tell whose each token is."""
+        encoding = self._loaded().encode("".join(words), add_special_tokens=False)
+        ids, ends = array(self.dtype.char, encoding.ids), [end for _, end in encoding.offsets]
+        cuts = [0, *(bisect_right(ends, end) for end in accumulate(map(len, words)))]
+        return [ids[first:stop].tobytes() for first, stop in pairwise(cuts)]
+
+    def _tokenize_each(self, texts: list[str]) -> list[bytes]:
+        encodings = self._loaded().encode_batch_fast(texts, add_special_tokens=False)
+        return [array(self.dtype.char, encoding.ids).tobytes() for encoding in encodings]
+
+    def _loaded(self) -> Tokenizer:
         if self._tokenizer is None:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        code = self.dtype.char
-        return [array(code, encoding.ids).tobytes() for encoding in encodings]
+        return self._tokenizer

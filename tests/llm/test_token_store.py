@@ -6,6 +6,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,6 +24,10 @@ def tokenizer():
     return tokenizer_file(queries.STORE_TOKENIZER)
 
 
+def ids_of(encoder, *texts):
+    return [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
+
+
 @settings(deadline=None)
 @given(st.integers(0, 900), st.integers(0, 64), st.data())
 def test_any_stretch_of_values_can_be_selected(count, bits, data):
@@ -53,18 +58,18 @@ def test_remembered_fragments_give_the_ids_of_the_whole_text(name):
     parts = [*" \n\t\r.,'!_s1éİΣß×\u0301\x1c\x85\xa0\u3000東🙂", " ", "the", "'ll", "<|endoftext|>"]
 
     @settings(max_examples=1500, deadline=None)
-    @given(st.lists(st.sampled_from(parts), max_size=14).map("".join) | st.text())
-    def check(text):
-        expected = plain.encode(text, add_special_tokens=False).ids + [2]
-        assert encoder.encode([text])[0].tolist() == expected
+    @given(st.lists(st.lists(st.sampled_from(parts)).map("".join) | st.text(), max_size=4))
+    def check(texts):
+        expected = [plain.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+        assert ids_of(encoder, *texts) == expected
 
     check()
 
 
 def test_forgetting_fragments_changes_no_ids(tokenizer, monkeypatch):
-    monkeypatch.setattr("scorebook.llm.tokens._REMEMBERED_FRAGMENTS", 20)
+    monkeypatch.setattr("scorebook.llm.tokens._REMEMBERED_BYTES", 2000)
     encoder, texts = DocumentEncoder(tokenizer, 2), [row[1] for row in odd_rows()[:5]]
-    assert [encoder.encode([text])[0].tolist() for text in texts] == whole_ids(tokenizer, texts, 2)
+    assert [ids_of(encoder, text)[0] for text in texts] == whole_ids(tokenizer, texts, 2)
 
 
 def test_a_tokenizer_that_marks_the_start_gets_whole_texts(tmp_path):
@@ -72,7 +77,7 @@ def test_a_tokenizer_that_marks_the_start_gets_whole_texts(tmp_path):
     marking.normalizer = normalizers.Prepend("^")
     (tmp_path / "marking.json").write_text(marking.to_str())
     encoder = DocumentEncoder(str(tmp_path / "marking.json"), 9)
-    assert encoder.encode(["a a"])[0].tolist() == [0, 1, 70_000, 1, 9]
+    assert ids_of(encoder, "a a") == [[0, 1, 70_000, 1, 9]]
 
 
 @pytest.mark.parametrize("shard_tokens, end_id", [(1 << 27, 2), (700, 70_000)])
