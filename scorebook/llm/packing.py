@@ -7,6 +7,7 @@ length. The packing is one of the whole corpus: no partition ends in a half-empt
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -65,20 +66,18 @@ def pack_documents(
     return place_pieces(pieces, capacity, order=["doc_id", "piece", "ids_crc32"])
 
 
-def place_pieces(
-    pieces: DataFrame, capacity: int, order: Sequence[str], lane_pieces: int = 1000
-) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, order: Sequence[str]) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with a `length` from 1 to `capacity`.
 
-    The columns `order` decide which of two equally long pieces gets which slot. Pieces of a common
-    length are numbered in lanes of about `lane_pieces`, so no task sees all of them.
+    The columns `order` decide which of two equally long pieces gets which slot. The n pieces of a
+    length are numbered in √n lanes, so no task sees all of them.
     """
     counts = dict(pieces.groupBy("length").count().collect())
     # Like the counts, the slots are bounded by the capacity, whatever the size of the corpus.
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(counts, capacity)))
     claims = F.expr("length = slot_length AND rank BETWEEN first_rank AND last_rank")
     return (
-        _ranked_within_length(pieces, counts, order, lane_pieces)
+        _ranked_within_length(pieces, counts, order)
         .join(F.broadcast(slots), claims)
         .select(
             *pieces.columns,
@@ -89,9 +88,9 @@ def place_pieces(
 
 
 def _ranked_within_length(
-    pieces: DataFrame, counts: Mapping[int, int], order: Sequence[str], lane_pieces: int
+    pieces: DataFrame, counts: Mapping[int, int], order: Sequence[str]
 ) -> DataFrame:
-    lanes = [1 + counts.get(n, 0) // lane_pieces for n in range(max(counts, default=0) + 1)]
+    lanes = [isqrt(counts.get(length, 1)) for length in range(max(counts, default=0) + 1)]
     dealt = pieces.withColumn("lane", F.pmod(F.xxhash64(*order), pick(lanes, F.col("length"))))
     through_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     lane_starts = (

@@ -71,7 +71,7 @@ def test_exact_complements_beat_best_fit_whatever_the_counts():
 
 def test_a_common_length_is_numbered_in_lanes(spark):
     pieces = spark.range(900).selectExpr("id", "if(id % 3 = 0, 7, 1 + id % 19) AS length")
-    placed = as_dicts(place_pieces(pieces, 20, ["id"], lane_pieces=8))
+    placed = as_dicts(place_pieces(pieces, 20, ["id"]))
     assert as_tuples(placed, "id") == [(number,) for number in range(900)]
     sequence_lengths(placed, 20)
 
