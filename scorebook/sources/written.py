@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 MAX_LAYERS = 12
 
 _WHOLE_TABLE = "all"
+_NOTES_PER_FOLDER = 1000
 _SEASON_SLOTS = 64
 _LEAGUES_IN_A_FILTER = 1000
 
@@ -36,12 +37,7 @@ class WrittenTable:
         self._lock = threading.Lock()
         self._made: dict[str, OwnFolder] = {}
         self._superseded: set[str] = set()
-        notes = [name for name in self._versions.names() if name.endswith(".json")]
-        self._note = (
-            json.loads((self._versions / notes[-1]).read_text())
-            if notes
-            else {"version": 0, "schema": None, "parts": {}, "progress": {}}
-        )
+        self._note = _newest_note(self._versions)
 
     @property
     def exists(self) -> bool:
@@ -110,7 +106,8 @@ class WrittenTable:
                 "parts": kept | added,
                 "progress": self.progress | progress,
             }
-            self._versions.publish_text(f"{note['version']:012d}.json", json.dumps(note))
+            shelf, place = divmod(note["version"], _NOTES_PER_FOLDER)
+            (self._versions / f"{shelf:09d}").publish_text(f"{place:03d}.json", json.dumps(note))
             log.info("%s is now at version %d", self.folder.path, note["version"])
             # Readers get one version's grace. After that, a folder is removed if this run made it.
             for name in self._superseded & self._made.keys():
@@ -225,6 +222,14 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
     return open_table(Location(spark, folder)).read()
 
 
+def _newest_note(versions: Location) -> dict:
+    """Notes lie in numbered folders, so this lists few names even after years of batches."""
+    for shelf in (versions / name for name in reversed(versions.names())):
+        if notes := [name for name in shelf.names() if name.endswith(".json")]:
+            return json.loads((shelf / notes[-1]).read_text())
+    return {"version": 0, "schema": None, "parts": {}, "progress": {}}
+
+
 def _folders_in(note: dict) -> list[str]:
     """The folders of a version, oldest first."""
     return list(dict.fromkeys(path.split("/")[0] for path in note["parts"].values()))

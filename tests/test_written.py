@@ -36,6 +36,17 @@ def test_an_unwritten_table_cannot_be_read(spark, tmp_path):
         written(spark, tmp_path).read()
 
 
+def test_the_newest_note_is_found_among_many_folders(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("scorebook.sources.written._NOTES_PER_FOLDER", 2)
+    table, columns = written(spark, tmp_path), rows(("a", 1))
+    for _ in range(22):
+        table.create_like(columns)
+    table.replace(columns, note="last")
+    # What a writer leaves if it stops just before its note.
+    (tmp_path / "_versions" / "000000012").mkdir()
+    assert written(spark, tmp_path).progress == {"note": "last"}
+
+
 def test_a_second_writer_is_refused(spark, rows, tmp_path):
     first, second = written(spark, tmp_path), written(spark, tmp_path)
     first.replace(rows(("a", 1)))
