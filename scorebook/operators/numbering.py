@@ -1,4 +1,4 @@
-"""Running totals over a whole table, with one number per partition passing through the driver."""
+"""Running totals over a whole table, for which only one number per partition is collected."""
 
 import json
 from collections.abc import Callable, Sequence
