@@ -40,6 +40,8 @@ _FAULTY_DECLARATION = (
 )
 # The characters that XML forbids and the parser lets pass.
 _NONCHARACTERS = "\ufffe\uffff"
+# After the root's own tag, every capital is in text: the next bracket after it is an opening one.
+_LOWER_CASE_TAGS = r"\A(?:<\?[^>]*+>\s*+)?+<[^>]*+>(?:[^A-Z]*+[A-Z][^<>]*+<)*+[^A-Z]*+\z"
 _ELEMENT_FIELD = re.compile(r"\b([a-z]\w*) (?:string|struct|array|map)")
 
 
@@ -70,7 +72,8 @@ def _without_lookalikes(text: Column, names: list[str]) -> Column:
     capital appended three times, in opening and closing tags alike. Character data is passed over.
     """
     lookalike = rf"/?+(?:[\w.-]++:)?+(?=[a-z_]*+([A-Z]))(?i:{'|'.join(names)})(?=[\s/>])"
-    return F.regexp_replace(text, rf"(?s)<(?:{lookalike}|!\[CDATA\[.*?]]>|!--.*?-->)", "$0$1$1$1")
+    renamed = F.regexp_replace(text, rf"(?s)<(?:{lookalike}|!\[CDATA\[.*?]]>|!--.*?-->)", "$0$1$1$1")
+    return F.when(text.rlike(_LOWER_CASE_TAGS), text).otherwise(renamed)
 
 
 def parsed_cleanly(parsed: Column) -> Column:
