@@ -53,7 +53,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _words_in_repeated_windows() -> Column:
     """Sorting brings equal windows together. Texts whose windows all hash apart are spared that."""
     openers = f"slice(words, 1, greatest(size(words) - {_WINDOW_WORDS - 1}, 0))"
-    window = f"slice(words, place + 1, {_WINDOW_WORDS})"
+    # Within a lambda, `slice` would copy all the words for each window.
+    window = ", ".join(f"words[place + {skip}]" for skip in range(_WINDOW_WORDS))
     hashes = f"transform({openers}, (opener, place) -> xxhash64({window}))"
     placed = f"named_struct('content', concat_ws(' ', {window}), 'place', place)"
     ordered = f"sort_array(transform({openers}, (opener, place) -> {placed}))"

@@ -31,6 +31,12 @@ def test_words_in_repeated_windows_count_once(spark):
     assert dict(as_tuples(text_statistics(texts), "case", "n_repeat_words")) == cases
 
 
+def test_a_book_length_text_is_counted_whole(spark):
+    half = "array_join(sequence(1, 250000), ' ')"
+    texts = spark.range(1).selectExpr(f"concat_ws(' ', {half}, string(id), {half}) AS text")
+    assert as_tuples(text_statistics(texts), "n_words", "n_repeat_words") == [(500_001, 500_000)]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
 def test_estimates_ignore_a_third_of_outliers(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("scorebook.operators.rows.MAX_BROADCAST_BYTES", broadcast_bytes)
