@@ -3,27 +3,30 @@
 In mail and forums, a reply shows what it answers by quoting it. Quotes are traced to the messages
 that they come from and then removed. A message's first reply continues its conversation, and every
 later reply to it branches off into a new one. Each message is thus in exactly one conversation,
-right after the message that it answers. No step gathers a thread in one task.
+right after the message that it answers. Only a thread of bounded size meets in one task.
 """
 
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.quote_parsing import parse_message
 from scorebook.llm.texts import map_texts, text_hash
 from scorebook.operators.numbering import numbered
-from scorebook.operators.rows import salted_join
+from scorebook.operators.rows import append_by_name, lookup_join, salted_join
 from scorebook.sources.folders import Scratch, materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
-_PARSED = "own_text string, passages array<struct<depth int, hash bigint, share double>>"
+_LEVEL = "struct<depth int, hashes array<bigint>, lengths array<int>, total_length bigint>"
+_PARSED = f"own_text string, levels array<{_LEVEL}>, n_passages bigint"
 
 
-def link_replies(messages: DataFrame, min_share: float = 0.2) -> DataFrame:
+def link_replies(
+    messages: DataFrame, min_share: float = 0.2, passages_per_task: int = 100_000
+) -> DataFrame:
     """Find what each of the messages (`conv_id`, `turn`, `role`, `text`) answers in its thread.
 
     Each level of a quote is traced to the earlier message that first wrote the most of it, at least
@@ -36,24 +39,31 @@ def link_replies(messages: DataFrame, min_share: float = 0.2) -> DataFrame:
     Null texts count as empty, null turns come last, and rows without `conv_id` form one thread.
     Rows that share a turn are ordered by role and a hash of their text; a repeated row is one more
     message. An empty table gives no rows.
+
+    A thread with more than `passages_per_task` passages is spread over many tasks, at the price of
+    more shuffles. That number never changes the result.
     """
     rows = messages.select("conv_id", "turn", "role", text_hash(), "text")
     ordered = rows.orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text_hash")
     parsed = map_texts(ordered.drop("text_hash"), _parse_all, _PARSED)
     parsed = numbered(parsed, "message", partial(materialize, purpose="messages"))
 
-    before = parsed.selectExpr("message + 1 AS message", "struct(conv_id) AS thread_before")
-    adjacent = F.expr("thread_before = struct(conv_id)")
-    parents = materialize(
-        parsed.join(before, "message", "left")
-        .join(_quoted_parents(_trace_levels(parsed, min_share)), "message", "left")
-        .select(
-            "message",
-            F.coalesce("parent", F.when(adjacent, F.col("message") - 1)).alias("parent"),
-            F.coalesce("link", F.when(adjacent, "adjacent")).alias("link"),
-        ),
-        "parents",
-    )
+    passages = parsed.select(F.struct("conv_id").alias("thread"), "message", "levels", "n_passages")
+    with Scratch("threads") as scratch:
+        threads = scratch.hold(
+            passages.groupBy("thread").agg(
+                F.min("message").alias("opener"),
+                (F.sum("n_passages") > passages_per_task).alias("large"),
+            )
+        )
+        large = threads.where("large").drop("opener")
+        passages = lookup_join(passages, large, "thread", "message")
+        traced = [
+            _match_within_tasks(passages.where("large IS NULL")),
+            _match_across_tasks(passages.where("large")),
+        ]
+        claims = [_quoted_parents(_best_originals(matches, min_share)) for matches in traced]
+        parents = materialize(_settle_parents(parsed, threads, claims), "parents")
     turns = parsed.selectExpr("message AS parent", "turn AS parent_turn")
     return (
         parsed.join(salted_join(parents, turns, "parent", "message"), "message")
@@ -66,45 +76,88 @@ def link_replies(messages: DataFrame, min_share: float = 0.2) -> DataFrame:
 
 
 def _parse_all(texts: pa.Array) -> list:
-    return list(zip(*map(parse_message, texts.to_pylist())))
+    own_texts, levels = zip(*map(parse_message, texts.to_pylist()))
+    return [own_texts, levels, [sum(len(level.hashes) for level in each) for each in levels]]
 
 
-def _trace_levels(parsed: DataFrame, min_share: float) -> DataFrame:
-    """The `original` of each `depth` of each `message`. What many wrote is weak evidence."""
-    passages = parsed.select("conv_id", "message", F.inline("passages")).select(
-        "message", "depth", "share", F.xxhash64("conv_id", "hash").alias("passage")
+def _each_passage(messages: DataFrame) -> DataFrame:
+    passage = F.inline(F.arrays_zip("hashes", "lengths")).alias("hash", "length")
+    levels = messages.select("thread", "message", F.inline("levels"))
+    return levels.select("thread", "message", "depth", "total_length", passage)
+
+
+def _match_within_tasks(messages: DataFrame) -> DataFrame:
+    """Each quoted passage with its first writer, the `original`, and its number of `writers`.
+
+    The one shuffle by thread, a row per message, also serves all the groupings that follow.
+    """
+    same, is_own = Window.partitionBy("hash", "thread"), F.col("depth") == 0
+    return (
+        _each_passage(messages.repartition("thread"))
+        .select(
+            "*",
+            F.min(F.when(is_own, F.col("message"))).over(same).alias("original"),
+            F.count_if(is_own).over(same).alias("writers"),
+        )
+        .where(~is_own)
     )
+
+
+def _match_across_tasks(messages: DataFrame) -> DataFrame:
+    """The rows of `_match_within_tasks`, for threads in which any number may quote one passage."""
+    passages = _each_passage(messages).withColumn("passage", F.xxhash64("thread", "hash"))
     originals = (
         passages.where("depth = 0")
         .groupBy("passage")
         .agg(F.min("message").alias("original"), F.count("*").alias("writers"))
     )
+    return salted_join(passages.where("depth > 0"), originals, "passage", "message")
+
+
+def _best_originals(matches: DataFrame, min_share: float) -> DataFrame:
+    """The `original` of each `depth` of each `message`. What many wrote is weak evidence."""
     return (
-        salted_join(passages.where("depth > 0"), originals, "passage", "message")
-        .where("original < message")
-        .groupBy("message", "depth", "original")
-        .agg(F.sum("share").alias("share"), F.expr("round(sum(share / writers), 9) AS evidence"))
-        .where(F.round("share", 9) >= min_share)
-        .groupBy("message", "depth")
+        matches.where("original < message")
+        .groupBy("thread", "message", "depth", "original")
+        .agg(
+            F.expr("sum(length) / max(total_length) AS share"),
+            F.expr("round(sum(length / writers), 6) AS evidence"),
+        )
+        .where(F.col("share") >= min_share)
+        .groupBy("message", "thread", "depth")
         .agg(F.expr("max_by(original, struct(evidence, original)) AS original"))
     )
 
 
 def _quoted_parents(levels: DataFrame) -> DataFrame:
-    """Each level answers the next deeper one. A message's own quotes outrank what others show."""
+    """Each level answers the next deeper one: claims of a `parent` for a `message`."""
     steps = """transform(levels, (level, i) -> named_struct(
         'message', coalesce(get(levels, i - 1).original, message),
         'parent', level.original,
-        'own', i = 0,
+        'link', if(i = 0, 'quoted', 'nested'),
         'direct', i = 0 OR get(levels, i - 1).depth + 1 = level.depth))"""
     return (
-        levels.groupBy("message")
+        levels.groupBy("message", "thread")
         .agg(F.expr("sort_array(collect_list(struct(depth, original))) AS levels"))
         .selectExpr(f"inline({steps})")
         .where("direct AND parent < message")
+        .drop("direct")
+    )
+
+
+def _settle_parents(parsed: DataFrame, threads: DataFrame, claims: list[DataFrame]) -> DataFrame:
+    """A message's own quotes outrank what others show, and that outranks mere adjacency."""
+    adjacent = parsed.selectExpr("message", "message - 1 AS parent", "'adjacent' AS link")
+    openers = threads.selectExpr("opener AS message", "true AS opens")
+    links = ["quoted", "nested", "adjacent"]
+    latest = (F.expr(f"max(if(link = '{link}', parent, NULL)) AS {link}") for link in links)
+    strongest = F.coalesce(*(F.when(F.col(link).isNotNull(), link) for link in links))
+    return (
+        append_by_name([*claims, adjacent, openers])
         .groupBy("message")
-        .agg(F.expr("max(struct(own, parent)) AS best"))
-        .selectExpr("message", "best.parent", "if(best.own, 'quoted', 'nested') AS link")
+        .agg(*latest, F.max("opens").alias("opens"))
+        .withColumn("adjacent", F.expr("if(opens, NULL, adjacent)"))
+        .select("message", F.coalesce(*links).alias("parent"), strongest.alias("link"))
     )
 
 

@@ -2,28 +2,31 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-_MARKERS = re.compile(r" {0,3}(?:>[ \t]*)+")
+_MARKERS = re.compile(r" {0,3}>[> \t]*")
 _ATTRIBUTION = re.compile(r"(?:wrote|writes|said|schrieb.{0,80}|a écrit|escribió)\s?:$")
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
-_NOT_WORD = re.compile(r"\W+")
+_WIDE_MARK = re.compile(r"[^\x00-\x7F\w]")
+_NOT_WORD = bytes(byte for byte in range(128) if not chr(byte).isalnum() and chr(byte) != "\n")
+_AS_RUNNING_TEXT = bytes.maketrans(b"!?\t\n\v\f\r", b"..     ")
 _FENCE = "```"
 
 
-class Passage(NamedTuple):
-    """A normalised sentence or line at quote `depth` (0: unquoted), and its `share` of it."""
+class Level(NamedTuple):
+    """The distinct normalised passages at one quote `depth` (0: unquoted), by hash and length."""
 
     depth: int
-    hash: int
-    share: float
+    hashes: list[int]
+    lengths: list[int]
+    total_length: int
 
 
-def parse_message(text: str) -> tuple[str, list[Passage]]:
+def parse_message(text: str) -> tuple[str, list[Level]]:
     """The text without its quotes, and the passages at each level.
 
     A line's level is its number of leading `>`, except within a fenced block of code. A line such
@@ -32,20 +35,26 @@ def parse_message(text: str) -> tuple[str, list[Passage]]:
     and spacing do not matter to them.
     """
     lines = _without_attributions(_levels(text))
-    lengths = defaultdict(dict)
-    for (depth, _), block in groupby(lines, lambda line: (line[0], not line[1].strip())):
-        block = list(map(itemgetter(1), block))
-        for passage in {*block, *_SENTENCE_END.split(" ".join(block))}:
-            if normal := _NOT_WORD.sub(" ", passage.casefold()).strip():
-                lengths[depth][xxh64_intdigest(normal.encode()) - (1 << 63)] = len(normal)
-    passages = []
-    for depth, of_level in lengths.items():
-        total = sum(of_level.values())
-        passages += [Passage(depth, key, length / total) for key, length in of_level.items()]
+    passages = defaultdict(set)
+    for (depth, is_blank), block in groupby(lines, lambda line: (line[0], not line[1].strip())):
+        if not is_blank:
+            passages[depth].update(_passages("\n".join(map(itemgetter(1), block))))
+    levels = []
+    for depth, distinct in passages.items():
+        hashes = [xxh64_intdigest(passage) - (1 << 63) for passage in distinct]
+        lengths = list(map(len, distinct))
+        levels.append(Level(depth, hashes, lengths, sum(lengths)))
 
     runs = groupby(lines, lambda line: line[0] == 0)
     own = ("\n".join(map(itemgetter(1), run)).strip("\n") for is_own, run in runs if is_own)
-    return "\n\n".join(filter(str.strip, own)), passages
+    return "\n\n".join(filter(str.strip, own)), levels
+
+
+def _passages(paragraph: str) -> Iterator[bytes]:
+    """The letters and digits of each line and of each sentence, case-folded."""
+    text = (paragraph if paragraph.isascii() else _WIDE_MARK.sub(" ", paragraph)).casefold().encode()
+    sentences = text.translate(_AS_RUNNING_TEXT).replace(b". ", b"\n")
+    return filter(None, (text + b"\n" + sentences).translate(None, _NOT_WORD).split(b"\n"))
 
 
 def _levels(text: str) -> list[tuple[int, str]]:
