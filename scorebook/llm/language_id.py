@@ -6,7 +6,7 @@ two of its languages, that are trained on those two alone.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.texts import map_texts, text_bytes, text_hash, whole_text
+from scorebook.llm.texts import map_texts, small_batches, text_bytes, text_hash, whole_text
 from scorebook.operators.rows import lookup_join, top_rows
 from scorebook.session import share
 from scorebook.sources.folders import Scratch
@@ -43,6 +43,7 @@ _FEATURE_BITS = 12
 _GRAM_BYTES = 3
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
+_AT_ONCE = {"max_bytes": 1 << 18, "max_rows": 128}
 _MISS_COST = 10.0
 _MAX_PASSES = 40
 _SETTLED_GRADIENT = 0.05
@@ -183,12 +184,17 @@ def _train_machines(sample: DataFrame, contests: Sequence[Contest], per_side: in
         contests[number].machines[a, b] = np.frombuffer(weights, np.float32)
 
 
-def _train_duel(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("text_hash", "ascending"), ("lang", "ascending")])
-    features = np.concatenate([gram_features(batch["text"]) for batch in rows.to_batches(64)])
-    weights = fit_svm(features, rows["sign"].to_numpy())
+def _train_duel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts turn into features as they arrive, so memory does not grow with their total length."""
+    features, entrants = [], []
+    for batch in small_batches(batches, **_AT_ONCE):
+        features.append(gram_features(batch["text"]))
+        entrants += batch.drop_columns(["text"]).to_pylist()
+    rows = pa.Table.from_pylist(entrants, batch.drop_columns(["text"]).schema)
+    order = pc.sort_indices(rows, [("text_hash", "ascending"), ("lang", "ascending")]).to_numpy()
+    weights = fit_svm(np.concatenate(features)[order], rows["sign"].to_numpy()[order])
     duel = rows.select(["contest", "a", "b"]).slice(0, 1)
-    return duel.append_column("weights", pa.array([weights.tobytes()]))
+    yield from duel.append_column("weights", pa.array([weights.tobytes()])).to_batches()
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -204,6 +210,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         docs.select("doc_id", "text"),
         lambda texts: shared.value.predict(texts),
         "lang_pred string, score double, family string",
-        max_bytes=1 << 18,
-        max_rows=128,
+        **_AT_ONCE,
     )
