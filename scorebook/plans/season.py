@@ -16,7 +16,7 @@ from scorebook.operators.league_filter import LeagueFilter
 from scorebook.operators.master import LeagueTables, build_master, chosen_player_table
 from scorebook.operators.players import gather_stats, spread_stats
 from scorebook.operators.registry import registered_leagues
-from scorebook.operators.responses import decode_responses, failed_attempts, faulty_bodies
+from scorebook.operators.responses import decode_changed_seasons, failed_attempts, faulty_bodies
 from scorebook.operators.rows import append_by_name
 from scorebook.session import run_together
 from scorebook.sources.folders import Location, output_folder
@@ -33,6 +33,7 @@ class SeasonPull:
 
     A table records the input files and parameters it was made from. A stage whose record still
     matches is read back instead of redone, so any stage can be run alone or again after a stop.
+    When the input has changed, only the seasons whose responses differ are parsed again.
 
     With `registered_only`, the pull covers the leagues that the registry resolves to for `years`
     (default all). Otherwise it covers every league that has responses. The table `quarantine`
@@ -128,7 +129,10 @@ class SeasonPull:
         """Parse some resources once for all their tables, and quarantine what is unusable."""
 
         def decode() -> DataFrame:
-            return decode_responses(self.leagues.early(self._store.responses), *resources)
+            responses = self.leagues.early(self._store.responses)
+            table = WrittenTable(self._out / name)
+            earlier = table.read() if table.exists else None
+            return decode_changed_seasons(responses, earlier, *resources)
 
         def quarantine_attempts() -> None:
             with self._attempts_lock:

@@ -1,0 +1,49 @@
+"""A repeated pull parses only the seasons that changed. The responses are made up for the tests."""
+
+import pytest
+
+from scorebook.operators import responses
+from scorebook.plans.season import league_tables
+from tests.documents import response
+from tests.support import append_tables, as_tuples, written
+
+
+def team_list(response_id, league_key, name):
+    team = f"<team><team_key>t1</team_key><name>{name}</name></team>"
+    body = f"<fantasy_content><league><teams>{team}</teams></league></fantasy_content>"
+    return response(response_id, "teams", body=body, league_key=league_key)
+
+
+@pytest.fixture
+def parsed(monkeypatch):
+    """For each pull, the ids of the responses that it hands to the parser."""
+    seen, decode = [], responses.decode_responses
+
+    def recording(rows, *resources):
+        seen.append([response_id for (response_id,) in as_tuples(rows, "response_id")])
+        return decode(rows, *resources)
+
+    monkeypatch.setattr(responses, "decode_responses", recording)
+    return seen
+
+
+def test_only_changed_seasons_are_parsed_again(spark, tmp_path, parsed):
+    lasting = [team_list(1, "371.l.1", "Same"), team_list(2, "380.l.1", "Old")]
+    first = [team_list(3, "359.l.1", "Gone"), team_list(6, "399.l.1", "Garbled")]
+    second = [
+        team_list(4, "380.l.1", "Renamed"),
+        team_list(5, "390.l.1", "New"),
+        team_list(6, "399.l.1", "Restored"),
+    ]
+    for folder, saved in (("first", first), ("second", second)):
+        data_dir = append_tables(tmp_path / folder, api_responses=lasting + saved)
+        league_tables(spark, data_dir, str(tmp_path / "out"))
+
+    assert parsed == [[1, 2, 3, 6], [2, 4, 5, 6]]
+    teams = written(spark, tmp_path / "out" / "teams").read()
+    assert as_tuples(teams, "league_key", "team_name") == [
+        ("371.l.1", "Same"),
+        ("380.l.1", "Renamed"),
+        ("390.l.1", "New"),
+        ("399.l.1", "Restored"),
+    ]
