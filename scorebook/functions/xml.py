@@ -72,7 +72,8 @@ def _without_lookalikes(text: Column, names: list[str]) -> Column:
     capital appended three times, in opening and closing tags alike. Character data is passed over.
     """
     lookalike = rf"/?+(?:[\w.-]++:)?+(?=[a-z_]*+([A-Z]))(?i:{'|'.join(names)})(?=[\s/>])"
-    renamed = F.regexp_replace(text, rf"(?s)<(?:{lookalike}|!\[CDATA\[.*?]]>|!--.*?-->)", "$0$1$1$1")
+    markup = rf"(?s)<(?:{lookalike}|!\[CDATA\[.*?]]>|!--.*?-->)"
+    renamed = F.regexp_replace(text, markup, "$0$1$1$1")
     return F.when(text.rlike(_LOWER_CASE_TAGS), text).otherwise(renamed)
 
 
