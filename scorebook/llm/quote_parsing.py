@@ -52,7 +52,9 @@ def parse_message(text: str) -> tuple[str, list[Level]]:
 
 def _passages(paragraph: str) -> Iterator[bytes]:
     """The letters and digits of each line and of each sentence, case-folded."""
-    text = (paragraph if paragraph.isascii() else _WIDE_MARK.sub(" ", paragraph)).casefold().encode()
+    if not paragraph.isascii():
+        paragraph = _WIDE_MARK.sub(" ", paragraph)
+    text = paragraph.casefold().encode()
     sentences = text.translate(_AS_RUNNING_TEXT).replace(b". ", b"\n")
     return filter(None, (text + b"\n" + sentences).translate(None, _NOT_WORD).split(b"\n"))
 
