@@ -39,12 +39,16 @@ def scan_licenses(
     highest start as `first_word` and `last_word` (from 0; else null), `base_labels` and all
     `labels` (distinct, sorted, comma-joined), the best `score` (else 0), the verified `spans` and
     `text_hash`. A null or empty text has no words and no labels. `doc_id` may be null or shared,
-    but rows equal in both id and text are reported once. An empty table gives no rows.
+    and a repeated row is reported as often as it occurs. An empty table gives no rows.
     """
     grams, hashed_words = _template_grams(docs.sparkSession, base, notices, gram_words)
     hits = _hits(docs, grams, gram_words, hashed_words).repartition("doc_id", "text_hash")
     spans = _verified(_merged_diagonals(hits, max_drift))
-    found = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    found = (
+        spans.groupBy(*_DOCUMENT, "copies")
+        .agg(F.sort_array(F.collect_set("span")).alias("spans"))
+        .withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
+    )
     return found.withColumn("base", F.expr("filter(spans, span -> span.is_base)")).selectExpr(
         "doc_id",
         "n_words",
@@ -111,12 +115,13 @@ def _merged_diagonals(hits: DataFrame, max_drift: int) -> DataFrame:
     """The `hits` of each candidate span, which are bounded by the template's length.
 
     A diagonal with every possible vote is a span by itself. Of the others, each that has the most
-    votes in its neighbourhood takes in its neighbours.
+    votes in its neighbourhood takes in its neighbours. The `copies` of a repeated row vote once.
     """
     diagonals = (
         hits.groupBy(*_DOCUMENT, *_TEMPLATE, "diagonal")
-        .agg(F.collect_set("hit").alias("hits"))
+        .agg(F.collect_set("hit").alias("hits"), F.count("*").alias("all_hits"))
         .withColumn("votes", F.size("hits"))
+        .withColumn("copies", F.expr("all_hits DIV votes"))
         .withColumn("complete", F.expr("template IS NULL OR votes = length - width + 1"))
     )
     nearby = Window.partitionBy("doc_id", "text_hash", "template", "complete").orderBy("diagonal")
@@ -139,7 +144,7 @@ def _verified(candidates: DataFrame) -> DataFrame:
     return (
         with_costly_columns(candidates, {"aligned": _alignment()})
         .withColumn("score", F.expr(f"CASE WHEN aligned.words > 0 THEN {score} END"))
-        .selectExpr(*_DOCUMENT, f"CASE WHEN score >= min_score THEN {span} END AS span")
+        .selectExpr(*_DOCUMENT, "copies", f"CASE WHEN score >= min_score THEN {span} END AS span")
     )
 
 

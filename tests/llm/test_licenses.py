@@ -68,12 +68,13 @@ def test_templates_of_ones_own(documents):
         scan_licenses(docs, [Template("blank", "...")])
 
 
-def test_odd_rows_are_each_reported_once(documents):
+def test_every_odd_row_is_reported(documents):
     rows = odd_rows() + [(None, "cc by"), (None, "cc by"), (5, "x cc by")]
     found = as_dicts(scan_licenses(documents(rows)))
-    assert len(found) == len({row[:2] for row in rows})
+    assert len(found) == len(rows)
     labelled = [row for row in found if row["labels"]]
-    assert as_tuples(labelled, "doc_id", "n_base", "first_word") == [(None, 1, 0), (5, 1, 1)]
+    expected = [(None, 1, 0), (None, 1, 0), (5, 1, 1)]
+    assert as_tuples(labelled, "doc_id", "n_base", "first_word") == expected
 
 
 def test_an_empty_table_gives_no_rows(no_docs):
