@@ -3,20 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.llm.conversations import format_conversations, link_replies
+from scorebook.llm.decontamination import find_contamination
 from scorebook.llm.exact_dedup import find_exact_duplicates
 from scorebook.llm.language_id import identify_languages, train_language_model
 from scorebook.llm.licenses import scan_licenses
 from scorebook.llm.masked_lm import score_documents, train_masked_model
 from scorebook.llm.mixing import cycle_weights, mix_sources
 from scorebook.llm.packing import pack_documents
+from scorebook.llm.positional_index import PositionalIndex
+from scorebook.llm.prefix_trie import build_prefix_trie
 from scorebook.llm.quality import judge_quality
 from scorebook.llm.simhash import find_near_duplicates
+from scorebook.llm.token_alignment import TokenizerPair, align_tokens, count_links, weigh_links
 from scorebook.llm.token_store import read_token_store, write_token_store
 from scorebook.llm.tokens import tokenizer_file
-from scorebook.sources.folders import output_folder
+from scorebook.sources.folders import materialize, output_folder
 
 STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 1
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
 PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
@@ -27,6 +33,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `conversations`: `conv_id`, `turn`, `role`, `text` and whatever else it holds."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store, and list each one's place and checksum as read back."""
     store = output_folder(spark, out_dir, "token_store").path
@@ -80,3 +91,38 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words to take of each document so that sources weigh 5, 2, 1, 5, 2, 1 and so on."""
     docs = read_documents(spark, data_dir)
     return mix_sources(docs, cycle_weights(docs, SOURCE_WEIGHTS)).drop("text_hash")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chain of replies in the threads, in a chat template and without its traced quotes."""
+    return format_conversations(link_replies(read_messages(spark, data_dir)))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's two tokenizations line up, and how usual its links are in the corpus."""
+    pair = TokenizerPair(*map(tokenizer_file, ALIGNED_TOKENIZERS))
+    aligned = align_tokens(read_documents(spark, data_dir), pair)
+    digest = F.expr("if(n_groups = 0, '', sha2(groups, 256))")
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignments")
+    return weigh_links(aligned, count_links(aligned, pair), pair).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document, and of which items, come from the table `benchmark`."""
+    index = PositionalIndex.build(read_documents(spark, data_dir))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return find_contamination(index, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(sort_array(CAST(items AS array<string>)), ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct opening of the conversations, and what computing it only once saves."""
+    return build_prefix_trie(read_messages(spark, data_dir)).with_end_digests()

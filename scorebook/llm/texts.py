@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 SPACE = r"\s"
 WORD = r"\S+"
 
+_BATCH_BYTES, _BATCH_ROWS = 1 << 20, 4096
+
 
 def whole_text() -> Column:
     """Column `text`, with null as empty and broken UTF-8 as replacement characters."""
@@ -34,11 +36,14 @@ def ascii_lower(text: Column) -> Column:
 
 
 def small_batches(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, max_rows: int = 4096
+    batches: Iterable[pa.RecordBatch],
+    max_bytes: int = _BATCH_BYTES,
+    max_rows: int = _BATCH_ROWS,
+    column: str = "text",
 ) -> Iterator[pa.RecordBatch]:
-    """Slice batches to at most `max_bytes` of `text`. A longer text comes whole, on its own."""
+    """Slice batches to at most `max_bytes` of `column`. A longer value comes whole, on its own."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
         first = 0
         while first < len(batch):
             fitting = np.searchsorted(ends, (ends[first - 1] if first else 0) + max_bytes, "right")
@@ -47,22 +52,38 @@ def small_batches(
             first += count
 
 
-def map_texts(
-    rows: DataFrame, compute: Callable[[pa.Array], Sequence], added: str, **batch_limits: int
+def map_column(
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[pa.Array], Sequence],
+    added: str,
+    max_bytes: int = _BATCH_BYTES,
+    max_rows: int = _BATCH_ROWS,
 ) -> DataFrame:
-    """Replace column `text` by the columns `added`, which `compute` gives for an array of texts."""
-    rows = rows.withColumn("text", whole_text())
-    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(added)]).toNullable()
+    """Replace a text or binary `column` without nulls by the columns `added` of `compute`."""
+    schema = StructType([*rows.drop(column).schema, *StructType.fromDDL(added)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def compute_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, **batch_limits):
-            columns = [*batch.drop_columns(["text"]).columns, *compute(batch["text"])]
+        for batch in small_batches(batches, max_bytes, max_rows, column):
+            columns = [*batch.drop_columns([column]).columns, *compute(batch[column])]
             yield pa.record_batch(columns, schema=arrow_schema)
 
     return rows.mapInArrow(compute_batches, schema)
 
 
+def map_texts(
+    rows: DataFrame,
+    compute: Callable[[pa.Array], Sequence],
+    added: str,
+    max_bytes: int = _BATCH_BYTES,
+    max_rows: int = _BATCH_ROWS,
+) -> DataFrame:
+    """`map_column` over the `whole_text` of each row."""
+    texts = rows.withColumn("text", whole_text())
+    return map_column(texts, "text", compute, added, max_bytes, max_rows)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 of all texts end to end, and where each starts, followed by the total length."""
     _, offsets, data = (texts := texts.cast(pa.large_binary())).buffers()

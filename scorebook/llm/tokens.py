@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from abc import ABC, abstractmethod
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from scorebook.llm.texts import cut_into_strings, text_bytes
 TEXT_BYTES_PER_CALL = 4 << 20
 
 _SPACED_WORD = "^ [0-9A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_PROBE = "It's 3.14, of the  U.S.A.\n\n  Élan,\tnaïve... \n« 東京 » ÿþ Ðð 2048 in the end. "
+PROBE = "It's 3.14, of the  U.S.A.\n\n  Élan,\tnaïve... \n« 東京 » ÿþ Ðð 2048 in the end. "
 _MAY_START_FRAGMENT = np.array([chr(byte) in " \n.," for byte in range(256)])
 _ASCII_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
@@ -38,7 +39,7 @@ def ids_crc32(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4"))
 
 
-def _fragment_starts(data: np.ndarray) -> np.ndarray:
+def fragment_starts(data: np.ndarray) -> np.ndarray:
     """Places in UTF-8 that no token reaches across, for a tokenizer that splits text into words.
 
     They are where white space begins, and between a Latin word and its full stop or comma. A place
@@ -58,40 +59,29 @@ def _tokenized(fragments: pa.Array, tokenize: Callable[[list[str]], list[bytes]]
     return pa.table([fragments, ids], schema=_KNOWN)
 
 
-class DocumentEncoder:
-    """Encodes whole texts without special tokens, and appends `end_id` to each.
+class FragmentEncoder(ABC):
+    """Encodes texts fragment by fragment, for a tokenizer that splits text into words.
 
-    The file is read where the encoder is made, so executors need no copy of it. Words recur, so
-    each distinct fragment of text goes through the tokenizer once and its ids are remembered, which
-    is several times faster. A tokenizer that gives other ids that way, for example by marking the
-    start of its input, is noticed on a probe and gets whole texts.
+    Words recur, so each distinct fragment goes through the tokenizer once and its ids are
+    remembered, which is several times faster. The memory is of bounded size.
     """
 
-    def __init__(self, tokenizer_path: str, end_id: int):
-        self._definition = Path(tokenizer_path).read_text("utf-8")
-        highest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
-        self.dtype = np.dtype("<u2" if highest < 1 << 16 else "<u4")
-        self._end = np.array([end_id], self.dtype).tobytes()
+    def __init__(self, highest_id: int):
+        self.dtype = np.dtype("<u2" if highest_id < 1 << 16 else "<u4")
         self._known = _KNOWN.empty_table()
-        self._tokenizer: Tokenizer | None = None
-        pieced_together = self._from_fragments(pa.array([_PROBE]))
-        self._by_fragment = pieced_together == self._tokenize_each([_PROBE])
 
-    def __getstate__(self) -> dict:
-        return vars(self) | {"_tokenizer": None}
+    @abstractmethod
+    def _tokenize_each(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as the bytes of an array of `dtype`."""
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text."""
-        if self._by_fragment:
-            encoded = self._from_fragments(texts)
-        else:
-            encoded = self._tokenize_each(texts.to_pylist())
-        return [np.frombuffer(ids + self._end, self.dtype) for ids in encoded]
+    def _tokenize_words(self, words: list[str]) -> list[bytes]:
+        """`_tokenize_each` for fragments that are a space and one word."""
+        return self._tokenize_each(words)
 
     def _from_fragments(self, texts: pa.Array) -> list[bytes]:
         data, bounds = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = is_cut[_fragment_starts(data)] = True
+        is_cut[bounds] = is_cut[fragment_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
         fragments = cut_into_strings(data, cuts).dictionary_encode()
         ids, starts = text_bytes(self._recall(fragments.dictionary).take(fragments.indices))
@@ -113,6 +103,34 @@ class DocumentEncoder:
         found = pa.concat_tables([found, *learned])
         return found["ids"].combine_chunks().take(pc.index_in(fragments, found["fragment"]))
 
+
+class DocumentEncoder(FragmentEncoder):
+    """Encodes whole texts without special tokens, and appends `end_id` to each.
+
+    The file is read where the encoder is made, so executors need no copy of it. A tokenizer that
+    gives other ids fragment by fragment, for example by marking the start of its input, is noticed
+    on a probe and gets whole texts.
+    """
+
+    def __init__(self, tokenizer_path: str, end_id: int):
+        self._definition = Path(tokenizer_path).read_text("utf-8")
+        super().__init__(max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values()))
+        self._end = np.array([end_id], self.dtype).tobytes()
+        self._tokenizer: Tokenizer | None = None
+        pieced_together = self._from_fragments(pa.array([PROBE]))
+        self._by_fragment = pieced_together == self._tokenize_each([PROBE])
+
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_tokenizer": None}
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        if self._by_fragment:
+            encoded = self._from_fragments(texts)
+        else:
+            encoded = self._tokenize_each(texts.to_pylist())
+        return [np.frombuffer(ids + self._end, self.dtype) for ids in encoded]
+
     def _tokenize_words(self, words: list[str]) -> list[bytes]:
         """Strung together, words take half the time. The offsets tell whose each token is."""
         encoding = self._loaded().encode("".join(words), add_special_tokens=False)

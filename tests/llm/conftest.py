@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from scorebook.llm.queries import read_documents
 from tests.llm.corpus import CLASHING, COLUMNS, odd_rows
 
+MESSAGE_COLUMNS = pa.schema(dict(conv_id="int64", turn="int64", role="string", text="string"))
+
 
 @pytest.fixture
 def documents(spark):
@@ -20,6 +22,19 @@ def documents(spark):
     return make
 
 
+@pytest.fixture
+def messages(spark):
+    """Makes a table from `(conv_id, turn, role, text)` rows, with clashing extra columns."""
+    clashing = "message parent link position text_hash depth size sizes ids heads block".split()
+
+    def make(rows):
+        named = [dict(zip(MESSAGE_COLUMNS.names, row)) for row in rows]
+        table = spark.createDataFrame(pa.Table.from_pylist(named, MESSAGE_COLUMNS)).coalesce(3)
+        return table.withColumns(dict.fromkeys(clashing, F.lit("extra")))
+
+    return make
+
+
 @pytest.fixture
 def odd_docs(documents):
     """A table in which nearly every row is an edge case."""

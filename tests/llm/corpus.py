@@ -14,6 +14,7 @@ COLUMNS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "sou
 CLASHING = """
     key row kept size count words score start length offset copies weight rate text_hash label
     fingerprint normal page distance origin ids n_words piece most lang_pred log_prob
+    groups links n_a doc term position phrase items spans whole lines lane rank
 """.split()
 
 _SYLLABLES = "ka lo mi ren tu sha vel or ni pad es um".split()
@@ -61,8 +62,9 @@ def whole_ids(tokenizer_path: str, texts, end_id: int) -> list[list[int]]:
     return [encoding.ids + [end_id] for encoding in encoded]
 
 
-def by_sql(name: str, docs) -> pa.Table:
-    """What the SQL definition called `name` gives on a DataFrame of documents."""
+def by_sql(name: str, docs, **others) -> pa.Table:
+    """What the SQL definition called `name` gives on a DataFrame of documents and on `others`."""
     with duckdb.connect() as database:
-        database.register("documents", docs.select("doc_id", "text").toArrow())
+        for table, rows in {"documents": docs.select("doc_id", "text"), **others}.items():
+            database.register(table, rows.toArrow())
         return pa.table(database.sql(definition(name)))
