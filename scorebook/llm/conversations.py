@@ -1,15 +1,17 @@
 """Turning threads whose messages quote one another into plain conversations in reply order.
 
 In mail and forums, a reply shows what it answers by quoting it. Quotes are traced to the messages
-that they come from and then removed. A message's first reply continues its conversation, and every
-later reply to it branches off into a new one. Each message is thus in exactly one conversation,
-right after the message that it answers. Only a thread of bounded size meets in one task.
+that they come from, and only what has been traced is removed. A message's first reply continues its
+conversation, and every later reply to it branches off into a new one. Each message is thus in
+exactly one conversation, right after the message that it answers. Only a thread of bounded size
+meets in one task.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.quote_parsing import parse_message
@@ -19,26 +21,31 @@ from scorebook.operators.rows import append_by_name, lookup_join, salted_join
 from scorebook.sources.folders import Scratch, materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
+CHAT_MARKERS = ("<|im_start|>", "<|im_end|>")
 
-_LEVEL = "struct<depth int, hashes array<bigint>, lengths array<int>, total_length bigint>"
-_PARSED = f"own_text string, levels array<{_LEVEL}>, n_passages bigint"
+_PARSED = """
+    segments array<struct<block int, text string>>,
+    blocks array<struct<block int, depth int, hashes array<bigint>>>,
+    n_passages bigint"""
 
 
 def link_replies(
-    messages: DataFrame, min_share: float = 0.2, passages_per_task: int = 100_000
+    messages: DataFrame, min_share: float = 0.5, passages_per_task: int = 500_000
 ) -> DataFrame:
     """Find what each of the messages (`conv_id`, `turn`, `role`, `text`) answers in its thread.
 
-    Each level of a quote is traced to the earlier message that first wrote the most of it, at least
-    `min_share`. The shallowest traced level is the message answered (`link` is `quoted`). Deeper
-    levels tell what that message answered, in case it quotes nothing itself (`nested`). Any other
-    message answers the one before it (`adjacent`), unless it opens the thread (null).
+    A quoted block comes from the earlier message that first had at least `min_share` of its
+    passages. The shallowest level with such a block tells the message answered (`link` is
+    `quoted`). Deeper levels tell what that message answered, in case it quotes nothing itself
+    (`nested`). Any other message answers the one before it (`adjacent`), unless it opens the thread
+    (null). A block is removed only if every passage of it is in an earlier message of the thread.
+    Any other stays as it is, like a quote from a book, and counts towards `n_untraced`.
 
-    Returns every row with its `text` free of quotes, a unique `message` number, its `parent` and
+    Returns every row with the `text` that is left, a unique `message` number, its `parent` and
     `parent_turn`, `link`, and the `conversation` (its first message) and `position` that it has.
     Null texts count as empty, null turns come last, and rows without `conv_id` form one thread.
     Rows that share a turn are ordered by role and a hash of their text; a repeated row is one more
-    message. An empty table gives no rows.
+    message. Other columns are ignored, and an empty table gives no rows.
 
     A thread with more than `passages_per_task` passages is spread over many tasks, at the price of
     more shuffles. That number never changes the result.
@@ -48,7 +55,7 @@ def link_replies(
     parsed = map_texts(ordered.drop("text_hash"), _parse_all, _PARSED)
     parsed = numbered(parsed, "message", partial(materialize, purpose="messages"))
 
-    passages = parsed.select(F.struct("conv_id").alias("thread"), "message", "levels", "n_passages")
+    passages = parsed.select(F.struct("conv_id").alias("thread"), "message", "blocks", "n_passages")
     with Scratch("threads") as scratch:
         threads = scratch.hold(
             passages.groupBy("thread").agg(
@@ -58,36 +65,40 @@ def link_replies(
         )
         large = threads.where("large").drop("opener")
         passages = lookup_join(passages, large, "thread", "message")
-        traced = [
+        matches = [
             _match_within_tasks(passages.where("large IS NULL")),
             _match_across_tasks(passages.where("large")),
         ]
-        claims = [_quoted_parents(_best_originals(matches, min_share)) for matches in traced]
+        blocks = scratch.hold(append_by_name(_trace_blocks(each, min_share) for each in matches))
+        claims = _quoted_parents(_best_originals(blocks))
         parents = materialize(_settle_parents(parsed, threads, claims), "parents")
+        untraced = blocks.where("NOT is_traced").groupBy("message")
+        untraced = materialize(untraced.agg(F.collect_list("block").alias("untraced")), "untraced")
     turns = parsed.selectExpr("message AS parent", "turn AS parent_turn")
     return (
-        parsed.join(salted_join(parents, turns, "parent", "message"), "message")
+        _without_traced_blocks(lookup_join(parsed, untraced, "message", "message"))
+        .join(salted_join(parents, turns, "parent", "message"), "message")
         .join(_positions(parents), "message")
-        .selectExpr(
-            *("conv_id", "turn", "role", "own_text AS text", "message"),
+        .select(
+            *("conv_id", "turn", "role", "text", "n_untraced", "message"),
             *("parent", "parent_turn", "link", "conversation", "position"),
         )
     )
 
 
 def _parse_all(texts: pa.Array) -> list:
-    own_texts, levels = zip(*map(parse_message, texts.to_pylist()))
-    return [own_texts, levels, [sum(len(level.hashes) for level in each) for each in levels]]
+    segments, blocks = zip(*map(parse_message, texts.to_pylist()))
+    return [segments, blocks, [sum(len(block.hashes) for block in each) for each in blocks]]
 
 
 def _each_passage(messages: DataFrame) -> DataFrame:
-    passage = F.inline(F.arrays_zip("hashes", "lengths")).alias("hash", "length")
-    levels = messages.select("thread", "message", F.inline("levels"))
-    return levels.select("thread", "message", "depth", "total_length", passage)
+    blocks = messages.select("thread", "message", F.inline("blocks"))
+    sized = blocks.withColumn("block_size", F.size("hashes"))
+    return sized.withColumn("hash", F.explode("hashes")).drop("hashes")
 
 
 def _match_within_tasks(messages: DataFrame) -> DataFrame:
-    """Each quoted passage with its first writer, the `original`, and its number of `writers`.
+    """Each quoted passage with the first message to hold it, the `original`, and its `writers`.
 
     The one shuffle by thread, a row per message, also serves all the groupings that follow.
     """
@@ -96,7 +107,7 @@ def _match_within_tasks(messages: DataFrame) -> DataFrame:
         _each_passage(messages.repartition("thread"))
         .select(
             "*",
-            F.min(F.when(is_own, F.col("message"))).over(same).alias("original"),
+            F.min("message").over(same).alias("original"),
             F.count_if(is_own).over(same).alias("writers"),
         )
         .where(~is_own)
@@ -106,29 +117,55 @@ def _match_within_tasks(messages: DataFrame) -> DataFrame:
 def _match_across_tasks(messages: DataFrame) -> DataFrame:
     """The rows of `_match_within_tasks`, for threads in which any number may quote one passage."""
     passages = _each_passage(messages).withColumn("passage", F.xxhash64("thread", "hash"))
-    originals = (
-        passages.where("depth = 0")
-        .groupBy("passage")
-        .agg(F.min("message").alias("original"), F.count("*").alias("writers"))
+    originals = passages.groupBy("passage").agg(
+        F.min("message").alias("original"), F.expr("count_if(depth = 0) AS writers")
     )
     return salted_join(passages.where("depth > 0"), originals, "passage", "message")
 
 
-def _best_originals(matches: DataFrame, min_share: float) -> DataFrame:
-    """The `original` of each `depth` of each `message`. What many wrote is weak evidence."""
+def _trace_blocks(matches: DataFrame, min_share: float) -> DataFrame:
+    """Whether each block `is_traced`, and its best `source`. What many wrote is weak evidence."""
+    block = ["message", "block", "depth", "thread"]
+    is_source = f"original < message AND share >= {min_share}"
     return (
-        matches.where("original < message")
-        .groupBy("thread", "message", "depth", "original")
+        matches.groupBy(*block, "original")
+        .agg(
+            F.expr("count(*) / max(block_size) AS share"),
+            F.expr("round(sum(1 / greatest(writers, 1)), 6) AS evidence"),
+        )
+        .groupBy(block)
         .agg(
-            F.expr("sum(length) / max(total_length) AS share"),
-            F.expr("round(sum(length / writers), 6) AS evidence"),
+            F.expr("bool_and(original < message) AS is_traced"),
+            F.expr(f"max(if({is_source}, struct(evidence, original), NULL)) AS source"),
         )
-        .where(F.col("share") >= min_share)
-        .groupBy("message", "thread", "depth")
+        .drop("thread")
+    )
+
+
+def _best_originals(blocks: DataFrame) -> DataFrame:
+    """The `original` with the most evidence at each `depth` of each `message`."""
+    return (
+        blocks.where("source IS NOT NULL")
+        .repartition("message")
+        .groupBy("message", "depth", "source.original")
+        .agg(F.expr("round(sum(source.evidence), 6) AS evidence"))
+        .groupBy("message", "depth")
         .agg(F.expr("max_by(original, struct(evidence, original)) AS original"))
     )
 
 
+def _without_traced_blocks(parsed: DataFrame) -> DataFrame:
+    left = "filter(segments, each -> each.block = 0 OR array_contains(untraced, each.block))"
+    text = F.array_join("left.text", "")
+    # Blank lines that only set a closing quote apart go with it.
+    lost_its_end = F.expr("try_element_at(left, -1).block != try_element_at(segments, -1).block")
+    return parsed.withColumn("left", F.expr(left)).select(
+        *("conv_id", "turn", "role", "message"),
+        F.when(lost_its_end, F.rtrim(text, F.lit("\r\n"))).otherwise(text).alias("text"),
+        F.expr("bigint(coalesce(array_size(untraced), 0)) AS n_untraced"),
+    )
+
+
 def _quoted_parents(levels: DataFrame) -> DataFrame:
     """Each level answers the next deeper one: claims of a `parent` for a `message`."""
     steps = """transform(levels, (level, i) -> named_struct(
@@ -137,7 +174,7 @@ def _quoted_parents(levels: DataFrame) -> DataFrame:
         'link', if(i = 0, 'quoted', 'nested'),
         'direct', i = 0 OR get(levels, i - 1).depth + 1 = level.depth))"""
     return (
-        levels.groupBy("message", "thread")
+        levels.groupBy("message")
         .agg(F.expr("sort_array(collect_list(struct(depth, original))) AS levels"))
         .selectExpr(f"inline({steps})")
         .where("direct AND parent < message")
@@ -145,7 +182,7 @@ def _quoted_parents(levels: DataFrame) -> DataFrame:
     )
 
 
-def _settle_parents(parsed: DataFrame, threads: DataFrame, claims: list[DataFrame]) -> DataFrame:
+def _settle_parents(parsed: DataFrame, threads: DataFrame, claims: DataFrame) -> DataFrame:
     """A message's own quotes outrank what others show, and that outranks mere adjacency."""
     adjacent = parsed.selectExpr("message", "message - 1 AS parent", "'adjacent' AS link")
     openers = threads.selectExpr("opener AS message", "true AS opens")
@@ -153,7 +190,7 @@ def _settle_parents(parsed: DataFrame, threads: DataFrame, claims: list[DataFram
     latest = (F.expr(f"max(if(link = '{link}', parent, NULL)) AS {link}") for link in links)
     strongest = F.coalesce(*(F.when(F.col(link).isNotNull(), link) for link in links))
     return (
-        append_by_name([*claims, adjacent, openers])
+        append_by_name([claims, adjacent, openers])
         .groupBy("message")
         .agg(*latest, F.max("opens").alias("opens"))
         .withColumn("adjacent", F.expr("if(opens, NULL, adjacent)"))
@@ -187,15 +224,29 @@ def _positions(parents: DataFrame) -> DataFrame:
 
 
 def format_conversations(
-    linked: DataFrame, template: str = CHAT_TEMPLATE, messages_per_part: int = 256
+    linked: DataFrame,
+    template: str = CHAT_TEMPLATE,
+    messages_per_part: int = 256,
+    markers: Sequence[str] = CHAT_MARKERS,
 ) -> DataFrame:
     """Write out the conversations of `link_replies`, each message by `template` (role, text).
 
-    A conversation of more than `messages_per_part` messages goes on in further rows. Returns
-    `conv_id`, `conversation`, `part`, the turn that its first message answers as `replies_to`, its
-    `turns`, `n_messages`, `n_quoting` and the formatted `text`. A null role reads `unknown`.
+    Where a role or a text holds one of the template's `markers`, a backslash goes after its first
+    character, so that no message can forge a turn. A conversation of more than `messages_per_part`
+    messages goes on in further rows.
+
+    Returns `conv_id`, `conversation`, `part`, the turn that its first message answers as
+    `replies_to`, its `turns`, `n_messages`, `n_quoting`, `n_untraced` and the formatted `text`. A
+    null role reads `unknown`, and an empty table gives no rows.
     """
-    formatted = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text")
+
+    def defused(text: Column) -> Column:
+        for marker in markers:
+            text = F.replace(text, F.lit(marker), F.lit(marker[0] + "\\" + marker[1:]))
+        return text
+
+    role = F.coalesce("role", F.lit("unknown"))
+    formatted = F.format_string(template, defused(role), defused(F.col("text")))
     entry = F.struct("position", "turn", "parent_turn", formatted.alias("text"))
     part = F.expr(f"position DIV {messages_per_part} AS part")
     return (
@@ -203,6 +254,7 @@ def format_conversations(
         .agg(
             F.sort_array(F.collect_list(entry)).alias("entries"),
             F.count_if(F.col("link") == "quoted").alias("n_quoting"),
+            F.sum("n_untraced").alias("n_untraced"),
         )
         .selectExpr(
             "conv_id",
@@ -212,6 +264,7 @@ def format_conversations(
             "entries.turn AS turns",
             "bigint(size(entries)) AS n_messages",
             "n_quoting",
+            "n_untraced",
             "array_join(entries.text, '') AS text",
         )
     )

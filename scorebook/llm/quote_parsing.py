@@ -1,80 +1,128 @@
-"""Taking one message apart into its own words and what it quotes, level by level."""
+"""Taking one message apart into its own words and the blocks that it seems to quote."""
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-_MARKERS = re.compile(r" {0,3}>[> \t]*")
-_ATTRIBUTION = re.compile(r"(?:wrote|writes|said|schrieb.{0,80}|a écrit|escribió)\s?:$")
-_WIDE_MARK = re.compile(r"[^\x00-\x7F\w]")
-_NOT_WORD = bytes(byte for byte in range(128) if not chr(byte).isalnum() and chr(byte) != "\n")
-_AS_RUNNING_TEXT = bytes.maketrans(b"!?\t\n\v\f\r", b"..     ")
-_FENCE = "```"
+PASSAGE_WORDS = 4
 
+_MARKERS = re.compile(r" {0,3}(?:>(?!=)[ \t]*)+")
+_ATTRIBUTION = re.compile(r".{0,160}(?:wrote|writes|schrieb.{0,80}|a écrit|escribió)\s?:")
+# Kana and Chinese characters are written without spaces, so each counts as a word.
+_UNSPACED = "぀-ヿ㐀-鿿"
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
+_LINE = re.compile(r"[^\n]*\n|[^\n]+")
+_SENTENCE_END = re.compile(r"[.!?]\s|\n")
+_FENCE, _PYTHON_PROMPT = "```", ">>> "
 
-class Level(NamedTuple):
-    """The distinct normalised passages at one quote `depth` (0: unquoted), by hash and length."""
 
+class Segment(NamedTuple):
+    """A stretch of a message: its own text if `block` is 0, else the quoted block so numbered."""
+
+    block: int
+    text: str
+
+
+class Block(NamedTuple):
+    """The hashes of the distinct passages of a `block`, which is quoted `depth` levels deep."""
+
+    block: int
     depth: int
     hashes: list[int]
-    lengths: list[int]
-    total_length: int
 
 
-def parse_message(text: str) -> tuple[str, list[Level]]:
-    """The text without its quotes, and the passages at each level.
+class _Line(NamedTuple):
+    depth: int
+    text: str
+    words: list[str]
+    introduces: bool = False
+
+
+@dataclass
+class _Run:
+    depth: int
+    lines: list[str] = field(default_factory=list)
+    words: list[str] = field(default_factory=list)
+
+
+def parse_message(text: str) -> tuple[list[Segment], list[Block]]:
+    """The segments, which add up to exactly the text, and the passages of each block.
+
+    A line's level is its number of leading `>`, except in a fenced block of code, before `=`, or
+    in a row of Python prompts. A block is a paragraph at one level, with the blank lines after it
+    and any line such as "On Monday, Kim wrote:" that introduces it.
 
-    A line's level is its number of leading `>`, except within a fenced block of code. A line such
-    as "On Monday, Kim wrote:" goes with the deeper quote that it introduces. Passages are both the
-    sentences, which survive re-wrapping, and the lines, which survive cutting. Case, punctuation
-    and spacing do not matter to them.
+    A passage is four words, whatever their case, punctuation and wrapping. The message's own text
+    offers one at every word, and a quoted block asks for just enough to cover all of its words, so
+    a quote is found wherever it was cut. A shorter block has to be a whole line or sentence.
     """
-    lines = _without_attributions(_levels(text))
-    passages = defaultdict(set)
-    for (depth, is_blank), block in groupby(lines, lambda line: (line[0], not line[1].strip())):
-        if not is_blank:
-            passages[depth].update(_passages("\n".join(map(itemgetter(1), block))))
-    levels = []
-    for depth, distinct in passages.items():
-        hashes = [xxh64_intdigest(passage) - (1 << 63) for passage in distinct]
-        lengths = list(map(len, distinct))
-        levels.append(Level(depth, hashes, lengths, sum(lengths)))
-
-    runs = groupby(lines, lambda line: line[0] == 0)
-    own = ("\n".join(map(itemgetter(1), run)).strip("\n") for is_own, run in runs if is_own)
-    return "\n\n".join(filter(str.strip, own)), levels
-
-
-def _passages(paragraph: str) -> Iterator[bytes]:
-    """The letters and digits of each line and of each sentence, case-folded."""
-    if not paragraph.isascii():
-        paragraph = _WIDE_MARK.sub(" ", paragraph)
-    text = paragraph.casefold().encode()
-    sentences = text.translate(_AS_RUNNING_TEXT).replace(b". ", b"\n")
-    return filter(None, (text + b"\n" + sentences).translate(None, _NOT_WORD).split(b"\n"))
-
-
-def _levels(text: str) -> list[tuple[int, str]]:
+    segments, blocks, own_words = [], [], []
+    for run in _runs(_mark_introductions(_lines(text))):
+        if run.depth:
+            last = max(len(run.words) - PASSAGE_WORDS, 0)
+            covering = _passages(run.words, [*range(0, last, PASSAGE_WORDS), last])
+            blocks.append(Block(len(blocks) + 1, run.depth, _hashes(covering)))
+        else:
+            own_words += run.words
+        segments.append(Segment(len(blocks) if run.depth else 0, "".join(run.lines)))
+
+    own = "".join(segment.text for segment in segments if not segment.block)
+    wholes = map(_words, {*own.split("\n\n"), *own.split("\n"), *_SENTENCE_END.split(own)})
+    short = [words for words in wholes if 0 < len(words) < PASSAGE_WORDS]
+    offered = _passages(own_words, range(len(own_words) - PASSAGE_WORDS + 1))
+    return segments, [Block(0, 0, _hashes([*offered, *short])), *blocks]
+
+
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.casefold())
+
+
+def _passages(words: list[str], starts: Iterable[int]) -> list[list[str]]:
+    return [words[start : start + PASSAGE_WORDS] for start in starts]
+
+
+def _hashes(passages: list[list[str]]) -> list[int]:
+    return [xxh64_intdigest(text.encode()) - (1 << 63) for text in set(map(" ".join, passages))]
+
+
+def _lines(text: str) -> Iterator[_Line]:
     lines, in_code = [], False
-    for line in text.replace("\r\n", "\n").split("\n"):
-        if not in_code and (markers := _MARKERS.match(line)):
-            lines.append((markers[0].count(">"), line[markers.end() :]))
+    for line in _LINE.findall(text):
+        markers = None if in_code else _MARKERS.match(line)
+        lines.append(_Line(markers[0].count(">") if markers else 0, line, _words(line)))
+        in_code ^= line.lstrip().startswith(_FENCE) and line.count(_FENCE) == 1
+    for _, alike in groupby(lines, lambda line: line.depth > 0):
+        alike = list(alike)
+        is_code = all(line.text.lstrip().startswith(_PYTHON_PROMPT) for line in alike)
+        yield from (line._replace(depth=0) for line in alike) if is_code else alike
+
+
+def _mark_introductions(lines: Iterable[_Line]) -> list[_Line]:
+    marked, next_depth = [], 0
+    for line in reversed(list(lines)):
+        introduces = line.depth < next_depth and _ATTRIBUTION.fullmatch(line.text.rstrip())
+        marked.append(line._replace(words=[], introduces=True) if introduces else line)
+        if line.words or (not line.depth and line.text.strip()):
+            next_depth = line.depth
+    return marked[::-1]
+
+
+def _runs(lines: list[_Line]) -> list[_Run]:
+    """Own text and quoted blocks in turn. Lines without words `lead` into a block or trail one."""
+    runs, lead, after_break = [_Run(0)], [], False
+    for line in lines:
+        if line.words or (line.text.strip() and not line.depth and not line.introduces):
+            if line.depth != runs[-1].depth or (line.depth and after_break):
+                runs.append(_Run(line.depth))
+            runs[-1].lines += [*lead, line.text]
+            runs[-1].words += line.words
+            lead, after_break = [], False
         else:
-            lines.append((0, line))
-            in_code ^= line.lstrip().startswith(_FENCE) and line.count(_FENCE) == 1
-    return lines
-
-
-def _without_attributions(lines: list[tuple[int, str]]) -> list[tuple[int, str]]:
-    kept, next_depth = [], 0
-    for depth, line in reversed(lines):
-        if not (depth < next_depth and _ATTRIBUTION.search(line.rstrip())):
-            kept.append((depth, line))
-        if line.strip():
-            next_depth = depth
-    return kept[::-1]
+            leads = lead or line.introduces or (line.depth and not runs[-1].depth)
+            (lead if leads else runs[-1].lines).append(line.text)
+            after_break = True
+    return [run for run in [*runs, _Run(0, lead)] if run.lines]
