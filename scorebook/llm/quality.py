@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from scorebook.functions.columns import quoted
+from scorebook.llm.robust_covariance import RobustCovariance
 from scorebook.llm.texts import WORD, text_hash, whole_text
 from scorebook.operators.rows import lookup_join, with_costly_columns
 from scorebook.sources.folders import materialize, staged
@@ -11,43 +12,48 @@ from scorebook.sources.folders import materialize, staged
 _WINDOW_WORDS = 8
 _FEATURE_GRID = 1024
 
-# Each statistic, transformed to be roughly normal, and the spread in it that is never suspicious.
-# The arcsine of its root makes the noise in a share the same whatever the share is.
+# Statistics that vary among ordinary texts, transformed to be roughly normal. The arcsine of its
+# root makes the noise in a share the same whatever the share is.
 _FEATURES = {
-    "word_length": ("ln(word_chars / n_words)", 0.08),
-    "symbols": ("asin(sqrt(n_symbols / word_chars))", 0.04),
-    "capitals": ("asin(sqrt(n_capitals / word_chars))", 0.06),
-    "non_letters": ("asin(sqrt(n_non_letters / word_chars))", 0.06),
-    "repeated_lines": ("asin(sqrt(n_dup_lines / n_lines))", 0.2),
-    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", 0.2),
+    "word_length": "ln(word_chars / n_words)",
+    "capitals": "asin(sqrt(n_capitals / word_chars))",
+    "marks": "asin(sqrt(n_marks / word_chars))",
+    "variety": "ln(1 + n_distinct_words) / ln(1 + n_words)",
 }
+_RIDGE = 2 / _FEATURE_GRID
+# A language's scatter counts for this many texts in that of each of its sources.
+_LANGUAGE_WEIGHT = 20
+# What is assumed of a language before any text is seen: a wide spread, worth two texts.
+_VAGUE_SPREAD, _VAGUE_WEIGHT = 0.05, 2
+# At this many words, chance adds as much variance to a text's statistics as its style does.
+_NOISY_WORDS = 100
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Replace column `text` by counts over the whole of it. A null text has no words.
 
-    `n_words` counts runs between ASCII white space and `word_chars` their code points, of which
-    `n_symbols` are one of `#*$%&|<>`, `n_capitals` upper case and `n_non_letters` no letters.
-    `n_lines` counts lines with a word, and `n_dup_lines` those equal to an earlier one.
-    `n_repeat_words` counts the words in windows of eight that occur more than once.
+    `n_words` counts runs between ASCII white space, `n_distinct_words` the different ones and
+    `word_chars` their code points. Of these, `n_symbols` are one of `#*$%&|<>`, `n_capitals` upper
+    case and `n_marks` neither letters nor digits. `n_dup_lines` counts the lines with a word that
+    equal an earlier one, and `n_repeat_words` the words in windows of eight that occur repeatedly.
     """
-    others = docs.drop("text").columns
     lines = F.filter(F.split("whole", "\n"), lambda line: line.rlike(WORD))
     words = F.regexp_extract_all("whole", F.lit(WORD), 0)
-    texts = with_costly_columns(docs, {"whole": whole_text()}).drop("text")
+    rows = docs.select(F.struct(*map(quoted, docs.drop("text").columns)).alias("others"), "text")
+    texts = with_costly_columns(rows, {"whole": whole_text()}).drop("text")
     parts = with_costly_columns(texts, {"words": words, "lines": lines})
     counts = {
         "n_words": F.size("words"),
+        "n_distinct_words": F.size(F.array_distinct("words")),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("whole", F.lit("[#*$%&|<>]")),
         "n_capitals": F.regexp_count("whole", F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count("whole", F.lit(r"[^\p{L}\s\p{M}]")),
-        "n_lines": F.size("lines"),
+        "n_marks": F.regexp_count("whole", F.lit(r"[^\p{L}\s\p{M}\p{N}]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeated_windows(),
     }
-    return parts.select(*others, *(n.cast("bigint").alias(name) for name, n in counts.items()))
+    return parts.select("others.*", *(n.cast("bigint").alias(name) for name, n in counts.items()))
 
 
 def _words_in_repeated_windows() -> Column:
@@ -71,23 +77,22 @@ def _words_in_repeated_windows() -> Column:
 
 
 def judge_quality(
-    docs: DataFrame,
-    min_words: int = 20,
-    max_repeat_percent: int = 30,
-    false_alarm_rate: float = 1e-5,
-    min_peers: int = 50,
+    docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, max_distance: float = 10.0
 ) -> DataFrame:
     """Decide for every row whether its `text` is fit to train on.
 
     A text fails the base rules with fewer than `min_words` words, as null and empty ones do, or
     with more than `max_repeat_percent` of them in repeated windows. The others are compared with
-    their peers, all base-passing rows of the same `lang` and `source`, by Mahalanobis distance from
-    a robust estimate. The cut-off is the distance that normal data exceed at `false_alarm_rate`.
+    their peers, all base-passing rows of the same `lang` and `source`, and rejected beyond a
+    Mahalanobis distance of `max_distance` from the peers' robust estimate. Clean texts have far
+    heavier tails than normal data, hence the wide default. Short ones are allowed more scatter.
 
-    A null language or source is a value like any other. Sources with fewer than `min_peers` rows
-    in a language are pooled, and among a mere handful of peers nobody is an outlier. Equal texts
-    among peers get equal verdicts. `doc_id` is only passed on, so it may be null or repeat, and an
-    empty table gives no rows.
+    One rule holds at every size. Peers have their own centre, and the fewer they are, the more of
+    their scatter is the usual one within their language's sources. A text without peers is kept.
+
+    A null language or source is a value like any other. Equal texts among peers get equal verdicts.
+    `doc_id` is only passed on, so it may be null or repeat. Other columns are ignored, and an empty
+    table gives no rows.
 
     Returns `doc_id`, five counts of `text_statistics`, `base_failed`, `kept`, `distance` (null
     where the base rules fail) and `text_hash`.
@@ -95,29 +100,43 @@ def judge_quality(
     rows = docs.select("doc_id", text_hash(), _id_of("lang"), _id_of("lang", "source"), "text")
     repetitive = f"100 * n_repeat_words > {max_repeat_percent} * n_words"
     fails = f"n_words < {max(min_words, 1)} OR {repetitive}"
-    with staged(text_statistics(rows).withColumn("base_failed", F.expr(fails))) as counted:
-        points = materialize(_features_among_peers(counted, min_peers), "features")
-    model = RobustCovariance(list(_FEATURES), [floor for _, floor in _FEATURES.values()])
-    estimates = model.fit(points.where("NOT base_failed"), "peers", "doc_id")
-    cut_off = chi_square_quantile(1 - false_alarm_rate, len(_FEATURES)) ** 0.5
+    features = {
+        name: F.expr(f"if(base_failed, NULL, rint({formula} * {_FEATURE_GRID}) / {_FEATURE_GRID})")
+        for name, formula in _FEATURES.items()
+    }
+    counted = materialize(text_statistics(rows), "statistics")
+    points = counted.withColumn("base_failed", F.expr(fails)).withColumns(features)
+    model = RobustCovariance(list(_FEATURES), _RIDGE)
+    estimates = _fit_peers(model, points.where("NOT base_failed"))
+    own_share = F.col("n_words") / (F.col("n_words") + _NOISY_WORDS)
     return (
-        lookup_join(points, estimates, "peers", "doc_id")
-        .withColumn("distance", F.round(F.sqrt(model.squared_distance()), 6))
-        .withColumn("kept", F.coalesce(F.col("distance") <= cut_off, F.lit(False)))
+        lookup_join(points, estimates, "lang_source_id", "doc_id")
+        .withColumn("distance", F.round(F.sqrt(own_share * model.squared_distance()), 6))
+        .withColumn("kept", F.coalesce(F.col("distance") <= max_distance, F.lit(False)))
         .select("doc_id", *_COUNTS, "base_failed", "kept", "distance", "text_hash")
     )
 
 
-def _features_among_peers(counted: DataFrame, min_peers: int) -> DataFrame:
-    sizes = counted.where("NOT base_failed").groupBy("lang_source_id").count()
-    large = sizes.where(F.col("count") >= min_peers)
-    features = (
-        f"if(base_failed, NULL, rint({formula} * {_FEATURE_GRID}) / {_FEATURE_GRID}) AS {name}"
-        for name, (formula, _) in _FEATURES.items()
-    )
-    peers = "if(count IS NULL, lang_id, lang_source_id) AS peers"
-    sized = lookup_join(counted, large, "lang_source_id", "doc_id")
-    return sized.selectExpr("doc_id", "text_hash", *_COUNTS, "base_failed", peers, *features)
+def _fit_peers(model: RobustCovariance, points: DataFrame) -> DataFrame:
+    """Estimate how a language's texts scatter about their sources' medians, then each source."""
+    medians = (F.median(name).alias(f"median_{name}") for name in _FEATURES)
+    sources = points.groupBy("lang_source_id", "lang_id").agg(F.count("*").alias("texts"), *medians)
+    with staged(sources) as sources:
+        # The only text of a source tells nothing about scatter.
+        offsets = lookup_join(points, sources.drop("lang_id"), "lang_source_id", "doc_id")
+        offsets = offsets.where("texts > 1").selectExpr(
+            "lang_id", "doc_id", *(f"{name} - median_{name} AS {name}" for name in _FEATURES)
+        )
+        vague = model.vague_prior(_VAGUE_SPREAD)
+        with staged(offsets) as offsets:
+            unknown = sources.select("lang_id").distinct().withColumn("estimate", vague)
+            languages = model.fit(offsets, "lang_id", "doc_id", unknown, _VAGUE_WEIGHT)
+        # Moved to a source's medians, its language's estimate is also a start for the search.
+        centre = F.array(*(f"median_{name}" for name in _FEATURES))
+        prior = F.coalesce("estimate", vague).withField("centre", centre)
+        priors = lookup_join(sources, languages, "lang_id", "lang_source_id")
+        priors = priors.withColumn("estimate", prior)
+        return model.fit(points, "lang_source_id", "doc_id", priors, _LANGUAGE_WEIGHT)
 
 
 def _id_of(*columns: str) -> Column:

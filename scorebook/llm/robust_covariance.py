@@ -2,7 +2,8 @@
 
 The MCD of a group is the mean and covariance of the half of its points that lie closest together,
 so up to half may be outliers without moving it. It is found by the concentration steps of
-Rousseeuw and Van Driessen (1999), from two fixed starts in the manner of Olive (2004).
+Rousseeuw and Van Driessen (1999), from two fixed starts in the manner of Olive (2004). The
+scatter can be shrunk towards a prior (Boudt et al., 2020), so that a group of any size has one.
 
 A step reads every point once and never gathers or sorts a group. Tasks sum up moments in thin
 shells of equal distance; the closest half is then the innermost shells and a share of the next.
@@ -42,14 +43,13 @@ def chi_square_quantile(chance: float, freedom: int) -> float:
 class RobustCovariance:
     """Fits and applies estimates over the columns `features`, none of which may be null.
 
-    `floors` holds a standard deviation for each feature whose square is added to its variance. It
-    is the spread that never counts as unusual, and it keeps the estimate invertible where most of
-    a group agree exactly. Features should be rounded to a binary grid: medians then need little
-    memory, and sums do not depend on their order.
+    `ridge` is a small standard deviation whose square is added to every variance, to keep an
+    estimate invertible where most of a group agree exactly. Features should be rounded to a binary
+    grid: medians then need little memory, and sums do not depend on their order.
     """
 
-    def __init__(self, features: Sequence[str], floors: Sequence[float]):
-        self._features, self._floors = list(features), list(floors)
+    def __init__(self, features: Sequence[str], ridge: float):
+        self._features, self._ridge = list(features), ridge
         self._size = len(self._features)
         self._cells = [(i, j) for i in range(self._size) for j in range(self._size)]
         self._moments = {"n": "1D"} | {f"s{i}": name for i, name in enumerate(features)}
@@ -57,28 +57,37 @@ class RobustCovariance:
             f"s{i}_{j}": f"{features[i]} * {features[j]}" for i, j in self._cells if i <= j
         }
 
-    def fit(self, points: DataFrame, group: str, spread_by: str, max_steps: int = 20) -> DataFrame:
-        """The reweighted MCD `estimate` of each `group`: its `centre`, `precision` and `log_det`.
+    def vague_prior(self, spread: float) -> Column:
+        """An estimate without a centre, of unrelated features that all have this `spread`."""
+        scatter = [f"{spread**2 * (i == j)}D" for i, j in self._cells]
+        return F.expr(self._estimate(["double(NULL)"] * self._size, scatter))
 
-        Steps end when no determinant falls by 1% any more. Where there are too many groups to
-        broadcast, the column `spread_by` deals a large group's points out to tasks.
+    def fit(
+        self, points: DataFrame, group: str, spread_by: str, priors: DataFrame, prior_weight: float
+    ) -> DataFrame:
+        """The reweighted MCD `estimate` of each `group`: `centre`, `scatter` and its `precision`.
+
+        The centre is the group's own. In the scatter, the group's `estimate` in `priors` counts for
+        `prior_weight` points. A group is finished once a step lowers neither of its determinants by
+        1%. None ever rises and the ridge bounds them, so every group does finish. Where there are
+        too many groups to broadcast, the column `spread_by` deals a large one out to tasks.
         """
+        priors = priors.selectExpr(group, "estimate AS prior", f"{prior_weight}D AS prior_weight")
         with Scratch("covariance") as scratch:
-            fits = scratch.hold(self._starts(points, group))
-            small = fits_broadcast(fits)
+            fits = scratch.hold(self._starts(points, group, priors))
+            small = fits_broadcast(fits.select(group, "estimates"))
 
-            def measured(estimates: DataFrame) -> DataFrame:
+            def measured(rows: DataFrame) -> DataFrame:
+                estimates = rows.select(group, "estimates")
                 joined = lookup_join(points, estimates, group, spread_by, small)
                 each = joined.select("*", F.posexplode("estimates").alias("start", "estimate"))
                 return each.withColumn("distance", self.squared_distance())
 
-            for step in range(max_steps):
-                concentrated = self._concentrate(measured(fits.drop("gain")), group)
-                fits = scratch.replace(fits, concentrated)
-                if step and fits.where(F.col("gain") > _SETTLED_LOG_DETERMINANT).isEmpty():
-                    break
-            tightest = fits.select(group, F.array(F.array_min("estimates")).alias("estimates"))
-            return materialize(self._reweight(measured(tightest), group), "covariance")
+            while not (unsettled := fits.where("NOT settled")).isEmpty():
+                halves = self._closest_halves(measured(unsettled), group)
+                fits = scratch.replace(fits, self._concentrate(fits.join(halves, group, "left")))
+            tightest = fits.withColumn("estimates", F.array(F.array_min("estimates")))
+            return materialize(self._reweight(tightest, measured(tightest), group), "covariance")
 
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance of a row's features from its column `estimate`."""
@@ -90,8 +99,8 @@ class RobustCovariance:
         )
         return F.abs(F.expr(" + ".join(terms)))
 
-    def _starts(self, points: DataFrame, group: str) -> DataFrame:
-        """The ordinary estimate, and one from each feature's median and interquartile range."""
+    def _starts(self, points: DataFrame, group: str, priors: DataFrame) -> DataFrame:
+        """The prior, or the ordinary estimate if that has no centre, and one from the quartiles."""
         quartiles = (
             F.expr(f"percentile({name}, array(0.25, 0.5, 0.75)) AS q{i}")
             for i, name in enumerate(self._features)
@@ -100,67 +109,87 @@ class RobustCovariance:
             f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_INTERQUARTILE_RANGE}D, 2)" if i == j else "0D"
             for i, j in self._cells
         ]
-        by_medians = self._estimate([f"q{i}[1]" for i in range(self._size)], spread)
-        return (
-            points.groupBy(group)
-            .agg(*self._sums(), *quartiles)
-            .selectExpr(group, f"array({self._from_moments(1.0)}, {by_medians}) AS estimates")
+        by_medians = self._estimate([f"q{i}[1]" for i in range(self._size)], self._shrunk(spread))
+        by_prior = f"if(prior.centre[0] IS NULL, {self._from_moments(1.0)}, prior)"
+        # A start is not the estimate of any half, so the first step must replace it.
+        unrated = F.transform(
+            F.expr(f"array({by_prior}, {by_medians})"),
+            lambda start: start.withField("log_det", F.lit(math.inf)),
         )
+        summed = points.groupBy(group).agg(self._sums(), *quartiles).join(priors, group)
+        started = summed.select(*priors.columns, unrated.alias("estimates"))
+        return started.withColumn("settled", F.lit(False))
 
-    def _concentrate(self, measured: DataFrame, group: str) -> DataFrame:
-        """Estimate anew from the closest half, and note the `gain` in log determinant."""
+    def _closest_halves(self, measured: DataFrame, group: str) -> DataFrame:
+        """The moments of the half of each group that is closest to each of its estimates."""
         shell = F.floor(F.log2(1 + F.col("distance")) * _SHELLS_PER_DOUBLING).alias("shell")
         run = Window.partitionBy(group, "start")
-        half = F.floor((F.sum("n").over(run) + self._size + 1) / 2)
-        closer = F.sum("n").over(run.orderBy("shell")) - F.col("n")
-        estimate = self._from_moments(self._consistency(0.5))
+        half = F.ceil(F.sum("sums.n").over(run) / 2)
+        closer = F.sum("sums.n").over(run.orderBy("shell")) - F.col("sums.n")
+        weighted = (F.expr(f"sum(share * sums.{name}) AS {name}") for name in self._moments)
         return (
             measured.groupBy(group, "start", shell)
-            .agg(*self._sums(), F.max("estimate.log_det").alias("before"))
+            .agg(self._sums())
             .repartition(group)
-            .withColumn("share", F.least(F.lit(1.0), (half - closer) / F.col("n")))
+            .withColumn("share", F.least(F.lit(1.0), (half - closer) / F.col("sums.n")))
             .where("share > 0")
-            .groupBy(group, "start", "before")
-            .agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in self._moments))
-            .selectExpr(group, "start", "before", f"{estimate} AS estimate")
+            .groupBy(group, "start")
+            .agg(F.struct(*weighted).alias("sums"))
             .groupBy(group)
-            .agg(
-                F.expr("sort_array(collect_list(struct(start, estimate))).estimate AS estimates"),
-                F.expr("max(before - estimate.log_det) AS gain"),
-            )
+            .agg(F.expr("sort_array(collect_list(struct(start, sums))).sums AS halves"))
+        )
+
+    def _concentrate(self, fits: DataFrame) -> DataFrame:
+        """Estimate anew from the `halves`, and keep what is tighter than before."""
+        anew = f"transform(halves, sums -> {self._from_moments(self._consistency(0.5))})"
+        tighter = f"zip_with(estimates, {anew}, (old, new) -> least(old, new))"
+        gains = "zip_with(estimates, tighter, (old, new) -> old.log_det - new.log_det)"
+        return (
+            fits.withColumn("tighter", F.expr(f"coalesce({tighter}, estimates)"))
+            .withColumn("settled", F.array_max(F.expr(gains)) <= _SETTLED_LOG_DETERMINANT)
+            .withColumn("estimates", F.col("tighter"))
+            .drop("halves", "tighter")
         )
 
-    def _reweight(self, measured: DataFrame, group: str) -> DataFrame:
+    def _reweight(self, fits: DataFrame, measured: DataFrame, group: str) -> DataFrame:
         """Regain precision by using all points that the raw estimate finds unremarkable."""
         estimate = self._from_moments(self._consistency(_REWEIGHTING_QUANTILE))
         limit = chi_square_quantile(_REWEIGHTING_QUANTILE, self._size)
-        inliers = measured.where(F.col("distance") <= limit).groupBy(group).agg(*self._sums())
-        return inliers.selectExpr(group, f"{estimate} AS estimate")
+        inliers = measured.where(F.col("distance") <= limit).groupBy(group).agg(self._sums())
+        return fits.join(inliers, group, "left").selectExpr(
+            group, f"if(sums IS NULL, estimates[0], {estimate}) AS estimate"
+        )
 
     def _consistency(self, share: float) -> float:
         """What makes up for measuring only the innermost `share` of a normal distribution."""
         return share / chi_square_cdf(chi_square_quantile(share, self._size), self._size + 2)
 
-    def _sums(self) -> list[Column]:
-        return [F.expr(f"sum({term}) AS {name}") for name, term in self._moments.items()]
+    def _sums(self) -> Column:
+        sums = (F.expr(f"sum({term}) AS {name}") for name, term in self._moments.items())
+        return F.struct(*sums).alias("sums")
 
     def _from_moments(self, scale: float) -> str:
+        means = [f"sums.s{i} / sums.n" for i in range(self._size)]
         covariance = [
-            f"{scale}D * (s{min(i, j)}_{max(i, j)} - s{i} * s{j} / n) / n" for i, j in self._cells
+            f"{scale}D * (sums.s{min(i, j)}_{max(i, j)} - sums.s{i} * sums.s{j} / sums.n) / sums.n"
+            for i, j in self._cells
+        ]
+        return self._estimate(means, self._shrunk(covariance))
+
+    def _shrunk(self, covariance: Sequence[str]) -> list[str]:
+        return [
+            f"(sums.n * {entry} + prior_weight * prior.scatter[{cell}]) / (sums.n + prior_weight)"
+            for cell, entry in enumerate(covariance)
         ]
-        return self._estimate([f"s{i} / n" for i in range(self._size)], covariance)
 
     def _estimate(self, centre: Sequence[str], covariance: Sequence[str]) -> str:
-        """SQL that floors a covariance matrix, given row by row, and inverts it by sweeping."""
+        """SQL that adds the ridge to a covariance matrix, given row by row, and inverts it."""
         size = self._size
-        floored = (
-            f"{entry} + {self._floors[i] ** 2}D" if i == j else entry
-            for entry, (i, j) in zip(covariance, self._cells)
-        )
+        ridged = f"(entry, cell) -> entry + if(cell % {size + 1} = 0, {self._ridge**2}D, 0D)"
         row, column, pivot = f"(cell DIV {size})", f"(cell % {size})", f"swept.m[k * {size + 1}]"
-        return f"""aggregate(
+        return f"""transform(array(array({", ".join(covariance)})), scatter -> aggregate(
             sequence(0, {size - 1}),
-            named_struct('m', array({", ".join(floored)}), 'log_det', 0D),
+            named_struct('m', transform(scatter, {ridged}), 'log_det', 0D),
             (swept, k) -> named_struct(
                 'm', transform(swept.m, (entry, cell) -> CASE
                     WHEN {row} = k AND {column} = k THEN -1 / {pivot}
@@ -172,4 +201,5 @@ class RobustCovariance:
             swept -> named_struct(
                 'log_det', swept.log_det,
                 'centre', array({", ".join(centre)}),
-                'precision', transform(swept.m, entry -> -entry)))"""
+                'scatter', scatter,
+                'precision', transform(swept.m, entry -> -entry))))[0]"""

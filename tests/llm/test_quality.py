@@ -1,16 +1,26 @@
 """Text statistics, robust estimates and verdicts. The junk texts are made up for the tests."""
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from scorebook.llm import queries
 from scorebook.llm.quality import judge_quality, text_statistics
-from scorebook.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from scorebook.llm.robust_covariance import RobustCovariance, chi_square_cdf, chi_square_quantile
 from tests.llm.corpus import by_sql, prose
 from tests.support import as_dicts, as_tuples, assert_same_rows, stored_rows
 
 
+def fit_groups(spark, groups, points, ridge, prior_weight):
+    names = list("xyz"[: points.shape[1]])
+    columns = {"g": groups, "id": range(len(points)), **dict(zip(names, points.T))}
+    table, model = spark.createDataFrame(pa.table(columns)), RobustCovariance(names, ridge)
+    priors = table.select("g").distinct().withColumn("estimate", model.vague_prior(1.0))
+    return dict(model.fit(table, "g", "id", priors, prior_weight).collect())
+
+
 def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.5, 1) == pytest.approx(0.4549, abs=1e-4)
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.4494, abs=1e-4)
@@ -46,10 +56,7 @@ def test_estimates_ignore_a_third_of_outliers(spark, monkeypatch, broadcast_byte
     # No single coordinate of these is far off; only their combination is.
     outliers = random.normal([2, 3, -3], 0.8, (2000, 3))
     points = np.round(np.concatenate([clean, outliers, np.ones((50, 3))]) * 256) / 256
-    table = pa.table({"g": [0] * 6000 + [1] * 50, "id": range(6050), **dict(zip("xyz", points.T))})
-
-    model = RobustCovariance(list("xyz"), [0.01] * 3)
-    fitted = dict(model.fit(spark.createDataFrame(table), "g", "id").collect())
+    fitted = fit_groups(spark, [0] * 6000 + [1] * 50, points, ridge=0.01, prior_weight=0)
     found = np.linalg.inv(np.reshape(fitted[0]["precision"], (3, 3)))
     assert fitted[0]["centre"] == pytest.approx([0, 5, -3], abs=0.1)
     assert found == pytest.approx(covariance, rel=0.15, abs=0.1)
@@ -58,6 +65,52 @@ def test_estimates_ignore_a_third_of_outliers(spark, monkeypatch, broadcast_byte
     assert fitted[1]["precision"] == pytest.approx(1e4 * np.eye(3).ravel(), abs=1e-3)
 
 
+def exhaustive_estimate(points, prior_weight):
+    """Try every half for the least determinant, and then reweight."""
+
+    def estimate(some, share):
+        scale = share / chi_square_cdf(chi_square_quantile(share, 2), 4)
+        scatter = len(some) * scale * np.cov(some.T, bias=True) + prior_weight * np.eye(2)
+        return some.mean(axis=0), scatter / (len(some) + prior_weight)
+
+    halves = (estimate(np.array(half), 0.5) for half in combinations(points, len(points) // 2 + 1))
+    centre, scatter = min(halves, key=lambda half: np.linalg.det(half[1]))
+    distances = ((points - centre) @ np.linalg.inv(scatter) * (points - centre)).sum(axis=1)
+    return estimate(points[distances <= chi_square_quantile(0.975, 2)], 0.975)
+
+
+def test_small_groups_get_the_estimate_of_an_exhaustive_search(spark):
+    random = np.random.default_rng(2)
+    groups = random.normal(0, 0.8, (20, 11, 2)) + random.normal(0, 5, (20, 1, 2))
+    groups[:, :4] += random.choice([-9, 9], (20, 4, 2))
+    fitted = fit_groups(spark, np.arange(220) // 11, groups.reshape(-1, 2), 1e-6, prior_weight=8)
+    for number, points in enumerate(groups):
+        centre, scatter = exhaustive_estimate(points, 8)
+        assert fitted[number]["centre"] == pytest.approx(centre)
+        assert fitted[number]["scatter"] == pytest.approx(scatter.ravel())
+
+
+def test_a_source_of_any_size_is_judged_by_its_own_centre(documents):
+    rows = [(n, prose(n), "en", "web") for n in range(300)]
+    for size in (2, 9, 49, 50):
+        rows += [(n, prose(1000 * size + n).upper(), "en", f"wire {size}") for n in range(size)]
+        rows += [(-size, prose(size).upper().replace(" ", "### "), "en", f"wire {size}")]
+    rejected = judge_quality(documents(rows)).where("NOT kept")
+    assert as_tuples(rejected, "doc_id") == [(-50,), (-49,), (-9,), (-2,)]
+
+
+def test_a_text_can_be_odd_only_in_a_combination_of_statistics(documents):
+    def sentences(seed, words_per_capital, words_per_stop):
+        words = prose(seed, 600).lower().replace(".", "").replace(",", "").split()
+        words[::words_per_capital] = map(str.capitalize, words[::words_per_capital])
+        words[::words_per_stop] = (word + "." for word in words[::words_per_stop])
+        return " ".join(words)
+
+    rows = [(n, sentences(n, 3 + n % 20, 3 + n % 20)) for n in range(200)]
+    rows += [(200, sentences(200, 5, 18)), (201, sentences(201, 18, 5))]
+    assert as_tuples(judge_quality(documents(rows)).where("NOT kept"), "doc_id") == [(200,), (201,)]
+
+
 def test_what_is_odd_depends_on_the_source(documents):
     rows = [(n, prose(n), "en", "web") for n in range(60)]
     rows += [(n, prose(n).upper(), "en", "telegrams") for n in range(60, 120)]
