@@ -1,37 +1,43 @@
 """Scoring documents by masked pseudo-likelihood (Besag, 1975; Salazar et al., 2020).
 
 Each token in turn is hidden and predicted from both sides, and the log probabilities are summed.
-The network has an output for each of the most frequent tokens and one for all others, whose
-probability is shared out by their counts in the corpus. So every token has a probability of its
-own, however large the vocabulary grows.
+The network has an input and an output for each of the most frequent tokens. All others fall into
+classes by a hash of their ending, which tells much about language and word form. A class is
+predicted from the context like a token, and its probability is shared out by the corpus counts. So
+every token has a probability of its own, however large the vocabulary grows.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.texts import cut_into_strings, map_texts, small_batches, text_bytes, whole_text
-from scorebook.llm.window_network import Adagrad, NetworkShape, WindowNetwork
+from scorebook.llm.window_network import Adam, NetworkShape, WindowNetwork
 from scorebook.operators.batches import fold_groups
+from scorebook.operators.rows import lookup_join
 from scorebook.session import share
-from scorebook.sources.folders import materialize
+from scorebook.sources.folders import materialize, scratch_folder
 
 _SPACE, _WORD, _MARK = range(3)
 _BYTE_KINDS = np.array(
     [_SPACE if b <= 32 else _WORD if b > 127 or chr(b).isalnum() else _MARK for b in range(256)],
     np.uint8,
 )
-_OTHER = 0
+_ENDING_BYTES = 3
 _TEXT_BYTES_AT_ONCE = 3 << 20
 _LONGEST_COMMON_TOKEN = 64
-_TRAINING_BATCH, _SCORING_BATCH = 2048, 16384
-_PARAMETER_BLOCKS = 256
+_WINDOWS_AT_ONCE = 16384
+_WINDOWS_PER_FILE = 1 << 20
+_PARAMETER_BLOCKS = 64
+# The multipliers of the SplitMix64 generator.
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -48,9 +54,17 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return runs.filter(is_token), np.repeat(np.arange(len(texts), dtype=np.int32), per_text)
 
 
+def _endings(tokens: pa.Array) -> np.ndarray:
+    """The last bytes of each token, as a big-endian number."""
+    data, bounds = text_bytes(tokens)
+    places = bounds[1:, None] - 1 - np.arange(_ENDING_BYTES)
+    last_bytes = data.take(places, mode="clip") * (places >= bounds[:-1, None])
+    return last_bytes @ 256 ** np.arange(_ENDING_BYTES)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The `common` tokens, most frequent first. The arrays have a last entry for all rarer ones."""
+    """The arrays have an entry for each `common` token, then one for the rest of each class."""
 
     common: pa.Array
     network_ids: np.ndarray
@@ -58,7 +72,10 @@ class Vocabulary:
 
     def look_up(self, tokens: pa.Array) -> np.ndarray:
         """Each token's entry in the arrays."""
-        return pc.index_in(tokens, self.common).fill_null(len(self.common)).to_numpy()
+        entries = np.array(pc.index_in(tokens, self.common).fill_null(-1))
+        classes = _endings(tokens.filter(entries < 0)) % (len(self.network_ids) - len(self.common))
+        entries[entries < 0] = len(self.common) + classes
+        return entries
 
 
 @dataclass(frozen=True)
@@ -73,39 +90,52 @@ class MaskedModel:
 def train_masked_model(
     docs: DataFrame,
     shape: NetworkShape = NetworkShape(),
-    network_tokens: int = 8191,
+    network_tokens: int = 6144,
+    ending_classes: int = 2039,
     common_tokens: int = 1 << 18,
     mask_rate: float = 0.15,
-    epochs: int = 1,
-    merges_per_epoch: int = 3,
+    steps: int = 24,
     learning_rate: float = 0.2,
     seed: int = 0,
 ) -> MaskedModel:
     """Count every token of every `text`, and train the network on all of them.
 
-    An epoch goes through every document and masks `mask_rate` of its tokens. Tasks train copies of
-    the network on their own rows, and the copies are averaged `merges_per_epoch` times along the
-    way, so the outcome depends a little on how the input is partitioned.
+    In every document `mask_rate` of the tokens are masked, and each is dealt to one of `steps`
+    batches. Both draw on the text and `seed` alone. A step sums its batch's gradient over all
+    tasks, so apart from rounding the model is the same however the input is partitioned.
+
+    The network knows the `network_tokens` most frequent tokens and `ending_classes` classes, best a
+    prime number, of the others. Tasks hold the counts of at most `common_tokens` tokens of up to 64
+    bytes; the counts of the rest are joined when scoring.
 
-    The network knows the `network_tokens` most frequent tokens. Tasks hold the counts of at most
-    `common_tokens` tokens of up to 64 bytes; the counts of the rest are joined when scoring.
+    A null text is empty, a repeated row counts again and other columns are ignored. Without any
+    tokens, the model finds all classes equally likely.
     """
-    texts = docs.select(whole_text())
+    spark, texts = docs.sparkSession, docs.select(whole_text())
     counted = texts.mapInArrow(_count_tokens, "token string, count bigint")
     counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")), "tokens")
-    vocabulary, network_counts = _choose_vocabulary(counts, network_tokens, common_tokens)
-    model = MaskedModel(
-        WindowNetwork.from_counts(shape, network_counts, seed),
-        share(docs.sparkSession, vocabulary),
-        counts,
+    vocabulary, unit_counts = _choose_vocabulary(
+        counts, network_tokens, ending_classes, common_tokens
     )
-    turn = F.pmod(F.xxhash64("text"), F.lit(merges_per_epoch))
-    for merge in range(epochs * merges_per_epoch):
-        some = docs.where(turn == merge % merges_per_epoch).select(whole_text())
-        rate = learning_rate / (1 + merge) ** 0.5
-        network = _train_and_average(some, model, mask_rate, rate, [seed, merge])
-        model = replace(model, network=network)
-    return model
+    vocabulary = share(spark, vocabulary)
+    trainer = Adam(WindowNetwork.from_counts(shape, unit_counts, seed))
+
+    deal = partial(_deal_windows, vocabulary, shape.radius, len(unit_counts), mask_rate, steps)
+    seeded = texts.withColumn("seed", F.xxhash64(F.lit(seed), "text"))
+    files = int(mask_rate * unit_counts.sum()) // (steps * _WINDOWS_PER_FILE)
+    dealt = seeded.mapInArrow(deal, "step bigint, windows binary")
+    folder = scratch_folder(spark, "batches")
+    try:
+        writer = dealt.repartition(max(files, spark.sparkContext.defaultParallelism)).write
+        writer.partitionBy("step").parquet(folder.path)
+        for step in range(steps):
+            if (batch := folder / f"step={step}").exists():
+                windows = spark.read.schema("windows binary").parquet(batch.path)
+                rate = learning_rate * min(1, 2 * (1 - step / steps))
+                trainer.step(_summed_gradient(windows, trainer.network), rate)
+    finally:
+        folder.remove()
+    return MaskedModel(trainer.network, vocabulary, counts)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +145,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _choose_vocabulary(
-    counts: DataFrame, network_tokens: int, common_tokens: int
+    counts: DataFrame, network_tokens: int, n_classes: int, common_tokens: int
 ) -> tuple[Vocabulary, np.ndarray]:
     """The vocabulary, and the count behind each of the network's outputs."""
     short = counts.where(F.octet_length("token") <= _LONGEST_COMMON_TOKEN)
@@ -126,70 +156,92 @@ def _choose_vocabulary(
     common = short.where(F.col("count") > int(too_many.max(initial=0))).toArrow()
     common = common.sort_by([("count", "descending"), ("token", "ascending")])
 
+    tokens = common["token"].cast(pa.large_string()).combine_chunks()
     frequencies = common["count"].to_numpy()
-    known = min(network_tokens, len(frequencies))
+    known = min(network_tokens, len(tokens))
+    classes = _endings(tokens) % n_classes
+
+    ending = F.expr(f"bigint(conv(hex(substring(binary(token), -{_ENDING_BYTES})), 16, 10))")
     # The extra one is for tokens that the training corpus lacks.
-    others = (counts.agg(F.sum("count")).first()[0] or 0) - frequencies[:known].sum() + 1
-    network_ids = np.full(len(frequencies) + 1, _OTHER, np.int32)
-    network_ids[:known] = 1 + np.arange(known)
-    log_shares = np.log(np.append(frequencies, 1) / others)
-    log_shares[:known] = 0
-    tokens = common["token"].cast(pa.large_string()).combine_chunks()
-    return Vocabulary(tokens, network_ids, log_shares), np.append(others, frequencies[:known])
+    class_counts = 1 - np.bincount(classes[:known], frequencies[:known], n_classes)
+    for number, count in counts.groupBy(ending % n_classes).agg(F.sum("count")).collect():
+        class_counts[number] += count
+
+    unit_counts = np.append(frequencies[:known], class_counts)
+    units = np.append(np.arange(known), known + np.append(classes[known:], np.arange(n_classes)))
+    log_shares = np.log(np.append(frequencies, np.ones(n_classes)) / unit_counts[units])
+    by_frequency = np.argsort(-unit_counts, kind="stable")
+    network_ids = np.argsort(by_frequency)[units].astype(np.int32)
+    return Vocabulary(tokens, network_ids, log_shares), unit_counts[by_frequency]
 
 
 def _between_edges(
-    network: WindowNetwork, token_ids: np.ndarray, text_of: np.ndarray, n_texts: int
+    token_ids: np.ndarray, text_of: np.ndarray, n_texts: int, radius: int, edge: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Lay texts out so that no window reaches into the next, and give each token's place."""
-    radius = network.shape.radius
-    ids = np.full(len(token_ids) + radius * (n_texts + 1), network.n_tokens, np.int32)
+    ids = np.full(len(token_ids) + radius * (n_texts + 1), edge, np.int32)
     places = np.arange(len(token_ids)) + radius * (text_of + 1)
     ids[places] = token_ids
     return ids, places
 
 
-def _train_and_average(
-    texts: DataFrame, model: MaskedModel, mask_rate: float, learning_rate: float, seeds: list[int]
-) -> WindowNetwork:
-    vocabulary, start = model.vocabulary, share(texts.sparkSession, model.network)
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, examples = Adagrad(start.value, learning_rate), 0
-        random = np.random.default_rng([*seeds, TaskContext.get().partitionId()])
-        for batch in small_batches(batches, _TEXT_BYTES_AT_ONCE):
-            tokens, text_of = split_tokens(batch["text"])
-            token_ids = vocabulary.value.network_ids[vocabulary.value.look_up(tokens)]
-            ids, places = _between_edges(trainer.network, token_ids, text_of, len(batch))
-            masked = random.choice(places, int(np.ceil(mask_rate * len(places))), replace=False)
-            for first in range(0, len(masked), _TRAINING_BATCH):
-                trainer.step(ids, masked[first : first + _TRAINING_BATCH])
-            examples += len(masked)
-        if examples:
-            blocks = np.array_split(trainer.network.parameters, _PARAMETER_BLOCKS)
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"block": number, "examples": examples, "values": block.tobytes()}
-                    for number, block in enumerate(blocks)
-                ]
-            )
-
-    copies = texts.mapInArrow(train, "block bigint, examples bigint, values binary")
-    means = fold_groups(copies.repartition("block"), "block", _mean, "mean binary").collect()
-    start.destroy()
-    if not means:
-        return model.network
-    parameters = np.frombuffer(b"".join(mean for _, mean in sorted(means)), np.float32)
-    return WindowNetwork(model.network.shape, model.network.n_tokens, parameters)
-
-
-def _mean(batches: Iterator[pa.RecordBatch]) -> dict:
-    total, weight = 0.0, 0
-    for batch in batches:
-        for examples, values in zip(batch["examples"].to_pylist(), batch["values"].to_pylist()):
-            total += examples * np.frombuffer(values, np.float32).astype(np.float64)
-            weight += examples
-    return {"mean": [(total / weight).astype(np.float32).tobytes()]}
+def _deal_windows(
+    vocabulary: Broadcast,
+    radius: int,
+    edge: int,
+    mask_rate: float,
+    steps: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The ids in the `windows` around the masked tokens, by the `step` that trains on them."""
+    for batch in small_batches(batches, _TEXT_BYTES_AT_ONCE):
+        tokens, text_of = split_tokens(batch["text"])
+        token_ids = vocabulary.value.network_ids[vocabulary.value.look_up(tokens)]
+        ids, places = _between_edges(token_ids, text_of, len(batch), radius, edge)
+        starts = np.searchsorted(text_of, np.arange(len(batch)))
+        draws = _uniform((batch["seed"].to_numpy() - starts)[text_of] + np.arange(len(tokens)))
+        masked = np.flatnonzero(draws < mask_rate)
+        step_of = (draws[masked] / mask_rate * steps).astype(int)
+        windows = ids[places[masked, None] + np.arange(-radius, radius + 1)]
+        windows = windows.astype(np.min_scalar_type(edge))
+        for step in np.unique(step_of):
+            yield pa.record_batch({"step": [step], "windows": [windows[step_of == step].tobytes()]})
+
+
+def _uniform(counters: np.ndarray) -> np.ndarray:
+    """A number from 0 to 1 for each 64-bit counter, which depends on nothing else."""
+    state = counters.view(np.uint64)
+    for mixer in _MIXERS:
+        state *= mixer
+        state ^= state >> 31
+    return (state >> 11) / float(1 << 53)
+
+
+def _summed_gradient(windows: DataFrame, network: WindowNetwork) -> np.ndarray:
+    """Each task sums over its windows. Their sums are added up block by block, by further tasks."""
+    width, id_type = 2 * network.shape.radius + 1, np.min_scalar_type(network.n_tokens)
+
+    def differentiate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(network.parameters))
+        for batch in batches:
+            ids = text_bytes(batch["windows"])[0].view(id_type).astype(np.int32)
+            centres = np.arange(width // 2, len(ids), width)
+            for first in range(0, len(centres), _WINDOWS_AT_ONCE):
+                gradient = np.zeros_like(network.parameters)
+                network.log_probabilities(ids, centres[first : first + _WINDOWS_AT_ONCE], gradient)
+                total += gradient
+        blocks = np.array_split(total.astype(np.float32), _PARAMETER_BLOCKS)
+        yield pa.record_batch({"block": range(len(blocks)), "sum": [b.tobytes() for b in blocks]})
+
+    shares = windows.mapInArrow(differentiate, "block bigint, sum binary")
+    sums = fold_groups(shares.repartition("block"), "block", _add_up, "sum binary").collect()
+    return np.frombuffer(b"".join(block for _, block in sorted(sums)), np.float32).astype(float)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> dict:
+    shares = (share for batch in batches for share in batch["sum"].to_pylist())
+    total = sum(np.frombuffer(share, np.float32).astype(float) for share in shares)
+    return {"sum": [total.astype(np.float32).tobytes()]}
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -198,7 +250,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     `log_prob` sums the natural logarithm of every token's probability given its neighbours, over
     the whole text. A token that the model never saw counts as seen once. A null or blank text has
     no tokens, `log_prob` 0 and a null perplexity. `doc_id` is only passed on, so it may be null or
-    repeat; equal texts score alike, and an empty table gives no rows.
+    repeat; equal texts score alike. Other columns are ignored, and an empty table gives no rows.
     """
     vocabulary, network = model.vocabulary, share(docs.sparkSession, model.network)
     scored = map_texts(
@@ -208,10 +260,13 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         max_bytes=_TEXT_BYTES_AT_ONCE,
     )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    # So far each rare token counts as seen once. Being rare, none of them can be a hot key.
+    # So far each rare token counts as seen once. Only one that is too long to be held as common can
+    # in fact be frequent, and so be a hot key.
+    rare, seen = scored.select("row", F.explode("rare").alias("token")), model.counts
+    is_long = F.octet_length("token") > _LONGEST_COMMON_TOKEN
     corrections = (
-        scored.select("row", F.explode("rare").alias("token"))
-        .join(model.counts.where("count > 1"), "token")
+        lookup_join(rare.where(is_long), seen.where(is_long).where("count > 1"), "token", "row")
+        .unionByName(rare.join(seen.where(~is_long).where("count > 1"), "token"))
         .groupBy("row")
         .agg(F.sum(F.ln("count")).alias("correction"))
     )
@@ -226,12 +281,14 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 def _score_texts(texts: pa.Array, vocabulary: Vocabulary, network: WindowNetwork) -> list:
     tokens, text_of = split_tokens(texts)
     entries = vocabulary.look_up(tokens)
-    ids, places = _between_edges(network, vocabulary.network_ids[entries], text_of, len(texts))
+    ids, places = _between_edges(
+        vocabulary.network_ids[entries], text_of, len(texts), network.shape.radius, network.n_tokens
+    )
     log_probs = vocabulary.log_shares[entries]
-    for first in range(0, len(places), _SCORING_BATCH):
-        some = slice(first, first + _SCORING_BATCH)
+    for first in range(0, len(places), _WINDOWS_AT_ONCE):
+        some = slice(first, first + _WINDOWS_AT_ONCE)
         log_probs[some] += network.log_probabilities(ids, places[some])
-    is_rare = entries == len(vocabulary.common)
+    is_rare = entries >= len(vocabulary.common)
     rare_bounds = np.searchsorted(text_of[is_rare], np.arange(len(texts) + 1)).astype(np.int32)
     return [
         np.bincount(text_of, minlength=len(texts)),

@@ -13,7 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 
 # Every prediction moves the hidden layer, so it takes smaller steps than the tables around it.
-_STEP_SCALES = {"hidden": 0.2, "hidden_bias": 0.2, "output": 0.5, "output_bias": 0.2}
+_STEP_SCALES = {"hidden": 0.1, "hidden_bias": 0.1, "output": 0.5, "output_bias": 0.2}
+# Steps are few and large, so the running means of the gradient and of its square forget quickly.
+_DECAYS = np.array([[0.5], [0.95]])
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,7 @@ class NetworkShape:
 
 
 class WindowNetwork:
-    """The layers are views of one flat vector, `parameters`, which is easy to ship and average."""
+    """The layers are views of one flat vector, `parameters`, which is easy to ship and to sum."""
 
     def __init__(self, shape: NetworkShape, n_tokens: int, parameters: np.ndarray | None = None):
         self.shape, self.n_tokens = shape, n_tokens
@@ -116,19 +118,21 @@ class WindowNetwork:
             yield slice(self._n_bands + first, self._n_bands + stop), rows, targets[rows] - first
 
 
-class Adagrad:
-    """Trains a copy of a network, one batch at a time (Duchi, Hazan and Singer, 2011)."""
-
-    def __init__(self, start: WindowNetwork, learning_rate: float):
-        self.network = WindowNetwork(start.shape, start.n_tokens, start.parameters.copy())
-        self._squares = np.ones_like(start.parameters)
-        self._rates = np.full_like(start.parameters, learning_rate)
-        for name, rates in start.layers(self._rates).items():
-            rates *= _STEP_SCALES.get(name, 1.0)
-
-    def step(self, ids: np.ndarray, places: np.ndarray) -> None:
-        """Learn to predict the tokens at `places` a little better."""
-        gradient = np.zeros_like(self._squares)
-        self.network.log_probabilities(ids, places, gradient)
-        self._squares += gradient * gradient
-        self.network.parameters -= self._rates * gradient / np.sqrt(self._squares)
+class Adam:
+    """Improves a `network` by one step for each batch's gradient (Kingma and Ba, 2015)."""
+
+    def __init__(self, network: WindowNetwork):
+        self.network = network
+        self._steps, self._means = 0, np.zeros((2, len(network.parameters)))
+        self._scales = np.ones_like(network.parameters)
+        for name, scales in network.layers(self._scales).items():
+            scales *= _STEP_SCALES.get(name, 1.0)
+
+    def step(self, gradient: np.ndarray, learning_rate: float) -> None:
+        """Follow a gradient summed over a batch. Less than one example's worth is damped."""
+        self._steps += 1
+        self._means += (1 - _DECAYS) * ([gradient, gradient**2] - self._means)
+        slope, square = self._means / (1 - _DECAYS**self._steps)
+        change = learning_rate * self._scales * slope / (np.sqrt(square) + 1)
+        parameters = (self.network.parameters - change).astype(np.float32)
+        self.network = WindowNetwork(self.network.shape, self.network.n_tokens, parameters)
