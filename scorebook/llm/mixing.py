@@ -1,10 +1,11 @@
 """Mixing sources to target weights by entropy balancing (Hainmueller, 2012).
 
-Of all rates at which documents could be taken so that each source yields its target of words, the
-mix uses those closest, in relative entropy, to taking every document once. They have the form
-`min(max_copies, exp(tilt * size))` with one tilt per source, and the tilts minimise a convex dual
-whose gradient is each source's surplus of words. Long documents therefore move further from one
-copy than short ones, which meets the targets while disturbing the fewest documents.
+A source's documents fall into bands, each of texts up to twice as long as its shortest, and every
+band has to yield its share of the source's target of words. Of all rates at which documents could
+be taken to that end, the mix uses those closest, in relative entropy, to taking every document
+once. They have the form `min(max_copies, exp(tilt * size))` with one tilt per band, and the tilts
+minimise a convex dual whose gradient is each band's surplus of words. Without the bands, a source
+that is cut down would lose nearly all its long documents.
 
 Sources are rows of tables throughout, so there may be any number of them, of any size.
 """
@@ -48,7 +49,8 @@ def mix_sources(
     Returns for every row `doc_id`, its `size` in words, `source_size`, the source's `target`, the
     words `taken`, `copies`, the `rate` that was rounded to them, `source` and `text_hash`. A null
     or blank text has size 0 and no copies. Rounding draws on `seed`, `doc_id` and the text alone,
-    so reruns agree, ids may be null and repeated rows fare alike. An empty table gives no rows.
+    so reruns agree, ids may be null and repeated rows fare alike. Rows that tie in size have the
+    same rate. Other columns are ignored, and an empty table gives no rows.
     """
     if max_copies < 1 or budget < 0:
         raise ValueError("expected at least one copy and a budget that is not negative")
@@ -56,18 +58,24 @@ def mix_sources(
     origin = F.struct("source").alias("origin")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
     sized = materialize(docs.select("doc_id", text_hash(), origin, size), "sizes")
+    doublings = F.length(F.bin("size")).alias("doublings")
+    sized = sized.withColumn("band", F.struct("origin", doublings))
     with Scratch("mixing") as scratch:
         # Rows of equal size have equal rates, so the solver needs only their count.
-        histogram = scratch.hold(sized.groupBy("origin", "size").agg(F.sum("size").alias("words")))
+        histogram = scratch.hold(sized.groupBy("band", "size").agg(F.sum("size").alias("words")))
         weights = weights.groupBy(origin).agg(F.sum("weight").cast("double").alias("weight"))
         sources = scratch.hold(
-            histogram.groupBy("origin")
-            .agg(F.sum("words").alias("source_size"), F.expr("min(nullif(size, 0)) AS shortest"))
+            histogram.groupBy("band.origin")
+            .agg(F.sum("words").alias("source_size"))
             .join(weights.where("weight > 0"), "origin", "left")
         )
-        targets = sources.withColumn("target", _target(sources, budget, max_copies))
-        tilts = materialize(_solve_tilts(histogram, targets, max_copies, scratch), "tilts")
-    rated = lookup_join(sized, tilts, "origin", "doc_id").withColumn("rate", _rate(max_copies))
+        bands = (
+            histogram.groupBy("band", "band.origin")
+            .agg(F.sum("words").alias("band_size"), F.expr("min(nullif(size, 0)) AS shortest"))
+            .join(sources.withColumn("target", _target(sources, budget, max_copies)), "origin")
+        )
+        tilts = materialize(_solve_tilts(histogram, bands, max_copies, scratch), "tilts")
+    rated = lookup_join(sized, tilts, "band", "doc_id").withColumn("rate", _rate(max_copies))
     return _round_to_copies(rated, seed).selectExpr(
         "doc_id",
         "size",
@@ -103,53 +111,54 @@ def _rate(max_copies: int) -> Column:
 
 
 def _solve_tilts(
-    histogram: DataFrame, targets: DataFrame, max_copies: int, scratch: Scratch
+    histogram: DataFrame, bands: DataFrame, max_copies: int, scratch: Scratch
 ) -> DataFrame:
-    """Newton's method on the dual. Its Hessian is diagonal, so all sources step in the same pass.
+    """Newton's method on the dual. Its Hessian is diagonal, so all bands step in the same pass.
 
     The words that a tilt yields grow about exponentially with it, so the step is taken on their
     logarithm. A step that would leave the bracket known to hold the solution halves it instead.
     """
     is_full = f"target >= {max_copies} * source_size"
     state = scratch.hold(
-        targets.selectExpr(
-            "origin",
+        bands.selectExpr(
+            "band",
             "source_size",
             "target",
+            "try_divide(target * band_size, source_size) AS goal",
             f"double(CASE WHEN target = 0 THEN '-inf' WHEN {is_full} THEN 'inf' ELSE '0' END) tilt",
             "least(ln(try_divide(target, source_size)) / shortest, 0D) AS low",
             f"{math.log(max_copies)}D / shortest AS high",
-            f"target = 0 OR {is_full} AS solved",
+            f"target = 0 OR band_size = 0 OR {is_full} AS solved",
         )
     )
     small = fits_broadcast(state)
-    newton = "tilt - try_divide(ln(try_divide(yield, target)) * yield, curvature)"
+    newton = "tilt - try_divide(ln(try_divide(yield, goal)) * yield, curvature)"
     step = f"if({newton} BETWEEN low AND high, {newton}, (low + high) / 2)"
     for _ in range(_MAX_NEWTON_STEPS):
-        unsolved = state.where("NOT solved").select("origin", "tilt")
+        unsolved = state.where("NOT solved").select("band", "tilt")
         if unsolved.isEmpty():
-            break
+            return state.select("band", "source_size", "target", "tilt")
         sums = (
-            lookup_join(histogram, unsolved, "origin", "size", small)
+            lookup_join(histogram, unsolved, "band", "size", small)
             .where("tilt IS NOT NULL")
             .withColumn("rate", _rate(max_copies))
-            .groupBy("origin")
+            .groupBy("band")
             .agg(
                 F.expr("sum(words * rate) AS yield"),
                 F.expr(f"sum(if(rate < {max_copies}, words * rate * size, 0D)) AS curvature"),
             )
         )
-        judged = state.join(sums, "origin", "left").withColumns(
+        judged = state.join(sums, "band", "left").withColumns(
             {
-                "solved": F.expr(f"solved OR abs(yield - target) <= {_TOLERANCE} * target"),
-                "low": F.expr("if(yield < target, tilt, low)"),
-                "high": F.expr("if(yield > target, tilt, high)"),
+                "solved": F.expr(f"solved OR abs(yield - goal) <= {_TOLERANCE} * goal"),
+                "low": F.expr("if(yield < goal, tilt, low)"),
+                "high": F.expr("if(yield > goal, tilt, high)"),
             }
         )
         # Single precision hides the last digits, which vary with the order of the sums.
         stepped = judged.withColumn("tilt", F.expr(f"if(solved, tilt, double(float({step})))"))
         state = scratch.replace(state, stepped.select(state.columns))
-    return state.select("origin", "source_size", "target", "tilt")
+    raise ArithmeticError(f"the rates have not settled in {_MAX_NEWTON_STEPS} steps")
 
 
 def _round_to_copies(rated: DataFrame, seed: int) -> DataFrame:

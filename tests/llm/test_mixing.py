@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.llm import queries
 from scorebook.llm.mixing import cycle_weights, mix_sources
@@ -35,13 +36,17 @@ def plain_targets(sizes: dict) -> dict:
 
 
 def assert_balanced(sources: dict):
-    """Each source has its target, and rates that meet it with a single exponential tilt."""
+    """Each source has its target, and rates that meet it with one exponential tilt in each band."""
     sizes = {name: sum(row["size"] for row in rows) for name, rows in sources.items()}
     for name, target in plain_targets(sizes).items():
         rows = sources[name]
         assert sum(row["rate"] * row["size"] for row in rows) == pytest.approx(target, rel=1e-4)
-        tilts = [math.log(row["rate"]) / row["size"] for row in rows if 1e-200 < row["rate"] < 3]
-        assert tilts == pytest.approx(tilts[:1] * len(tilts))
+        for bits in {row["size"].bit_length() for row in rows} - {0}:
+            band = [(row["rate"], row["size"]) for row in rows if row["size"].bit_length() == bits]
+            share = sum(size for _, size in band) / sizes[name]
+            assert sum(rate * size for rate, size in band) == pytest.approx(share * target, 1e-4)
+            tilts = [math.log(rate) / size for rate, size in band if rate < 3]
+            assert tilts == pytest.approx(tilts[:1] * len(tilts))
         for row in rows:
             assert (row["source_size"], row["target"]) == (sizes[name], pytest.approx(target))
             assert math.floor(row["rate"]) <= row["copies"] <= math.ceil(row["rate"]) <= 3
@@ -78,6 +83,18 @@ def test_named_weights_and_a_smaller_budget(spark, documents):
     assert as_tuples(taken, *taken.columns) == [("a", 900), ("b", 300), ("c", 0)]
 
 
+def test_a_source_that_is_cut_down_keeps_its_long_documents(documents, monkeypatch):
+    docs = documents((n, "w " * (3000 + n if n < 100 else 50 + n % 40)) for n in range(1000))
+    weights = cycle_weights(docs, [1])
+    mix = mix_sources(docs, weights, 0.3).withColumn("is_long", F.col("size") > 2000)
+    for _, size, taken in mix.groupBy("is_long").sum("size", "taken").collect():
+        assert taken / size == pytest.approx(0.3, abs=0.05)
+
+    monkeypatch.setattr("scorebook.llm.mixing._MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        mix_sources(docs, weights, 0.3)
+
+
 def test_odd_rows(odd_docs):
     mix = as_dicts(mix_sources(odd_docs, cycle_weights(odd_docs, (5, 2, 1))))
     assert_balanced(by_source(mix))
