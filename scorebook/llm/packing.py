@@ -41,7 +41,8 @@ def pack_documents(
 
     Each document ends with `end_id`, so a null or empty text is that id alone. Only a document
     longer than `capacity` is cut, into full pieces and a remainder. Every row is packed, also one
-    that repeats another or has no `doc_id`; an empty table gives no rows.
+    that repeats another or has no `doc_id`. Other columns are ignored, and an empty table gives no
+    rows.
 
     Returns per piece `doc_id`, `piece`, `start` in its document, `length`, `ids_crc32`, `ids`,
     `sequence_id` and `offset` in that sequence. `ids` holds little-endian unsigned integers of 16
@@ -76,29 +77,28 @@ def place_pieces(pieces: DataFrame, capacity: int, order: Sequence[str]) -> Data
     # Like the counts, the slots are bounded by the capacity, whatever the size of the corpus.
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(counts, capacity)))
     claims = F.expr("length = slot_length AND rank BETWEEN first_rank AND last_rank")
+    rows = pieces.select("length", F.struct(*order).alias("order"), F.struct("*").alias("piece"))
     return (
-        _ranked_within_length(pieces, counts, order)
+        _ranked_within_length(rows, counts)
         .join(F.broadcast(slots), claims)
         .select(
-            *pieces.columns,
+            "piece.*",
             F.expr("first_sequence + (rank - first_rank) DIV each").alias("sequence_id"),
             F.expr("first_offset + (rank - first_rank) % each * length").alias("offset"),
         )
     )
 
 
-def _ranked_within_length(
-    pieces: DataFrame, counts: Mapping[int, int], order: Sequence[str]
-) -> DataFrame:
+def _ranked_within_length(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     lanes = [isqrt(counts.get(length, 1)) for length in range(max(counts, default=0) + 1)]
-    dealt = pieces.withColumn("lane", F.pmod(F.xxhash64(*order), pick(lanes, F.col("length"))))
+    dealt = pieces.withColumn("lane", F.pmod(F.xxhash64("order"), pick(lanes, F.col("length"))))
     through_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     lane_starts = (
         dealt.groupBy("length", "lane")
         .count()
         .select("length", "lane", (through_lane - F.col("count")).alias("lane_start"))
     )
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy(*order)) - 1
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("order")) - 1
     started = dealt.join(lane_starts, ["length", "lane"])
     return started.withColumn("rank", F.col("lane_start") + in_lane)
 

@@ -25,19 +25,28 @@ class Pattern(NamedTuple):
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use each length, from 1 to `capacity`, exactly as often as `counts` says.
 
-    The longest piece left opens a sequence. Its gap is looked up among the sums of one, two and
-    three available lengths; while there is none, the longest piece that fits narrows the gap. A
+    First, all pieces that a single other one completes are paired off, which is never a mistake.
+    Then the longest piece left opens a sequence. Its gap is looked up among the sums of one, two
+    and three available lengths; while there is none, the longest piece that fits narrows the gap. A
     piece whose sequence cannot be filled exactly is set aside for best fit.
+
+    Exact fills can use up short pieces and strand many of about half a sequence. Where that costs
+    sequences, all that is left after the pairs goes to best fit instead.
     """
     stock = _Stock(counts, capacity)
+    halves = range(1, capacity // 2 + 1)
+    pairs = [stock.use_up((capacity - length, length)) for length in halves]
+    left = {length: int(count) for length, count in enumerate(stock.counts) if count}
+    plans = _close_gaps(stock, capacity), best_fit(left, capacity)
+    shorter = min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
+    return [pair for pair in pairs if pair.repeats] + shorter
+
+
+def _close_gaps(stock: "_Stock", capacity: int) -> list[Pattern]:
     exact, residual = [], {}
     while opener := stock.longest(capacity):
         if lengths := stock.exact_fill(capacity):
-            needed = Counter(lengths)
-            repeats = min(int(stock.counts[length]) // each for length, each in needed.items())
-            exact.append(Pattern(lengths, repeats))
-            for length, each in needed.items():
-                stock.consume(length, each * repeats)
+            exact.append(stock.use_up(lengths))
         else:
             residual[opener] = int(stock.counts[opener])
             stock.consume(opener, residual[opener])
@@ -74,6 +83,14 @@ class _Stock:
         np.add.at(self.counts, taken, 1)
         return None if closing is None else (*taken, *closing)
 
+    def use_up(self, lengths: tuple[int, ...]) -> Pattern:
+        """Take these lengths out together as often as they are all available."""
+        needed = Counter(lengths)
+        repeats = min(int(self.counts[length]) // each for length, each in needed.items())
+        for length, each in needed.items() if repeats else ():
+            self.consume(length, each * repeats)
+        return Pattern(lengths, repeats)
+
     def consume(self, length: int, count: int) -> None:
         """Take pieces out for good."""
         self.counts[length] -= count

@@ -1,6 +1,7 @@
 """Packing loses no token, overfills no sequence and leaves next to no room."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -69,9 +70,27 @@ def test_exact_complements_beat_best_fit_whatever_the_counts():
     assert sum(repeats for _, repeats in plan_sequences(counts, 100)) == 9 * many
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.integers(51, 99), st.lists(st.integers(1, 49), max_size=7))
+def test_a_gap_is_closed_by_as_few_pieces_as_trying_all_finds(opener, others):
+    choices = (some for parts in (1, 2, 3) for some in combinations(others, parts))
+    closing = next((some for some in choices if opener + sum(some) == 100), None)
+    counts = Counter([opener, *others])
+    plan, plain = plan_sequences(counts, 100), best_fit(counts, 100)
+    if closing and plan != plain:
+        assert (sum(plan[0].lengths), len(plan[0].lengths)) == (100, 1 + len(closing))
+
+
+def test_no_plan_is_longer_than_best_fit_alone():
+    counts = Counter(np.random.default_rng(0).integers(1, 1025, 20_000).tolist())
+    planned, plain = (planner(counts, 1024) for planner in (plan_sequences, best_fit))
+    assert sum(repeats for _, repeats in planned) <= sum(repeats for _, repeats in plain)
+
+
 def test_a_common_length_is_numbered_in_lanes(spark):
     pieces = spark.range(900).selectExpr("id", "if(id % 3 = 0, 7, 1 + id % 19) AS length")
-    placed = as_dicts(place_pieces(pieces, 20, ["id"]))
+    placed = as_dicts(place_pieces(pieces.selectExpr("*", "id lane", "id rank"), 20, ["id"]))
+    assert all(row["id"] == row["lane"] == row["rank"] for row in placed)
     assert as_tuples(placed, "id") == [(number,) for number in range(900)]
     sequence_lengths(placed, 20)
 
