@@ -18,6 +18,38 @@ BASE_PHRASES = (
     Template("reserved", "All rights reserved"),
 )
 
+# The conditions that a Creative Commons licence adds to attribution, as each version names them.
+_CC_CONDITIONS = {
+    "nc": ["NonCommercial"],
+    "nc-nd": ["NonCommercial-NoDerivatives", "NonCommercial-NoDerivs"],
+    "nc-sa": ["NonCommercial-ShareAlike"],
+    "nd": ["NoDerivatives", "NoDerivs"],
+    "sa": ["ShareAlike"],
+}
+
+# How the SPDX identifiers of each label begin. Those of Creative Commons match its short names.
+_SPDX_IDENTIFIERS = {
+    "agpl": "AGPL",
+    "apache-2.0": "Apache-2.0",
+    "bsd": "BSD",
+    "gpl": "GPL",
+    "gpl-2.0": "GPL-2.0",
+    "gpl-3.0": "GPL-3.0",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl-2.0": "MPL-2.0",
+    "unlicense": "Unlicense",
+}
+
+# The ways in which a notice gives its version of the GPL.
+_GPL_VERSIONS = (
+    "GNU General Public License, version {}",
+    "GNU General Public License v{}",
+    "GNU General Public License as published by the Free Software Foundation; either version {}",
+    "GNU General Public License as published by the Free Software Foundation; version {}",
+)
+
 # Names of common licences, which must match exactly, and their standard notices, which may vary.
 LICENSE_NOTICES = (
     Template("agpl", "GNU Affero General Public License"),
@@ -36,12 +68,12 @@ LICENSE_NOTICES = (
         0.7,
     ),
     Template("cc-by", "Creative Commons Attribution"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    *(Template(f"cc-by-{short}", f"CC BY-{short}") for short in _CC_CONDITIONS),
+    *(
+        Template(f"cc-by-{short}", f"Creative Commons Attribution-{name}")
+        for short, names in _CC_CONDITIONS.items()
+        for name in names
+    ),
     Template("cc0", "CC0 1.0"),
     Template(
         "gpl",
@@ -49,8 +81,7 @@ LICENSE_NOTICES = (
         "of the GNU General Public License as published by the Free Software Foundation",
         0.7,
     ),
-    Template("gpl-2.0", "GNU General Public License, version 2"),
-    Template("gpl-3.0", "GNU General Public License, version 3"),
+    *(Template(f"gpl-{n}.0", wording.format(n)) for n in (2, 3) for wording in _GPL_VERSIONS),
     Template(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -74,4 +105,8 @@ LICENSE_NOTICES = (
     Template(
         "unlicense", "This is free and unencumbered software released into the public domain.", 0.8
     ),
+    *(
+        Template(label, f"SPDX-License-Identifier: {identifier}")
+        for label, identifier in _SPDX_IDENTIFIERS.items()
+    ),
 )

@@ -60,6 +60,21 @@ def test_edited_notices_are_merged_across_diagonals(documents):
         assert row["labels"] == ("mit" if spans else "")
 
 
+def test_restrictions_versions_and_identifiers_are_labelled(documents):
+    notice = "GNU General Public License as published by the Free Software Foundation; either"
+    cases = {
+        "CC BY-NC-ND 4.0": "cc-by,cc-by-nc,cc-by-nc-nd",
+        "Creative Commons Attribution-NonCommercial-ShareAlike": "cc-by,cc-by-nc,cc-by-nc-sa",
+        f"the {notice} version 2 of the License": "gpl,gpl-2.0",
+        f"the {notice} version 3 of the License": "gpl,gpl-3.0",
+        "// SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-only": "gpl,gpl-2.0",
+        "# SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by,cc-by-sa",
+    }
+    found = as_tuples(scan_licenses(documents(enumerate(cases))), "doc_id", "labels")
+    assert found == list(enumerate(cases.values()))
+
+
 def test_templates_of_ones_own(documents):
     docs = documents([(1, "Top SECRET, not for resale"), (2, "not for sale")])
     found = scan_licenses(docs, [Template("secret", "Secret")], [Template("nfr", "not for resale")])
