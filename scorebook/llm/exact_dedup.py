@@ -42,7 +42,7 @@ def find_exact_duplicates(
     of the normalised text and `text_hash`. Exactly one row of each group is kept: the one with the
     smallest id, and only one of them if the row is repeated. A row without an id is kept only if
     no row of its group has one. Null and empty texts form one group, texts of any length are
-    compared whole, and an empty table gives no rows.
+    compared whole, other columns are ignored, and an empty table gives no rows.
 
     The index is written to the new folder `index_dir`, or else to one that lasts as long as the
     application. `bucket_bytes` and `key_bits` shape the index but never change the result.
@@ -67,11 +67,13 @@ def find_exact_duplicates(
         global_depth = buckets.agg(F.max("depth")).first()[0]
         directory = write_and_read(_directory(buckets, global_depth), index / "directory")
         overflowing = keys.select("key", F.ceil(F.col("all_bytes") / capacity).alias("pages"))
+        # Repeats of one row have the same id, and are kept as far apart as they were read.
+        page = 1 + F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "pages")
         routed = (
             keyed.withColumn("slot", F.shiftright("key", key_bits - global_depth))
             .join(F.broadcast(directory.select("slot", "bucket")), "slot", "left")
             .join(F.broadcast(overflowing.where("pages > 1")), "key", "left")
-            .withColumn("page", F.expr("coalesce(1 + pmod(xxhash64(doc_id), pages), 0)"))
+            .withColumn("page", F.coalesce(page, F.lit(0)))
         )
         entries = write_and_read(_chain_entries(routed), index / "entries")
     return _resolve_groups(entries)
@@ -146,7 +148,7 @@ def _resolve_groups(entries: DataFrame) -> DataFrame:
         .groupBy("key", "normal")
         .agg(
             F.min("doc_id").alias("keep_id"),
-            F.expr("min_by(page, struct(doc_id IS NULL, doc_id))").alias("keep_page"),
+            F.expr("min_by(page, struct(doc_id IS NULL, doc_id, page))").alias("keep_page"),
             F.sum("page_copies").alias("copies"),
             F.collect_list("place").alias("places"),
         )

@@ -31,6 +31,14 @@ def test_collisions_splits_and_overflow_change_nothing(spark, documents, tmp_pat
     assert (max(row["link"] for row in entries) > 1) == (key_bits < 62)
 
 
+def test_repeats_of_one_row_are_spread_over_pages(spark, tmp_path):
+    docs = spark.range(2000, numPartitions=8).selectExpr("7L AS doc_id", "'the same' AS text")
+    found = find_exact_duplicates(docs, str(tmp_path), bucket_bytes=1000)
+    assert as_tuples(found, "kept", "group_size") == [(False, 2000)] * 1999 + [(True, 2000)]
+    pages = spark.read.parquet(str(tmp_path / "entries")).groupBy("page").count()
+    assert max(as_tuples(pages, "count")) <= (500,)
+
+
 def test_the_directory_doubles_only_for_overfull_buckets(spark, documents, tmp_path):
     find_exact_duplicates(documents((n, f"{n:0100}") for n in range(400)), str(tmp_path), 5000)
     directory = as_tuples(spark.read.parquet(f"{tmp_path}/directory"), "slot", "bucket", "depth")
