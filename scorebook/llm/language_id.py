@@ -5,10 +5,12 @@ support vector machines chooses the family, and each family has machines of its
 two of its languages, that are trained on those two alone.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from scorebook.operators.rows import lookup_join, top_rows
 from scorebook.session import share
 from scorebook.sources.folders import Scratch
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
 # ISO 639-1 codes of closely related languages. Any other label is a family of its own.
@@ -45,7 +49,9 @@ _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 _AT_ONCE = {"max_bytes": 1 << 18, "max_rows": 128}
 _MISS_COST = 10.0
-_MAX_PASSES = 40
+_MAX_PASSES = 200
+# The model is broadcast, and this many machines take 64 MB.
+_MAX_MACHINES = 4096
 _SETTLED_GRADIENT = 0.05
 # A text on a machine's margin gets 95% of its confidence.
 _MARGIN_SHARPNESS = 3.0
@@ -67,10 +73,11 @@ def gram_features(texts: pa.Array) -> np.ndarray:
     return np.pad(np.sqrt(shares, dtype=np.float32), ((0, 0), (0, 1)), constant_values=0.1)
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """The weights of a linear SVM, by dual coordinate descent (Hsieh et al., 2008).
+def fit_svm(features: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The weights of a linear SVM, and whether they have settled.
 
-    The loss is the hinge, weighted so that the rows with sign +1 and with -1 count equally.
+    They are found by dual coordinate descent (Hsieh et al., 2008). The loss is the hinge, weighted
+    so that the rows with sign +1 and with -1 count equally.
     """
     weights, duals = np.zeros(features.shape[1], np.float32), np.zeros(len(signs))
     ceilings = _MISS_COST * len(signs) / (len(signs) + signs * signs.sum())
@@ -85,8 +92,8 @@ def fit_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
                 weights += np.float32((dual - duals[row]) * signs[row]) * features[row]
                 duals[row], steepest = dual, max(steepest, abs(gradient))
         if steepest < _SETTLED_GRADIENT:
-            break
-    return weights
+            return weights, True
+    return weights, False
 
 
 @dataclass
@@ -140,7 +147,9 @@ def train_language_model(
     """Learn from `text` and `lang` alone. Rows without a label or a letter are passed over.
 
     The machines see a sample of at most `texts_per_language` distinct whole texts of a language or
-    family, chosen by hash, so repeats and row order do not matter. Each is trained in a task.
+    family, chosen by hash, so repeats and row order do not matter. Each is trained in a task, and
+    one that does not settle is named in a warning. There is a machine for every two families, so
+    over some ninety of them are refused: group the labels in `families`.
     """
     with Scratch("languages") as scratch:
         sample = scratch.hold(_sample(labelled, texts_per_language, scratch))
@@ -166,6 +175,8 @@ def _sample(labelled: DataFrame, per_language: int, scratch: Scratch) -> DataFra
 
 
 def _train_machines(sample: DataFrame, contests: Sequence[Contest], per_side: int) -> None:
+    if (needed := sum(comb(len(contest.sides), 2) for contest in contests)) > _MAX_MACHINES:
+        raise ValueError(f"these labels would need {needed} machines; group them into families")
     entrants = [
         (number, a, b, sign, language, -(-per_side // len(contest.sides[side])))
         for number, contest in enumerate(contests)
@@ -178,10 +189,13 @@ def _train_machines(sample: DataFrame, contests: Sequence[Contest], per_side: in
         sample.join(sample.sparkSession.createDataFrame(entrants, schema), "lang")
         .where("place <= quota")
         .groupBy("contest", "a", "b")
-        .applyInArrow(_train_duel, "contest int, a int, b int, weights binary")
+        .applyInArrow(_train_duel, "contest int, a int, b int, weights binary, settled boolean")
     )
-    for number, a, b, weights in trained.collect():
+    for number, a, b, weights, settled in trained.collect():
         contests[number].machines[a, b] = np.frombuffer(weights, np.float32)
+        if not settled:
+            sides = contests[number].sides
+            log.warning("the machine for %s against %s has not settled", sides[a], sides[b])
 
 
 def _train_duel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,8 +206,8 @@ def _train_duel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entrants += batch.drop_columns(["text"]).to_pylist()
     rows = pa.Table.from_pylist(entrants, batch.drop_columns(["text"]).schema)
     order = pc.sort_indices(rows, [("text_hash", "ascending"), ("lang", "ascending")]).to_numpy()
-    weights = fit_svm(np.concatenate(features)[order], rows["sign"].to_numpy()[order])
-    duel = rows.select(["contest", "a", "b"]).slice(0, 1)
+    weights, settled = fit_svm(np.concatenate(features)[order], rows["sign"].to_numpy()[order])
+    duel = rows.select(["contest", "a", "b"]).slice(0, 1).append_column("settled", [[settled]])
     yield from duel.append_column("weights", pa.array([weights.tobytes()])).to_batches()
 
 
@@ -203,7 +217,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `score` runs from 0 to 1 and grows with the narrowest margin at each step. A text that is null
     or has no letter is `und` with score 0 and no family, as is every text if the model had nothing
     to learn from. Ties go to the first language by code point. `doc_id` is only passed on, so it
-    may be null or repeat, and an empty table gives no rows.
+    may be null or repeat. Other columns are ignored, and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
     return map_texts(

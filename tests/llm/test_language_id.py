@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 
 from scorebook.llm import queries
 from scorebook.llm.language_id import (
+    Contest,
     fit_svm,
     gram_features,
     identify_languages,
@@ -36,7 +38,31 @@ def spoken(language, seed, n_words=40):
 
 def test_a_machine_finds_the_widest_margin():
     points = np.array([[2, 1], [2, -1], [9, 4], [-2, 1], [-2, -1], [-3, 7]], np.float32)
-    assert fit_svm(points, np.array([1, 1, 1, -1, -1, -1])) == pytest.approx([0.5, 0], abs=0.05)
+    weights, settled = fit_svm(points, np.array([1, 1, 1, -1, -1, -1]))
+    assert settled and weights == pytest.approx([0.5, 0], abs=0.05)
+
+
+def test_the_winner_is_that_of_counting_duels_one_by_one():
+    chance = np.random.default_rng(0)
+    machines = {duel: chance.normal(0, 0.3, 3) for duel in combinations(range(5), 2)}
+    points = chance.normal(size=(300, 3))
+
+    def record(point, side):
+        duels = ((a, weights) for (a, b), weights in machines.items() if side in (a, b))
+        margins = [point @ weights * (1 if a == side else -1) for a, weights in duels]
+        return sum(margin > 0 for margin in margins), min(margins)
+
+    winners, _ = Contest([[name] for name in "abcde"], machines).decide(points)
+    assert winners.tolist() == [max(range(5), key=lambda n: record(point, n)) for point in points]
+
+
+def test_unsettled_machines_and_oversized_models_are_reported(documents, monkeypatch, caplog):
+    labelled = documents((0, spoken(lang, n), lang, None) for lang in ("da", "nb") for n in (1, 2))
+    monkeypatch.setattr("scorebook.llm.language_id._MAX_PASSES", 1)
+    train_language_model(labelled)
+    assert "['da'] against ['nb'] has not settled" in caplog.text
+    with pytest.raises(ValueError, match="4950 machines"):
+        train_language_model(documents((n, "word", f"label {n}", None) for n in range(100)))
 
 
 def test_features_do_not_depend_on_neighbouring_texts():
