@@ -39,7 +39,8 @@ def link_replies(
     `quoted`). Deeper levels tell what that message answered, in case it quotes nothing itself
     (`nested`). Any other message answers the one before it (`adjacent`), unless it opens the thread
     (null). A block is removed only if every passage of it is in an earlier message of the thread.
-    Any other stays as it is, like a quote from a book, and counts towards `n_untraced`.
+    Any other stays as it is, like a quote from a book, and counts towards `n_untraced`. Such a
+    block is in turn traced only where a later message quotes all of it.
 
     Returns every row with the `text` that is left, a unique `message` number, its `parent` and
     `parent_turn`, `link`, and the `conversation` (its first message) and `position` that it has.
