@@ -3,10 +3,10 @@
 A schema cannot describe paths that nobody has seen yet, so bodies are walked in Python.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from xml.etree.ElementTree import Element, TreeBuilder
-from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +27,16 @@ _ARROW_FIELDS = pa.list_(
     )
 )
 
+# Each is followed by text: an end tag, a start tag, character data, a comment or an instruction.
+_MARKUP = re.compile(
+    r"""<(?:/([^ \t\n>]+)[^>]*>|([^!? \t\n/>]+)(?:"[^"]*"|'[^']*'|[^"'/>])*(/?)>"""
+    r"|!\[CDATA\[(.*?)]]>|!--.*?-->|\?.*?\?>)([^<]*)",
+    re.DOTALL,
+)
+_REFERENCE = re.compile(r"&(?:#x([0-9a-fA-F]+)|#([0-9]+)|(amp|apos|gt|lt|quot));")
+# The entities that XML predefines.
+_ENTITIES = {"amp": "&", "apos": "'", "gt": ">", "lt": "<", "quot": '"'}
+
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Per resource and leaf path of the ok responses: how often it occurs, and how often empty.
@@ -99,14 +109,27 @@ def _list_fields(resources: pa.Array, documents: pa.Array) -> pa.Array:
 
 
 def _parse(document: str) -> Element:
-    """Unlike `ElementTree.fromstring`, this takes namespace prefixes as they come."""
-    builder, parser = TreeBuilder(), expat.ParserCreate()
-    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
-    parser.CharacterDataHandler = builder.data
-    parser.Parse(document.rstrip(), True)
+    """The tree of a document that has been judged ok.
+
+    This only splits at markup. A second parser would judge again by rules of its own, and could
+    refuse a name or a character that the first has let pass.
+    """
+    builder = TreeBuilder()
+    lines = document.replace("\r\n", "\n").replace("\r", "\n")
+    for closed, opened, is_empty, literal, text in _MARKUP.findall(lines):
+        if opened:
+            builder.start(opened, {})
+        if closed or is_empty:
+            builder.end(closed or opened)
+        builder.data(literal + (_REFERENCE.sub(_character, text) if "&" in text else text))
     return builder.close()
 
 
+def _character(reference: re.Match) -> str:
+    in_hex, in_decimal, entity = reference.groups()
+    return _ENTITIES[entity] if entity else chr(int(in_hex, 16) if in_hex else int(in_decimal))
+
+
 def _name(element: Element) -> str:
     return element.tag.rpartition(":")[2]
 

@@ -164,6 +164,23 @@ def test_fields_of_any_name_and_depth_are_flattened(saved):
     assert found == [(1, "Cost", 0, "7"), (1, "bid/by", 0, "a"), (1, "bid/by", 1, None)]
 
 
+def test_whatever_is_judged_ok_can_be_walked(saved):
+    def body(fields, version="1.0"):
+        return f"<?xml version='{version}'?>{PROPER.replace('<team_key>t1</team_key>', fields)}"
+
+    cases = {
+        body("<a🙂>x</a🙂>"): ("a🙂", "x"),
+        body("<b>&#1;</b>", "1.1"): ("b", "\x01"),
+        body("<c n='/>' m=\"'\" >&#x26;lt;<!--<d>--><?e <?>&amp;\r\n.</c\n>"): ("c", "&lt;&\n."),
+        body("<g n='1'\n/>"): ("g", None),
+        body("<h><![CDATA[<i>&amp;]]]]><![CDATA[>]]></h>"): ("h", "<i>&amp;]]>"),
+    }
+    responses = saved(*(response(at, "teams", body=text) for at, text in enumerate(cases)))
+    assert set(as_tuples(judge_responses(responses), "verdict")) == {("ok",)}
+    assert as_tuples(record_fields(responses), "field", "value") == list(cases.values())
+    assert field_census(responses).count() == len(cases)
+
+
 def test_descriptors_may_hold_any_fields(saved):
     fields = "\n <game_id>7</game_id> <blank/>note<deep><er>&lt;</er></deep><season>2030</season>"
     bodies = [f"<fantasy_content><game>{inner}</game></fantasy_content>" for inner in (fields, "x")]
