@@ -23,6 +23,8 @@ def _rates(pairs: str) -> dict[str, float]:
 # How each optional job parameter is given on the command line.
 _OPTIONS = {
     "out_dir": {"help": "folder for the written tables; give it again to resume or refresh"},
+    "response_dir": {"help": "folder in which response files arrive, if not in the input folder"},
+    "buckets": {"type": int, "help": "files to spread the leagues of each table over"},
     "max_week": {"type": int, "help": "last week to extract"},
     "years": {"type": int, "nargs": "+", "help": "registry years to cover"},
     "season_years": {"type": _with_known_years, "help": "further game ids, as ID=YEAR,ID=YEAR"},

@@ -26,6 +26,12 @@ def number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def numbers(texts: ColumnOrName) -> Column:
+    """The `number` of each text in an array. Casting them all at once runs as compiled code."""
+    plain = F.transform(texts, lambda text: F.when(text.rlike(_NUMBER), text))
+    return plain.try_cast("array<double>")
+
+
 def whole_number(text: ColumnOrName) -> Column:
     """Up to nine digits, with an optional sign, as an int; null for any other text."""
     text = as_column(text)

@@ -7,15 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scorebook.functions.columns import ColumnOrName, as_column
-from scorebook.functions.numbers import number
+from scorebook.functions.numbers import numbers
 
 
 def numeric_stats(stats: ColumnOrName) -> Column:
     """The list with each value read as a number. Order and length are kept."""
-    return F.transform(
-        stats,
-        lambda stat: F.struct(stat.stat_id.alias("stat_id"), number(stat.value).alias("value")),
-    )
+    stats = as_column(stats)
+    return F.arrays_zip(stats.stat_id.alias("stat_id"), numbers(stats.value).alias("value"))
 
 
 def effective_stats(stats: ColumnOrName) -> Column:

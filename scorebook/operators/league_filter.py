@@ -17,14 +17,21 @@ class LeagueFilter:
     """
 
     def __init__(self, leagues: DataFrame | None = None):
-        short = leagues is not None and leagues.count() <= MAX_BROADCAST_LEAGUES
-        self._short_list, self._long_list = (leagues, None) if short else (None, leagues)
+        self._short_list = self._long_list = None
+        if leagues is not None:
+            key = F.col("league_key")
+            count, lowest, highest = leagues.agg(F.count("*"), F.min(key), F.max(key)).first()
+            self._in_range = key.between(lowest, highest)
+            short = count <= MAX_BROADCAST_LEAGUES
+            self._short_list, self._long_list = (leagues, None) if short else (None, leagues)
 
     def early(self, raw: DataFrame) -> DataFrame:
         """Drop other leagues' rows if that takes no shuffle."""
         if self._short_list is None:
             return raw
-        kept = raw.join(F.broadcast(self._short_list), "league_key", "left_semi")
+        # Keys begin with their season, so their range lets a scan skip the files of other seasons.
+        nearby = raw.where(self._in_range)
+        kept = nearby.join(F.broadcast(self._short_list), "league_key", "left_semi")
         return kept.select(raw.columns)
 
     def late(self, reduced: DataFrame) -> DataFrame:

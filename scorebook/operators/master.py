@@ -1,9 +1,9 @@
 """The master table: every player-week with its stats, draft slot, owner, game and opponent.
 
-The two large inputs, player-weeks and roster rows, each take on their own small tables first and
-meet in one last join. Player-weeks carry the stats and are by far the widest rows, so all that they
-take on comes by league, in the one shuffle that naming their stats needs anyway. By then a league
-has one row per player and week, however often it was pulled.
+Each input is read once and partitioned by league once, and every join then works within that
+partitioning, on stacked rows. Such a row is a roster row (`held`), a team's `standing`, one side
+of a `game`, a draft `slot` or a `player`-week. Repeated pulls are gone by then, so even the most
+fetched league has just one row per player and week.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from scorebook.defaults import MASTER_STATS, MAX_WEEK, SEASON_YEARS
 from scorebook.functions.keys import league_year, player_game_id
 from scorebook.operators import extract
-from scorebook.operators.draft import with_drafted_by
 from scorebook.operators.matchups import team_games, with_opponents
 from scorebook.operators.players import player_table, rostered_players
-from scorebook.operators.rosters import fielded_team_weeks, keyed_by_team, weeks_owned
-from scorebook.sources.schemas import PLAYER, PLAYER_WEEK, TEAM, TEAM_WEEK
+from scorebook.operators.rosters import keyed_by_team
+from scorebook.operators.rows import append_by_name
+from scorebook.operators.stacking import lend, packed
+from scorebook.sources.schemas import MASTER_SOURCES, PLAYER, PLAYER_WEEK, TEAM, TEAM_WEEK
 from scorebook.sources.store import LeagueStore
 
 DESCRIPTIVE_COLUMNS = [
@@ -56,26 +57,34 @@ DESCRIPTIVE_COLUMNS = [
 # The master table's columns, in the order that exports and dashboards expect.
 MASTER_COLUMNS = [*DESCRIPTIVE_COLUMNS, "stats", "league_key", "player_key", "team_key"]
 
+_NAMED_WEEK = [*PLAYER_WEEK, "player_name"]
+
 
 @dataclass(frozen=True)
 class LeagueTables:
-    """The typed inputs of the master table, one row per key. `players` is a `player_table`."""
+    """The typed inputs of the master table, one row per key. `players` is a `player_table`.
+
+    If they are all `bucketed` alike by league, they are joined where they are.
+    """
 
     standings: DataFrame
     scores: DataFrame
     rosters: DataFrame
     draft_results: DataFrame
     players: DataFrame
+    bucketed: bool = False
 
     @classmethod
     def from_store(cls, store: LeagueStore, names: Sequence[str] = MASTER_STATS) -> "LeagueTables":
         """The tables that the newest stored pulls give, with the stats in `names`."""
+        buckets = set(map(store.buckets, MASTER_SOURCES))
         return cls(
             standings=store.standings,
             scores=store.scores,
             rosters=store.rosters,
             draft_results=store.draft_results,
             players=player_table(store.player_weeks, store.stat_categories, names),
+            bucketed=len(buckets) == 1 and None not in buckets,
         )
 
     @classmethod
@@ -110,62 +119,85 @@ def chosen_player_table(
     return player_table(weeks, extract.stat_categories(decoded))
 
 
-def _with_league_values(rows: DataFrame, values: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the column `name` of `values`, which has one row per league and non-null `key`."""
-    lookup = F.map_from_entries(F.collect_list(F.struct(key, name))).alias(name)
-    joined = rows.join(values.groupBy("league_key").agg(lookup), "league_key", "left")
-    return joined.withColumn(name, F.col(name)[F.col(key)])
+def held_rows(rosters: DataFrame) -> DataFrame:
+    """Roster rows for stacking."""
+    renamed = keyed_by_team(rosters).withColumnRenamed("team_name", "player_team_name")
+    return packed(renamed, "held", [*_NAMED_WEEK, "team_key"])
 
 
-def with_draft_slots(players: DataFrame, draft: DataFrame, standings: DataFrame) -> DataFrame:
-    """Add `pick`, `round` and `drafted_by`, which follow a player through trades and drops."""
-    picks = (
-        with_drafted_by(draft.where("player_key IS NOT NULL"), standings)
-        .repartition("league_key")
-        .groupBy(PLAYER)
-        .agg(F.collect_list(F.struct("pick", "round", "drafted_by")).alias("picks"))
-    )
-    with_picks = _with_league_values(players, picks, "player_key", "picks")
-    return with_picks.select("*", F.inline_outer("picks")).drop("picks")
+def standing_rows(standings: DataFrame) -> DataFrame:
+    """Each team's owner and record for stacking."""
+    return packed(standings.drop("name"), "standing", TEAM)
+
+
+def game_rows(scores: DataFrame) -> DataFrame:
+    """Both sides of every game for stacking."""
+    sides = team_games(scores).drop("side", "team_name", "is_tied", "winner_key")
+    return packed(sides, "game", TEAM_WEEK)
+
+
+def slot_rows(draft: DataFrame) -> DataFrame:
+    """The picks that name a player, for stacking."""
+    return packed(draft.where("player_key IS NOT NULL"), "slot", [*TEAM, "player_key"])
 
 
-def with_weeks_owned(players: DataFrame, rosters: DataFrame, standings: DataFrame) -> DataFrame:
-    """Add `total_weeks_owned`, matching the name on the stats to the name on the rosters."""
-    counts = weeks_owned(rosters, standings)
-    return _with_league_values(players, counts, "player_name", "total_weeks_owned")
+def player_rows(players: DataFrame) -> DataFrame:
+    """Player-weeks for stacking. They lend nothing, and unpacked their stats can be left unread."""
+    return players.selectExpr("*", "true AS player")
 
 
-def with_standings(team_weeks: DataFrame, standings: DataFrame) -> DataFrame:
-    """Add the owner and the record of each row's team, and one row for each team without any.
+def with_standings(rows: DataFrame) -> DataFrame:
+    """Give each row its team's `standing`, and count it as `owned` if that names an owner.
 
-    `in_standings` is true, or null for a team that the standings lack.
+    A team that has never `held` anyone stays as a row of its own.
     """
-    records = standings.drop("name").withColumn("in_standings", F.lit(True))
-    return team_weeks.join(records, TEAM, "full")
+    return lend(rows, "standing", TEAM, taker="held").selectExpr(
+        "* EXCEPT (standing)",
+        "get(standing, 0) AS standing",
+        "int(get(standing, 0).owner IS NOT NULL) AS owned",
+    )
+
 
+def with_standings_and_games(rows: DataFrame) -> DataFrame:
+    """`with_standings`, and for a team that has one, each `game` of the week and its opponent."""
+    # Lending by the longer key first lets both windows share one sort.
+    played = with_standings(lend(rows, "game", TEAM_WEEK)).selectExpr(
+        "* EXCEPT (game)", "posexplode_outer(if(standing IS NULL, NULL, game)) AS (nth, game)"
+    )
+    # A week with two games is still one week owned.
+    played = played.selectExpr("* EXCEPT (nth, owned)", "if(nth > 0, 0, owned) AS owned")
+    return with_opponents(played, "game.game_reference", "standing.owner")
+
+
+def as_holders(rows: DataFrame) -> DataFrame:
+    """Pack all that roster rows `with_standings` know into `holder`, and add the drafting owner."""
+    about_team = ", ".join(name for name in rows.columns if name not in [*_NAMED_WEEK, "slot"])
+    slot = "struct(slot.pick, slot.round, standing.owner AS drafted_by)"
+    return rows.selectExpr(
+        *_NAMED_WEEK,
+        f"if(slot IS NULL, struct({about_team}), NULL) AS holder",
+        f"if(slot IS NULL, NULL, {slot}) AS slot",
+    )
 
-def with_games(team_weeks: DataFrame, scores: DataFrame) -> DataFrame:
-    """Add to rows `with_standings` each game of their team and week, with the opposing owner."""
-    games = team_games(scores).drop("side", "team_name")
-    games = games.withColumnsRenamed({name: f"game_{name}" for name in TEAM_WEEK})
-    own_game = " AND ".join([*(f"{name} = game_{name}" for name in TEAM_WEEK), "in_standings"])
-    played = team_weeks.join(games, F.expr(own_game), "left")
-    return with_opponents(played.drop(*(f"game_{name}" for name in TEAM_WEEK)))
 
+def with_weeks_owned(rows: DataFrame) -> DataFrame:
+    """Give each `player` the `total_weeks_owned` of its name on the rosters, namesakes included."""
+    total = "sum(holder.owned) OVER (PARTITION BY player_name, league_key)"
+    return rows.selectExpr(
+        "*", f"if(player IS NULL OR player_name IS NULL, NULL, {total}) AS total_weeks_owned"
+    )
 
-def _shared_by_team_week(rosters: DataFrame) -> DataFrame:
-    """The same rows, in a form that all their uses can take from one scan and one shuffle.
 
-    Spark would prune the columns for each use, and then read and reduce the table for each.
-    """
-    team_week = ["league_key", "manager_key", "week"]
-    lineup = F.collect_list(F.struct(*rosters.drop(*team_week).columns)).alias("lineup")
-    return rosters.groupBy(team_week).agg(lineup).select(*team_week, F.inline("lineup"))
+def align_with_players(rows: DataFrame) -> DataFrame:
+    """List each `holder` of every `player`. Free agents stay, as do holders without stats."""
+    aligned = lend(rows, "holder", [*PLAYER, "week"], taker="player")
+    return aligned.withColumn("player_name", F.expr("if(player IS NULL, NULL, player_name)"))
 
 
-def align_with_players(held: DataFrame, players: DataFrame) -> DataFrame:
-    """Pair roster rows with player-weeks, keeping free agents and roster rows without stats."""
-    return held.drop("player_name").join(players, PLAYER_WEEK, "full")
+def with_draft_slots(rows: DataFrame) -> DataFrame:
+    """Give a `player` the columns of each draft `slot`, which lasts through trades and drops."""
+    lent = lend(rows, "slot", PLAYER)
+    return lent.selectExpr("* EXCEPT (slot)", "inline_outer(if(player IS NULL, NULL, slot))")
 
 
 def build_master(tables: LeagueTables, season_years: Mapping[str, str] = SEASON_YEARS) -> DataFrame:
@@ -174,12 +206,23 @@ def build_master(tables: LeagueTables, season_years: Mapping[str, str] = SEASON_
     Nothing is dropped for lack of a match: weeks on no roster, roster rows without stats and teams
     without rosters all stay, with nulls. Whatever is not a win is a loss, having no game included.
     """
-    standings, rosters = tables.standings, _shared_by_team_week(tables.rosters)
-    players = with_weeks_owned(tables.players, rosters, standings)
-    players = with_draft_slots(players, tables.draft_results, standings)
-    team_weeks = with_games(with_standings(fielded_team_weeks(rosters), standings), tables.scores)
-    held = keyed_by_team(rosters).withColumnRenamed("team_name", "player_team_name")
-    rows = align_with_players(team_weeks.join(held.hint("merge"), TEAM_WEEK, "left"), players)
+
+    def by_league(rows: DataFrame) -> DataFrame:
+        return rows if tables.bucketed else rows.repartition("league_key")
+
+    of_teams = [
+        held_rows(tables.rosters),
+        standing_rows(tables.standings),
+        game_rows(tables.scores),
+        slot_rows(tables.draft_results),
+    ]
+    holders = as_holders(with_standings_and_games(by_league(append_by_name(of_teams))))
+    stacked = append_by_name([holders, player_rows(by_league(tables.players))])
+    rows = (
+        with_draft_slots(align_with_players(with_weeks_owned(stacked)))
+        .selectExpr("*", "inline_outer(holder)")
+        .selectExpr("*", "held.*", "standing.*", "game.*")
+    )
     derived = {
         "league_year": league_year(player_game_id(), season_years),
         "game_result": F.coalesce("game_result", F.lit("L")),

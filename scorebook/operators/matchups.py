@@ -64,16 +64,19 @@ def team_owners(standings: DataFrame) -> DataFrame:
     return standings.select(*TEAM, "owner")
 
 
-def with_opponents(sides: DataFrame) -> DataFrame:
-    """Add `owner_opponent`: the other `owner` among the rows with the same `game_reference`.
+def with_opponents(
+    sides: DataFrame, game: str = "game_reference", owner: str = "owner"
+) -> DataFrame:
+    """Add `owner_opponent`: the other `owner` among a league's rows of the same `game`.
 
     Opponents are told apart by nickname, so there is none if both sides share one, or if either
     side has none or is not among these rows.
     """
-    game = Window.partitionBy("league_key", "game_reference")
-    owner = F.when(F.col("game_reference").isNotNull(), F.col("owner"))
-    first, last = F.min("owner").over(game), F.max("owner").over(game)
-    return sides.withColumn("owner_opponent", F.when(owner < last, last).when(owner > first, first))
+    in_game = f"({owner}) OVER (PARTITION BY {game}, league_key)"
+    opponent = f"""CASE WHEN {game} IS NULL THEN NULL
+        WHEN {owner} < _last THEN _last WHEN {owner} > _first THEN _first END"""
+    both = sides.selectExpr("*", f"min{in_game} AS _first", f"max{in_game} AS _last")
+    return both.selectExpr("* EXCEPT (_first, _last)", f"{opponent} AS owner_opponent")
 
 
 def fielded_games(scores: DataFrame, standings: DataFrame, rosters: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ Between operators the named stats travel as one array column, `stats`, in the or
 display names. They become separate columns only where a table is written or returned.
 """
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.defaults import MASTER_STATS
-from scorebook.functions.columns import let, quoted
+from scorebook.functions.columns import quoted
 from scorebook.functions.lookups import league_lookups, look_up
 from scorebook.functions.numbers import or_zero, total
 from scorebook.functions.stat_lists import stat_column_names
@@ -61,29 +62,34 @@ def pivot_stats(
     """
     if len(set(names)) < len(names):
         raise ValueError("stat names must be distinct")
-    # A name's slot is its place in `names`, counted from 1.
-    slot = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("name"))
-    wanted = categories.where(slot > 0).withColumn("slot", slot.cast("string"))
-    slots = league_lookups(wanted, "stat_id", "slot", "slots")
-    entry_slots = F.transform("stats.stat_id", lambda stat_id: look_up("slots", stat_id))
-    # Searching the reversed lists finds the last entry of a slot first.
-    backwards = F.struct(
-        F.array_join(F.reverse(entry_slots), ",", null_replacement="").alias("slots"),
-        F.reverse("stats.value").alias("values"),
+    wanted = F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+    # Where ids share a name, the first stands for the others, which are its aliases.
+    first_id = "get(named.stat_id, int(array_position(named.name, {})) - 1)".format
+    paired = f"transform(named, stat -> struct(stat.stat_id, {first_id('stat.name')} AS first))"
+    leagues = (
+        categories.groupBy("league_key")
+        .agg(F.expr("collect_list(struct(stat_id, name)) AS named"), wanted.alias("wanted"))
+        .selectExpr(
+            "league_key",
+            f"transform(wanted, name -> {first_id('name')}) AS ids",
+            f"map_from_entries(filter({paired}, id -> id.stat_id != id.first)) AS aliases",
+        )
     )
-    every_slot = F.lit(list(range(1, len(names) + 1))).cast("array<string>")
-
-    def one_value_per_slot(entries: Column) -> Column:
-        def value_in(slot: Column) -> Column:
-            value = F.get(entries["values"], F.find_in_set(slot, entries["slots"]) - 1)
-            return F.coalesce(value, F.lit(missing))
-
-        return F.transform(every_slot, value_in)
-
-    pivoted = player_weeks.join(slots, "league_key", "left").withColumn(
-        "stats", let(backwards, one_value_per_slot)
+    # Searching the reversed lists finds the last entry of a name first.
+    backwards = player_weeks.join(leagues, "league_key", "left").selectExpr(
+        "*",
+        "reverse(transform(stats.stat_id, id -> coalesce(aliases[id], id))) AS entry_ids",
+        "reverse(stats.value) AS entry_values",
+    )
+    filling = "NULL" if missing is None else f"{float(missing)}D"
+    values = ", ".join(
+        f"coalesce(get(entry_values, int(array_position(entry_ids, ids[{at}])) - 1), {filling})"
+        for at in range(len(names))
     )
-    return pivoted.select(*PLAYER, "week", "player_name", "points", "stats")
+    # Fused with its neighbours, this step would be one method too long for the JVM to compile. A
+    # lambda, even one that adds nothing, keeps it apart, and it is then split into short ones.
+    stats = f"concat(array({values}), transform(array(), none -> 0D)) AS stats"
+    return backwards.selectExpr(*PLAYER, "week", "player_name", "points", stats)
 
 
 def player_table(

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.defaults import STATUS_OK, STATUS_RATE_LIMITED, STATUS_SERVER_ERROR
-from scorebook.functions.keys import game_id
 from scorebook.functions.xml import (
     BODY_FAULTS,
     document_text,
@@ -97,25 +96,6 @@ def decode_responses(responses: DataFrame, *resources: str) -> DataFrame:
     return judge_responses(responses.where(F.col("resource").isin(*resources)), resources)
 
 
-def decode_changed_seasons(
-    responses: DataFrame, earlier: DataFrame | None, *resources: str
-) -> DataFrame:
-    """The rows of `decode_responses`, each with a `checksum` of the whole saved response.
-
-    Seasons whose checksums add up as in an `earlier` result are taken from there, unparsed.
-    """
-    wanted = responses.where(F.col("resource").isin(*resources))
-    wanted = wanted.withColumn("checksum", F.xxhash64(*responses.columns))
-    if earlier is None or "checksum" not in earlier.columns:
-        return decode_responses(wanted, *resources)
-    season = F.coalesce(game_id(), F.lit(""))
-    checksum = F.sum(F.col("checksum").cast("decimal(38,0)"))
-    now, before = (rows.groupBy(season).agg(checksum) for rows in (wanted, earlier))
-    unchanged = season.isin([name for name, _ in now.intersect(before).collect()])
-    fresh = decode_responses(wanted.where(~unchanged), *resources)
-    return fresh.unionByName(earlier.where(unchanged))
-
-
 def unanswered_leagues(leagues: DataFrame, responses: DataFrame) -> DataFrame:
     """Those of a table of distinct league keys that have no ok response at all.
 

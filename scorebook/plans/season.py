@@ -3,37 +3,56 @@
 import logging
 import threading
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.defaults import MAX_WEEK, SEASON_YEARS
-from scorebook.functions.numbers import or_zero
+from scorebook.functions.numbers import or_zero, total
 from scorebook.operators import extract
 from scorebook.operators.draft import draft_slot_points, in_draft_order
 from scorebook.operators.league_filter import LeagueFilter
 from scorebook.operators.master import LeagueTables, build_master, chosen_player_table
 from scorebook.operators.players import gather_stats, spread_stats
 from scorebook.operators.registry import registered_leagues
-from scorebook.operators.responses import decode_changed_seasons, failed_attempts, faulty_bodies
+from scorebook.operators.responses import decode_responses, failed_attempts, faulty_bodies, is_ok
 from scorebook.operators.rows import append_by_name
 from scorebook.session import run_together
-from scorebook.sources.folders import Location, output_folder
+from scorebook.sources.deliveries import Deliveries, DeliveryLog
+from scorebook.sources.folders import Location, materialize, output_folder
 from scorebook.sources.master_csv import MasterCsv
 from scorebook.sources.schemas import LEAGUE_RESOURCES, PLAYER_RESOURCES
 from scorebook.sources.store import LeagueStore
-from scorebook.sources.written import WrittenTable
+from scorebook.sources.written import LayeredTable, WrittenTable
 
 log = logging.getLogger(__name__)
 
+_MASTER_INPUTS = ("standings", "scores", "rosters", "draft_results")
+_LEAGUE_TABLES = ("teams", *_MASTER_INPUTS)
+# The responses that each stage parses. Season descriptors feed no table, but are judged as well.
+_LOGS = {"league_responses": (*LEAGUE_RESOURCES, "game"), "player_responses": PLAYER_RESOURCES}
+
+
+@dataclass(frozen=True)
+class _Scope:
+    """The `leagues` to build, in place of the rows of the `touched` ones, or else of all rows."""
+
+    leagues: LeagueFilter
+    touched: DataFrame | None = None
+
+    def rows_of(self, table: LayeredTable) -> DataFrame:
+        return table.read() if self.touched is None else table.read_groups(self.touched)
+
 
 class SeasonPull:
     """The stages of a pull, each written to a table of its own name below `out`.
 
-    A table records the input files and parameters it was made from. A stage whose record still
-    matches is read back instead of redone, so any stage can be run alone or again after a stop.
-    When the input has changed, only the seasons whose responses differ are parsed again.
+    A response file is read by the first run that finds it, and what it holds is kept in decoded
+    form. A table records its parameters and the last of the `deliveries` that it reflects. Its
+    stage then rebuilds only the leagues that have had a usable response since, so any stage can be
+    run alone, again after a stop, or every week.
 
     With `registered_only`, the pull covers the leagues that the registry resolves to for `years`
     (default all). Otherwise it covers every league that has responses. The table `quarantine`
@@ -49,103 +68,149 @@ class SeasonPull:
         years: Sequence[int] | None = None,
         season_years: Mapping[str, str] = SEASON_YEARS,
     ):
-        self._store, self._out = store, out
-        self._max_week, self._season_years = max_week, season_years
+        self._out, self._max_week, self._season_years = out, max_week, dict(season_years)
         leagues = registered_leagues(store.registry, years) if registered_only else None
-        self.leagues = LeagueFilter(leagues)
-        sources = ["api_responses", "league_registry"] if registered_only else ["api_responses"]
-        self._made_from = {
-            "files": store.fingerprint(*sources),
-            "max_week": max_week,
-            "years": None if years is None else sorted(years),
-            "season_years": dict(season_years),
-        }
-        self._quarantine = WrittenTable(out / "quarantine")
-        self._attempts_lock = threading.Lock()
-
-    def league_tables(self) -> dict[str, DataFrame]:
-        """First stage: `teams`, `standings`, `scores`, `rosters` and `draft_results`."""
-        return self._first_stage("teams", "standings", "scores", "rosters", "draft_results")
-
-    def players(self, teams: Sequence[str] = (), players: Sequence[str] = ()) -> DataFrame:
-        """Second stage: weekly points and one column per stat, as `chosen_player_table` selects."""
-
-        def rosters() -> DataFrame:
-            return self._first_stage("rosters")["rosters"]
+        self.deliveries = Deliveries(store, out / "deliveries", leagues)
+        self.leagues = self.deliveries.covered
+        self._logs = {name: DeliveryLog(out / name, self.deliveries) for name in _LOGS}
+        self._quarantine = DeliveryLog(out / "quarantine", self.deliveries)
+        self._scopes: dict[tuple, _Scope | None] = {}
+        self._attempts_lock, self._scopes_lock = threading.Lock(), threading.Lock()
 
-        def build() -> DataFrame:
-            steps = [self._decoded_players] if players else [self._decoded_players, rosters]
-            decoded, *_ = run_together(self._store.spark, steps)
-            chosen = chosen_player_table(decoded, rosters, self._max_week, teams, players)
-            return spread_stats(chosen)
+    def league_tables(self, *names: str) -> dict[str, LayeredTable]:
+        """First stage: `teams`, `standings`, `scores`, `rosters`, `draft_results`, or `names`."""
 
-        return self._stage("players", build, chosen=repr((teams, players)))
+        def build(name: str, scope: _Scope) -> DataFrame:
+            decoded = scope.leagues.early(self._logs["league_responses"].read())
+            return scope.leagues.late(extract.league_tables(decoded, self._max_week)[name]())
 
-    def master(self) -> DataFrame:
-        """Both stages, then `master`, its export `master_csv` and `points_by_draft_slot`."""
-        spark = self._store.spark
-        league, _ = run_together(spark, [self.league_tables, self._decoded_players])
-        del league["teams"]
-        tables = LeagueTables(**league, players=gather_stats(self.players()))
+        def write(name: str) -> LayeredTable:
+            return self._stage(name, ["league_responses"], partial(build, name))
 
-        def report() -> DataFrame:
-            return in_draft_order(draft_slot_points(tables.draft_results, tables.players))
+        names = names or _LEAGUE_TABLES
+        writes = (partial(write, name) for name in names)
+        return dict(zip(names, self._after_decoding("league_responses", *writes)))
 
-        def flat_master() -> DataFrame:
-            return spread_stats(build_master(tables, self._season_years))
+    def players(self, teams: Sequence[str] = (), players: Sequence[str] = ()) -> LayeredTable:
+        """Second stage: weekly points and one column per stat, as `chosen_player_table` selects."""
 
-        def master_and_export() -> DataFrame:
-            master = gather_stats(self._stage("master", flat_master))
+        def build(scope: _Scope) -> DataFrame:
+            decoded = scope.leagues.early(self._logs["player_responses"].read())
+            rosters = partial(scope.rows_of, LayeredTable(self._out / "rosters"))
+            chosen = chosen_player_table(decoded, rosters, self._max_week, teams, players)
+            return spread_stats(scope.leagues.late(chosen))
+
+        first_stage = [] if players else [partial(self.league_tables, "rosters")]
+        self._together(partial(self._after_decoding, "player_responses"), *first_stage)
+        logs = ["player_responses"] if players else list(_LOGS)
+        return self._stage("players", logs, build, chosen=repr((teams, players)))
+
+    def all_tables(self) -> dict[str, WrittenTable]:
+        """Both stages, then `master`, its export `master_csv` and the report, `draft_slots`.
+
+        The export and the sorted report in `points_by_draft_slot` are each one whole for other
+        tools. They are written anew, from the finished tables, whenever a league has changed.
+        """
+        decode_players = partial(self._after_decoding, "player_responses")
+        tables, _ = self._together(self.league_tables, decode_players)
+        players = self.players()
+
+        def flat_master(scope: _Scope) -> DataFrame:
+            inputs = {name: scope.rows_of(tables[name]) for name in _MASTER_INPUTS}
+            joined = LeagueTables(**inputs, players=gather_stats(scope.rows_of(players)))
+            return spread_stats(build_master(joined, self._season_years))
+
+        def master_and_export() -> WrittenTable:
+            master = self._stage("master", _LOGS, flat_master, season_years=self._season_years)
             export = MasterCsv(self._out / "master_csv")
-            if export.progress.get("made_from") != self._made_from:
-                export.export(master, made_from=self._made_from)
+            if export.progress.get("made_from") != master.progress:
+                export.export(gather_stats(master.read()), made_from=master.progress)
             return master
 
-        write_report = partial(self._stage, "points_by_draft_slot", report)
-        return run_together(spark, [master_and_export, write_report])[0]
-
-    def _stage(self, name: str, build: Callable[[], DataFrame], **choices: str) -> DataFrame:
-        table, made_from = WrittenTable(self._out / name), self._made_from | choices
-        if table.progress.get("made_from") == made_from:
-            log.info("%s is up to date", table.folder.path)
+        def sorted_report() -> WrittenTable:
+            report = WrittenTable(self._out / "points_by_draft_slot")
+            if report.progress.get("made_from") != players.progress:
+                rows = draft_slot_points(tables["draft_results"].read(), players.read())
+                report.replace(in_draft_order(rows), made_from=players.progress)
+            return report
+
+        master, report = self._together(master_and_export, sorted_report)
+        return tables | {"players": players, "master": master, "draft_slots": report}
+
+    def new_answers(self, delivery: int, logs: Sequence[str] = tuple(_LOGS)) -> DataFrame:
+        """The `league_key` and `response_id` of the ok responses decoded after `delivery`."""
+        decoded = (self._logs[name].read_after(delivery).where(is_ok()) for name in logs)
+        return append_by_name(rows.select("league_key", "response_id") for rows in decoded)
+
+    def _stage(
+        self, name: str, logs: Sequence[str], build: Callable[[_Scope], DataFrame], **choices
+    ) -> LayeredTable:
+        """Bring a table that is made from the responses in `logs` up to the latest delivery."""
+        table, settings = LayeredTable(self._out / name), {"max_week": self._max_week, **choices}
+        same_settings = table.progress.get("settings") == settings
+        done = self.deliveries.resume_after(table.progress["delivery"] if same_settings else None)
+        progress = {"settings": settings, "delivery": self.deliveries.latest}
+        if not done:
+            table.replace(build(_Scope(self.leagues)), **progress)
+        elif done < self.deliveries.latest and (scope := self._scope_after(done, logs)):
+            table.replace_groups(scope.touched, build(scope), **progress)
         else:
-            table.replace(build(), made_from=made_from)
-        return table.read()
-
-    def _first_stage(self, *names: str) -> dict[str, DataFrame]:
-        decoded = self._decoded("league_responses", LEAGUE_RESOURCES)
-        extracts = extract.league_tables(decoded, self._max_week)
-
-        def write(name: str) -> DataFrame:
-            return self._stage(name, lambda: self.leagues.late(extracts[name]()))
-
-        tables = run_together(self._store.spark, (partial(write, name) for name in names))
-        return dict(zip(names, tables))
+            log.info("%s is up to date", table.folder.path)
+        return table
+
+    def _scope_after(self, delivery: int, logs: Sequence[str]) -> _Scope | None:
+        """What has changed since, or None if nothing has. Stages that run together share it."""
+        with self._scopes_lock:
+            if (key := (delivery, *logs)) not in self._scopes:
+                answers = self.new_answers(delivery, logs)
+                leagues = self.deliveries.leagues_to_rebuild(answers, delivery)
+                found = materialize(leagues, "touched")
+                to_build = LeagueFilter(found.where("covered").drop("covered"))
+                scope = None if found.isEmpty() else _Scope(to_build, found.drop("covered"))
+                self._scopes[key] = scope
+            return self._scopes[key]
+
+    def _after_decoding(self, name: str, *actions: Callable) -> list:
+        """Parse the new responses of a log, then run `actions` and quarantine what is unusable."""
+        decoded = self._logs[name]
+
+        def decode(delivery: int) -> DataFrame:
+            responses = self.deliveries.covered_responses_after(delivery)
+            return decode_responses(responses, *_LOGS[name]).sortWithinPartitions("league_key")
+
+        def failed(delivery: int) -> DataFrame:
+            return failed_attempts(self.deliveries.responses_after(delivery))
+
+        def faulty(delivery: int) -> DataFrame:
+            return self.leagues.late(faulty_bodies(decoded.read_after(delivery)))
+
+        def set_attempts_aside() -> None:
+            with self._attempts_lock:
+                self._set_aside("attempts", failed)
 
-    def _decoded_players(self) -> DataFrame:
-        return self._decoded("player_responses", PLAYER_RESOURCES)
+        self._together(partial(decoded.catch_up, decode), set_attempts_aside)
+        return self._together(partial(self._set_aside, name, faulty), *actions)[1:]
 
-    def _decoded(self, name: str, resources: Sequence[str]) -> DataFrame:
-        """Parse some resources once for all their tables, and quarantine what is unusable."""
+    def _set_aside(self, feed: str, unusable_after: Callable[[int], DataFrame]) -> None:
+        def unseen(delivery: int) -> DataFrame:
+            rows = unusable_after(delivery)
+            if not delivery:
+                return rows
+            seen = self._quarantine.read().select("response_id", F.lit(True).alias("seen"))
+            # An anti join would be pushed below the removal of copies, and shuffle them all.
+            return rows.join(seen, "response_id", "left").where("seen IS NULL").drop("seen")
 
-        def decode() -> DataFrame:
-            responses = self.leagues.early(self._store.responses)
-            table = WrittenTable(self._out / name)
-            earlier = table.read() if table.exists else None
-            return decode_changed_seasons(responses, earlier, *resources)
+        self._quarantine.catch_up(unseen, feed)
 
-        def quarantine_attempts() -> None:
-            with self._attempts_lock:
-                self._set_aside("attempts", failed_attempts(self._store.table("api_responses")))
+    def _together(self, *actions: Callable) -> list:
+        return run_together(self._out.spark, actions)
 
-        steps = [partial(self._stage, name, decode), quarantine_attempts]
-        decoded, _ = run_together(self._store.spark, steps)
-        self._set_aside(name, self.leagues.late(faulty_bodies(decoded)))
-        return decoded
 
-    def _set_aside(self, part: str, unusable: DataFrame) -> None:
-        if self._quarantine.progress.get(part) != self._made_from:
-            self._quarantine.replace_part(part, unusable, **{part: self._made_from})
+def _rows_by_table(tables: Mapping[str, WrittenTable], measure: str) -> DataFrame:
+    """The `league_key` and `table_name` of all rows, with `measure` where their table has it."""
+    rows = (table.read().withColumn("table_name", F.lit(name)) for name, table in tables.items())
+    wanted = {"league_key", "table_name", measure}
+    return append_by_name(each.select(*wanted.intersection(each.columns)) for each in rows)
 
 
 def league_tables(
@@ -157,20 +222,26 @@ def league_tables(
 ) -> DataFrame:
     """Write the five league tables, and give each league's row count and last week in each.
 
-    They cover every league with responses or, given `years`, the registered leagues of those.
+    They cover every league with responses or, given `years`, the registered leagues of those. Run
+    again on `out_dir`, this parses only new response files and rewrites only their leagues.
     """
     store = LeagueStore(spark, data_dir)
     out = output_folder(spark, out_dir, "league-tables")
     pull = SeasonPull(store, out, max_week, registered_only=years is not None, years=years)
-    tables = pull.league_tables()
+    requested = DeliveryLog(out / "requested_leagues", pull.deliveries)
+
+    def leagues_after(delivery: int) -> DataFrame:
+        return pull.deliveries.responses_after(delivery).select("league_key").dropna().distinct()
+
+    list_leagues = partial(requested.catch_up, leagues_after)
+    tables, _ = run_together(spark, [pull.league_tables, list_leagues])
     sizes = (
-        append_by_name(rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+        _rows_by_table(tables, "week")
         .groupBy("league_key", "table_name")
         .agg(F.count("*").alias("row_count"), F.max("week").alias("last_week"))
     )
-    leagues = pull.leagues.early(store.table("api_responses").select("league_key").dropna())
     return (
-        pull.leagues.late(leagues.distinct())
+        pull.leagues.late(pull.leagues.early(requested.read()).distinct())
         .withColumn("table_name", F.explode(F.lit(list(tables))))
         .join(sizes, ["league_key", "table_name"], "left")
         .withColumn("row_count", or_zero("row_count"))
@@ -193,7 +264,7 @@ def player_stats_extract(
     """
     store, out = LeagueStore(spark, data_dir), output_folder(spark, out_dir, "player-stats")
     pull = SeasonPull(store, out, max_week, registered_only=years is not None, years=years)
-    return pull.players(teams, players)
+    return pull.players(teams, players).read()
 
 
 def season_end_to_end(
@@ -204,10 +275,59 @@ def season_end_to_end(
     max_week: int = MAX_WEEK,
     season_years: Mapping[str, str] = SEASON_YEARS,
 ) -> DataFrame:
-    """Take the registered leagues from saved responses to master table, CSV export and report."""
+    """Take the registered leagues from saved responses to master table, CSV export and report.
+
+    Run again on `out_dir`, this parses only new response files and rebuilds only their leagues.
+    """
     out = output_folder(spark, out_dir, "season")
     store = LeagueStore(spark, data_dir)
     pull = SeasonPull(
         store, out, max_week, registered_only=True, years=years, season_years=season_years
     )
-    return pull.master()
+    return gather_stats(pull.all_tables()["master"].read())
+
+
+def weekly_rerun(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    response_dir: str | None = None,
+    years: Sequence[int] | None = None,
+    max_week: int = MAX_WEEK,
+    season_years: Mapping[str, str] = SEASON_YEARS,
+) -> DataFrame:
+    """Bring the output of `season_end_to_end` up to date, and tell what each run has rebuilt.
+
+    New response files are looked for in `response_dir`, by default the table in `data_dir`. A `run`
+    that finds any adds to the table `runs`, which is returned: for every league with
+    `new_responses` and each of its tables, the `row_count` and the `points` that it has afterwards.
+    """
+    store, out = LeagueStore(spark, data_dir, response_dir), output_folder(spark, out_dir, "season")
+    pull = SeasonPull(
+        store, out, max_week, registered_only=True, years=years, season_years=season_years
+    )
+    tables, runs = pull.all_tables(), DeliveryLog(out / "runs", pull.deliveries)
+
+    def account_after(delivery: int) -> DataFrame:
+        answered = pull.new_answers(delivery).distinct().groupBy("league_key").count()
+        rebuilt = materialize(pull.leagues.late(answered), "rebuilt")
+        rows = LeagueFilter(rebuilt.drop("count")).early(_rows_by_table(tables, "points"))
+        sizes = rows.groupBy("league_key", "table_name").agg(
+            F.count("*").alias("rows"), total("points").alias("points")
+        )
+        has_points = ~F.col("table_name").isin(*_LEAGUE_TABLES)
+        return (
+            rebuilt.withColumn("table_name", F.explode(F.lit(list(tables))))
+            .join(sizes, ["league_key", "table_name"], "left")
+            .select(
+                F.lit(pull.deliveries.latest).alias("run"),
+                "league_key",
+                "table_name",
+                F.col("count").alias("new_responses"),
+                or_zero("rows").alias("row_count"),
+                F.when(has_points, or_zero("points")).alias("points"),
+            )
+        )
+
+    runs.catch_up(account_after)
+    return runs.read()

@@ -14,17 +14,10 @@ from scorebook.functions.keys import league_year, player_game_id
 from scorebook.functions.stat_lists import stat_column_names
 from scorebook.operators import draft, extract, master, matchups, players, requests
 from scorebook.operators.responses import decode_responses, is_ok
-from scorebook.operators.rosters import fielded_team_weeks, keyed_by_team
 from scorebook.operators.rows import append_by_name, for_each_week, within_weeks
+from scorebook.operators.stacking import packed
 from scorebook.plans.extraction import decoded, extract_rosters
-from scorebook.sources.schemas import (
-    PLAYER,
-    PLAYER_RESOURCES,
-    PLAYER_WEEK,
-    RESOURCES,
-    STORED_KEYS,
-    TEAM_WEEK,
-)
+from scorebook.sources.schemas import PLAYER, PLAYER_RESOURCES, PLAYER_WEEK, RESOURCES, STORED_KEYS
 from scorebook.sources.store import LeagueStore
 
 
@@ -134,32 +127,46 @@ def picks_with_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft.with_drafted_by(store.draft_results, store.standings)
 
 
+def _rosters_and_standings(store: LeagueStore, *others: DataFrame) -> DataFrame:
+    stacked = [master.held_rows(store.rosters), master.standing_rows(store.standings), *others]
+    return append_by_name(stacked)
+
+
+def _beside_players(store: LeagueStore, roster_rows: DataFrame) -> DataFrame:
+    holders = packed(roster_rows, "holder", [*PLAYER_WEEK, "player_name"])
+    return append_by_name([holders, master.player_rows(store.player_weeks)])
+
+
 def player_weeks_with_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player-week with the draft slot that it carries into the master."""
     store = LeagueStore(spark, data_dir)
-    weeks = store.player_weeks.drop("stats")
-    drafted = master.with_draft_slots(weeks, store.draft_results, store.standings)
-    return drafted.select(*PLAYER, "week", "player_name", "points", "pick", "round", "drafted_by")
+    slots = master.slot_rows(draft.with_drafted_by(store.draft_results, store.standings))
+    rows = master.with_draft_slots(append_by_name([slots, master.player_rows(store.player_weeks)]))
+    return rows.select(*PLAYER, "week", "player_name", "points", "pick", "round", "drafted_by")
 
 
 def player_weeks_with_weeks_owned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player-week with the count of owned weeks that its name matches."""
     store = LeagueStore(spark, data_dir)
-    weeks = store.player_weeks.select("league_key", "player_name", "week", "player_key", "points")
-    return master.with_weeks_owned(weeks, store.rosters, store.standings)
+    owned = master.with_standings(_rosters_and_standings(store))
+    counted = master.with_weeks_owned(_beside_players(store, owned)).where("player")
+    return counted.select(
+        "league_key", "player_name", "week", "player_key", "points", "total_weeks_owned"
+    )
 
 
 def rosters_beside_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster rows paired with player-weeks, the unmatched rows of both sides included."""
     store = LeagueStore(spark, data_dir)
-    aligned = master.align_with_players(keyed_by_team(store.rosters), store.player_weeks)
-    return aligned.select(*PLAYER_WEEK, "team_key", "pos", "player_name", "points")
+    aligned = master.align_with_players(_beside_players(store, master.held_rows(store.rosters)))
+    rows = aligned.selectExpr("*", "inline_outer(holder)")
+    return rows.select(*PLAYER_WEEK, "team_key", "held.pos", "player_name", "points")
 
 
 def rosters_with_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster rows with their team's owner and rank, and the teams that have no roster row."""
     store = LeagueStore(spark, data_dir)
-    rows = master.with_standings(keyed_by_team(store.rosters), store.standings)
+    rows = master.with_standings(_rosters_and_standings(store)).select("*", "standing.*")
     return rows.select(*PLAYER_WEEK, "team_key", "owner", "rank", "percentage")
 
 
@@ -178,9 +185,8 @@ def game_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 def rosters_with_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster rows with their team's game and opponent of that week, if it had one."""
     store = LeagueStore(spark, data_dir)
-    team_weeks = master.with_standings(fielded_team_weeks(store.rosters), store.standings)
-    games = master.with_games(team_weeks, store.scores)
-    rows = keyed_by_team(store.rosters).join(games, TEAM_WEEK)
+    stacked = _rosters_and_standings(store, master.game_rows(store.scores))
+    rows = master.with_standings_and_games(stacked).where("held IS NOT NULL").select("*", "game.*")
     return rows.select(
         *PLAYER_WEEK, "team_key", "game_reference", "actual_points", "proj_points", "owner_opponent"
     )

@@ -13,11 +13,15 @@ from scorebook.operators.responses import decode_responses
 from scorebook.operators.rows import append_by_name
 from scorebook.operators.upkeep import compaction_account, merge_newer, require_unique
 from scorebook.session import run_together
+from scorebook.sources.buckets import BucketedTable
 from scorebook.sources.folders import output_folder
 from scorebook.sources.schemas import PLAYER_WEEK, STORED_KEYS
 from scorebook.sources.store import LeagueStore
 from scorebook.sources.written import LayeredTable, WrittenTable
 
+# Stored player-weeks per bucket. Unpacked, they are a few hundred megabytes for one task.
+_BYTES_PER_BUCKET = 32 << 20
+
 
 def _refresh(store: LeagueStore, name: str, fetched: DataFrame, out_dir: str | None) -> DataFrame:
     """Merge freshly fetched rows into the table `name`, which starts as the current stored rows."""
@@ -55,17 +59,25 @@ def refresh_player_weeks(
 
 
 def compact_stored_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Write a copy of each stored table with only its current rows, and account for the rest.
 
-    `out_dir` can then serve as the `data_dir` of batch jobs that read only stored tables.
+    `out_dir` can then serve as the `data_dir` of batch jobs that read only stored tables. All seven
+    tables put a league into the same one of their `buckets`, by default enough for the data and the
+    cores. Jobs on the copy neither remove repeats nor shuffle to join the tables by league.
     """
     store = LeagueStore(spark, data_dir)
     out = output_folder(spark, out_dir, "compacted")
+    if buckets is None:
+        allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        needed = min(store.size("player_weeks") // _BYTES_PER_BUCKET, allowed)
+        buckets = max(needed, spark.sparkContext.defaultParallelism)
 
     def compact(name: str, key: list[str]) -> DataFrame:
-        compacted = WrittenTable(out / f"{name}.parquet").replace(store.current(name)).read()
+        table = BucketedTable(out / f"{name}.parquet")
+        table.replace_in_buckets(store.current(name), key, buckets)
+        compacted = table.read()
         require_unique(compacted, key)
         account = compaction_account(store.table(name), compacted, key)
         return account.select(F.lit(name).alias("table_name"), "*")

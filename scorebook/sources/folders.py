@@ -19,9 +19,14 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, as Hadoop spells it."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def uri(self) -> str:
         """The path with its file system spelled out, for libraries other than Hadoop's."""
         system, path = self._resolve()
@@ -55,12 +60,6 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def state(self) -> list[int]:
-        """Bytes, files and time of the last change: figures that differ once the content does."""
-        system, path = self._resolve()
-        summary, status = system.getContentSummary(path), system.getFileStatus(path)
-        return [summary.getLength(), summary.getFileCount(), status.getModificationTime()]
-
     def read_text(self) -> str:
         """The whole of a small UTF-8 file."""
         system, path = self._resolve()
@@ -99,6 +98,12 @@ class OwnFolder(Location):
         system, path = self._resolve()
         system.delete(path, True)
 
+    def rename_entry(self, name: str, new_name: str) -> None:
+        """Give another name to something that the run wrote into this folder."""
+        (system, old), (_, new) = (self / name)._resolve(), (self / new_name)._resolve()
+        if not system.rename(old, new):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def take_place_of(self, target: Location, keep_as: Location) -> None:
         """Rename this folder to `target`. Whatever was there is kept under another name."""
         system, path = self._resolve()

@@ -49,6 +49,7 @@ STORED_KEYS = {
     "stat_categories": ["league_key", "stat_id"],
     "player_weeks": ["league_key", "week", "player_key"],
 }
+MASTER_SOURCES = tuple(name for name in STORED_KEYS if name != "teams")
 
 # Join keys. Leagues of one season share player keys, so every one of them includes the league.
 TEAM = ["league_key", "team_key"]

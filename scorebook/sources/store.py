@@ -1,5 +1,6 @@
 """The folder of input tables: the registry, saved responses and earlier pulls."""
 
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.league_filter import LeagueFilter
 from scorebook.operators.rows import latest_rows
+from scorebook.sources.buckets import BucketedTable
 from scorebook.sources.casts import cast_measures, cast_stats
 from scorebook.sources.folders import Location
 from scorebook.sources.schemas import STORED_KEYS, TABLE_SCHEMAS
@@ -16,53 +18,63 @@ from scorebook.sources.written import WrittenTable
 BYTES_TO_FILL_A_CORE = 4 << 20
 
 
+@dataclass(frozen=True, eq=False)
 class LeagueStore:
     """Lazy access to the Parquet tables `<data_dir>/<name>.parquet`.
 
-    Each is a file, a folder of files, or a table written by the compaction job.
+    Each is a file, a folder of files, or a table written by the compaction job. The responses may
+    instead lie in a `response_dir` of their own.
 
     Stored tables are append-only: every pull of a league adds its rows again. `table` gives rows
     as they are stored. The named properties give what analyses start from: each key's newest row,
     with numbers and flags typed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        condition: Column | None = None,
-        leagues: LeagueFilter | None = None,
-    ):
-        self.spark = spark
-        self._data_dir = data_dir
-        self._folder = Location(spark, data_dir)
-        self._condition = F.lit(True) if condition is None else condition
-        self._leagues = leagues or LeagueFilter()
+    spark: SparkSession
+    data_dir: str
+    response_dir: str | None = None
+    condition: Column = field(default_factory=lambda: F.lit(True))
+    leagues: LeagueFilter = field(default_factory=LeagueFilter)
 
     def where(self, condition: Column) -> "LeagueStore":
         """The same store as if it held only the rows that meet `condition`."""
-        return LeagueStore(self.spark, self._data_dir, self._condition & condition, self._leagues)
+        return replace(self, condition=self.condition & condition)
 
     def only_leagues(self, leagues: DataFrame) -> "LeagueStore":
         """The same store with its snapshots limited to a table of distinct league keys."""
-        return LeagueStore(self.spark, self._data_dir, self._condition, LeagueFilter(leagues))
+        return replace(self, leagues=LeagueFilter(leagues))
+
+    def buckets(self, name: str) -> int | None:
+        """The buckets of a compacted table, which holds only current rows; None for any other."""
+        return BucketedTable(self._location(name)).buckets
+
+    def size(self, name: str) -> int:
+        """The bytes of a table's files."""
+        return sum(Location(self.spark, path).size() for path in self._paths(name))
 
     def table(self, name: str) -> DataFrame:
         """Every stored row of a table, repeats and superseded pulls included."""
-        location = self._location(name)
-        paths = WrittenTable(location).parts.values() or [location.path]
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths).where(self._condition)
+        if self.buckets(name):
+            return BucketedTable(self._location(name)).read().where(self.condition)
+        reader = self.spark.read.schema(TABLE_SCHEMAS[name])
+        return reader.parquet(*self._paths(name)).where(self.condition)
+
+    def files(self, name: str) -> DataFrame:
+        """The `file_path`, `file_size` and `file_modification_time` of a table's files, unread."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        about = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+        return reader.load(self._paths(name)).select(*about)
 
     def stream(self, name: str, **source_options: str) -> DataFrame:
         """A table as a stream of its files, including those that arrive later."""
         # The file source takes a single file only through a pattern; braces match just this name.
-        pattern = (self._folder / f"{{{name}.parquet}}").path
+        pattern = self._location(name).beside("{{{}}}").path
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**source_options)
-        return reader.parquet(pattern).where(self._condition)
+        return reader.parquet(pattern).where(self.condition)
 
     def current(self, name: str) -> DataFrame:
         """Each key's row from the newest pull that has it, once, with its values unchanged."""
-        return latest_rows(self.table(name), STORED_KEYS[name], "pull_id")
+        return self._newest(self.table(name), name)
 
     def snapshot(self, name: str) -> DataFrame:
         """The `current` rows with their numbers and flags typed."""
@@ -71,17 +83,13 @@ class LeagueStore:
         # to each use of the table, which would stop Spark from sharing one shuffle between them.
         rows = self.table(name).where(" AND ".join(f"{column} IS NOT NULL" for column in key))
         # Typed first, figures are reduced by hashing; as text they would have to be sorted.
-        newest = latest_rows(cast_measures(self._leagues.early(rows), name), key, "pull_id")
-        return cast_stats(self._leagues.late(newest))
-
-    def fingerprint(self, *names: str) -> dict[str, list[int]]:
-        """Figures that change when files of these tables are added, removed or rewritten."""
-        return {place.path: place.state() for place in map(self._location, names)}
+        newest = self._newest(cast_measures(self.leagues.early(rows), name), name)
+        return cast_stats(self.leagues.late(newest))
 
     def spread_for_parsing(self, responses: DataFrame) -> DataFrame:
         """Deal a small response table out to all cores. A large one is parsed where it is read."""
         cores = self.spark.sparkContext.defaultParallelism
-        if self._location("api_responses").size() >= cores * BYTES_TO_FILL_A_CORE:
+        if self.size("api_responses") >= cores * BYTES_TO_FILL_A_CORE:
             return responses
         return responses.repartition(cores, "response_id")
 
@@ -131,7 +139,16 @@ class LeagueStore:
         return self._typed("player_weeks")
 
     def _location(self, name: str) -> Location:
-        return self._folder / f"{name}.parquet"
+        if name == "api_responses" and self.response_dir:
+            return Location(self.spark, self.response_dir)
+        return Location(self.spark, self.data_dir) / f"{name}.parquet"
+
+    def _paths(self, name: str) -> list[str]:
+        location = self._location(name)
+        return list(WrittenTable(location).parts.values()) or [location.path]
+
+    def _newest(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows if self.buckets(name) else latest_rows(rows, STORED_KEYS[name], "pull_id")
 
     def _typed(self, name: str) -> DataFrame:
         return self.snapshot(name).drop("pull_id", "pulled_at")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from scorebook.definitions import definition
 from scorebook.sources.folders import Location
-from scorebook.sources.schemas import TABLE_SCHEMAS
+from scorebook.sources.schemas import STORED_KEYS, TABLE_SCHEMAS
 from scorebook.sources.written import WrittenTable, open_table
 
 NOON = datetime(2019, 10, 1, 12, tzinfo=timezone.utc)
@@ -52,6 +52,17 @@ def stored_rows(data_dir, name) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def current_rows(data_dir, name) -> list[dict]:
+    """The row of each key of a stored table that comes from the newest pull."""
+    in_pull_order = sorted(stored_rows(data_dir, name), key=lambda row: row["pull_id"])
+    return list({tuple(map(row.get, STORED_KEYS[name])): row for row in in_pull_order}.values())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def defined(name, data_dir) -> pa.Table:
     """What the SQL definition called `name` gives on the tables in `data_dir`."""
     with duckdb.connect() as database:

@@ -1,35 +1,84 @@
-"""A repeated pull parses only the seasons that changed. The responses are made up for the tests."""
+"""A rerun costs what has changed. The single responses here are made up for the tests."""
+
+import os
+import random
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from scorebook.operators import responses
-from scorebook.plans.season import league_tables
+from scorebook.operators.players import gather_stats
+from scorebook.plans import season
+from scorebook.sources.folders import Location
+from scorebook.sources.master_csv import MasterCsv
+from tests.brute_force import BruteForce, typed
 from tests.documents import response
-from tests.support import append_tables, as_tuples, written
+from tests.support import (
+    append_tables,
+    as_dicts,
+    as_tuples,
+    assert_same_rows,
+    defined,
+    stored_rows,
+    written,
+)
+
+
+def team_list(response_id, league_key, name, resource="teams"):
+    return response(response_id, resource, [{"team_key": "t", "name": name}], league_key=league_key)
+
+
+def entry(number):
+    return dict(entry_id=number, account_id=number, year=2019, gameid="390", leagueid=str(number))
 
 
-def team_list(response_id, league_key, name):
-    team = f"<team><team_key>t1</team_key><name>{name}</name></team>"
-    body = f"<fantasy_content><league><teams>{team}</teams></league></fantasy_content>"
-    return response(response_id, "teams", body=body, league_key=league_key)
+def make_unreadable(data_dir):
+    """Overwrite the response files so far, such that only opening one of them can tell."""
+    for path in Path(data_dir).glob("api_responses.parquet/*.parquet"):
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def files_in(folder):
+    return {path for kind in ("parquet", "csv") for path in folder.rglob(f"*.{kind}")}
 
 
 @pytest.fixture
 def parsed(monkeypatch):
     """For each pull, the ids of the responses that it hands to the parser."""
-    seen, decode = [], responses.decode_responses
+    seen, decode = [], season.decode_responses
 
     def recording(rows, *resources):
         seen.append([response_id for (response_id,) in as_tuples(rows, "response_id")])
         return decode(rows, *resources)
 
-    monkeypatch.setattr(responses, "decode_responses", recording)
+    monkeypatch.setattr(season, "decode_responses", recording)
     return seen
 
 
-def test_only_changed_seasons_are_parsed_again(spark, tmp_path, parsed):
+def test_a_new_file_is_read_alone_and_rewrites_only_its_leagues(spark, tmp_path, parsed):
+    data_dir, out = tmp_path / "in put", tmp_path / "out"
+    first = [team_list(1, "380.l.1", "Same"), team_list(2, "380.l.2", "Old")]
+    season.league_tables(spark, append_tables(data_dir, api_responses=first), str(out))
+    before = files_in(out / "teams")
+
+    make_unreadable(data_dir)
+    second = [team_list(3, "380.l.2", "Renamed"), response(4, "teams", status=999)]
+    summary = season.league_tables(spark, append_tables(data_dir, api_responses=second), str(out))
+    season.league_tables(spark, str(data_dir), str(out))
+
+    assert parsed == [[1, 2], [3, 4]]
+    counts = as_tuples(summary.where("table_name = 'teams'"), "league_key", "row_count")
+    assert counts == [("380.l.1", 1), ("380.l.2", 1), ("390.l.1", 0)]
+    assert as_tuples(written(spark, out / "teams").read(), "team_name") == [("Renamed",), ("Same",)]
+    added = spark.read.parquet(*map(str, files_in(out / "teams") ^ before))
+    assert set(as_tuples(added, "league_key")) == {("380.l.2",)}
+
+
+def test_rewritten_input_is_taken_from_the_start(spark, tmp_path):
     lasting = [team_list(1, "371.l.1", "Same"), team_list(2, "380.l.1", "Old")]
-    first = [team_list(3, "359.l.1", "Gone"), team_list(6, "399.l.1", "Garbled")]
+    first = [team_list(3, "359.l.1", "Gone"), team_list(6, "399.l.1", "") | {"body": "<garbled"}]
     second = [
         team_list(4, "380.l.1", "Renamed"),
         team_list(5, "390.l.1", "New"),
@@ -37,9 +86,9 @@ def test_only_changed_seasons_are_parsed_again(spark, tmp_path, parsed):
     ]
     for folder, saved in (("first", first), ("second", second)):
         data_dir = append_tables(tmp_path / folder, api_responses=lasting + saved)
-        league_tables(spark, data_dir, str(tmp_path / "out"))
+        season.league_tables(spark, data_dir, str(tmp_path / "out"))
 
-    assert parsed == [[1, 2, 3, 6], [2, 4, 5, 6]]
+    assert written(spark, tmp_path / "out" / "quarantine").read().isEmpty()
     teams = written(spark, tmp_path / "out" / "teams").read()
     assert as_tuples(teams, "league_key", "team_name") == [
         ("371.l.1", "Same"),
@@ -47,3 +96,82 @@ def test_only_changed_seasons_are_parsed_again(spark, tmp_path, parsed):
         ("390.l.1", "New"),
         ("399.l.1", "Restored"),
     ]
+
+
+def test_leagues_come_and_go_with_the_registry(spark, tmp_path):
+    saved = [team_list(n, f"390.l.{n}", "Team", "standings") for n in (1, 2, 3)]
+    inbox = f"{append_tables(tmp_path / 'saved', api_responses=saved)}/api_responses.parquet"
+    out = tmp_path / "out"
+    for listed in ([1, 2], [2, 3]):
+        data_dir = append_tables(tmp_path / str(listed[0]), league_registry=map(entry, listed))
+        runs = season.weekly_rerun(spark, data_dir, str(out), inbox)
+        master = written(spark, out / "master").read()
+        assert as_tuples(master, "league_key") == [(f"390.l.{n}",) for n in listed]
+    rebuilt = set(as_tuples(runs, "run", "league_key"))
+    assert rebuilt == {(1, "390.l.1"), (1, "390.l.2"), (2, "390.l.3")}
+
+
+def account_of(run, delivered, data_dir, folder):
+    """What a run must report, by brute force over all that has been delivered to `data_dir`."""
+    plain = BruteForce(data_dir)
+    registered = set(defined("resolve_league_keys", data_dir)["league_key"].to_pylist())
+    tables = plain.as_stored_tables(registered)
+    extracted = append_tables(folder, **tables)
+    del tables["stat_categories"], tables["player_weeks"]
+    scored = {
+        "players": as_dicts(defined("player_week_stats", extracted)),
+        "master": as_dicts(defined("master_table", extracted)),
+        "draft_slots": as_dicts(defined("points_by_draft_slot", extracted)),
+    }
+    new_ids = {row["response_id"] for row in delivered}
+    answered = Counter(row["league_key"] for row in plain.ok if row["response_id"] in new_ids)
+    for league in registered & answered.keys():
+        for name, rows in (tables | scored | {"teams": plain.teams()}).items():
+            own = [row for row in rows if row["league_key"] == league]
+            yield {
+                "run": run,
+                "league_key": league,
+                "table_name": name,
+                "new_responses": answered[league],
+                "row_count": len(own),
+                "points": float(sum(row["points"] or 0 for row in own)) if name in scored else None,
+            }
+
+
+def test_any_split_with_repeats_and_a_stop_ends_like_one_run(
+    spark, data_dir, plain, registered_master, stop_at, tmp_path
+):
+    saved = stored_rows(data_dir, "api_responses")
+    random.Random(0).shuffle(saved)
+    inbox = append_tables(tmp_path / "in", league_registry=stored_rows(data_dir, "league_registry"))
+    out, expected = tmp_path / "out", []
+    for run, delivered in enumerate([saved[::2], saved[1::2] + saved[::6]], 1):
+        append_tables(inbox, api_responses=delivered)
+        if run == 2:
+            stop_at(lambda: season.weekly_rerun(spark, inbox, str(out)), "players")
+        expected += account_of(run, delivered, inbox, tmp_path / f"after {run}")
+        assert_same_rows(season.weekly_rerun(spark, inbox, str(out)), expected)
+
+    assert_same_rows(gather_stats(written(spark, out / "master").read()), registered_master)
+    export = MasterCsv(Location(spark, out / "master_csv"))
+    assert_same_rows(export.read_master(), registered_master)
+    report = written(spark, out / "points_by_draft_slot").read()
+    assert_same_rows(report, defined("points_by_draft_slot", tmp_path / "extracted"))
+    registered = set(defined("resolve_league_keys", data_dir)["league_key"].to_pylist())
+    scores = plain.as_stored_tables(registered)["scores"]
+    assert_same_rows(written(spark, out / "scores").read(), typed(scores))
+    unusable = [
+        (row["response_id"], row["verdict"])
+        for row in plain.responses
+        if row["verdict"] != "ok"
+        and (row["league_key"] in registered or row["status"] != 200 or "bad" in row["verdict"])
+    ]
+    quarantine = written(spark, out / "quarantine").read()
+    assert as_tuples(quarantine, "response_id", "verdict") == unusable
+
+    outputs = ("rosters", "players", "master", "master_csv", "points_by_draft_slot")
+    before = [files_in(out / name) for name in outputs]
+    make_unreadable(inbox)
+    runs = season.weekly_rerun(spark, append_tables(inbox, api_responses=[]), str(out))
+    assert_same_rows(runs, expected)
+    assert [files_in(out / name) for name in outputs] == before

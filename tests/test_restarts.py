@@ -7,13 +7,14 @@ import pytest
 from scorebook.operators.players import gather_stats
 from scorebook.plans import loading, players, rosters, season, upkeep
 from scorebook.sources.schemas import STORED_KEYS
-from scorebook.sources.written import WrittenTable, read_table
+from scorebook.sources.written import read_table
 from tests.documents import response
 from tests.support import (
     append_tables,
     as_dicts,
     as_tuples,
     assert_same_rows,
+    current_rows,
     defined,
     stored_rows,
     written,
@@ -22,26 +23,6 @@ from tests.support import (
 CUTOFF = datetime(2019, 11, 1, tzinfo=timezone.utc)
 
 
-@pytest.fixture
-def stop_at(monkeypatch):
-    """Runs an action that is stopped after a table's files are written but before its commit."""
-
-    def run(action, table, part=None):
-        commit = WrittenTable._commit
-
-        def commit_unless_stopped(self, rows, added, *arguments):
-            if self.folder.path.endswith(f"/{table}") and (part is None or part in added):
-                raise OSError("stopped on purpose")
-            commit(self, rows, added, *arguments)
-
-        with monkeypatch.context() as patch:
-            patch.setattr(WrittenTable, "_commit", commit_unless_stopped)
-            with pytest.raises(OSError, match="stopped on purpose"):
-                action()
-
-    return run
-
-
 def parts_by_table(spark, folder):
     tables = {path.name: written(spark, path) for path in folder.iterdir()}
     return {name: table.parts for name, table in tables.items() if table.exists}
@@ -160,10 +141,9 @@ def test_the_wide_table_includes_the_master_stats(spark, data_dir):
 
 def test_compaction_keeps_the_newest_rows_unchanged(spark, odd_dir, tmp_path):
     upkeep.compact_stored_tables(spark, odd_dir, str(tmp_path))
-    for name, key in STORED_KEYS.items():
-        in_pull_order = sorted(stored_rows(odd_dir, name), key=lambda row: row["pull_id"])
-        newest = {tuple(row[column] for column in key): row for row in in_pull_order}
-        assert_same_rows(written(spark, tmp_path / f"{name}.parquet").read(), newest.values())
+    for name in STORED_KEYS:
+        compacted = written(spark, tmp_path / f"{name}.parquet").read()
+        assert_same_rows(compacted, current_rows(odd_dir, name))
     again = upkeep.compact_stored_tables(spark, str(tmp_path))
     assert set(as_tuples(again, "repeats", "superseded")) == {(0, 0)}
 

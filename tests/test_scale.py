@@ -11,23 +11,11 @@ from scorebook.operators import league_filter
 from scorebook.operators.master import LeagueTables, build_master
 from scorebook.sources.store import LeagueStore
 from tests.documents import response
-from tests.support import append_tables, as_tuples, assert_same_rows, defined, written
+from tests.support import append_tables, as_tuples, assert_same_rows, defined, plan_of, written
 
 JOBS = all_jobs()
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.fixture
-def large_inputs(configure):
-    """Plans as for tables too large to broadcast, and prints plans in full."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.maxMetadataStringLength", "10000")
-    configure("spark.sql.debug.maxToStringFields", "1000")
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -158,11 +146,21 @@ def nodes_of(plan):
 def test_the_master_reads_each_large_table_once(spark, small_dir, large_inputs, configure):
     configure("spark.sql.adaptive.enabled", "false")
     plan = JOBS["master_rows"](spark, small_dir)._jdf.queryExecution().executedPlan()
-    steps = [(node.nodeName().strip(), node.output().toString()) for node in nodes_of(plan)]
+    steps = [(node.nodeName().strip(), node.schema().catalogString()) for node in nodes_of(plan)]
     scans = [columns for name, columns in steps if name == "Scan parquet"]
-    assert sum("manager_key#" in columns for columns in scans) == 1
-    assert sum("stats#" in columns for columns in scans) == 1
-    assert sum(name == "Exchange" and "stats#" in columns for name, columns in steps) <= 3
+    assert sum("manager_key:" in columns for columns in scans) == 1
+    assert sum("stats:" in columns for columns in scans) == 1
+    with_stats = [name for name, columns in steps if re.search("stats:|<struct<stat_id", columns)]
+    assert with_stats.count("Exchange") == 2
+    assert len(scans) == 6
+
+
+def test_the_master_is_joined_in_one_partitioning_by_league(spark, small_dir, large_inputs):
+    plan = plan_of(JOBS["master_rows"](spark, small_dir))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    by_league = [keys for keys in shuffles if re.fullmatch(r"league_key#\d+", keys)]
+    # The others remove the repeats of the six tables.
+    assert (plan.count("Exchange"), len(by_league)) == (10, 4)
 
 
 @pytest.mark.parametrize("rows_per_block", [1, 150, 200])
