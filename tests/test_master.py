@@ -212,6 +212,14 @@ def test_each_league_keeps_its_folder_and_no_other_stays(spark, league_dir, tmp_
         assert [(len(row), row["league_key"]) for row in csv.DictReader(file)] == [(68, "7")] * 2
 
 
+def test_the_empty_league_key_is_published_like_any_other(spark, tmp_path):
+    teams = [{"league_key": key, "team_key": "t"} for key in ("", "7")]
+    data_dir, folder = append_tables(tmp_path / "in", standings=teams), tmp_path / "out"
+    summary = master.publish_league_files(spark, data_dir, str(folder))
+    assert as_tuples(summary, "league_key", "row_count") == [("", 1), ("7", 1)]
+    assert sorted(str(path.parent) for path in csv_files(folder)) == ["league=", "league=7"]
+
+
 def test_a_folder_of_other_files_is_not_taken_over(spark, league_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     with pytest.raises(FileExistsError):
