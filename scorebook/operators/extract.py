@@ -39,18 +39,21 @@ def only_chosen(rows: DataFrame, key: str, choice: Choice) -> DataFrame:
     return rows.where(F.col(key).isin([choice] if isinstance(choice, str) else list(choice)))
 
 
-def _answers(decoded: DataFrame, resource: str, request: list[str]) -> DataFrame:
+def _answers(decoded: DataFrame, resource: str, request: Sequence[str]) -> DataFrame:
     usable = decoded.where((F.col("resource") == resource) & is_ok())
     return usable.select(*request, "response_id", "fetched_at", resource)
 
 
-def _latest_answers(decoded: DataFrame, resource: str, request: list[str]) -> DataFrame:
+def latest_answers(
+    decoded: DataFrame, resource: str, request: Sequence[str] = ("league_key",)
+) -> DataFrame:
+    """The latest ok answer to each `request` for a resource, with its content still nested."""
     return latest_rows(_answers(decoded, resource, request), request, "response_id")
 
 
 def _league_list(decoded: DataFrame, resource: str, keys: Column) -> DataFrame:
     """Each league's latest list of a resource, one `item` per distinct key."""
-    lists = _latest_answers(decoded, resource, ["league_key"])
+    lists = latest_answers(decoded, resource)
     return explode_last_by_key(lists, F.col(resource), keys, "item")
 
 
@@ -84,8 +87,8 @@ def standings(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return cast_measures(rows, "standings")
 
 
-def draft_results(decoded: DataFrame) -> DataFrame:
-    """Every pick that has a whole pick number."""
+def draft_results(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every pick that has a whole pick number, with the columns of its response in `keep`."""
     pick_numbers = F.transform("draftresults", lambda result: whole_number(result.pick))
     rows = _league_list(decoded, "draftresults", pick_numbers).select(
         "league_key",
@@ -93,14 +96,15 @@ def draft_results(decoded: DataFrame) -> DataFrame:
         "item.round",
         "item.team_key",
         "item.player_key",
+        *keep,
     )
     return cast_measures(rows, "draft_results")
 
 
-def stat_categories(decoded: DataFrame) -> DataFrame:
-    """Every league's lookup from stat id to stat name."""
+def stat_categories(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every league's lookup from stat id to name, with the columns of its response in `keep`."""
     return _league_list(decoded, "settings", F.col("settings.stat_id")).select(
-        "league_key", "item.stat_id", "item.name"
+        "league_key", "item.stat_id", "item.name", *keep
     )
 
 
@@ -116,12 +120,17 @@ def scoreboard_fault() -> Column:
     )
 
 
+def sound_scoreboards(decoded: DataFrame, max_week: int = MAX_WEEK) -> DataFrame:
+    """The latest scoreboard of each league and week, unless that one is faulty."""
+    latest = latest_answers(within_weeks(decoded, max_week), "scoreboard", ["league_key", "week"])
+    return latest.where(scoreboard_fault().isNull())
+
+
 def unbroken_score_weeks(decoded: DataFrame, max_week: int = MAX_WEEK) -> DataFrame:
     """Each league's latest scoreboards from week 1 up to its first missing or faulty one."""
-    latest = _latest_answers(within_weeks(decoded, max_week), "scoreboard", ["league_key", "week"])
     good_so_far = F.row_number().over(Window.partitionBy("league_key").orderBy("week"))
     return (
-        latest.where(scoreboard_fault().isNull())
+        sound_scoreboards(decoded, max_week)
         .withColumn("good_so_far", good_so_far)
         .where("good_so_far = week")
         .drop("good_so_far")
@@ -162,11 +171,19 @@ def scores(decoded: DataFrame, max_week: int = MAX_WEEK) -> DataFrame:
 
 def latest_rosters(decoded: DataFrame, max_week: int = MAX_WEEK) -> DataFrame:
     """The latest decoded roster of every requested team and week, still nested."""
-    return _latest_answers(within_weeks(decoded, max_week), "roster", TEAM_WEEK)
+    return latest_answers(within_weeks(decoded, max_week), "roster", TEAM_WEEK)
+
+
+def chosen_rosters(
+    decoded: DataFrame, max_week: int = MAX_WEEK, chosen: Choice = None
+) -> DataFrame:
+    """The `latest_rosters` of the teams that `rosters` describes."""
+    chosen = chosen if is_made(chosen) else teams(decoded)
+    return only_chosen(latest_rosters(decoded, max_week), "team_key", chosen)
 
 
-def roster_players(team_weeks: DataFrame) -> DataFrame:
-    """One row per player of each decoded roster."""
+def roster_players(team_weeks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per player of each decoded roster, with the columns in `keep`."""
     players = F.col("roster.roster.players.player")
     return explode_last_by_key(team_weeks, players, players.player_key, "player").select(
         "league_key",
@@ -179,6 +196,7 @@ def roster_players(team_weeks: DataFrame) -> DataFrame:
         F.col("player.selected_position.position").alias("pos"),
         listed_positions("player.eligible_positions.position").alias("eligible_pos"),
         is_bye_week("week", "player.bye_weeks.week").alias("bye_week"),
+        *keep,
     )
 
 
@@ -188,8 +206,7 @@ def rosters(decoded: DataFrame, max_week: int = MAX_WEEK, chosen: Choice = None)
     `chosen` is one team key, a list of team keys, or a table of `league_key` and `team_key`. No
     choice, or an empty list, means every listed team; `decoded` must then include `teams`.
     """
-    chosen = chosen if is_made(chosen) else teams(decoded)
-    return roster_players(only_chosen(latest_rosters(decoded, max_week), "team_key", chosen))
+    return roster_players(chosen_rosters(decoded, max_week, chosen))
 
 
 def league_tables(decoded: DataFrame, max_week: int) -> dict[str, Callable[[], DataFrame]]:
