@@ -7,11 +7,11 @@ display names. They become separate columns only where a table is written or ret
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.defaults import MASTER_STATS
-from scorebook.functions.columns import quoted
+from scorebook.functions.columns import let, quoted
 from scorebook.functions.lookups import league_lookups, look_up
 from scorebook.functions.numbers import or_zero, total
 from scorebook.functions.stat_lists import stat_column_names
@@ -71,25 +71,26 @@ def pivot_stats(
         .agg(F.expr("collect_list(struct(stat_id, name)) AS named"), wanted.alias("wanted"))
         .selectExpr(
             "league_key",
-            f"transform(wanted, name -> {first_id('name')}) AS ids",
+            f"transform(wanted, name -> hex({first_id('name')})) AS ids",
             f"map_from_entries(filter({paired}, id -> id.stat_id != id.first)) AS aliases",
         )
     )
-    # Searching the reversed lists finds the last entry of a name first.
-    backwards = player_weeks.join(leagues, "league_key", "left").selectExpr(
-        "*",
-        "reverse(transform(stats.stat_id, id -> coalesce(aliases[id], id))) AS entry_ids",
-        "reverse(stats.value) AS entry_values",
-    )
-    filling = "NULL" if missing is None else f"{float(missing)}D"
-    values = ", ".join(
-        f"coalesce(get(entry_values, int(array_position(entry_ids, ids[{at}])) - 1), {filling})"
-        for at in range(len(names))
-    )
-    # Fused with its neighbours, this step would be one method too long for the JVM to compile. A
-    # lambda, even one that adds nothing, keeps it apart, and it is then split into short ones.
-    stats = f"concat(array({values}), transform(array(), none -> 0D)) AS stats"
-    return backwards.selectExpr(*PLAYER, "week", "player_name", "points", stats)
+    # Searching the reversed lists finds the last entry of a name first. One text of ids, in hex so
+    # that they hold no commas, is searched several times faster than an array.
+    entry_ids = "transform(reverse(stats.stat_id), id -> hex(coalesce(aliases[id], id)))"
+    backwards = f"struct(array_join({entry_ids}, ',', '-') AS ids, reverse(stats.value) AS values)"
+    league_ids = F.expr(f"coalesce(ids, array_repeat(string(NULL), {len(names)}))")
+
+    def one_value_per_name(entries: Column) -> Column:
+        def value_of(stat_id: Column) -> Column:
+            value = F.get(entries["values"], F.find_in_set(stat_id, entries["ids"]) - 1)
+            return F.coalesce(value, F.lit(missing))
+
+        return F.transform(league_ids, value_of)
+
+    stats = let(F.expr(backwards), one_value_per_name).alias("stats")
+    named = player_weeks.join(leagues, "league_key", "left")
+    return named.select(*PLAYER, "week", "player_name", "points", stats)
 
 
 def player_table(

@@ -23,7 +23,7 @@ def lend(rows: DataFrame, lender: str, key: Sequence[str], taker: str | None = N
     """Left-join the rows that have a `lender` to the others, as a list in that same column.
 
     Given a `taker` column, this is a full join: where no row of its `key` has a taker, a lender's
-    row stays, listing itself. Lenders must have no null in their key.
+    row stays, listing itself. Unlike in a join, a null in the key matches another null.
     """
     same_key = f"OVER (PARTITION BY {', '.join(key)})"
     unmatched = f"count({taker}) {same_key} = 0" if taker else "false"
