@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -91,7 +92,7 @@ class SeasonPull:
         writes = (partial(write, name) for name in names)
         return dict(zip(names, self._after_decoding("league_responses", *writes)))
 
-    def players(self, teams: Sequence[str] = (), players: Sequence[str] = ()) -> LayeredTable:
+    def players(self, teams: extract.Choice = None, players: extract.Choice = None) -> LayeredTable:
         """Second stage: weekly points and one column per stat, as `chosen_player_table` selects."""
 
         def build(scope: _Scope) -> DataFrame:
@@ -100,10 +101,14 @@ class SeasonPull:
             chosen = chosen_player_table(decoded, rosters, self._max_week, teams, players)
             return spread_stats(scope.leagues.late(chosen))
 
-        first_stage = [] if players else [partial(self.league_tables, "rosters")]
+        by_rosters = not extract.is_made(players)
+        first_stage = [partial(self.league_tables, "rosters")] if by_rosters else []
         self._together(partial(self._after_decoding, "player_responses"), *first_stage)
-        logs = ["player_responses"] if players else list(_LOGS)
-        return self._stage("players", logs, build, chosen=repr((teams, players)))
+        logs = list(_LOGS) if by_rosters else ["player_responses"]
+        # What a table of keys held last time is not known, so its players are always built anew.
+        by_table = any(isinstance(choice, DataFrame) for choice in (teams, players))
+        chosen = uuid.uuid4().hex if by_table else repr((teams, players))
+        return self._stage("players", logs, build, chosen=chosen)
 
     def all_tables(self) -> dict[str, WrittenTable]:
         """Both stages, then `master`, its export `master_csv` and the report, `draft_slots`.
@@ -146,7 +151,8 @@ class SeasonPull:
         self, name: str, logs: Sequence[str], build: Callable[[_Scope], DataFrame], **choices
     ) -> LayeredTable:
         """Bring a table that is made from the responses in `logs` up to the latest delivery."""
-        table, settings = LayeredTable(self._out / name), {"max_week": self._max_week, **choices}
+        table = LayeredTable(self._out / name, rebalance=False)
+        settings = {"max_week": self._max_week, **choices}
         same_settings = table.progress.get("settings") == settings
         done = self.deliveries.resume_after(table.progress["delivery"] if same_settings else None)
         progress = {"settings": settings, "delivery": self.deliveries.latest}
@@ -254,13 +260,13 @@ def player_stats_extract(
     out_dir: str | None = None,
     max_week: int = MAX_WEEK,
     years: Sequence[int] | None = None,
-    teams: Sequence[str] = (),
-    players: Sequence[str] = (),
+    teams: extract.Choice = None,
+    players: extract.Choice = None,
 ) -> DataFrame:
     """Write the player table, reusing the first stage's rosters if `out_dir` already has them.
 
     It covers everyone ever rostered, unless narrowed to the registered leagues of `years`, and to
-    those ever on `teams` or to `players`.
+    those ever on `teams` or to `players`. Either is a list of keys, or a table of keys by league.
     """
     store, out = LeagueStore(spark, data_dir), output_folder(spark, out_dir, "player-stats")
     pull = SeasonPull(store, out, max_week, registered_only=years is not None, years=years)

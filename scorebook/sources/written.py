@@ -123,8 +123,14 @@ class LayeredTable(WrittenTable):
     below. Once there are over `MAX_LAYERS`, the newest are merged, down to the first that is larger
     than they are together. A row is thus rewritten only as often as the table doubles. Within a
     layer, seasons lie apart and files are sorted by league, so looking groups up reads little.
+
+    Rows that come straight out of a shuffle make files of a good size without `rebalance`.
     """
 
+    def __init__(self, folder: Location, rebalance: bool = True):
+        super().__init__(folder)
+        self._rebalance = rebalance
+
     def read(self) -> DataFrame:
         """The rows of the newest version."""
         return self._current(self.parts.values())
@@ -196,7 +202,7 @@ class LayeredTable(WrittenTable):
         return dict(zip(paths, paths))
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        gathered = rows.hint("rebalance", "league_key")
+        gathered = rows.hint("rebalance", "league_key") if self._rebalance else rows
         in_order = gathered.sortWithinPartitions("_kind", "_season", "league_key")
         in_order.write.partitionBy("_kind", "_season").parquet(path)
 

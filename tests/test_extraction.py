@@ -339,6 +339,9 @@ def test_stages_take_years_teams_and_players(spark, tmp_path):
     extract = partial(season.player_stats_extract, spark, data_dir, str(tmp_path / "1"), years=[1])
     assert as_tuples(extract(teams=["b"]), *key) == [("1.l.1", "of b")]
     assert as_tuples(extract(players=["free"]), *key) == [("1.l.1", "free")]
+    for team in "ab":
+        table = spark.createDataFrame([("1.l.1", team)], "league_key string, team_key string")
+        assert as_tuples(extract(teams=table), *key) == [("1.l.1", f"of {team}")]
 
     pull = partial(selective.pull_stage, spark, data_dir, str(tmp_path / "by-year"))
     pull(stage=1)
