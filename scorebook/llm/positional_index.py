@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.texts import ascii_lower, text_hash, whole_text
-from scorebook.operators.rows import lookup_join
+from scorebook.operators.rows import fits_broadcast, lookup_join
 from scorebook.sources.folders import Location, Scratch, materialize, write_and_read
 
 # Runs of ASCII digits, lower-case ASCII letters and all characters beyond ASCII.
 _TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # No word is empty. This term follows the last word, and its posting describes the document.
 _END = ""
-# The bitmap of the documents that are still in the running has this many 64-bit cells.
+# A bitmap of the documents or terms that a search still needs has this many 64-bit cells.
 _BITMAP_CELLS = 1 << 19
 
 
@@ -88,8 +88,10 @@ class PositionalIndex:
     def _lists_of(self, wanted: DataFrame, postings: DataFrame | None = None) -> DataFrame:
         """The postings of the `wanted` terms, each with the other columns of its term's one row."""
         postings = self.postings if postings is None else postings
-        found = lookup_join(postings, wanted.withColumn("wanted", F.lit(True)), "term", "doc")
-        return found.where("wanted").drop("wanted")
+        if not (small := fits_broadcast(wanted)):
+            postings = _narrowed(postings, wanted, "term")
+        marked = wanted.withColumn("wanted", F.lit(True))
+        return lookup_join(postings, marked, "term", "doc", small).where("wanted").drop("wanted")
 
     def _rarest_first(self, phrases: DataFrame, scratch: Scratch) -> DataFrame:
         """The phrases whose terms all occur, with the `rarest` and the `second` rarest of them."""
@@ -129,7 +131,7 @@ class PositionalIndex:
             F.posexplode("terms").alias("offset", "term"),
         )
         vocabulary = phrases.select(F.explode("terms").alias("term")).distinct()
-        lists = self._lists_of(vocabulary, _narrowed(self.postings, starts))
+        lists = self._lists_of(vocabulary, _narrowed(self.postings, starts, "doc"))
         # Taking each term at its earliest place after the one before leaves most room for the rest.
         in_order = """aggregate(
             sort_array(collect_list(struct(offset, drift))),
@@ -162,14 +164,14 @@ def _intersect(needed: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
     return shifted.hint("merge").join(lists, ["doc", "position", "term"])
 
 
-def _narrowed(postings: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The postings of the candidates' documents and of a few others, found without a shuffle.
+def _narrowed(postings: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The postings whose `column` is among the `wanted`, and a few others, without a shuffle.
 
     The bitmap that is broadcast has a fixed size. The fuller it is, the more others it lets pass.
     """
-    slot = F.xxhash64("doc")
+    slot = F.xxhash64(column)
     cell = F.pmod(F.shiftright(slot, 6), F.lit(_BITMAP_CELLS)).alias("cell")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.bitwiseAND(63).cast("int"))
-    bitmap = candidates.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
+    bitmap = wanted.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
     marked = postings.select("*", cell).join(F.broadcast(bitmap), "cell")
     return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(postings.columns)
