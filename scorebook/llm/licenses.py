@@ -39,7 +39,8 @@ def scan_licenses(
     highest start as `first_word` and `last_word` (from 0; else null), `base_labels` and all
     `labels` (distinct, sorted, comma-joined), the best `score` (else 0), the verified `spans` and
     `text_hash`. A null or empty text has no words and no labels. `doc_id` may be null or shared,
-    and a repeated row is reported as often as it occurs. An empty table gives no rows.
+    and a repeated row is reported as often as it occurs. Other columns are ignored, and an empty
+    table gives no rows.
     """
     grams, hashed_words = _template_grams(docs.sparkSession, base, notices, gram_words)
     hits = _hits(docs, grams, gram_words, hashed_words).repartition("doc_id", "text_hash")

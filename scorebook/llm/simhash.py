@@ -49,7 +49,8 @@ def find_near_duplicates(
     smallest id in its group as `component_id`, `component_size`, `kept` and `text_hash`. Exactly
     one row of each group is kept: the one with the smallest id, and only one of them if the row is
     repeated. A row without an id is kept only if no row of its group has one. Null, empty and blank
-    texts have fingerprint zero, which links like any other. An empty table gives no rows.
+    texts have fingerprint zero, which links like any other. Other columns are ignored, and an empty
+    table gives no rows.
 
     Only distinct fingerprints are indexed, so copies cost nothing in the search. `index_shape`
     passes `page_size` and `fanout` to the index and never changes the result.

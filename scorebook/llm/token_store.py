@@ -46,8 +46,8 @@ def write_token_store(
 
     Each document ends with `end_id`, so a null or empty text is that id alone. Documents are never
     split: a shard ends with the one that takes it to `shard_tokens`. Every row is stored; rows
-    without an id come first, and rows that share one are ordered by a hash of their text. An empty
-    table gives an empty manifest.
+    without an id come first, and rows that share one are ordered by a hash of their text. Other
+    columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     store = Location(spark, folder)

@@ -1,5 +1,8 @@
 """Licence phrases and notices. The texts around them, and their damage, are made up."""
 
+import random
+from difflib import SequenceMatcher
+
 import pytest
 
 from scorebook.llm import queries
@@ -60,6 +63,27 @@ def test_edited_notices_are_merged_across_diagonals(documents):
         assert row["labels"] == ("mit" if spans else "")
 
 
+def test_merged_spans_are_those_of_a_plain_alignment(documents):
+    chance, template = random.Random(0), [f"w{n}" for n in range(40)]
+    texts, expected = [], []
+    for number in range(80):
+        words = list(template)
+        for place in sorted(chance.sample(range(38), 4), reverse=True):
+            words[place : place + 1] = chance.choice([[], ["x"], ["x", words[place]]])
+        words = ["before"] * chance.randrange(9) + words + ["after"]
+        blocks = SequenceMatcher(None, words, template).get_matching_blocks()
+        runs = [(first, size) for first, _, size in blocks if size >= 3]
+        first, stop = runs[0][0], sum(runs[-1])
+        score = sum(size for _, size in runs) / max(40, stop - first)
+        texts.append(" ".join(words))
+        expected += [(number, first, stop - 1, score)] if score >= 0.88 else []
+    notice = Template("made-up", " ".join(template), 0.88)
+    found = scan_licenses(documents(enumerate(texts)), [], [notice])
+    spans = found.selectExpr("doc_id", "inline(spans)")
+    assert 20 < len(expected) < 80
+    assert as_tuples(spans, "doc_id", "first_word", "last_word", "score") == expected
+
+
 def test_restrictions_versions_and_identifiers_are_labelled(documents):
     notice = "GNU General Public License as published by the Free Software Foundation; either"
     cases = {

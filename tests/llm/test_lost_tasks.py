@@ -4,9 +4,13 @@ import pytest
 from pyspark import TaskContext
 
 from scorebook.llm import queries, token_store
+from scorebook.llm.decontamination import find_contamination
 from scorebook.llm.exact_dedup import find_exact_duplicates
 from scorebook.llm.packing import pack_documents
+from scorebook.llm.positional_index import PositionalIndex
+from scorebook.llm.prefix_trie import build_prefix_trie
 from scorebook.llm.simhash import find_near_duplicates
+from scorebook.llm.token_alignment import TokenizerPair, align_tokens, count_links
 from scorebook.llm.tokens import tokenizer_file
 from tests.llm.corpus import prose, whole_ids
 from tests.support import as_dicts, assert_same_rows
@@ -19,7 +23,25 @@ def packed(docs):
     return pack_documents(docs, tokenizer, queries.PACKING_END_ID, 512).drop("ids")
 
 
-@pytest.mark.parametrize("operator", [find_exact_duplicates, find_near_duplicates, packed])
+def link_counts(docs):
+    pair = TokenizerPair(*map(tokenizer_file, queries.ALIGNED_TOKENIZERS))
+    return count_links(align_tokens(docs, pair), pair)
+
+
+def benchmark_hits(docs):
+    items = docs.sparkSession.createDataFrame(enumerate(TEXTS[:3]), "item_id int, text string")
+    return find_contamination(PositionalIndex.build(docs), items)
+
+
+def trie_nodes(docs):
+    turns = docs.selectExpr("doc_id DIV 3 AS conv_id", "doc_id AS turn", "lang AS role", "text")
+    return build_prefix_trie(turns).nodes
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [find_exact_duplicates, find_near_duplicates, packed, link_counts, benchmark_hits, trie_nodes],
+)
 def test_every_first_reading_of_the_documents_fails(documents, operator):
     def failing_once(batches):
         for batch in batches:
