@@ -80,6 +80,22 @@ def test_the_master_is_the_same_without_broadcasts(spark, odd_dir, large_inputs)
     assert_same_rows(JOBS["master_rows"](spark, odd_dir), defined("master_table", odd_dir))
 
 
+@pytest.mark.parametrize("late_broadcasts", ["-1", "10m"])
+def test_the_master_is_the_same_when_partitions_are_merged_and_split(
+    spark, usual_dir, large_inputs, configure, late_broadcasts
+):
+    configure("spark.sql.shuffle.partitions", "23")
+    for name, value in {
+        "autoBroadcastJoinThreshold": late_broadcasts,
+        "coalescePartitions.minPartitionSize": "1k",
+        "advisoryPartitionSizeInBytes": "100k",
+        "skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "skewJoin.skewedPartitionFactor": "1.5",
+    }.items():
+        configure(f"spark.sql.adaptive.{name}", value)
+    assert_same_rows(JOBS["master_table"](spark, usual_dir), defined("master_table", usual_dir))
+
+
 @pytest.fixture
 def long_league_lists(monkeypatch):
     """Treats every list of leagues as too long to broadcast."""
