@@ -104,8 +104,10 @@ def _match_within_tasks(messages: DataFrame) -> DataFrame:
     The one shuffle by thread, a row per message, also serves all the groupings that follow.
     """
     same, is_own = Window.partitionBy("hash", "thread"), F.col("depth") == 0
+    # Only joins need the id inside a struct, which is slower to sort by.
+    by_id = messages.withColumn("thread", F.col("thread.conv_id"))
     return (
-        _each_passage(messages.repartition("thread"))
+        _each_passage(by_id.repartition("thread"))
         .select(
             "*",
             F.min("message").over(same).alias("original"),

@@ -1,21 +1,26 @@
 """Taking one message apart into its own words and the blocks that it seems to quote."""
 
 import re
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from itertools import groupby
+from array import array
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import filterfalse, groupby, pairwise
 from typing import NamedTuple
 
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
 PASSAGE_WORDS = 4
 
-_MARKERS = re.compile(r" {0,3}(?:>(?!=)[ \t]*)+")
+# A whole line, and within it its quote markers and its first letter or digit.
+_LINE = re.compile(r"(?!\Z)(( {0,3}(?:>(?!=)[ \t]*)+)?(?:[^\w\n]|_)*(\w?)[^\n]*\n?)")
 _ATTRIBUTION = re.compile(r".{0,160}(?:wrote|writes|schrieb.{0,80}|a écrit|escribió)\s?:")
 # Kana and Chinese characters are written without spaces, so each counts as a word.
 _UNSPACED = "぀-ヿ㐀-鿿"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
-_LINE = re.compile(r"[^\n]*\n|[^\n]+")
+# Without these, only ASCII parts words, and splitting bytes is several times faster than matching.
+_BEYOND_LATIN = re.compile(r"[^\x00-\x7FÀ-ÖØ-öø-ɏ]")
+_MARKS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
+_NOT_SHORT = re.compile(rf"[\W_]*(?:[^\W_]+[\W_]+){{{PASSAGE_WORDS - 1}}}[^\W_]")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _FENCE, _PYTHON_PROMPT = "```", ">>> "
 
@@ -35,20 +40,14 @@ class Block(NamedTuple):
     hashes: list[int]
 
 
-class _Line(NamedTuple):
+@dataclass(slots=True)
+class _Line:
     depth: int
     text: str
-    words: list[str]
+    has_content: bool
     introduces: bool = False
 
 
-@dataclass
-class _Run:
-    depth: int
-    lines: list[str] = field(default_factory=list)
-    words: list[str] = field(default_factory=list)
-
-
 def parse_message(text: str) -> tuple[list[Segment], list[Block]]:
     """The segments, which add up to exactly the text, and the passages of each block.
 
@@ -60,69 +59,79 @@ def parse_message(text: str) -> tuple[list[Segment], list[Block]]:
     offers one at every word, and a quoted block asks for just enough to cover all of its words, so
     a quote is found wherever it was cut. A shorter block has to be a whole line or sentence.
     """
-    segments, blocks, own_words = [], [], []
-    for run in _runs(_mark_introductions(_lines(text))):
-        if run.depth:
-            last = max(len(run.words) - PASSAGE_WORDS, 0)
-            covering = _passages(run.words, [*range(0, last, PASSAGE_WORDS), last])
-            blocks.append(Block(len(blocks) + 1, run.depth, _hashes(covering)))
-        else:
-            own_words += run.words
-        segments.append(Segment(len(blocks) if run.depth else 0, "".join(run.lines)))
-
+    segments, blocks = [], []
+    for depth, lines in _runs(_lines(text)):
+        if depth:
+            quote = "".join([line.text for line in lines if line.has_content])
+            blocks.append(Block(len(blocks) + 1, depth, _hashes(_covering_passages(quote))))
+        segments.append(Segment(len(blocks) if depth else 0, "".join(line.text for line in lines)))
     own = "".join(segment.text for segment in segments if not segment.block)
-    wholes = map(_words, {*own.split("\n\n"), *own.split("\n"), *_SENTENCE_END.split(own)})
-    short = [words for words in wholes if 0 < len(words) < PASSAGE_WORDS]
-    offered = _passages(own_words, range(len(own_words) - PASSAGE_WORDS + 1))
-    return segments, [Block(0, 0, _hashes([*offered, *short])), *blocks]
+    return segments, [Block(0, 0, _hashes(_offered_passages(own))), *blocks]
+
+
+def _words(text: str) -> list[bytes]:
+    text = text.casefold()
+    if _BEYOND_LATIN.search(text):
+        text = " ".join(_WORD.findall(text))
+    return text.encode().translate(_MARKS_AS_SPACES).split()
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.casefold())
+def _covering_passages(quote: str) -> list[Sequence[bytes]]:
+    words = _words(quote)
+    side_by_side = zip(*(words[skip::PASSAGE_WORDS] for skip in range(PASSAGE_WORDS)))
+    return [*side_by_side, words[-PASSAGE_WORDS:]]
 
 
-def _passages(words: list[str], starts: Iterable[int]) -> list[list[str]]:
-    return [words[start : start + PASSAGE_WORDS] for start in starts]
+def _offered_passages(own: str) -> list[Sequence[bytes]]:
+    words, wholes = _words(own), {*own.split("\n\n"), *own.split("\n"), *_SENTENCE_END.split(own)}
+    short = filter(None, map(_words, filterfalse(_NOT_SHORT.match, wholes)))
+    return [*zip(*(words[skip:] for skip in range(PASSAGE_WORDS))), *short]
 
 
-def _hashes(passages: list[list[str]]) -> list[int]:
-    return [xxh64_intdigest(text.encode()) - (1 << 63) for text in set(map(" ".join, passages))]
+def _hashes(passages: list[Sequence[bytes]]) -> list[int]:
+    distinct = set(map(b" ".join, passages))
+    return array("q", b"".join(map(xxh64_digest, distinct))).tolist()
 
 
-def _lines(text: str) -> Iterator[_Line]:
+def _lines(text: str) -> list[_Line]:
     lines, in_code = [], False
-    for line in _LINE.findall(text):
-        markers = None if in_code else _MARKERS.match(line)
-        lines.append(_Line(markers[0].count(">") if markers else 0, line, _words(line)))
-        in_code ^= line.lstrip().startswith(_FENCE) and line.count(_FENCE) == 1
-    for _, alike in groupby(lines, lambda line: line.depth > 0):
-        alike = list(alike)
-        is_code = all(line.text.lstrip().startswith(_PYTHON_PROMPT) for line in alike)
-        yield from (line._replace(depth=0) for line in alike) if is_code else alike
-
-
-def _mark_introductions(lines: Iterable[_Line]) -> list[_Line]:
-    marked, next_depth = [], 0
-    for line in reversed(list(lines)):
-        introduces = line.depth < next_depth and _ATTRIBUTION.fullmatch(line.text.rstrip())
-        marked.append(line._replace(words=[], introduces=True) if introduces else line)
-        if line.words or (not line.depth and line.text.strip()):
-            next_depth = line.depth
-    return marked[::-1]
-
-
-def _runs(lines: list[_Line]) -> list[_Run]:
-    """Own text and quoted blocks in turn. Lines without words `lead` into a block or trail one."""
-    runs, lead, after_break = [_Run(0)], [], False
+    for line, markers, letter in _LINE.findall(text):
+        depth = 0 if in_code else markers.count(">")
+        lines.append(_Line(depth, line, bool(letter if depth else line.strip())))
+        if _FENCE in line:
+            in_code ^= line.lstrip().startswith(_FENCE) and line.count(_FENCE) == 1
+    if _PYTHON_PROMPT in text:
+        _unquote_prompts(lines)
+    _mark_introductions(lines)
+    return lines
+
+
+def _unquote_prompts(lines: list[_Line]) -> None:
+    for alike in [list(run) for _, run in groupby(lines, lambda line: line.depth > 0)]:
+        if all(line.text.lstrip().startswith(_PYTHON_PROMPT) for line in alike):
+            for line in alike:
+                line.depth, line.has_content = 0, True
+
+
+def _mark_introductions(lines: list[_Line]) -> None:
+    for line, following in pairwise([line for line in lines if line.has_content]):
+        if line.depth < following.depth and _ATTRIBUTION.fullmatch(line.text.rstrip()):
+            line.has_content, line.introduces = False, True
+
+
+def _runs(lines: list[_Line]) -> list[tuple[int, list[_Line]]]:
+    """The depth and lines of each block. Lines without content `lead` into one or trail one."""
+    depth, run, lead, after_break = 0, [], [], False
+    runs = [(depth, run)]
     for line in lines:
-        if line.words or (line.text.strip() and not line.depth and not line.introduces):
-            if line.depth != runs[-1].depth or (line.depth and after_break):
-                runs.append(_Run(line.depth))
-            runs[-1].lines += [*lead, line.text]
-            runs[-1].words += line.words
+        if line.has_content:
+            if line.depth != depth or (depth and after_break):
+                depth, run = line.depth, []
+                runs.append((depth, run))
+            run += [*lead, line]
             lead, after_break = [], False
         else:
-            leads = lead or line.introduces or (line.depth and not runs[-1].depth)
-            (lead if leads else runs[-1].lines).append(line.text)
+            leads = lead or line.introduces or (line.depth and not depth)
+            (lead if leads else run).append(line)
             after_break = True
-    return [run for run in [*runs, _Run(0, lead)] if run.lines]
+    return [(depth, run) for depth, run in [*runs, (0, lead)] if run]
