@@ -63,7 +63,7 @@ def build_prefix_trie(
     messages: DataFrame,
     conv_ids: DataFrame | None = None,
     size: Column | None = None,
-    container_size: int = 1024,
+    container_size: int = 128,
 ) -> PrefixTrie:
     """The trie of the conversations in `messages` (`conv_id`, `turn`, `role`, `text`).
 
