@@ -24,6 +24,7 @@ def _rates(pairs: str) -> dict[str, float]:
 _OPTIONS = {
     "out_dir": {"help": "folder for the written tables; give it again to resume or refresh"},
     "response_dir": {"help": "folder in which response files arrive, if not in the input folder"},
+    "history_dir": {"help": "folder for drafts and replaced files, if not beside the output"},
     "buckets": {"type": int, "help": "files to spread the leagues of each table over"},
     "max_week": {"type": int, "help": "last week to extract"},
     "years": {"type": int, "nargs": "+", "help": "registry years to cover"},

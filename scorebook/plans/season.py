@@ -23,7 +23,7 @@ from scorebook.operators.rows import append_by_name
 from scorebook.session import run_together
 from scorebook.sources.deliveries import Deliveries, DeliveryLog
 from scorebook.sources.folders import Location, materialize, output_folder
-from scorebook.sources.master_csv import MasterCsv
+from scorebook.sources.league_files import LeagueFiles
 from scorebook.sources.schemas import LEAGUE_RESOURCES, PLAYER_RESOURCES
 from scorebook.sources.store import LeagueStore
 from scorebook.sources.written import LayeredTable, WrittenTable
@@ -113,8 +113,9 @@ class SeasonPull:
     def all_tables(self) -> dict[str, WrittenTable]:
         """Both stages, then `master`, its export `master_csv` and the report, `draft_slots`.
 
-        The export and the sorted report in `points_by_draft_slot` are each one whole for other
-        tools. They are written anew, from the finished tables, whenever a league has changed.
+        The export has one file per league, and like the tables is rewritten only for the leagues
+        that have changed. The report in `points_by_draft_slot` is sorted as a whole, and so is
+        written anew.
         """
         decode_players = partial(self._after_decoding, "player_responses")
         tables, _ = self._together(self.league_tables, decode_players)
@@ -127,9 +128,7 @@ class SeasonPull:
 
         def master_and_export() -> WrittenTable:
             master = self._stage("master", _LOGS, flat_master, season_years=self._season_years)
-            export = MasterCsv(self._out / "master_csv")
-            if export.progress.get("made_from") != master.progress:
-                export.export(gather_stats(master.read()), made_from=master.progress)
+            self._export(master)
             return master
 
         def sorted_report() -> WrittenTable:
@@ -164,6 +163,20 @@ class SeasonPull:
             log.info("%s is up to date", table.folder.path)
         return table
 
+    def _export(self, master: LayeredTable) -> None:
+        files = LeagueFiles(self._out / "master_csv", subfolders=False)
+        if scope := self._changes_in(master, files.progress.get("made_from")):
+            rows = gather_stats(scope.rows_of(master))
+            files.export(rows, scope.touched, made_from=master.progress)
+
+    def _changes_in(self, table: LayeredTable, seen: dict | None) -> _Scope | None:
+        """What to derive anew from a table of both stages, last `seen` with that progress."""
+        if seen == table.progress:
+            return None
+        same_settings = seen and seen["settings"] == table.progress["settings"]
+        done = self.deliveries.resume_after(seen["delivery"] if same_settings else None)
+        return self._scope_after(done, _LOGS) if done else _Scope(self.leagues)
+
     def _scope_after(self, delivery: int, logs: Sequence[str]) -> _Scope | None:
         """What has changed since, or None if nothing has. Stages that run together share it."""
         with self._scopes_lock:

@@ -98,12 +98,6 @@ class OwnFolder(Location):
         system, path = self._resolve()
         system.delete(path, True)
 
-    def rename_entry(self, name: str, new_name: str) -> None:
-        """Give another name to something that the run wrote into this folder."""
-        (system, old), (_, new) = (self / name)._resolve(), (self / new_name)._resolve()
-        if not system.rename(old, new):
-            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
-
     def take_place_of(self, target: Location, keep_as: Location) -> None:
         """Rename this folder to `target`. Whatever was there is kept under another name."""
         system, path = self._resolve()

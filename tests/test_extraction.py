@@ -13,7 +13,7 @@ from scorebook.defaults import SEASON_YEARS
 from scorebook.operators.players import spread_stats
 from scorebook.plans import extraction, registry, season, selective, steps, upkeep
 from scorebook.sources.folders import Location
-from scorebook.sources.master_csv import MasterCsv
+from scorebook.sources.league_files import LeagueFiles
 from scorebook.sources.schemas import RESOURCES
 from scorebook.sources.store import LeagueStore
 from tests.brute_force import REQUEST, WEEKS, BruteForce, number, text, typed, whole
@@ -374,7 +374,7 @@ def test_from_response_files_to_the_export(spark, data_dir, registered_master, t
     extraction.response_file_scan(spark, data_dir, str(folder))
     LeagueStore(spark, data_dir).registry.write.parquet(str(folder / "league_registry.parquet"))
     season.season_end_to_end(spark, str(folder), str(tmp_path / "out"))
-    export = MasterCsv(Location(spark, tmp_path / "out" / "master_csv"))
+    export = LeagueFiles(Location(spark, tmp_path / "out" / "master_csv"), subfolders=False)
     assert_same_rows(export.read_master(), registered_master)
 
 

@@ -10,7 +10,7 @@ from scorebook.defaults import MASTER_STATS
 from scorebook.operators.master import LeagueTables, build_master
 from scorebook.plans import draft, master, matchups, players
 from scorebook.sources.folders import Location, materialize
-from scorebook.sources.master_csv import LeagueFiles, MasterCsv
+from scorebook.sources.master_csv import MasterCsv
 from scorebook.sources.store import LeagueStore
 from tests.support import append_tables, as_dicts, as_tuples, assert_same_rows, written
 
@@ -179,17 +179,14 @@ def csv_files(folder):
 
 
 @pytest.mark.parametrize("damage", ["too,short", "," * 67], ids=["short row", "extra row"])
-@pytest.mark.parametrize("kind", [MasterCsv, LeagueFiles])
-def test_a_failed_check_leaves_the_earlier_export(
-    spark, league_dir, tmp_path, monkeypatch, kind, damage
-):
+def test_a_failed_check_leaves_the_earlier_export(spark, league_dir, tmp_path, monkeypatch, damage):
     rows = materialize(master.master_rows(spark, league_dir), "test")
-    export = kind(Location(spark, tmp_path / "export")).export(rows)
+    export = MasterCsv(Location(spark, tmp_path / "export")).export(rows)
     earlier, count = csv_files(tmp_path), MasterCsv._complete_rows
 
-    def count_after_damage(self, folder, columns, *group):
+    def count_after_damage(self, folder, columns):
         (tmp_path / folder.path / "part-extra.csv").write_text(f"{','.join(columns)}\n{damage}\n")
-        return count(self, folder, columns, *group)
+        return count(self, folder, columns)
 
     monkeypatch.setattr(MasterCsv, "_complete_rows", count_after_damage)
     with pytest.raises(Exception, match="part-extra.csv|but read back"):

@@ -10,7 +10,7 @@ import pytest
 from scorebook.operators.players import gather_stats
 from scorebook.plans import season
 from scorebook.sources.folders import Location
-from scorebook.sources.master_csv import MasterCsv
+from scorebook.sources.league_files import LeagueFiles
 from tests.brute_force import BruteForce, typed
 from tests.documents import response
 from tests.support import (
@@ -111,6 +111,23 @@ def test_leagues_come_and_go_with_the_registry(spark, tmp_path):
     assert rebuilt == {(1, "390.l.1"), (1, "390.l.2"), (2, "390.l.3")}
 
 
+def test_a_rerun_exports_only_the_leagues_with_new_responses(spark, tmp_path):
+    saved = [team_list(n, f"390.l.{n}", "Team", "standings") for n in (1, 2)]
+    data_dir, out = tmp_path / "in", tmp_path / "out"
+    append_tables(data_dir, league_registry=map(entry, (1, 2)), api_responses=saved)
+    season.season_end_to_end(spark, str(data_dir), str(out))
+    same, changed = (out / "master_csv" / f"league=390.l.{n}.csv" for n in (1, 2))
+    same.write_text("a run that opened this file would replace it")
+
+    teams = [{"team_key": "t"}, {"team_key": "joined later"}]
+    append_tables(data_dir, api_responses=[response(3, "standings", teams, league_key="390.l.2")])
+    season.season_end_to_end(spark, str(data_dir), str(out))
+    assert same.read_text().startswith("a run") and "joined later" in changed.read_text()
+
+    season.season_end_to_end(spark, str(data_dir), str(out), max_week=3)
+    assert same.read_text().startswith("bye_week,")
+
+
 def account_of(run, delivered, data_dir, folder):
     """What a run must report, by brute force over all that has been delivered to `data_dir`."""
     plain = BruteForce(data_dir)
@@ -153,7 +170,7 @@ def test_any_split_with_repeats_and_a_stop_ends_like_one_run(
         assert_same_rows(season.weekly_rerun(spark, inbox, str(out)), expected)
 
     assert_same_rows(gather_stats(written(spark, out / "master").read()), registered_master)
-    export = MasterCsv(Location(spark, out / "master_csv"))
+    export = LeagueFiles(Location(spark, out / "master_csv"), subfolders=False)
     assert_same_rows(export.read_master(), registered_master)
     report = written(spark, out / "points_by_draft_slot").read()
     assert_same_rows(report, defined("points_by_draft_slot", tmp_path / "extracted"))
