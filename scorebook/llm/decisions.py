@@ -7,6 +7,10 @@ from scorebook.llm.texts import text_hash
 from scorebook.operators.rows import fits_broadcast
 from scorebook.sources.folders import materialize
 
+# Copies of one row are never shuffled to one task in greater numbers than this, unless that many
+# other rows are repeated even more often. They are then a ten-thousandth of the table at most.
+_MANY = 10_000
+
 
 def take_copies(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
     """Each row of `docs`, with all its columns, as often as its decision says.
@@ -15,22 +19,34 @@ def take_copies(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFr
     number or a flag computed from it. Rows that are equal in id and text cannot be told apart: if
     their decisions differ, one of them stands for all and gets the highest.
 
-    Texts are shuffled only if the rows that do not simply stay are too many to broadcast.
+    Texts are shuffled only if the rows that do not simply stay are too many to broadcast. Even
+    then, the most repeated rows get their decisions where they are read.
     """
     key = F.struct("doc_id", "text_hash").alias("key")
     copies = copies.cast("int")
     changes = materialize(
         decisions.groupBy("doc_id", "text_hash")
-        .agg(F.min(copies).alias("fewest"), F.max(copies).alias("most"))
-        .where("fewest != 1 OR most != 1")
-        .select(key, "fewest", "most"),
+        .agg(F.min(copies).alias("fewest"), F.max(copies).alias("most"), F.count("*").alias("n"))
+        .where(f"fewest != 1 OR most != 1 OR n > {_MANY}")
+        .select(key, "fewest", "most", "n"),
         "decisions",
     )
     rows = docs.select(F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("row"))
-    rows = rows.join(F.broadcast(changes) if fits_broadcast(changes) else changes, "key", "left")
+    rows = _with_changes(rows, changes)
     taken = rows.where("fewest <=> most").selectExpr("row", "coalesce(most, 1) AS most")
     if not changes.where("fewest != most").isEmpty():
         stand_ins = rows.where("fewest != most").groupBy("key", "most")
         stand_ins = stand_ins.agg(F.expr("min_by(row, CAST(row AS string)) AS row"))
         taken = taken.unionByName(stand_ins.drop("key"))
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), "most"))).select("row.*")
+
+
+def _with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    if fits_broadcast(changes):
+        return rows.join(F.broadcast(changes), "key", "left")
+    repeated = changes.where(F.col("n") > _MANY)
+    if repeated.isEmpty():
+        return rows.join(changes.hint("merge"), "key", "left")
+    hot = F.broadcast(repeated.orderBy(F.desc("n"), "key").limit(_MANY))
+    others = rows.join(hot, "key", "left_anti").join(changes.hint("merge"), "key", "left")
+    return others.unionByName(rows.join(hot, "key"))
