@@ -167,7 +167,7 @@ def test_the_master_reads_each_large_table_once(spark, small_dir, large_inputs,
     assert sum("manager_key:" in columns for columns in scans) == 1
     assert sum("stats:" in columns for columns in scans) == 1
     with_stats = [name for name, columns in steps if re.search("stats:|<struct<stat_id", columns)]
-    assert with_stats.count("Exchange") == 2
+    assert with_stats.count("Exchange") == 1
     assert len(scans) == 6
 
 
@@ -175,8 +175,8 @@ def test_the_master_is_joined_in_one_partitioning_by_league(spark, small_dir, la
     plan = plan_of(JOBS["master_rows"](spark, small_dir))
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
     by_league = [keys for keys in shuffles if re.fullmatch(r"league_key#\d+", keys)]
-    # The others remove the repeats of the six tables.
-    assert (plan.count("Exchange"), len(by_league)) == (10, 4)
+    # One for each of the six tables, which also serves to remove its repeats.
+    assert (plan.count("Exchange"), len(by_league)) == (6, 6)
 
 
 @pytest.mark.parametrize("rows_per_block", [1, 150, 200])
