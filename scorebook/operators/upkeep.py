@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.session import cached
+from scorebook.sources.folders import staged
 from scorebook.sources.written import LayeredTable
 
 
@@ -17,9 +17,10 @@ def newer_rows(incoming: DataFrame, stored: DataFrame, key: list[str], version:
     # As one struct, keys compare equal where both have nulls.
     known = stored.select(F.struct(*key).alias("_key"), F.col(version).alias("_stored"))
     is_new = F.col("_stored").isNull()
+    # Compressed keys look small enough to broadcast long after they have stopped being so.
     return (
         incoming.withColumn("_key", F.struct(*key))
-        .join(known, "_key", "left")
+        .join(known.hint("merge"), "_key", "left")
         .where(is_new | (F.col(version) > F.col("_stored")))
         .select(*incoming.columns, F.when(is_new, "inserted").otherwise("updated").alias("action"))
     )
@@ -34,9 +35,9 @@ def merge_newer(table: LayeredTable, incoming: DataFrame, key: list[str], versio
     if not table.exists:
         table.replace(incoming)
         return
-    with cached(incoming):
-        stored = table.read_groups(incoming.select(key))
-        with cached(newer_rows(incoming, stored, key, version).select(stored.columns)) as accepted:
+    with staged(incoming) as arrived:
+        stored = table.read_groups(arrived.select("league_key"))
+        with staged(newer_rows(arrived, stored, key, version).select(stored.columns)) as accepted:
             table.upsert(accepted, key)
 
 

@@ -9,7 +9,7 @@ from scorebook.analytics import audits
 from scorebook.defaults import MAX_WEEK
 from scorebook.functions.numbers import exact_list_sum, or_zero
 from scorebook.operators import extract
-from scorebook.operators.responses import decode_responses
+from scorebook.operators.responses import decode_by_league, decode_responses
 from scorebook.operators.rows import append_by_name
 from scorebook.operators.upkeep import compaction_account, merge_newer, require_unique
 from scorebook.session import run_together
@@ -22,22 +22,25 @@ from scorebook.sources.written import LayeredTable, WrittenTable
 # Stored player-weeks per bucket. Unpacked, they are a few hundred megabytes for one task.
 _BYTES_PER_BUCKET = 32 << 20
 
-
-def _refresh(store: LeagueStore, name: str, fetched: DataFrame, out_dir: str | None) -> DataFrame:
+def _refresh(
+    store: LeagueStore, name: str, fetched: DataFrame, out_dir: str | None
+) -> LayeredTable:
     """Merge freshly fetched rows into the table `name`, which starts as the current stored rows."""
-    table = LayeredTable(output_folder(store.spark, out_dir, "refresh") / name)
-    if not table.exists:
-        snapshot = store.snapshot(name).withColumnRenamed("pulled_at", "as_of")
-        table.replace(snapshot.drop("pull_id").withColumn("action", F.lit("kept")))
+    folder = output_folder(store.spark, out_dir, "refresh") / name
+    first_load = LayeredTable(folder, rebalance=False)
+    if not first_load.exists:
+        snapshot = store.by_league(name).snapshot(name).withColumnRenamed("pulled_at", "as_of")
+        first_load.replace(snapshot.drop("pull_id").withColumn("action", F.lit("kept")))
+    table = LayeredTable(folder)
     merge_newer(table, fetched.withColumnRenamed("fetched_at", "as_of"), STORED_KEYS[name], "as_of")
-    return table.read()
+    return table
 
 
 def refresh_standings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert fetched standings into `standings`. An older response never replaces a newer row."""
     store = LeagueStore(spark, data_dir)
     fetched = extract.standings(decode_responses(store.responses, "standings"), ["fetched_at"])
-    return _refresh(store, "standings", fetched, out_dir)
+    return _refresh(store, "standings", fetched, out_dir).read()
 
 
 def refresh_player_weeks(
@@ -45,9 +48,9 @@ def refresh_player_weeks(
 ) -> DataFrame:
     """Upsert new weeks and stat corrections into `player_weeks`, and summarise each stat list."""
     store = LeagueStore(spark, data_dir)
-    decoded = decode_responses(store.responses, "players")
+    decoded = decode_by_league(store.responses, "players")
     fetched = extract.player_weeks(decoded, max_week, ["fetched_at"])
-    return _refresh(store, "player_weeks", fetched, out_dir).select(
+    return _refresh(store, "player_weeks", fetched, out_dir).read_columns(
         *PLAYER_WEEK,
         "player_name",
         "points",

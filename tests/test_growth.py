@@ -103,3 +103,12 @@ def test_league_files_are_written_where_the_master_is_built(spark, pulls_dir, wr
     drafts = writes("/ledger-")[0].partition("MapInArrow")[2].rpartition("FileScan")[0]
     assert sized_shuffles(drafts) == 6
     assert_same_rows(summary, defined("publish_league_files", pulls_dir))
+
+
+def test_many_replaced_keys_are_not_broadcast(spark, pulls_dir, monkeypatch):
+    with_few = JOBS["refresh_player_weeks"](spark, pulls_dir)
+    monkeypatch.setattr("scorebook.operators.rows.MAX_BROADCAST_BYTES", 0)
+    rows = JOBS["refresh_player_weeks"](spark, pulls_dir)
+    assert "Broadcast" not in plan_of(rows) and sized_shuffles(plan_of(rows)) == 1
+    assert set(as_tuples(rows, "action")) == {("inserted",), ("updated",), ("kept",)}
+    assert_same_rows(rows, with_few)
