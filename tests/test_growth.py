@@ -112,3 +112,11 @@ def test_many_replaced_keys_are_not_broadcast(spark, pulls_dir, monkeypatch):
     assert "Broadcast" not in plan_of(rows) and sized_shuffles(plan_of(rows)) == 1
     assert set(as_tuples(rows, "action")) == {("inserted",), ("updated",), ("kept",)}
     assert_same_rows(rows, with_few)
+
+
+def test_whole_stats_are_exported_without_a_fraction(spark, pulls_dir, tmp_path):
+    rows = JOBS["master_csv_export"](spark, pulls_dir, str(tmp_path))
+    files = (path.read_text().splitlines() for path in tmp_path.glob("master_csv/*.csv"))
+    spelled = {(row["Sack"], row["Safety"]) for lines in files for row in csv.DictReader(lines)}
+    assert spelled == {("250", "0.5"), ("-0", "1.000000005E7"), ("0", "0")}
+    assert_same_rows(rows, defined("master_csv_export", pulls_dir))
