@@ -120,3 +120,17 @@ def test_whole_stats_are_exported_without_a_fraction(spark, pulls_dir, tmp_path)
     spelled = {(row["Sack"], row["Safety"]) for lines in files for row in csv.DictReader(lines)}
     assert spelled == {("250", "0.5"), ("-0", "1.000000005E7"), ("0", "0")}
     assert_same_rows(rows, defined("master_csv_export", pulls_dir))
+
+
+def test_the_export_leaves_one_shuffle_of_each_table_on_disk(
+    spark, pulls_dir, large_inputs, monkeypatch
+):
+    plans, write = [], DataFrameWriter.csv
+
+    def noting_the_plan(self, path):
+        plans.append(plan_of(self._df))
+        write(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", noting_the_plan)
+    JOBS["master_csv_export"](spark, pulls_dir)
+    assert list(map(sized_shuffles, plans)) == [6]
