@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
+from math import ceil
 
 import pyarrow as pa
 import pyarrow.fs
@@ -18,45 +19,53 @@ from pyspark.sql import functions as F
 from scorebook.defaults import STATUS_OK
 from scorebook.functions.xml import document_text, parse_document
 from scorebook.operators.responses import is_bad_request, judge_bodies
-from scorebook.sources.folders import Location
+from scorebook.sources.folders import Location, staged
 from scorebook.sources.schemas import RESOURCES
 from scorebook.sources.written import WrittenTable
 
 _LAYOUT = rf"/({'|'.join(RESOURCES)})(/league_key=[^/]*)?(?:/week=(-?\d+))?/(-?\d+)\.xml\z"
+_HIDDEN = re.compile(r"/(?:\.|_[^/=]*(?:/|\Z))")
+_LISTING = "path string, length bigint, modified bigint"
+# File systems that Arrow reaches with the same rights as Spark.
+_SCHEMES_FOR_TASKS = ("file:", "hdfs:")
+_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_BATCH = 4 << 20
 
 
 def write_response_files(responses: DataFrame, root: Location) -> int:
     """Save the body of every answered, well-formed request under `root`; return how many.
 
     Executors write the files. Each appears whole under a name that depends only on its row, so a
-    task that runs twice leaves the same tree.
+    task that runs twice, or a copy of the row in another task, leaves the same tree. Bodies are
+    therefore saved where they are read, and only their ids are shuffled.
     """
     # URL encoding writes a space as a plus and leaves the star, which paths read as a wildcard.
     league = F.expr("replace(replace(url_encode(league_key), '+', '%20'), '*', '%2A')")
     folder = F.concat_ws(
         "/", "resource", F.concat(F.lit("league_key="), league), F.concat(F.lit("week="), "week")
     )
-    files = (
-        responses.where((F.col("status") == STATUS_OK) & (F.col("body") != "") & ~is_bad_request())
-        .select("response_id", folder.alias("folder"), F.col("body").cast("binary"))
-        .dropDuplicates(["response_id"])
+    answered = (F.col("status") == STATUS_OK) & (F.col("body") != "") & ~is_bad_request()
+    files = responses.where(answered).select(
+        "response_id", folder.alias("folder"), F.col("body").cast("binary")
     )
     root.make_folder()
-    written = files.mapInArrow(partial(_write_files, root.uri()), "files bigint")
-    return written.agg(F.sum("files")).first()[0] or 0
+    written = files.mapInArrow(partial(_write_files, root.uri()), "response_id bigint")
+    return written.distinct().count()
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = pyarrow.fs.FileSystem.from_uri(root_uri)
     for batch in batches:
-        for row in batch.to_pylist():
-            folder = posixpath.join(root, row["folder"])
-            system.create_dir(folder)
+        for folder in batch["folder"].unique().to_pylist():
+            system.create_dir(posixpath.join(root, folder))
+        places = {response: at for at, response in enumerate(batch["response_id"].to_pylist())}
+        for response_id, at in places.items():
+            folder = posixpath.join(root, batch["folder"][at].as_py())
             hidden = posixpath.join(folder, f".{uuid.uuid4().hex}")
             with system.open_output_stream(hidden, compression=None) as stream:
-                stream.write(row["body"])
-            system.move(hidden, posixpath.join(folder, f"{row['response_id']}.xml"))
-        yield pa.record_batch({"files": [batch.num_rows]})
+                stream.write(batch["body"][at].as_buffer())
+            system.move(hidden, posixpath.join(folder, f"{response_id}.xml"))
+        yield pa.record_batch({"response_id": pa.array(list(places), pa.int64())})
 
 
 def read_response_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -66,12 +75,15 @@ def read_response_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     modification time stands in for the time of the fetch. Files are read whole, so line breaks
     never split a document. Files outside the layout are not responses and are passed over.
     """
+    reader = spark.read.format("binaryFile")
+    files = reader.options(recursiveFileLookup="true", pathGlobFilter="*.xml").load(paths)
+    return _as_responses(files)
 
+
+def _as_responses(files: DataFrame) -> DataFrame:
     def from_path(group: int) -> Column:
         return F.nullif(F.regexp_extract("path", _LAYOUT, group), F.lit(""))
 
-    reader = spark.read.format("binaryFile")
-    files = reader.options(recursiveFileLookup="true", pathGlobFilter="*.xml").load(paths)
     escaped_league = F.substr(from_path(2), F.lit(len("/league_key=") + 1))
     body = F.col("content").cast("string")
     roster_text = F.when(from_path(1) == "roster", document_text(body))
@@ -98,25 +110,95 @@ class ResponseArchive(WrittenTable):
     def pack(self, root: Location, leagues_at_once: int = 5000) -> "ResponseArchive":
         """Make the files below `root` the whole archive.
 
-        Spark lists all files of a read in one place, so the tree is taken in ranges of leagues.
+        Tasks list the tree, up to `leagues_at_once` folders each, and then read equal shares of its
+        bytes. A store that they cannot open is left to Spark's own reader. That is far slower on
+        small files and lists them all in one place, so it takes the tree in ranges of leagues.
         """
         target = self._new_folder("rows")
 
-        def append(paths: list[str]) -> DataFrame:
-            rows = read_response_files(root.spark, paths)
-            writer = rows.hint("rebalance", "resource").write.mode("append")
-            writer.partitionBy("resource").parquet(target.path)
+        def append(rows: DataFrame) -> DataFrame:
+            rows.write.mode("append").partitionBy("resource").parquet(target.path)
             return rows
 
-        paths = _entries_by_league(root)
-        some = partial(islice, paths, leagues_at_once)
-        rows = append(list(some()))
-        while more := list(some()):
-            append(more)
+        def append_range(paths: list[str]) -> DataFrame:
+            return append(read_response_files(root.spark, paths).hint("rebalance", "resource"))
+
+        if _opens_in_tasks(root):
+            with staged(_listing(root, leagues_at_once)) as files:
+                rows = append(_as_responses(_with_contents(files, root)))
+        else:
+            some = partial(islice, _entries_by_league(root), leagues_at_once)
+            rows = append_range(list(some()))
+            while more := list(some()):
+                append_range(more)
         self._commit(rows, {"all": target.name}, self.parts, {})
         return self
 
 
+def _opens_in_tasks(root: Location) -> bool:
+    if not root.uri().startswith(_SCHEMES_FOR_TASKS):
+        return False
+    try:
+        pyarrow.fs.FileSystem.from_uri(root.uri())
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _listing(root: Location, leagues_at_once: int) -> DataFrame:
+    """The `_LISTING` of the XML files below `root`. Like Spark, it skips hidden and empty ones."""
+    uri, cores = root.uri(), root.spark.sparkContext.defaultParallelism
+
+    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = pyarrow.fs.FileSystem.from_uri(uri)
+        for resource in (name for batch in batches for name in batch["resource"].to_pylist()):
+            folder = pyarrow.fs.FileSelector(posixpath.join(top, resource), allow_not_found=True)
+            entries = [entry.path for entry in system.get_file_info(folder)]
+            shares = max(ceil(len(entries) / leagues_at_once), min(len(entries), cores))
+            for share in range(shares):
+                yield pa.record_batch({"entries": [entries[share::shares]]})
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = pyarrow.fs.FileSystem.from_uri(uri)
+        for share in (share.as_py() for batch in batches for share in batch["entries"]):
+            for entry in system.get_file_info(share):
+                below = pyarrow.fs.FileSelector(entry.path, recursive=True)
+                found = [
+                    {"path": file.path, "length": file.size, "modified": file.mtime_ns // 10**6}
+                    for file in ([entry] if entry.is_file else system.get_file_info(below))
+                    if file.is_file and file.size and file.path.endswith(".xml")
+                    if not _HIDDEN.search(file.path, len(top.rstrip("/")))
+                ]
+                if found:
+                    yield pa.RecordBatch.from_pylist(found)
+
+    resources = root.spark.createDataFrame(pa.table({"resource": list(RESOURCES)}))
+    shares = resources.mapInArrow(share_out, "entries array<string>")
+    return shares.repartition(cores).mapInArrow(walk, _LISTING)
+
+
+def _with_contents(files: DataFrame, root: Location) -> DataFrame:
+    """Read each listed file whole, into the columns that Spark's binary file source has."""
+    uri, cores = root.uri(), root.spark.sparkContext.defaultParallelism
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = pyarrow.fs.FileSystem.from_uri(uri)
+        rows, held = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with system.open_input_file(row["path"]) as file:
+                rows.append(row | {"content": file.read()})
+            if (held := held + row["length"]) >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    needed = ceil((files.agg(F.sum("length")).first()[0] or 0) / _BYTES_PER_TASK)
+    spread = files.repartition(max(needed, cores), "path")
+    contents = spread.mapInArrow(read, f"{_LISTING}, content binary")
+    return contents.withColumn("modificationTime", F.timestamp_millis("modified"))
+
+
 def _entries_by_league(root: Location) -> Iterator[str]:
     """Each resource's league folders, and its files that belong to no league."""
     for folder in (root / resource for resource in RESOURCES):

@@ -134,3 +134,18 @@ def test_the_export_leaves_one_shuffle_of_each_table_on_disk(
     monkeypatch.setattr(DataFrameWriter, "csv", noting_the_plan)
     JOBS["master_csv_export"](spark, pulls_dir)
     assert list(map(sized_shuffles, plans)) == [6]
+
+
+def test_tasks_read_the_same_response_files_as_spark(
+    spark, pulls_dir, writes, tmp_path, monkeypatch
+):
+    JOBS["response_file_scan"](spark, pulls_dir, str(tmp_path))
+    assert "binaryFile" not in "".join(writes("/"))
+    (tree,) = tmp_path.glob("files-*")
+    for name, text in {"teams/3.xml": "", "teams/4.xml": "<", "teams/_a/teams/5.xml": "<"}.items():
+        (tree / name).parent.mkdir(parents=True, exist_ok=True)
+        (tree / name).write_text(text)
+    by_tasks = JOBS["compact_response_files"](spark, str(tree))
+    assert as_tuples(by_tasks, "response_id") == [(1,), (2,), (4,)]
+    monkeypatch.setattr("scorebook.sources.response_files._SCHEMES_FOR_TASKS", ())
+    assert_same_rows(by_tasks, JOBS["compact_response_files"](spark, str(tree)))
