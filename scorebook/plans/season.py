@@ -15,6 +15,7 @@ from scorebook.functions.numbers import or_zero, total
 from scorebook.operators import extract
 from scorebook.operators.draft import draft_slot_points, in_draft_order
 from scorebook.operators.league_filter import LeagueFilter
+from scorebook.operators.league_split import LeagueSplit, response_sizes
 from scorebook.operators.master import LeagueTables, build_master, chosen_player_table
 from scorebook.operators.players import gather_stats, spread_stats
 from scorebook.operators.registry import registered_leagues
@@ -76,13 +77,14 @@ class SeasonPull:
         self._logs = {name: DeliveryLog(out / name, self.deliveries) for name in _LOGS}
         self._quarantine = DeliveryLog(out / "quarantine", self.deliveries)
         self._scopes: dict[tuple, _Scope | None] = {}
+        self._splits: dict[tuple, LeagueSplit] = {}
         self._attempts_lock, self._scopes_lock = threading.Lock(), threading.Lock()
 
     def league_tables(self, *names: str) -> dict[str, LayeredTable]:
         """First stage: `teams`, `standings`, `scores`, `rosters`, `draft_results`, or `names`."""
 
         def build(name: str, scope: _Scope) -> DataFrame:
-            decoded = scope.leagues.early(self._logs["league_responses"].read())
+            decoded, _ = self._decoded("league_responses", scope)
             return scope.leagues.late(extract.league_tables(decoded, self._max_week)[name]())
 
         def write(name: str) -> LayeredTable:
@@ -96,8 +98,11 @@ class SeasonPull:
         """Second stage: weekly points and one column per stat, as `chosen_player_table` selects."""
 
         def build(scope: _Scope) -> DataFrame:
-            decoded = scope.leagues.early(self._logs["player_responses"].read())
-            rosters = partial(scope.rows_of, LayeredTable(self._out / "rosters"))
+            decoded, split = self._decoded("player_responses", scope)
+
+            def rosters() -> DataFrame:
+                return split.deal(scope.rows_of(LayeredTable(self._out / "rosters")))
+
             chosen = chosen_player_table(decoded, rosters, self._max_week, teams, players)
             return spread_stats(scope.leagues.late(chosen))
 
@@ -123,7 +128,8 @@ class SeasonPull:
 
         def flat_master(scope: _Scope) -> DataFrame:
             inputs = {name: scope.rows_of(tables[name]) for name in _MASTER_INPUTS}
-            joined = LeagueTables(**inputs, players=gather_stats(scope.rows_of(players)))
+            inputs["players"] = gather_stats(scope.rows_of(players))
+            joined = LeagueTables.from_written(**inputs)
             return spread_stats(build_master(joined, self._season_years))
 
         def master_and_export() -> WrittenTable:
@@ -146,6 +152,14 @@ class SeasonPull:
         decoded = (self._logs[name].read_after(delivery).where(is_ok()) for name in logs)
         return append_by_name(rows.select("league_key", "response_id") for rows in decoded)
 
+    def _decoded(self, name: str, scope: _Scope) -> tuple[DataFrame, LeagueSplit]:
+        """A log's responses in `scope`, gathered by league, and their split, which stages share."""
+        decoded = scope.leagues.early(self._logs[name].read())
+        with self._scopes_lock:
+            if (key := (name, scope.leagues)) not in self._splits:
+                self._splits[key] = LeagueSplit.measure(response_sizes(decoded))
+        return self._splits[key].gather(decoded), self._splits[key]
+
     def _stage(
         self, name: str, logs: Sequence[str], build: Callable[[_Scope], DataFrame], **choices
     ) -> LayeredTable:
@@ -167,7 +181,7 @@ class SeasonPull:
         files = LeagueFiles(self._out / "master_csv", subfolders=False)
         if scope := self._changes_in(master, files.progress.get("made_from")):
             rows = gather_stats(scope.rows_of(master))
-            files.export(rows, scope.touched, made_from=master.progress)
+            files.export(rows, scope.touched, LeagueSplit.measure(rows), made_from=master.progress)
 
     def _changes_in(self, table: LayeredTable, seen: dict | None) -> _Scope | None:
         """What to derive anew from a table of both stages, last `seen` with that progress."""
@@ -195,7 +209,7 @@ class SeasonPull:
 
         def decode(delivery: int) -> DataFrame:
             responses = self.deliveries.covered_responses_after(delivery)
-            return decode_responses(responses, *_LOGS[name]).sortWithinPartitions("league_key")
+            return decode_responses(responses, *_LOGS[name])
 
         def failed(delivery: int) -> DataFrame:
             return failed_attempts(self.deliveries.responses_after(delivery))

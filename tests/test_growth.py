@@ -149,3 +149,10 @@ def test_tasks_read_the_same_response_files_as_spark(
     assert as_tuples(by_tasks, "response_id") == [(1,), (2,), (4,)]
     monkeypatch.setattr("scorebook.sources.response_files._SCHEMES_FOR_TASKS", ())
     assert_same_rows(by_tasks, JOBS["compact_response_files"](spark, str(tree)))
+
+
+def test_a_pull_sorts_only_in_tasks_sized_by_rows(spark, pulls_dir, writes):
+    JOBS["weekly_rerun"](spark, pulls_dir)
+    assert "Sort" not in writes("/player_responses/")[0]
+    tables = ("/rosters/", "/players/", "/master/")
+    assert [sized_shuffles(writes(table)[0]) for table in tables] == [2, 3, 5]
