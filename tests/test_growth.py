@@ -156,3 +156,8 @@ def test_a_pull_sorts_only_in_tasks_sized_by_rows(spark, pulls_dir, writes):
     assert "Sort" not in writes("/player_responses/")[0]
     tables = ("/rosters/", "/players/", "/master/")
     assert [sized_shuffles(writes(table)[0]) for table in tables] == [2, 3, 5]
+
+
+def test_the_merged_tables_are_joined_where_they_are(spark, pulls_dir, writes):
+    JOBS["merge_history_and_responses"](spark, pulls_dir)
+    assert [sized_shuffles(writes(table)[0]) for table in ("/player_weeks/", "/master/")] == [2, 0]
