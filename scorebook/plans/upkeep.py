@@ -19,8 +19,6 @@ from scorebook.sources.schemas import PLAYER_WEEK, STORED_KEYS
 from scorebook.sources.store import LeagueStore
 from scorebook.sources.written import LayeredTable, WrittenTable
 
-# Stored player-weeks per bucket. Unpacked, they are a few hundred megabytes for one task.
-_BYTES_PER_BUCKET = 32 << 20
 
 def _refresh(
     store: LeagueStore, name: str, fetched: DataFrame, out_dir: str | None
@@ -70,19 +68,18 @@ def compact_stored_tables(
     tables put a league into the same one of their `buckets`, by default enough for the data and the
     cores. Jobs on the copy neither remove repeats nor shuffle to join the tables by league.
     """
-    store = LeagueStore(spark, data_dir)
+    store = LeagueStore(spark, data_dir).by_league(*STORED_KEYS)
     out = output_folder(spark, out_dir, "compacted")
     if buckets is None:
         allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        needed = min(store.size("player_weeks") // _BYTES_PER_BUCKET, allowed)
-        buckets = max(needed, spark.sparkContext.defaultParallelism)
+        buckets = min(store.split.partitions, allowed)
 
     def compact(name: str, key: list[str]) -> DataFrame:
         table = BucketedTable(out / f"{name}.parquet")
         table.replace_in_buckets(store.current(name), key, buckets)
         compacted = table.read()
         require_unique(compacted, key)
-        account = compaction_account(store.table(name), compacted, key)
+        account = compaction_account(store.split.gather(store.table(name)), compacted, key)
         return account.select(F.lit(name).alias("table_name"), "*")
 
     return append_by_name(run_together(spark, (partial(compact, *t) for t in STORED_KEYS.items())))

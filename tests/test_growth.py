@@ -161,3 +161,8 @@ def test_a_pull_sorts_only_in_tasks_sized_by_rows(spark, pulls_dir, writes):
 def test_the_merged_tables_are_joined_where_they_are(spark, pulls_dir, writes):
     JOBS["merge_history_and_responses"](spark, pulls_dir)
     assert [sized_shuffles(writes(table)[0]) for table in ("/player_weeks/", "/master/")] == [2, 0]
+
+
+def test_compaction_shuffles_each_table_once(spark, pulls_dir, writes):
+    JOBS["compact_stored_tables"](spark, pulls_dir)
+    assert list(map(sized_shuffles, writes(".parquet/"))) == [1] * 7
