@@ -166,3 +166,13 @@ def test_the_merged_tables_are_joined_where_they_are(spark, pulls_dir, writes):
 def test_compaction_shuffles_each_table_once(spark, pulls_dir, writes):
     JOBS["compact_stored_tables"](spark, pulls_dir)
     assert list(map(sized_shuffles, writes(".parquet/"))) == [1] * 7
+
+
+@pytest.mark.parametrize("read_directly, tables", [(1, 5), (2, 6)])
+def test_each_season_is_built_in_tasks_sized_by_rows(
+    spark, pulls_dir, writes, monkeypatch, read_directly, tables
+):
+    monkeypatch.setattr("scorebook.plans.loading._SEASONS_READ_DIRECTLY", read_directly)
+    summary = JOBS["multi_season_backfill"](spark, pulls_dir, reload=[])
+    assert list(map(sized_shuffles, writes("/master/"))) == [tables, tables]
+    assert_same_rows(summary, defined("multi_season_backfill", pulls_dir))
