@@ -176,3 +176,8 @@ def test_each_season_is_built_in_tasks_sized_by_rows(
     summary = JOBS["multi_season_backfill"](spark, pulls_dir, reload=[])
     assert list(map(sized_shuffles, writes("/master/"))) == [tables, tables]
     assert_same_rows(summary, defined("multi_season_backfill", pulls_dir))
+
+
+def test_the_master_is_written_after_one_shuffle_of_each_table(spark, pulls_dir, writes):
+    assert_same_rows(JOBS["master_table"](spark, pulls_dir), defined("master_table", pulls_dir))
+    assert list(map(sized_shuffles, writes("/master/"))) == [6]
