@@ -181,3 +181,9 @@ def test_each_season_is_built_in_tasks_sized_by_rows(
 def test_the_master_is_written_after_one_shuffle_of_each_table(spark, pulls_dir, writes):
     assert_same_rows(JOBS["master_table"](spark, pulls_dir), defined("master_table", pulls_dir))
     assert list(map(sized_shuffles, writes("/master/"))) == [6]
+
+
+def test_rebuilt_leagues_are_written_without_another_shuffle(spark, pulls_dir, writes):
+    JOBS["incremental_master"](spark, pulls_dir)
+    first, update = writes("/master/")
+    assert sized_shuffles(first) == 6 and "REBALANCE" not in update
