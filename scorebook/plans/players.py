@@ -94,10 +94,12 @@ def repair_missing_points(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write `repaired_points`, with estimates where pulls left gaps, and list those gaps."""
-    store = LeagueStore(spark, data_dir)
+    store = LeagueStore(spark, data_dir).by_league("rosters", "player_weeks")
     table = WrittenTable(output_folder(spark, out_dir, "repair") / "repaired_points")
     with Scratch("repair") as scratch:
-        table.replace(missing_points.repaired_points(store.rosters, store.player_weeks, scratch))
+        # The gaps, the consensus and the scoring rules all start from the current rows.
+        player_weeks = scratch.hold(store.player_weeks.drop("player_name"))
+        table.replace(missing_points.repaired_points(store.rosters, player_weeks, scratch))
     gaps = table.read().where("is_estimate")
     return gaps.selectExpr(*PLAYER_WEEK, "reason", "stats_used", "points AS estimate")
 

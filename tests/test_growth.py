@@ -187,3 +187,9 @@ def test_rebuilt_leagues_are_written_without_another_shuffle(spark, pulls_dir, w
     JOBS["incremental_master"](spark, pulls_dir)
     first, update = writes("/master/")
     assert sized_shuffles(first) == 6 and "REBALANCE" not in update
+
+
+def test_a_repair_reads_the_stored_player_weeks_once(spark, pulls_dir, writes):
+    JOBS["repair_missing_points"](spark, pulls_dir)
+    (current,) = (plan for plan in writes("/") if "player_weeks.parquet" in plan)
+    assert sized_shuffles(current) == 1
