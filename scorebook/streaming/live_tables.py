@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.defaults import MAX_WEEK, SEASON_YEARS
 from scorebook.operators import extract
 from scorebook.operators.league_filter import LeagueFilter
+from scorebook.operators.league_split import LeagueSplit, response_sizes
 from scorebook.operators.master import LeagueTables, build_master
 from scorebook.operators.players import gather_stats, spread_stats
 from scorebook.operators.registry import registered_leagues
@@ -156,23 +157,25 @@ def stream_master_refresh(
     """
     store = LeagueStore(spark, data_dir)
     out = output_folder(spark, out_dir, "master-refresh")
-    answers, master = LayeredTable(out / "answers"), LayeredTable(out / "master")
+    answers, master = LayeredTable(out / "answers"), LayeredTable(out / "master", rebalance=False)
     quarantine = LayeredTable(out / "quarantine")
     registered = LeagueFilter(registered_leagues(store.registry))
 
     def refresh(arrived: DataFrame) -> None:
         merge_newer(answers, arrived, _ANSWER_KEY, "response_id")
         touched = arrived.select("league_key").distinct()
-        tables = LeagueTables.from_responses(answers.read_groups(touched), max_week)
-        with cached(tables.rosters), cached(tables.standings):
-            master.replace_groups(touched, spread_stats(build_master(tables, season_years)))
+        standing = answers.read_groups(touched)
+        split = LeagueSplit.measure(response_sizes(standing))
+        tables = LeagueTables.from_responses(standing, max_week, split)
+        master.replace_groups(touched, spread_stats(build_master(tables, season_years)))
 
     def apply_batch(responses: DataFrame, _batch: int) -> None:
         wanted = store.spread_for_parsing(registered.early(responses))
         with staged(decode_responses(wanted, *_PULL_RESOURCES)) as decoded:
             faulty = registered.late(faulty_bodies(decoded))
             quarantine.upsert(failed_attempts(responses).unionByName(faulty), _QUARANTINE_KEY)
-            with staged(registered.late(standing_answers(decoded, max_week))) as arrived:
+            gathered = LeagueSplit.measure(response_sizes(decoded)).gather(decoded)
+            with staged(registered.late(standing_answers(gathered, max_week))) as arrived:
                 refresh(arrived)
 
     run_stream(pace.read(store, "api_responses"), apply_batch, master, pace)

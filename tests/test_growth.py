@@ -193,3 +193,10 @@ def test_a_repair_reads_the_stored_player_weeks_once(spark, pulls_dir, writes):
     JOBS["repair_missing_points"](spark, pulls_dir)
     (current,) = (plan for plan in writes("/") if "player_weeks.parquet" in plan)
     assert sized_shuffles(current) == 1
+
+
+def test_a_batch_rebuilds_its_leagues_in_one_partitioning(spark, pulls_dir, writes):
+    JOBS["stream_master_refresh"](spark, pulls_dir)
+    (plan,) = writes("/master/")
+    assert not re.findall("InMemoryTableScan|REBALANCE", plan)
+    assert set(re.findall(r"hashpartitioning\((.*?)#\d+, \d+\)", plan)) <= {"league_key"}
