@@ -27,7 +27,7 @@ def player_week_stats(
     spark: SparkSession, data_dir: str, stat_names: Sequence[str] = MASTER_STATS
 ) -> DataFrame:
     """The wide stat table: every player-week with one zero-filled column per stat name."""
-    store = LeagueStore(spark, data_dir)
+    store = LeagueStore(spark, data_dir).by_league("player_weeks", "stat_categories")
     rows = players.player_table(store.player_weeks, store.stat_categories, stat_names)
     return players.spread_stats(rows, stat_column_names(stat_names))
 
@@ -41,7 +41,7 @@ def all_stats_wide(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     store = LeagueStore(spark, data_dir)
     folder = output_folder(spark, out_dir, "all-stats") / "all_stats"
-    table = LayeredTable(folder)
+    table = LayeredTable(folder, rebalance=False)
     known = table.progress.get("stat_names", [])
     names = list(dict.fromkeys(known + players.stat_names(store.stat_categories)))
     if table.exists and names != known:

@@ -200,3 +200,8 @@ def test_a_batch_rebuilds_its_leagues_in_one_partitioning(spark, pulls_dir, writ
     (plan,) = writes("/master/")
     assert not re.findall("InMemoryTableScan|REBALANCE", plan)
     assert set(re.findall(r"hashpartitioning\((.*?)#\d+, \d+\)", plan)) <= {"league_key"}
+
+
+def test_all_stats_are_written_where_they_are_pivoted(spark, pulls_dir, writes):
+    JOBS["all_stats_wide"](spark, pulls_dir)
+    assert list(map(sized_shuffles, writes("/all_stats/"))) == [2]
