@@ -205,3 +205,7 @@ def test_a_batch_rebuilds_its_leagues_in_one_partitioning(spark, pulls_dir, writ
 def test_all_stats_are_written_where_they_are_pivoted(spark, pulls_dir, writes):
     JOBS["all_stats_wide"](spark, pulls_dir)
     assert list(map(sized_shuffles, writes("/all_stats/"))) == [2]
+
+
+def test_weeks_owned_are_joined_after_one_shuffle_of_each_table(spark, pulls_dir, large_inputs):
+    assert sized_shuffles(plan_of(JOBS["player_weeks_with_weeks_owned"](spark, pulls_dir))) == 3
