@@ -209,3 +209,7 @@ def test_all_stats_are_written_where_they_are_pivoted(spark, pulls_dir, writes):
 
 def test_weeks_owned_are_joined_after_one_shuffle_of_each_table(spark, pulls_dir, large_inputs):
     assert sized_shuffles(plan_of(JOBS["player_weeks_with_weeks_owned"](spark, pulls_dir))) == 3
+
+
+def test_rosters_meet_points_after_one_shuffle_of_each_table(spark, pulls_dir, large_inputs):
+    assert sized_shuffles(plan_of(JOBS["rosters_beside_points"](spark, pulls_dir))) == 2
