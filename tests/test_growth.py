@@ -213,3 +213,9 @@ def test_weeks_owned_are_joined_after_one_shuffle_of_each_table(spark, pulls_dir
 
 def test_rosters_meet_points_after_one_shuffle_of_each_table(spark, pulls_dir, large_inputs):
     assert sized_shuffles(plan_of(JOBS["rosters_beside_points"](spark, pulls_dir))) == 2
+
+
+def test_stored_and_fetched_stats_are_shuffled_once(spark, pulls_dir, monkeypatch, large_inputs):
+    monkeypatch.setattr("scorebook.sources.store.BYTES_TO_FILL_A_CORE", 0)
+    # Stored weeks, stored names and fetched weeks; these responses name no stats.
+    assert sized_shuffles(plan_of(JOBS["stored_and_fetched_stats"](spark, pulls_dir))) == 3
