@@ -219,3 +219,9 @@ def test_stored_and_fetched_stats_are_shuffled_once(spark, pulls_dir, monkeypatc
     monkeypatch.setattr("scorebook.sources.store.BYTES_TO_FILL_A_CORE", 0)
     # Stored weeks, stored names and fetched weeks; these responses name no stats.
     assert sized_shuffles(plan_of(JOBS["stored_and_fetched_stats"](spark, pulls_dir))) == 3
+
+
+def test_lists_that_cannot_be_packed_are_zero_filled_too(spark, pulls_dir):
+    rows = JOBS["player_week_stats"](spark, pulls_dir)
+    assert "max_by(_values" in plan_of(rows)
+    assert_same_rows(rows, defined("player_week_stats", pulls_dir))
