@@ -225,3 +225,7 @@ def test_lists_that_cannot_be_packed_are_zero_filled_too(spark, pulls_dir):
     rows = JOBS["player_week_stats"](spark, pulls_dir)
     assert "max_by(_values" in plan_of(rows)
     assert_same_rows(rows, defined("player_week_stats", pulls_dir))
+
+
+def test_unfilled_stats_are_pivoted_after_one_shuffle(spark, pulls_dir, large_inputs):
+    assert sized_shuffles(plan_of(JOBS["unfilled_player_stats"](spark, pulls_dir))) == 2
