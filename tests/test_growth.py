@@ -229,3 +229,7 @@ def test_lists_that_cannot_be_packed_are_zero_filled_too(spark, pulls_dir):
 
 def test_unfilled_stats_are_pivoted_after_one_shuffle(spark, pulls_dir, large_inputs):
     assert sized_shuffles(plan_of(JOBS["unfilled_player_stats"](spark, pulls_dir))) == 2
+
+
+def test_filled_stats_are_pivoted_after_one_shuffle(spark, pulls_dir, large_inputs):
+    assert sized_shuffles(plan_of(JOBS["player_week_stats"](spark, pulls_dir))) == 2
