@@ -233,3 +233,9 @@ def test_unfilled_stats_are_pivoted_after_one_shuffle(spark, pulls_dir, large_in
 
 def test_filled_stats_are_pivoted_after_one_shuffle(spark, pulls_dir, large_inputs):
     assert sized_shuffles(plan_of(JOBS["player_week_stats"](spark, pulls_dir))) == 2
+
+
+def test_opponents_are_found_without_a_shuffle_by_game(spark, pulls_dir, large_inputs):
+    rows = JOBS["rosters_with_games"](spark, pulls_dir)
+    assert "Exchange" not in plan_of(rows).partition("collect_list(game")[0]
+    assert_same_rows(rows, defined("rosters_with_games", pulls_dir))
