@@ -239,3 +239,7 @@ def test_opponents_are_found_without_a_shuffle_by_game(spark, pulls_dir, large_i
     rows = JOBS["rosters_with_games"](spark, pulls_dir)
     assert "Exchange" not in plan_of(rows).partition("collect_list(game")[0]
     assert_same_rows(rows, defined("rosters_with_games", pulls_dir))
+
+
+def test_games_are_joined_after_one_shuffle_of_each_table(spark, pulls_dir, large_inputs):
+    assert sized_shuffles(plan_of(JOBS["rosters_with_games"](spark, pulls_dir))) == 3
