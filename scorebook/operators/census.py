@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.xml import from_root
 from scorebook.operators.responses import is_ok, judge_bodies, with_attempt_verdict
+from scorebook.operators.rows import fits_broadcast
+from scorebook.sources.folders import materialize
 from scorebook.sources.schemas import RESOURCES
 
 _LEAVES = "array<struct<path string, occurrences bigint, empty_occurrences bigint>>"
@@ -69,12 +72,20 @@ def record_fields(responses: DataFrame) -> DataFrame:
     """
     list_fields = F.arrow_udf(_list_fields, _FIELDS)
     request = ["response_id", "resource", "league_key", "week", "team_key"]
-    return (
-        _usable_documents(responses)
-        .select(*request, list_fields("resource", "document").alias("fields"))
-        .dropDuplicates(["response_id"])
-        .select(*request, F.inline("fields"))
-    )
+    # Given a column of lists, Spark would first filter on their size, and walk every body for it.
+    fields = F.inline(list_fields("resource", "document"))
+    return _usable_documents(_without_copies(responses)).select(*request, fields)
+
+
+def _without_copies(responses: DataFrame) -> DataFrame:
+    """Each response once. While few have copies, only those are shuffled. Runs a job on the ids."""
+    counted = responses.groupBy(F.col("response_id").alias("_copied")).count()
+    copied = materialize(counted.where("count > 1").drop("count"), "copied")
+    if not fits_broadcast(copied):
+        return responses.dropDuplicates(["response_id"])
+    same = F.col("response_id").eqNullSafe(F.col("_copied"))
+    single, copies = (responses.join(F.broadcast(copied), same, how) for how in ("anti", "semi"))
+    return single.unionByName(copies.dropDuplicates(["response_id"]))
 
 
 def _usable_documents(responses: DataFrame) -> DataFrame:
@@ -98,10 +109,10 @@ def _list_fields(resources: pa.Array, documents: pa.Array) -> pa.Array:
         for step in RESOURCES[resource].record_path:
             records = [child for parent in records for child in parent if _name(child) == step]
         for record_pos, record in enumerate(records):
-            seen = Counter()
+            seen = {}
             for field, value in _leaves(record):
-                yield record_pos, field, seen[field], value
-                seen[field] += 1
+                seen[field] = field_pos = seen.get(field, -1) + 1
+                yield record_pos, field, field_pos, value
 
     # Converted one by one, only a single document is ever held as Python objects.
     listed = (list(fields(name.as_py(), text.as_py())) for name, text in zip(resources, documents))
@@ -111,9 +122,23 @@ def _list_fields(resources: pa.Array, documents: pa.Array) -> pa.Array:
 def _parse(document: str) -> Element:
     """The tree of a document that has been judged ok.
 
-    This only splits at markup. A second parser would judge again by rules of its own, and could
-    refuse a name or a character that the first has let pass.
+    Expat is fast but judges again by rules of its own. If it refuses a name or a character that the
+    first parser has let pass, or could meet a document's own entities, the text is split instead.
     """
+    if "<!DOCTYPE" in document:
+        return _split_at_markup(document)
+    builder, parser = TreeBuilder(), expat.ParserCreate()
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    try:
+        parser.Parse(document, True)
+    except expat.ExpatError:
+        return _split_at_markup(document)
+    return builder.close()
+
+
+def _split_at_markup(document: str) -> Element:
     builder = TreeBuilder()
     lines = document.replace("\r\n", "\n").replace("\r", "\n")
     for closed, opened, is_empty, literal, text in _MARKUP.findall(lines):
@@ -136,11 +161,14 @@ def _name(element: Element) -> str:
 
 def _leaves(top: Element) -> Iterator[tuple[str, str | None]]:
     """The path and trimmed text of each childless element below `top`, in document order."""
-    waiting = [("", child) for child in reversed(top)]
-    while waiting:
-        above, element = waiting.pop()
-        path = above + _name(element)
-        if len(element):
-            waiting += [(path + "/", child) for child in reversed(element)]
-        else:
+    entered = [("", iter(top))]
+    while entered:
+        above, children = entered[-1]
+        for element in children:
+            path = above + (_name(element) if ":" in element.tag else element.tag)
+            if len(element):
+                entered.append((path + "/", iter(element)))
+                break
             yield path, (element.text or "").strip(" \t\r\n") or None
+        else:
+            entered.pop()

@@ -243,3 +243,10 @@ def test_opponents_are_found_without_a_shuffle_by_game(spark, pulls_dir, large_i
 
 def test_games_are_joined_after_one_shuffle_of_each_table(spark, pulls_dir, large_inputs):
     assert sized_shuffles(plan_of(JOBS["rosters_with_games"](spark, pulls_dir))) == 3
+
+
+def test_flattened_fields_are_listed_once_and_not_shuffled(spark, pulls_dir):
+    rows = JOBS["flatten_response_fields"](spark, pulls_dir)
+    above, _ = plan_of(rows).split("ArrowEvalPython")
+    assert "Exchange" not in above
+    assert as_tuples(rows, "response_id", "value") == [(1, "new"), (1, "p1"), (2, "new"), (2, "p1")]
