@@ -70,3 +70,28 @@ def test_the_export_shuffles_the_weeks_of_a_player_side_by_side(
     assert ["league_key", "player_key", "week"] in columns
     assert ["league_key", "manager_key", "player_key", "week"] in columns
     assert_same_rows(rows, defined("master_csv_export", leagues_dir))
+
+
+@pytest.fixture
+def many_rows(monkeypatch, configure, large_inputs):
+    """Makes a file hold more rows than a task should read, and lays the scans of a plan open."""
+    monkeypatch.setattr("scorebook.operators.league_split.ROWS_PER_SCAN", 1)
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.files.openCostInBytes", "4m")
+
+
+def tasks_reading(rows, column) -> list[int]:
+    """How many tasks each scan of `column` has."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    chosen = (scan for scan in scans if column in scan.schema().fieldNames())
+    return [scan.inputRDD().getNumPartitions() for scan in chosen]
+
+
+def test_the_written_master_is_read_by_tasks_sized_by_rows(
+    spark, leagues_dir, league_count, many_rows, saved_tables
+):
+    rows = master.master_table(spark, leagues_dir)
+    for column in ("stats", "manager_key"):
+        assert tasks_reading(*saved_tables, column) == [league_count]
+    assert_same_rows(rows, defined("master_table", leagues_dir))
