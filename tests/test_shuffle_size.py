@@ -95,3 +95,13 @@ def test_the_written_master_is_read_by_tasks_sized_by_rows(
     for column in ("stats", "manager_key"):
         assert tasks_reading(*saved_tables, column) == [league_count]
     assert_same_rows(rows, defined("master_table", leagues_dir))
+
+
+def test_the_lazy_master_keeps_its_tasks_without_changing_the_session(
+    spark, leagues_dir, league_count, many_rows
+):
+    settings = spark.conf.getAll
+    rows = master.master_rows(spark, leagues_dir)
+    assert rows.sparkSession is spark and spark.conf.getAll == settings
+    assert tasks_reading(rows.select("owner", "stats"), "stats") == [league_count]
+    assert_same_rows(spark.sql("FROM {rows}", rows=rows), defined("master_rows", leagues_dir))
