@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from scorebook.plans import master
+from scorebook.plans import master, players
 from tests.support import append_tables, assert_same_rows, defined, plan_of
 
 
@@ -105,3 +105,15 @@ def test_the_lazy_master_keeps_its_tasks_without_changing_the_session(
     assert rows.sparkSession is spark and spark.conf.getAll == settings
     assert tasks_reading(rows.select("owner", "stats"), "stats") == [league_count]
     assert_same_rows(spark.sql("FROM {rows}", rows=rows), defined("master_rows", leagues_dir))
+
+
+def test_stats_are_zero_filled_under_the_read_settings_of_the_caller(
+    spark, leagues_dir, league_count, many_rows, configure, tmp_path
+):
+    expected = defined("player_week_stats", leagues_dir)
+    # This file is corrupted on purpose.
+    (tmp_path / "player_weeks.parquet" / "cut.parquet").write_text("not Parquet at all")
+    configure("spark.sql.files.ignoreCorruptFiles", "true")
+    rows = players.player_week_stats(spark, leagues_dir)
+    assert tasks_reading(rows, "stats") == [league_count + 1]
+    assert_same_rows(rows, expected)
