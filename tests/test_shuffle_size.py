@@ -117,3 +117,13 @@ def test_stats_are_zero_filled_under_the_read_settings_of_the_caller(
     rows = players.player_week_stats(spark, leagues_dir)
     assert tasks_reading(rows, "stats") == [league_count + 1]
     assert_same_rows(rows, expected)
+
+
+def test_stats_of_crowded_leagues_are_reduced_by_tasks_sized_by_rows(
+    spark, leagues_dir, league_count, many_rows, monkeypatch
+):
+    monkeypatch.setattr("scorebook.operators.league_split.MAX_ROWS_PER_TASK", 10)
+    append_league(leagues_dir, "390.l.0")
+    rows = players.player_week_stats(spark, leagues_dir)
+    assert tasks_reading(rows, "stats") == [league_count + 1] * 2
+    assert_same_rows(rows, defined("player_week_stats", leagues_dir))
