@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from scorebook.plans import master, players
+from scorebook.plans import master, players, steps
 from tests.support import append_tables, assert_same_rows, defined, plan_of
 
 
@@ -127,3 +127,10 @@ def test_stats_of_crowded_leagues_are_reduced_by_tasks_sized_by_rows(
     rows = players.player_week_stats(spark, leagues_dir)
     assert tasks_reading(rows, "stats") == [league_count + 1] * 2
     assert_same_rows(rows, defined("player_week_stats", leagues_dir))
+
+
+def test_games_are_joined_to_the_keys_of_the_rosters_alone(spark, leagues_dir, large_inputs):
+    rows = steps.rosters_with_games(spark, leagues_dir)
+    (read,) = re.findall(r"ReadSchema: struct<(.*manager_key.*)>", plan_of(rows))
+    assert re.findall(r"(\w+):", read) == ["league_key", "week", "manager_key", "player_key"]
+    assert_same_rows(rows, defined("rosters_with_games", leagues_dir))
