@@ -79,7 +79,7 @@ def compact_stored_tables(
         table.replace_in_buckets(store.current(name), key, buckets)
         compacted = table.read()
         require_unique(compacted, key)
-        account = compaction_account(store.split.gather(store.table(name)), compacted, key)
+        account = compaction_account(store.split.gather(store.scan(name)), compacted, key)
         return account.select(F.lit(name).alias("table_name"), "*")
 
     return append_by_name(run_together(spark, (partial(compact, *t) for t in STORED_KEYS.items())))

@@ -107,6 +107,17 @@ def test_the_lazy_master_keeps_its_tasks_without_changing_the_session(
     assert_same_rows(spark.sql("FROM {rows}", rows=rows), defined("master_rows", leagues_dir))
 
 
+def test_the_tasks_of_the_master_keep_their_size_beyond_200_partitions(
+    spark, leagues_dir, league_count, large_inputs, monkeypatch
+):
+    monkeypatch.setattr("scorebook.operators.league_split.ROWS_PER_TASK", 1)
+    picks = [{"league_key": f"380.l.{number}", "pick": 1} for number in range(201)]
+    append_tables(leagues_dir, draft_results=picks)
+    plan = plan_of(master.master_rows(spark, leagues_dir))
+    partitions = re.findall(r"Exchange hashpartitioning\(league_key#\d+, (\d+)\)", plan)
+    assert list(map(int, partitions)) == [13 * league_count + len(picks)] * 6
+
+
 def test_stats_are_zero_filled_under_the_read_settings_of_the_caller(
     spark, leagues_dir, league_count, many_rows, configure, tmp_path
 ):
