@@ -72,6 +72,19 @@ def test_the_export_shuffles_the_weeks_of_a_player_side_by_side(
     assert_same_rows(rows, defined("master_csv_export", leagues_dir))
 
 
+def test_stats_are_shuffled_as_one_text_beside_all_else_that_changes_weekly(
+    spark, leagues_dir, large_inputs, configure
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = players.player_week_stats(spark, leagues_dir)
+    step = rows._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    steady = ["league_key", "player_key", "player_name", "stats", "pull_id"]
+    assert list(step.schema().fieldNames()) == [*steady, "points", "week", "_values"]
+    assert_same_rows(rows, defined("player_week_stats", leagues_dir))
+
+
 @pytest.fixture
 def many_rows(monkeypatch, configure, large_inputs):
     """Makes a file hold more rows than a task should read, and lays the scans of a plan open."""
