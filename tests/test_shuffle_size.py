@@ -153,6 +153,20 @@ def test_stats_of_crowded_leagues_are_reduced_by_tasks_sized_by_rows(
     assert_same_rows(rows, defined("player_week_stats", leagues_dir))
 
 
+def test_a_task_reads_half_as_many_stats_if_its_shuffle_sorts_them_again(
+    spark, league_count, many_rows, monkeypatch, tmp_path
+):
+    weeks = [{"week": 1, "player_key": f"390.p.{number}"} for number in range(100)]
+    for number in range(league_count):
+        league = {"league_key": f"390.l.{number}"}
+        data_dir = append_tables(tmp_path, player_weeks=[league | row for row in weeks])
+    monkeypatch.setattr("scorebook.operators.league_split.ROWS_PER_TASK", 1)
+    monkeypatch.setattr("scorebook.operators.league_split.ROWS_PER_SCAN", 2 * len(weeks))
+    rows = players.player_week_stats(spark, data_dir)
+    assert tasks_reading(rows, "stats") == [league_count]
+    assert_same_rows(rows, defined("player_week_stats", data_dir))
+
+
 def test_games_are_joined_to_the_keys_of_the_rosters_alone(spark, leagues_dir, large_inputs):
     rows = steps.rosters_with_games(spark, leagues_dir)
     (read,) = re.findall(r"ReadSchema: struct<(.*manager_key.*)>", plan_of(rows))
